@@ -1,0 +1,108 @@
+"""Reports on what the fetches, loads and merges did."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trendmill.functions.aggregates import named
+from trendmill.functions.documents import item_count
+from trendmill.functions.times import hours_between, run_id, seconds_between, slot_start
+from trendmill.operators.flatten import DOCUMENT, with_document
+from trendmill.operators.ordered import along_order
+from trendmill.operators.quantiles import exact_quantiles
+from trendmill.operators.ranking import By
+from trendmill.sources.tables import read_layer, read_payloads, read_table
+from trendmill.streaming.process_log import IDLE_NOTE, RESULT_MESSAGE, ROWS_MERGED
+
+LOAD_INTERVAL_HOURS = 6
+
+
+def fetch_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Regions asked and answered, and items received, per run and feed."""
+    answers = with_document(read_payloads(spark, tables, "api_responses")).selectExpr(
+        "started_at",
+        "feed",
+        "region",
+        "status = 'success' AS answered",
+        f"{item_count(DOCUMENT)} AS items",
+    )
+    return (
+        answers.distinct()
+        .groupBy("started_at", "feed")
+        .agg(
+            *named(
+                ingestion_id=run_id("started_at"),
+                regions_processed="count(*)",
+                regions_successful="count_if(answered)",
+                regions_failed="count_if(NOT answered)",
+                item_total="sum(IF(answered, items, 0))",
+            )
+        )
+    )
+
+
+def process_log_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole process log, newest first, with each call's duration and result message."""
+    calls = read_table(spark, tables, "process_log").selectExpr(
+        "log_id",
+        "procedure_name",
+        "status",
+        "started_at",
+        f"{seconds_between('started_at', 'completed_at')} AS seconds",
+        f"{RESULT_MESSAGE} AS message",
+    )
+    newest_first = [By("started_at", descending=True), By("log_id", descending=True)]
+    numbered = along_order(calls, [], newest_first, running={"recency": "1"})
+    return numbered.selectExpr("recency", *calls.columns).orderBy("recency")
+
+
+def process_log_health(spark: SparkSession, tables: str) -> DataFrame:
+    """Per merge procedure and day: outcomes, stuck calls, rows merged and run times."""
+    calls = read_table(spark, tables, "process_log").selectExpr(
+        "*",
+        "CAST(started_at AS DATE) AS day",
+        f"status = 'SUCCESS' AND NOT error_message <=> '{IDLE_NOTE}' AS merged",
+    )
+    seconds = f"IF(merged, {seconds_between('started_at', 'completed_at')}, NULL) AS seconds"
+    return exact_quantiles(
+        calls.selectExpr("*", seconds),
+        ["procedure_name", "day"],
+        "seconds",
+        {"median_seconds": 0.5, "max_seconds": 1.0},
+        sums={
+            "calls": "1",
+            "idle_calls": "IF(status = 'SUCCESS' AND NOT merged, 1, 0)",
+            "merged_calls": "IF(merged, 1, 0)",
+            "failed_calls": "IF(status = 'FAILED', 1, 0)",
+            "open_calls": "IF(status = 'RUNNING', 1, 0)",
+            "rows_merged": f"IF(merged, {ROWS_MERGED}, 0)",
+        },
+    )
+
+
+def region_coverage_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Stretches of six-hour slots in which a region's feed was not loaded.
+
+    A feed is expected from its first load until the last load of any feed and region.
+    """
+    slot = f"INTERVAL {LOAD_INTERVAL_HOURS} HOURS"
+    loads = read_layer(spark, tables, "bronze", "region", "ingestion_timestamp").selectExpr(
+        "feed", "region", f"{slot_start('ingestion_timestamp', LOAD_INTERVAL_HOURS)} AS slot"
+    )
+    horizon = loads.selectExpr(f"max(slot) + {slot}").scalar()
+    # After the distinct, a window holds at most four rows per calendar day.
+    next_slot = "lead(slot) OVER (PARTITION BY feed, region ORDER BY slot) AS next_slot"
+    return (
+        loads.distinct()
+        .selectExpr("*", next_slot)
+        .withColumn("horizon", horizon)
+        .selectExpr("*", f"slot + {slot} AS gap_start", "coalesce(next_slot, horizon) AS gap_end")
+        .where("gap_start < gap_end")
+        .selectExpr(
+            "feed",
+            "region",
+            "gap_start",
+            "gap_end",
+            f"CAST({hours_between('gap_start', 'gap_end')} / {LOAD_INTERVAL_HOURS} AS BIGINT)"
+            " AS missed_slots",
+            "next_slot IS NULL AS ongoing",
+        )
+    )
