@@ -5,15 +5,16 @@ cut fractions off numbers and ignore zone offsets.
 """
 
 INTEGER_PATTERN = r"^-?[0-9]+\z"
+# The first group is the local date and time.
 TIME_PATTERN = (
-    r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?"
+    r"^(?!0000)(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?)"
     r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 )
 
 
 def integer(text: str) -> str:
     """Digits with an optional minus sign, within 64 bits: ``'03'`` is 3."""
-    return f"CASE WHEN {text} RLIKE r'{INTEGER_PATTERN}' THEN try_cast({text} AS BIGINT) END"
+    return f"try_cast(regexp_extract({text}, r'{INTEGER_PATTERN}', 0) AS BIGINT)"
 
 
 def json_integer(variant: str) -> str:
@@ -31,10 +32,6 @@ def boolean(text: str) -> str:
 
 def utc_time(text: str) -> str:
     """A real ISO 8601 date and time, moved to UTC if it names an offset."""
-    local = f"try_cast(left({text}, length({text}) - 6) AS TIMESTAMP_NTZ)"
-    offset = f"try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE)"
-    return (
-        f"CASE WHEN {text} RLIKE r'{TIME_PATTERN}' THEN IF("
-        f"substr({text}, -6, 1) IN ('+', '-'), {local} - {offset}, "
-        f"try_cast({text} AS TIMESTAMP_NTZ)) END"
-    )
+    local = f"try_cast(regexp_extract({text}, r'{TIME_PATTERN}', 1) AS TIMESTAMP_NTZ)"
+    offset = f"try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)"
+    return f"({local} - IF(substr({text}, -6, 1) IN ('+', '-'), {offset}, INTERVAL 0 MINUTES))"

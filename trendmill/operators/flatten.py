@@ -23,6 +23,9 @@ from trendmill.functions.documents import (
 from trendmill.functions.literals import repaired_json
 
 DOCUMENT = "_document"
+# Conditions on the rows of `screen_items`.
+IS_ITEM = "position > 0"
+IS_SOUND = f"{IS_ITEM} AND NOT set_aside"
 
 _CONVERSIONS = {
     "bigint": casts.json_integer,
@@ -60,7 +63,7 @@ def typed_items(
     them costs more than the parse and many rows never need it.
     """
     fields = feed.fields_named(columns)
-    items = _flatten(with_document(envelopes), fields).where("position IS NOT NULL")
+    items = _flatten(with_document(envelopes), fields).where(IS_ITEM)
     return items.selectExpr(*keep, "position", *(field.name for field in fields))
 
 
@@ -82,63 +85,63 @@ def screen_items(
     required: Sequence[str] = (),
     repair: bool = False,
 ) -> DataFrame:
-    """Type all columns of all items and say what is wrong with each.
+    """Type all columns of all items and mark what cannot be merged as ``set_aside``.
 
-    A payload without items gives one row with a null ``position``, so every envelope is accounted
-    for. ``problems`` is null for a sound row. Otherwise ``raw_record`` holds the item, or the whole
-    text of an unreadable payload. An item that lacks one of ``required`` has a problem too. Split
-    the result with `sound_items` and `findings`.
+    Each payload also has a row of its own, at position 0, which is set aside if it is unreadable.
+    An item is set aside if it has a bad value or lacks one of ``required``. For those rows,
+    ``raw_record`` holds the payload or the item. Split the result with `sound_items` and
+    `findings`.
     """
     documents = with_document(envelopes)
     if repair:
         documents = with_document(with_repair(documents), "repaired_json", "_repaired")
         documents = documents.withColumn(DOCUMENT, F.coalesce(DOCUMENT, "_repaired"))
 
-    checks = {
-        f"{field.name} IS NULL AND {_raw_text(field)} IS NOT NULL": _problem(
-            "bad_value", f"'{field.name}'", _raw_text(field)
-        )
+    bad_values = {
+        f"bad_{field.name}": f"IF({field.name} IS NULL, CAST({_raw(field)} AS STRING), NULL)"
         for field in feed.fields
         if field.can_be_bad
     }
-    checks |= {
-        f"{_raw_text(field)} IS NULL": _problem("missing_key", f"'{field.name}'")
-        for field in feed.fields_named(required)
-    }
-    failed = ", ".join(f"IF({check}, {problem}, NULL)" for check, problem in checks.items())
-    problems = (
-        f"CASE WHEN {DOCUMENT} IS NULL THEN array({_problem('unreadable_payload')})"
-        f" WHEN position IS NOT NULL AND ({' OR '.join(checks)}) THEN array({failed}) END"
-    )
-    raw_record = (
-        f"CASE WHEN {DOCUMENT} IS NULL THEN raw_json"
-        f" WHEN problems IS NOT NULL THEN {item_json(DOCUMENT, 'position')} END"
-    )
+    flaws = [f"{name} IS NOT NULL" for name in bad_values]
+    flaws += [f"{name} IS NULL" for name in required]
+    raw_record = f"IF({IS_ITEM}, {item_json(DOCUMENT, 'position')}, raw_json)"
     return (
         _flatten(documents, feed.fields)
-        .selectExpr("*", f"{problems} AS problems")
-        .selectExpr(*keep, "position", *feed.columns, "problems", f"{raw_record} AS raw_record")
+        .selectExpr("*", *(f"{value} AS {name}" for name, value in bad_values.items()))
+        .selectExpr("*", f"IF({IS_ITEM}, {' OR '.join(flaws)}, {DOCUMENT} IS NULL) AS set_aside")
+        .selectExpr(
+            *keep,
+            "position",
+            *feed.columns,
+            *bad_values,
+            "set_aside",
+            f"IF(set_aside, {raw_record}, NULL) AS raw_record",
+        )
     )
 
 
 def sound_items(screened: DataFrame, feed: Feed) -> DataFrame:
     """The screened items that may be merged."""
-    sound = screened.where("position IS NOT NULL AND problems IS NULL")
-    return sound.selectExpr("position", *feed.columns)
+    return screened.where(IS_SOUND).selectExpr("position", *feed.columns)
 
 
 def findings(screened: DataFrame, feed: Feed) -> DataFrame:
-    """One quarantine row per problem of items that were screened with ``created_at`` kept."""
+    """One quarantine row per problem of rows that were screened with ``created_at`` kept."""
+    bad_values = ", ".join(
+        f"'{field.name}', bad_{field.name}" for field in feed.fields if field.can_be_bad
+    )
+    problems = f"map_filter(map({bad_values}), (name, value) -> {IS_ITEM} AND value IS NOT NULL)"
     return (
-        screened.where("problems IS NOT NULL")
-        .selectExpr("*", "inline(array_compact(problems))")
+        screened.where("set_aside")
+        .selectExpr("*", f"explode_outer({problems}) AS (column_name, bad_value)")
         .selectExpr(
             f"'{feed.name}' AS feed",
             "ingestion_id",
             "region",
             "created_at",
-            "reason",
-            "position",
+            f"CASE WHEN bad_value IS NOT NULL THEN 'bad_value' WHEN {IS_ITEM} THEN 'missing_key'"
+            " ELSE 'unreadable_payload' END AS reason",
+            "nullif(position, 0) AS position",
             "column_name",
             "bad_value",
             "raw_record",
@@ -146,22 +149,16 @@ def findings(screened: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _problem(reason: str, column: str = "NULL", value: str = "NULL") -> str:
-    return (
-        f"named_struct('reason', '{reason}', 'column_name', CAST({column} AS STRING),"
-        f" 'bad_value', CAST({value} AS STRING))"
-    )
-
-
 def _flatten(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add ``position`` and the typed fields, converting those of the payload before the explode."""
+    """A row at ``position`` 0 and one per item. The payload's own fields are converted once."""
     of_payload = [field for field in fields if field.path and not field.in_item]
     of_item = [field for field in fields if field.in_item]
     items = member(DOCUMENT, "items", f"array<{_item_shape(of_item)}>")
+    slots = f"coalesce(array_prepend({items}, NULL), array(NULL))"
     return (
         documents.selectExpr("*", *map(_typed, of_payload))
-        .selectExpr("*", f"posexplode_outer({items}) AS (_index, _item)")
-        .selectExpr("*", "_index + 1 AS position", *map(_typed, of_item))
+        .selectExpr("*", f"posexplode({slots}) AS (position, _item)")
+        .selectExpr("*", *map(_typed, of_item))
     )
 
 

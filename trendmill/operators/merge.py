@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.operators.flatten import render_subtrees
+from trendmill.operators.flatten import IS_SOUND
 from trendmill.operators.ranking import By, first_per_key, precedes
 
 # All regions of a run share one time, so ties are routine. An unstamped item counts as newest.
@@ -29,11 +29,16 @@ PROVEN_NEWEST_FIRST = (
 )
 
 
-def winners(
-    items: DataFrame, key: Sequence[str], order: Sequence[By] = LATEST_FIRST
+def without_losers(
+    screened: DataFrame, key: Sequence[str], order: Sequence[By] = LATEST_FIRST
 ) -> DataFrame:
-    """The best item of each key, in silver form. Items with a null key have one winner."""
-    return render_subtrees(first_per_key(items, key, order))
+    """Screened rows without the sound items that a better item of the same key beats.
+
+    Items with a null key have one winner. Rows that are not sound items all stay, each in a group
+    of its own, so that one pass over the payloads serves silver, the quarantine and the counts.
+    """
+    grouped = screened.selectExpr("*", f"IF({IS_SOUND}, -1, monotonically_increasing_id()) AS _own")
+    return first_per_key(grouped, [*key, "_own"], order).drop("_own")
 
 
 def against_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -58,8 +63,11 @@ def upserts(
     With ``only_if_before``, a row replaces the stored one only if it comes first in that order.
     The replaced values of the columns in ``old`` come along as ``old_NAME``. No other column of
     the stored table is read.
+
+    The stored table is first cut down to the incoming keys, which Spark broadcasts if they are few,
+    so a small batch does not shuffle a large table. That reads ``incoming`` twice: cache it.
     """
-    paired = against_stored(incoming, stored, key)
+    paired = against_stored(incoming, stored.join(incoming.select(*key), list(key), "semi"), key)
     if only_if_before:
         paired = paired.where(f"old._stored IS NULL OR {precedes(only_if_before, 'new', 'old')}")
     replaced = (f"old.{name} AS old_{name}" for name in old)

@@ -9,8 +9,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.feeds import CATEGORIES, FEEDS, VIDEOS, Feed
-from trendmill.operators.flatten import findings, render_subtrees, screen_items, sound_items
-from trendmill.operators.merge import against_stored, changed_columns, winners
+from trendmill.operators.flatten import (
+    IS_ITEM,
+    findings,
+    render_subtrees,
+    screen_items,
+    sound_items,
+)
+from trendmill.operators.merge import LATEST_FIRST, against_stored, changed_columns
+from trendmill.operators.ranking import first_per_key
 from trendmill.runtime import control_rows, in_parallel, log, spread
 from trendmill.sources.tables import read_payloads, read_table
 from trendmill.storage import specs
@@ -60,7 +67,8 @@ def refresh(warehouse: Warehouse, rule: MergeRule | None = None) -> RefreshRepor
 
 def latest_items(envelopes: DataFrame, feed: Feed) -> DataFrame:
     """The latest sound item of each id in bronze or landing rows, with its ``position``."""
-    return winners(sound_items(screen_items(envelopes, feed), feed), [feed.key])
+    items = sound_items(screen_items(envelopes, feed), feed)
+    return render_subtrees(first_per_key(items, [feed.key], LATEST_FIRST))
 
 
 def rebuild(warehouse: Warehouse, feed: Feed) -> int:
@@ -131,10 +139,9 @@ def flatten_category_items(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _flattened(spark: SparkSession, tables: str, feed: Feed) -> DataFrame:
-    items = screen_items(_landing(spark, tables, feed), feed).where("position IS NOT NULL")
-    return render_subtrees(
-        items.selectExpr("position", *feed.columns, "problems IS NOT NULL AS has_bad_value")
-    )
+    items = screen_items(_landing(spark, tables, feed), feed).where(IS_ITEM)
+    typed = items.selectExpr("position", *feed.columns, "set_aside AS has_bad_value")
+    return render_subtrees(typed)
 
 
 def rejected_records(spark: SparkSession, tables: str) -> DataFrame:

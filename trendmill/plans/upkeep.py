@@ -6,12 +6,15 @@ from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendmill.feeds import VIDEOS, Feed
 from trendmill.functions.aggregates import named
+from trendmill.operators.flatten import render_subtrees
 from trendmill.operators.merge import upserts
-from trendmill.operators.sightings import SIGHTING_ORDER, sightings
-from trendmill.runtime import in_parallel, spread
+from trendmill.operators.ranking import By, first_per_key
+from trendmill.operators.sightings import DAY, SIGHTING_ORDER, list_entries
+from trendmill.runtime import in_parallel, materialize, spread
 from trendmill.sources.tables import read_table
 from trendmill.storage import specs
 from trendmill.storage.specs import TIME, ColumnSpec, TableSpec
@@ -20,6 +23,8 @@ from trendmill.storage.warehouse import Warehouse
 
 RESPONSE_IDENTITY = ("ingestion_id", "region", "ingestion_timestamp", "raw_json")
 
+# One response may have been loaded under two run ids.
+SNAPSHOT_ORDER = (*SIGHTING_ORDER, By("ingestion_id", descending=True))
 CHART_HISTORY = TableSpec(
     "gold",
     "video_snapshots",
@@ -125,10 +130,17 @@ def update_chart_history(warehouse: Warehouse) -> KeyedTable:
     replaces a stored sighting only if it lists the video higher.
     """
     bronze, history = warehouse.bronze(VIDEOS), warehouse.table(CHART_HISTORY)
-    if unseen := history.unseen_commits(bronze):
-        new = sightings(spread(bronze.written(unseen)), *VIDEOS.columns)
-        changes = upserts(new, history.read(internal=True), CHART_HISTORY.key, SIGHTING_ORDER)
-        history.upsert(changes.hint("rebalance", "day"), {bronze.spec.name: unseen[-1]})
+    unseen = history.unseen_commits(bronze)
+    if not unseen:
+        return history
+    entries = list_entries(spread(bronze.written(unseen)), *VIDEOS.columns).selectExpr("*", DAY)
+    new = render_subtrees(first_per_key(entries, CHART_HISTORY.key, SNAPSHOT_ORDER))
+    if history.head().number:
+        new = materialize(new, "new-sightings")
+        days = new.selectExpr("min(day)", "max(day)").first()
+        stored = history.read(internal=True).where(F.col("day").between(*days))
+        new = upserts(new, stored, CHART_HISTORY.key, SNAPSHOT_ORDER)
+    history.upsert(new.hint("rebalance", "day"), {bronze.spec.name: unseen[-1]})
     return history
 
 

@@ -6,8 +6,9 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
@@ -81,24 +82,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the actions within a block. Partitions that are lost are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Give a scan with few splits one task per core, ahead of CPU-heavy work such as parsing.
 
-    A table that already fills half of the cores is returned as it is and is never shuffled.
+    A table that already fills half of the cores is returned as it is and is never shuffled. A
+    stream has no splits yet, and is judged by the batch scan ``like``.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(cores) if splits * 2 < cores else rows
 
 
 def control_rows(
     spark: SparkSession, rows: Sequence[Mapping], types: Mapping[str, str]
 ) -> DataFrame:
-    """A few bookkeeping records as one ordered partition, built without a Python worker.
-
-    The columns are those of ``types`` that all records have.
-    """
-    given = [name for name in types if all(name in row for row in rows)]
-    schema = ", ".join(f"{name}: {types[name]}" for name in given)
+    """A few bookkeeping records as one ordered partition, built without a Python worker."""
+    schema = ", ".join(f"{name}: {data_type}" for name, data_type in types.items())
     text = json.dumps(rows, default=datetime.isoformat)
     return spark.sql(
         "SELECT inline(from_json(:rows, :schema))",

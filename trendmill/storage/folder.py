@@ -40,10 +40,13 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, value: dict) -> None:
+        self.write_bytes(name, json.dumps(value, indent=1).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new small file. An existing one is never replaced."""
         stream = self._files.create((self / name)._location, False)
         try:
-            stream.write(json.dumps(value, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
 

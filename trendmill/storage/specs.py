@@ -53,9 +53,6 @@ class TableSpec:
     def names(self, internal: bool = False) -> list[str]:
         return [column.name for column in self.visible(internal)]
 
-    def types(self) -> dict[str, str]:
-        return {column.name: column.data_type for column in self.columns}
-
     def ddl(self, internal: bool = False) -> str:
         return ", ".join(column.ddl() for column in self.visible(internal))
 

@@ -11,13 +11,18 @@ The file system must rename folders atomically, as streaming checkpoints require
 
 from __future__ import annotations
 
+import io
+import itertools
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -26,7 +31,7 @@ from trendmill.functions.text import quoted_name
 from trendmill.functions.times import time_literal
 from trendmill.runtime import Clock
 from trendmill.storage.folder import Folder
-from trendmill.storage.specs import NOW, ColumnSpec, TableSpec
+from trendmill.storage.specs import NOW, TIME, ColumnSpec, TableSpec
 
 COMMIT_PREFIX = "commit="
 NOTES_FILE = "_notes.json"
@@ -36,6 +41,7 @@ COMMIT = "_commit"
 _COMMIT_OF_FILE = (
     rf"CAST(regexp_extract(_metadata.file_path, r'.*/{COMMIT_PREFIX}(\d+)/') AS BIGINT)"
 )
+_RECORD_TYPES = {"string": pa.string(), "bigint": pa.int64(), TIME: pa.timestamp("us")}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -128,6 +134,30 @@ class Table:
         values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
         return sorted(date.fromisoformat(value) for value in values if value[0].isdigit())
 
+    def put(self, records: Sequence[Mapping], notes: Mapping | None = None) -> Commit:
+        """Publish a few complete bookkeeping records, giving ids to those that have none.
+
+        This takes no Spark job, so a failure can be logged even when no executor is left. Jobs may
+        share such a table: a writer that is overtaken tries again.
+        """
+        with self._lock:
+            while True:
+                head, staged = self.head(), self._new_staging_folder()
+                rows, facts = list(records), {"rows": len(records)}
+                if identity := self.spec.identity:
+                    given = (row[identity] for row in rows if row.get(identity) is not None)
+                    ids = itertools.count(max([self._last_id(head), *given]) + 1)
+                    rows = [
+                        row if row.get(identity) is not None else {**row, identity: next(ids)}
+                        for row in rows
+                    ]
+                    facts["last_id"] = next(ids) - 1
+                staged.write_bytes("records.parquet", _parquet_file(self.spec, rows))
+                try:
+                    return self._publish(staged, head, {**(notes or {}), **facts})
+                except ConcurrentWriteError:
+                    continue
+
     def _new_staging_folder(self) -> Folder:
         return self._staging / f"{self.spec.name}-{uuid.uuid4().hex}"
 
@@ -151,22 +181,28 @@ class Table:
         return reduce(DataFrame.union, parts)
 
     def _write(
-        self, rows: DataFrame, notes: Mapping | None = None, counts: Mapping[str, str] | None = None
+        self,
+        head: Commit,
+        rows: DataFrame,
+        notes: Mapping | None,
+        counts: Mapping[str, str] | None = None,
     ) -> Commit:
-        """Stage and publish rows. ``counts`` are aggregates taken in passing and kept as notes."""
-        with self._lock:
-            head, staged = self.head(), self._new_staging_folder()
-            measures = {"rows": "count(*)", **(counts or {})}
-            if identity := self.spec.identity:
-                last_id = self._last_id(head)
-                rows = _with_ids(rows, identity, last_id)
-                measures["last_id"] = f"greatest(max({identity}), {last_id}L)"
-            measured = Observation()
-            writer = self._conformed(rows.observe(measured, *named(**measures))).write
-            if self.spec.partition:
-                writer = writer.partitionBy(self.spec.partition)
-            writer.parquet(staged.path)
-            return self._publish(staged, head, {**(notes or {}), **measured.get})
+        """Stage rows and publish them right after ``head``, with ``counts`` among the notes.
+
+        The counts are taken in the tasks that write, so a retried task is counted once.
+        """
+        staged = self._new_staging_folder()
+        measures = {"rows": "count(*)", **(counts or {})}
+        if identity := self.spec.identity:
+            last_id = self._last_id(head)
+            rows = _with_ids(rows, identity, last_id)
+            measures["last_id"] = f"greatest(max({identity}), {last_id}L)"
+        measured = Observation()
+        writer = self._conformed(rows.observe(measured, *named(**measures))).write
+        if self.spec.partition:
+            writer = writer.partitionBy(self.spec.partition)
+        writer.parquet(staged.path)
+        return self._publish(staged, head, {**(notes or {}), **measured.get})
 
     def _publish(self, staged: Folder, head: Commit, notes: Mapping) -> Commit:
         commit = Commit(head.number + 1, {**head.notes, **notes})
@@ -232,7 +268,8 @@ class AppendTable(Table):
         """Add rows by column name. Omitted columns get defaults; unknown ones are refused."""
         if unknown := [name for name in rows.columns if name not in self.spec.names(True)]:
             raise ValueError(f"{self.spec.name} has no column {', '.join(unknown)}")
-        return self._write(rows, notes)
+        with self._lock:
+            return self._write(self.head(), rows, notes)
 
     def stage_parts(self, rows: DataFrame, part: str) -> list[Folder]:
         """Stage rows, in one pass, as one folder per value of the SQL expression ``part``.
@@ -282,30 +319,46 @@ class KeyedTable(Table):
     def upsert(
         self, rows: DataFrame, notes: Mapping | None = None, counts: Mapping[str, str] | None = None
     ) -> Commit:
-        """Replace or insert the keys in ``rows``. Undeclared columns only serve ``counts``."""
+        """Replace or insert the keys in ``rows``.
+
+        ``counts`` names SQL aggregates over ``rows`` to keep among the commit's notes. They may use
+        columns that the table does not store.
+        """
         with self._lock:
-            head = self.head()
-            if head.number - head.notes.get("snapshot", 0) >= self.MAX_CHANGES:
-                self.compact()
-            if not head.number and not self.base:
+            self._compact_if_due()
+            if not self.head().number and not self.base:
                 notes = {**(notes or {}), "snapshot": 1}
-            return self._write(rows, notes, counts)
+            return self._write(self.head(), rows, notes, counts)
 
-    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> Commit:
+    def put(self, records: Sequence[Mapping], notes: Mapping | None = None) -> Commit:
+        # Another job that shares the table may compact it at the same moment.
+        with suppress(ConcurrentWriteError):
+            self._compact_if_due()
+        return super().put(records, notes)
+
+    def replace(self, rows: DataFrame) -> Commit:
         """Make ``rows`` the whole table."""
         with self._lock:
-            return self._write(rows, {**(notes or {}), "snapshot": self.head().number + 1})
+            head = self.head()
+            return self._write(head, rows, {"snapshot": head.number + 1})
 
     def compact(self) -> Commit:
         """Fold the changes into a new snapshot."""
         with self._lock:
-            return self.replace(self.read(internal=True))
+            head = self.head()
+            return self._write(head, self.read(internal=True), {"snapshot": head.number + 1})
 
     def superseded(self) -> list[str]:
         """Folders that new reads no longer need, for the storage's retention policy to expire."""
         snapshot = self.head().notes.get("snapshot", 0)
         return [self._commit_folder(n).path for n in self._commit_numbers() if n < snapshot]
 
+    def _compact_if_due(self) -> None:
+        with self._lock:
+            head = self.head()
+            if head.number - head.notes.get("snapshot", 0) >= self.MAX_CHANGES:
+                self.compact()
+
     def _current_rows(self) -> DataFrame:
         head = self.head()
         start = head.notes.get("snapshot", 0)
@@ -328,14 +381,11 @@ class KeyedTable(Table):
         return aged.where("_age = 1").drop("_age", COMMIT)
 
 
-def retry_on_conflict(write: Callable[[], Commit], attempts: int = 5) -> Commit:
-    """Repeat a small write to a table that several jobs share until it gets its turn."""
-    for _ in range(attempts - 1):
-        try:
-            return write()
-        except ConcurrentWriteError:
-            continue
-    return write()
+def _parquet_file(spec: TableSpec, records: Sequence[Mapping]) -> bytes:
+    schema = pa.schema((column.name, _RECORD_TYPES[column.data_type]) for column in spec.columns)
+    file = io.BytesIO()
+    pq.write_table(pa.Table.from_pylist(records, schema), file)
+    return file.getvalue()
 
 
 def _with_ids(rows: DataFrame, identity: str, last_id: int) -> DataFrame:

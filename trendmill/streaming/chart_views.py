@@ -14,9 +14,11 @@ from trendmill.functions.times import slot_start
 from trendmill.operators.merge import upserts
 from trendmill.operators.ranking import By, first_per_key
 from trendmill.operators.sightings import SIGHTING_ORDER, one_per_run
+from trendmill.runtime import cached
 from trendmill.sources.tables import read_table
 from trendmill.storage import specs
 from trendmill.storage.specs import TIME, TableSpec, plain_columns
+from trendmill.storage.tables import KeyedTable
 from trendmill.storage.warehouse import Warehouse
 from trendmill.streaming.replay import replay_bronze
 from trendmill.streaming.views import LiveView, refresh_groups
@@ -299,9 +301,12 @@ class ChannelTotals(LiveView):
 
     def absorb(self, entries: Mapping[Feed, DataFrame]) -> None:
         states, key = self.warehouse.table(self.states_spec), self.states_spec.key
-        latest = first_per_key(entries[VIDEOS], key, self.current_first)
-        states.upsert(upserts(latest, states.read(), key, self.current_first, old=["channel_id"]))
+        with cached(first_per_key(entries[VIDEOS], key, self.current_first)) as latest:
+            newer = upserts(latest, states.read(), key, self.current_first, old=["channel_id"])
+            states.upsert(newer)
+        self._refresh_totals(states)
 
+    def _refresh_totals(self, states: KeyedTable) -> None:
         unseen = self.result.unseen_commits(states)
         touched = (
             states.written(unseen)

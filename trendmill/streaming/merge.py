@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,15 +11,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendmill.feeds import Feed
 from trendmill.functions.text import error_text
-from trendmill.operators.flatten import findings, screen_items, sound_items
-from trendmill.operators.merge import LATEST_FIRST, PROVEN_NEWEST_FIRST, upserts, winners
-from trendmill.runtime import control_rows, log
+from trendmill.operators.flatten import (
+    IS_ITEM,
+    findings,
+    render_subtrees,
+    screen_items,
+    sound_items,
+)
+from trendmill.operators.merge import LATEST_FIRST, PROVEN_NEWEST_FIRST, upserts, without_losers
+from trendmill.runtime import cached, log, spread
 from trendmill.storage import specs
-from trendmill.storage.tables import COMMIT, retry_on_conflict
+from trendmill.storage.tables import COMMIT
 from trendmill.storage.warehouse import Warehouse
+from trendmill.streaming.batches import DEFAULT_INTERVAL, for_each_batch
 from trendmill.streaming.process_log import IDLE_NOTE, Call, ProcessLog
 
-DEFAULT_INTERVAL = "5 minutes"
 # The note in which silver and quarantine keep the last landing commit that they reflect.
 COVERED = "landing_commit"
 
@@ -81,7 +87,8 @@ class SilverMerge:
         calls: list[Call] = []
         unlogged = Call(self.name, self.warehouse.clock())
         try:
-            self._writer(calls.append).trigger(availableNow=True).start().awaitTermination()
+            rows = spread(self.landing.stream(), like=self.pending())
+            self._writer(rows, calls.append).trigger(availableNow=True).start().awaitTermination()
         except Exception as error:
             if calls and calls[-1].status == "FAILED":
                 return calls[-1]
@@ -97,8 +104,11 @@ class SilverMerge:
 
     def start(self, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
         """Look for new rows every ``interval`` and merge when there are some, until stopped."""
-        writer = self._writer(lambda call: log.info("%s %s", self.name, call.message))
-        return writer.trigger(processingTime=interval).start()
+
+        def report(call: Call) -> None:
+            log.info("%s %s", self.name, call.message)
+
+        return self._writer(self.landing.stream(), report).trigger(processingTime=interval).start()
 
     def consume(self) -> Call | None:
         """Close the log row of the last published merge and record its rows as consumed."""
@@ -112,13 +122,12 @@ class SilverMerge:
             rows_inserted=published["rows_inserted"],
             rows_updated=published["rows_updated"],
         )
-        run = {**published, "task_name": self.name, "status": call.status}
-        row = control_rows(self.history.spark, [run], self.history.spec.types())
-        retry_on_conflict(lambda: self.history.append(row, {self.name: run[COVERED]}))
+        run = {**published, **asdict(call), "task_name": self.name}
+        self.history.put([run], {self.name: run[COVERED]})
         return call
 
-    def _writer(self, report: Callable[[Call], None]) -> DataStreamWriter:
-        def on_batch(batch: DataFrame, _batch_id: int) -> None:
+    def _writer(self, stream: DataFrame, report: Callable[[Call], None]) -> DataStreamWriter:
+        def on_batch(batch: DataFrame) -> None:
             if interrupted := self.consume():
                 report(interrupted)
             rows = batch.where(f"{COMMIT} > {self.silver.reached(COVERED)}")
@@ -132,26 +141,25 @@ class SilverMerge:
                 raise
             report(self.consume())
 
-        writer = self.landing.stream().writeStream.foreachBatch(on_batch)
-        return writer.option("checkpointLocation", self.warehouse.checkpoint(self.name))
-
-    def _publish(self, rows: DataFrame, call: Call) -> None:
-        key = self.silver.spec.key
         needs_key = self.rule.key or self.rule.only_if_newer
         screened = screen_items(
-            rows,
+            stream,
             self.feed,
             ["created_at", COMMIT],
-            required=key if needs_key else (),
+            required=self.silver.spec.key if needs_key else (),
             repair=self.rule.repair,
-        ).persist()
-        try:
+        )
+        return for_each_batch(screened, on_batch, self.warehouse.checkpoint(self.name))
+
+    def _publish(self, batch: DataFrame, call: Call) -> None:
+        key = self.silver.spec.key
+        order = PROVEN_NEWEST_FIRST if self.rule.only_if_newer else LATEST_FIRST
+        with cached(without_losers(batch, key, order)) as screened:
             facts = _batch_facts(screened)
             if facts["set_aside"]:
                 self._set_aside(screened, facts)
-            order = PROVEN_NEWEST_FIRST if self.rule.only_if_newer else LATEST_FIRST
             changes = upserts(
-                winners(sound_items(screened, self.feed), key, order),
+                render_subtrees(sound_items(screened, self.feed)),
                 self.silver.read(internal=True),
                 key,
                 only_if_before=order if self.rule.only_if_newer else None,
@@ -164,8 +172,6 @@ class SilverMerge:
                     "rows_updated": "count_if(is_update)",
                 },
             )
-        finally:
-            screened.unpersist()
 
     def _set_aside(self, screened: DataFrame, facts: dict) -> None:
         if self.rule.strict:
@@ -183,7 +189,7 @@ def _batch_facts(screened: DataFrame) -> dict:
     facts = screened.selectExpr(
         f"max({COMMIT}) AS {COVERED}",
         "min(created_at) AS oldest_created",
-        "count_if(coalesce(position, 1) = 1) AS input_rows",
-        "count(problems) AS set_aside",
+        f"count_if(NOT {IS_ITEM}) AS input_rows",
+        "count_if(set_aside) AS set_aside",
     )
     return facts.first().asDict()

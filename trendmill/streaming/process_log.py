@@ -5,9 +5,7 @@ from __future__ import annotations
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
-from trendmill.runtime import control_rows
 from trendmill.storage import specs
-from trendmill.storage.tables import retry_on_conflict
 from trendmill.storage.warehouse import Warehouse
 
 # The note of an idle call, and the result messages that callers of a merge receive.
@@ -73,7 +71,5 @@ class ProcessLog:
         return self._store(replace(call, status=status, completed_at=self.clock(), **outcome))
 
     def _store(self, call: Call) -> Call:
-        values = {name: value for name, value in asdict(call).items() if value is not None}
-        row = control_rows(self.table.spark, [values], self.table.spec.types())
-        commit = retry_on_conflict(lambda: self.table.upsert(row))
+        commit = self.table.put([asdict(call)])
         return call if call.log_id is not None else replace(call, log_id=commit.notes["last_id"])

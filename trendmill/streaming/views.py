@@ -24,7 +24,7 @@ from trendmill.runtime import in_parallel
 from trendmill.storage.specs import TIME, TableSpec, plain_columns
 from trendmill.storage.tables import AppendTable, KeyedTable, Table
 from trendmill.storage.warehouse import Warehouse
-from trendmill.streaming.merge import DEFAULT_INTERVAL
+from trendmill.streaming.batches import DEFAULT_INTERVAL, for_each_batch
 
 
 class LiveView(ABC):
@@ -74,7 +74,7 @@ class LiveView(ABC):
         )
 
     def _writer(self) -> DataStreamWriter:
-        def on_batch(batch: DataFrame, _batch_id: int) -> None:
+        def on_batch(batch: DataFrame) -> None:
             self.absorb(
                 {
                     feed: list_entries(batch.where(f"feed = '{feed.name}'"), *columns, feed=feed)
@@ -88,8 +88,8 @@ class LiveView(ABC):
             .selectExpr(f"'{feed.name}' AS feed", "region", "ingestion_timestamp", "raw_json")
             for feed in self.inputs
         )
-        writer = reduce(DataFrame.union, streams).writeStream.foreachBatch(on_batch)
-        return writer.option("checkpointLocation", self.warehouse.checkpoint(self.spec.name))
+        checkpoint = self.warehouse.checkpoint(self.spec.name)
+        return for_each_batch(reduce(DataFrame.union, streams), on_batch, checkpoint)
 
 
 def refresh_groups(
