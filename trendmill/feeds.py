@@ -39,6 +39,11 @@ class Field:
     def in_item(self) -> bool:
         return self.path is not None and self.path.startswith(ITEM_PREFIX)
 
+    @property
+    def in_response(self) -> bool:
+        """Whether the value lies in the payload, outside its items."""
+        return self.path is not None and not self.in_item
+
     @property
     def can_be_bad(self) -> bool:
         """Text columns take any JSON value; the others take only some."""

@@ -36,9 +36,3 @@ def member(document: str, path: str, data_type: str) -> str:
 def item_count(document: str) -> str:
     """The length of ``items``, 0 if that is no array."""
     return f"coalesce(array_size({member(document, 'items', 'array<struct<>>')}), 0)"
-
-
-def item_json(document: str, position: str) -> str:
-    """The JSON text of the element of ``items`` at a position counted from 1."""
-    path = f"concat('$[0].items[', {position} - 1, ']')"
-    return f"to_json(try_variant_get({document}, {path}))"

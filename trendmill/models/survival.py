@@ -2,9 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendmill.functions.aggregates import named
 from trendmill.functions.times import hours_between
@@ -55,13 +53,13 @@ def chart_days(bronze: DataFrame) -> DataFrame:
 
 
 def survival_examples(days: DataFrame) -> DataFrame:
-    """`chart_days` as ``features`` and the outcome ``stayed``."""
+    """`chart_days` as the `FEATURES` and the outcome ``stayed``."""
     place = ["region", "day", "song_id"]
     charts = days.groupBy("region", "day").agg(
         *named(chart_closed="max(last_seen)", chart_length="max(worst_position)")
     )
     next_day = days.selectExpr("region", "date_sub(day, 1) AS day", "song_id", "true AS stayed")
-    examples = (
+    return (
         days.join(charts, ["region", "day"])
         .join(next_day, place, "left")
         .selectExpr(
@@ -70,21 +68,27 @@ def survival_examples(days: DataFrame) -> DataFrame:
             *(f"{formula} AS {name}" for name, formula in FEATURES.items()),
         )
     )
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return assembler.transform(materialize(examples, "survival-examples"))
 
 
-def predict_chart_survival(spark: SparkSession, tables: str) -> DataFrame:
-    """Train a logistic regression on earlier days and score the last day whose outcome is known."""
-    days = materialize(chart_days(read_payloads(spark, tables, "bronze_videos")), "chart-days")
-    training, held_out = split_at_last_known_day(survival_examples(days), days)
+def learn_chance(training: DataFrame) -> str:
+    """Fit a logistic regression, and return it as a SQL expression over the `FEATURES`."""
     examples, stayed = training.selectExpr("count(*)", "count_if(stayed)").first()
-    if 0 < stayed < examples:
-        labelled = training.selectExpr("features", "CAST(stayed AS DOUBLE) AS label")
-        model = LogisticRegression(regParam=0.001, maxIter=20, tol=1e-4).fit(labelled)
-        scored = model.transform(held_out)
-        scored = scored.withColumn("probability", vector_to_array("probability")[1])
-    else:
+    if stayed in (0, examples):
         # With one outcome or none there is nothing to separate; Laplace's rule gives the chance.
-        scored = held_out.withColumn("probability", F.lit((stayed + 1) / (examples + 2)))
-    return scored.select("region", "day", "song_id", "stayed", "probability")
+        return f"{(stayed + 1) / (examples + 2)}D"
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
+    model = LogisticRegression(regParam=0.001, maxIter=20, tol=1e-4).fit(
+        vectors.selectExpr("features", "CAST(stayed AS DOUBLE) AS label")
+    )
+    weights = zip(model.coefficients.toArray().tolist(), FEATURES, strict=True)
+    margin = " + ".join([f"{model.intercept}D", *(f"{w}D * {name}" for w, name in weights)])
+    return f"1 / (1 + exp(-({margin})))"
+
+
+def predict_chart_survival(spark: SparkSession, tables: str) -> DataFrame:
+    """Train on earlier days and score the last day whose outcome is known."""
+    days = materialize(chart_days(read_payloads(spark, tables, "bronze_videos")), "chart-days")
+    examples = materialize(survival_examples(days), "survival-examples")
+    training, held_out = split_at_last_known_day(examples, days)
+    probability = f"{learn_chance(training)} AS probability"
+    return held_out.selectExpr("region", "day", "song_id", "stayed", probability)

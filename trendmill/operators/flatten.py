@@ -13,19 +13,12 @@ from pyspark.sql import functions as F
 
 from trendmill.feeds import ITEM_PREFIX, Feed, Field
 from trendmill.functions import casts
-from trendmill.functions.documents import (
-    is_object,
-    is_single_value,
-    item_json,
-    member,
-    parse_framed,
-)
+from trendmill.functions.documents import is_object, is_single_value, member, parse_framed
 from trendmill.functions.literals import repaired_json
 
+# The parsed payload, and the struct of an item's fields before they are converted.
 DOCUMENT = "_document"
-# Conditions on the rows of `screen_items`.
-IS_ITEM = "position > 0"
-IS_SOUND = f"{IS_ITEM} AND NOT set_aside"
+ITEM_FIELDS = "_fields"
 
 _CONVERSIONS = {
     "bigint": casts.json_integer,
@@ -40,8 +33,7 @@ def with_document(rows: DataFrame, text: str = "raw_json", name: str = DOCUMENT)
     # Catalyst cannot push a filter through a generator, so no later filter repeats the parse.
     return (
         rows.selectExpr("*", f"{parse_framed(text)} AS _framed")
-        .selectExpr("*", f"explode(array(IF({readable}, _framed, NULL))) AS {name}")
-        .drop("_framed")
+        .selectExpr("* EXCEPT (_framed)", f"explode(array(IF({readable}, _framed, NULL))) AS {name}")
     )
 
 
@@ -63,114 +55,37 @@ def typed_items(
     them costs more than the parse and many rows never need it.
     """
     fields = feed.fields_named(columns)
-    items = _flatten(with_document(envelopes), fields).where(IS_ITEM)
-    return items.selectExpr(*keep, "position", *(field.name for field in fields))
-
-
-def render_subtrees(items: DataFrame) -> DataFrame:
-    """Turn the variant columns of typed items into the text that silver stores."""
-    return items.selectExpr(
-        *(
-            f"CAST({name} AS STRING) AS {name}" if data_type == "variant" else name
-            for name, data_type in items.dtypes
-        )
-    )
-
-
-def screen_items(
-    envelopes: DataFrame,
-    feed: Feed,
-    keep: Sequence[str] = (),
-    *,
-    required: Sequence[str] = (),
-    repair: bool = False,
-) -> DataFrame:
-    """Type all columns of all items and mark what cannot be merged as ``set_aside``.
-
-    Each payload also has a row of its own, at position 0, which is set aside if it is unreadable.
-    An item is set aside if it has a bad value or lacks one of ``required``. For those rows,
-    ``raw_record`` holds the payload or the item. Split the result with `sound_items` and
-    `findings`.
-    """
-    documents = with_document(envelopes)
-    if repair:
-        documents = with_document(with_repair(documents), "repaired_json", "_repaired")
-        documents = documents.withColumn(DOCUMENT, F.coalesce(DOCUMENT, "_repaired"))
-
-    bad_values = {
-        f"bad_{field.name}": f"IF({field.name} IS NULL, CAST({_raw(field)} AS STRING), NULL)"
-        for field in feed.fields
-        if field.can_be_bad
-    }
-    flaws = [f"{name} IS NOT NULL" for name in bad_values]
-    flaws += [f"{name} IS NULL" for name in required]
-    raw_record = f"IF({IS_ITEM}, {item_json(DOCUMENT, 'position')}, raw_json)"
+    items = member(DOCUMENT, "items", f"array<{item_shape(fields)}>")
     return (
-        _flatten(documents, feed.fields)
-        .selectExpr("*", *(f"{value} AS {name}" for name, value in bad_values.items()))
-        .selectExpr("*", f"IF({IS_ITEM}, {' OR '.join(flaws)}, {DOCUMENT} IS NULL) AS set_aside")
+        with_document(envelopes)
+        .selectExpr("*", *(typed(field) for field in fields if field.in_response))
+        .selectExpr("*", f"posexplode(coalesce({items}, array())) AS (_index, {ITEM_FIELDS})")
         .selectExpr(
             *keep,
-            "position",
-            *feed.columns,
-            *bad_values,
-            "set_aside",
-            f"IF(set_aside, {raw_record}, NULL) AS raw_record",
-        )
-    )
-
-
-def sound_items(screened: DataFrame, feed: Feed) -> DataFrame:
-    """The screened items that may be merged."""
-    return screened.where(IS_SOUND).selectExpr("position", *feed.columns)
-
-
-def findings(screened: DataFrame, feed: Feed) -> DataFrame:
-    """One quarantine row per problem of rows that were screened with ``created_at`` kept."""
-    bad_values = ", ".join(
-        f"'{field.name}', bad_{field.name}" for field in feed.fields if field.can_be_bad
-    )
-    problems = f"map_filter(map({bad_values}), (name, value) -> {IS_ITEM} AND value IS NOT NULL)"
-    return (
-        screened.where("set_aside")
-        .selectExpr("*", f"explode_outer({problems}) AS (column_name, bad_value)")
-        .selectExpr(
-            f"'{feed.name}' AS feed",
-            "ingestion_id",
-            "region",
-            "created_at",
-            f"CASE WHEN bad_value IS NOT NULL THEN 'bad_value' WHEN {IS_ITEM} THEN 'missing_key'"
-            " ELSE 'unreadable_payload' END AS reason",
-            "nullif(position, 0) AS position",
-            "column_name",
-            "bad_value",
-            "raw_record",
+            "_index + 1 AS position",
+            *(typed(field) if field.in_item else field.name for field in fields),
         )
     )
 
 
-def _flatten(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """A row at ``position`` 0 and one per item. The payload's own fields are converted once."""
-    of_payload = [field for field in fields if field.path and not field.in_item]
-    of_item = [field for field in fields if field.in_item]
-    items = member(DOCUMENT, "items", f"array<{_item_shape(of_item)}>")
-    slots = f"coalesce(array_prepend({items}, NULL), array(NULL))"
-    return (
-        documents.selectExpr("*", *map(_typed, of_payload))
-        .selectExpr("*", f"posexplode({slots}) AS (position, _item)")
-        .selectExpr("*", *map(_typed, of_item))
-    )
+def render_subtrees(items: DataFrame) -> DataFrame:
+    """Turn the variant columns of typed items into the text that silver stores."""
+    subtrees = [name for name, data_type in items.dtypes if data_type == "variant"]
+    if not subtrees:
+        return items
+    return items.withColumns({name: F.expr(f"CAST({name} AS STRING)") for name in subtrees})
 
 
-def _item_shape(fields: Sequence[Field]) -> str:
-    """The struct type that holds exactly these fields of an item, still unconverted."""
+def item_shape(fields: Iterable[Field]) -> str:
+    """The type of `ITEM_FIELDS` that holds exactly those of ``fields`` that lie in the item."""
     tree: dict = {}
     for field in fields:
-        *parents, leaf = field.path.removeprefix(ITEM_PREFIX).split(".")
-        branch = tree
-        for parent in parents:
-            branch = branch.setdefault(parent, {})
-        branch[leaf] = _raw_type(field)
+        if field.in_item:
+            *parents, leaf = field.path.removeprefix(ITEM_PREFIX).split(".")
+            branch = tree
+            for parent in parents:
+                branch = branch.setdefault(parent, {})
+            branch[leaf] = _raw_type(field)
 
     def shape(node: dict | str) -> str:
         if isinstance(node, str):
@@ -181,22 +96,18 @@ def _item_shape(fields: Sequence[Field]) -> str:
     return shape(tree)
 
 
-def _raw_type(field: Field) -> str:
-    return "variant" if field.kind in ("json", "bigint") else "string"
-
-
-def _raw(field: Field) -> str:
-    if field.path is None:
-        return field.name
+def raw_value(field: Field) -> str:
+    """The field as it stands in `ITEM_FIELDS` or in `DOCUMENT`."""
     if field.in_item:
-        return f"_item.{field.path.removeprefix(ITEM_PREFIX)}"
+        return f"{ITEM_FIELDS}.{field.path.removeprefix(ITEM_PREFIX)}"
     return member(DOCUMENT, field.path, _raw_type(field))
 
 
-def _raw_text(field: Field) -> str:
-    return f"CAST({_raw(field)} AS STRING)"
+def typed(field: Field) -> str:
+    """The field converted to its column's type, under its column's name."""
+    convert = _CONVERSIONS.get(field.kind)
+    return f"{convert(raw_value(field)) if convert else raw_value(field)} AS {field.name}"
 
 
-def _typed(field: Field) -> str:
-    convert = _CONVERSIONS.get(field.kind)
-    return f"{convert(_raw(field)) if convert else _raw(field)} AS {field.name}"
+def _raw_type(field: Field) -> str:
+    return "variant" if field.kind in ("json", "bigint") else "string"

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.operators.flatten import IS_SOUND
 from trendmill.operators.ranking import By, first_per_key, precedes
+from trendmill.operators.screen import IS_SOUND
 
 # All regions of a run share one time, so ties are routine. An unstamped item counts as newest.
 LATEST_FIRST = (
@@ -55,23 +55,22 @@ def upserts(
     incoming: DataFrame,
     stored: DataFrame,
     key: Sequence[str],
-    only_if_before: Sequence[By] | None = None,
+    order: Sequence[By],
     old: Sequence[str] = (),
 ) -> DataFrame:
-    """The incoming rows to write, with ``is_update`` telling a replacement from an insert.
+    """The incoming rows that are new or come before the stored row of their key in ``order``.
 
-    With ``only_if_before``, a row replaces the stored one only if it comes first in that order.
-    The replaced values of the columns in ``old`` come along as ``old_NAME``. No other column of
-    the stored table is read.
+    ``is_update`` tells a replacement from an insert. The replaced values of the columns in ``old``
+    come along as ``old_NAME``. Of the stored table, only those and the order's columns are read.
 
     The stored table is first cut down to the incoming keys, which Spark broadcasts if they are few,
-    so a small batch does not shuffle a large table. That reads ``incoming`` twice: cache it.
+    so a small batch does not shuffle a large table. That reads ``incoming`` twice: store it first.
     """
-    paired = against_stored(incoming, stored.join(incoming.select(*key), list(key), "semi"), key)
-    if only_if_before:
-        paired = paired.where(f"old._stored IS NULL OR {precedes(only_if_before, 'new', 'old')}")
+    paired = against_stored(incoming, stored.join(incoming, list(key), "semi"), key)
     replaced = (f"old.{name} AS old_{name}" for name in old)
-    return paired.selectExpr("new.*", *replaced, "old._stored IS NOT NULL AS is_update")
+    return paired.where(f"old._stored IS NULL OR {precedes(order, 'new', 'old')}").selectExpr(
+        "new.*", *replaced, "old._stored IS NOT NULL AS is_update"
+    )
 
 
 def changed_columns(columns: Sequence[str]) -> str:

@@ -9,15 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.feeds import CATEGORIES, FEEDS, VIDEOS, Feed
-from trendmill.operators.flatten import (
-    IS_ITEM,
-    findings,
-    render_subtrees,
-    screen_items,
-    sound_items,
-)
 from trendmill.operators.merge import LATEST_FIRST, against_stored, changed_columns
 from trendmill.operators.ranking import first_per_key
+from trendmill.operators.screen import IS_ITEM, IS_SOUND, completed, findings, screen_items
 from trendmill.runtime import control_rows, in_parallel, log, spread
 from trendmill.sources.tables import read_payloads, read_table
 from trendmill.storage import specs
@@ -67,8 +61,8 @@ def refresh(warehouse: Warehouse, rule: MergeRule | None = None) -> RefreshRepor
 
 def latest_items(envelopes: DataFrame, feed: Feed) -> DataFrame:
     """The latest sound item of each id in bronze or landing rows, with its ``position``."""
-    items = sound_items(screen_items(envelopes, feed), feed)
-    return render_subtrees(first_per_key(items, [feed.key], LATEST_FIRST))
+    items = screen_items(envelopes, feed).where(IS_SOUND)
+    return completed(first_per_key(items, [feed.key], LATEST_FIRST), feed)
 
 
 def rebuild(warehouse: Warehouse, feed: Feed) -> int:
@@ -140,17 +134,14 @@ def flatten_category_items(spark: SparkSession, tables: str) -> DataFrame:
 
 def _flattened(spark: SparkSession, tables: str, feed: Feed) -> DataFrame:
     items = screen_items(_landing(spark, tables, feed), feed).where(IS_ITEM)
-    typed = items.selectExpr("position", *feed.columns, "set_aside AS has_bad_value")
-    return render_subtrees(typed)
+    return completed(items, feed, "set_aside AS has_bad_value")
 
 
 def rejected_records(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantine and list every landing payload and value that would fail a strict merge."""
-    per_feed = (
-        findings(screen_items(_landing(spark, tables, feed), feed, ["created_at"]), feed)
-        for feed in FEEDS
-    )
     quarantine = Warehouse.sandbox(spark).table(specs.quarantine("rejected_records"))
+    screened = {feed: screen_items(_landing(spark, tables, feed), feed, ["created_at"]) for feed in FEEDS}
+    per_feed = (findings(screened[feed], feed).selectExpr(*quarantine.spec.names()) for feed in FEEDS)
     quarantine.append(reduce(DataFrame.union, per_feed).hint("rebalance"))
     return quarantine.read().drop("raw_record")
 

@@ -36,7 +36,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Payloads compress more than tenfold: even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.parquet.compression.codec": "zstd",
+    # A merge is many small plans, and a long-running job repeats them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -71,6 +72,11 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="trendmill-", ignore_cleanup_errors=True)
 
 
+def write_parquet(rows: DataFrame, path: str, layout: Sequence[str] = ()) -> None:
+    """Write rows to a new folder. On payloads, zstd is faster than snappy at a fifth of the size."""
+    rows.write.parquet(path, partitionBy=list(layout) or None, compression="zstd")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
@@ -78,7 +84,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     of the rows when it chooses a join.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
@@ -12,12 +15,13 @@ from pyspark.sql import SparkSession
 class Folder:
     """A path reached through Hadoop's file API, and so with the session's own credentials."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, hadoop: _Hadoop | None = None) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._hadoop = hadoop or _Hadoop(spark, self.path)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self._hadoop)
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
@@ -32,6 +36,21 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def partitions(self, column: str) -> dict[str, Folder]:
+        """The subfolders ``column=VALUE`` by their value, ascending as text."""
+        prefix = f"{column}="
+        names = (name for name in self.names() if name.startswith(prefix))
+        return {name.removeprefix(prefix): self / name for name in names}
+
+    @contextmanager
+    def draft(self) -> Iterator[Folder]:
+        """A subfolder with a new, random name. What is not renamed away from it is removed."""
+        draft = self / uuid.uuid4().hex
+        try:
+            yield draft
+        finally:
+            draft._files.delete(draft._location, True)
+
     def read_json(self, name: str) -> dict:
         stream = self._files.open((self / name)._location)
         try:
@@ -52,26 +71,38 @@ class Folder:
 
     def rename(self, target: Folder) -> None:
         """Give the folder or file a new path in one step; ``FileExistsError`` if that is taken."""
-        context = self._java("FileContext").getFileContext(self._files.getUri(), self._settings)
-        no_options = self.spark.sparkContext._gateway.new_array(self._java("Options$Rename"), 0)
         try:
-            context.rename(self._location, target._location, no_options)
+            self._hadoop.context.rename(self._location, target._location, self._hadoop.no_options)
         except Py4JJavaError as error:
             if target.exists():
                 raise FileExistsError(target.path) from error
             raise
 
-    def _java(self, name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
-
     @cached_property
     def _location(self):
-        return self._java("Path")(self.path)
+        return self._hadoop.path_type(self.path)
+
+    @property
+    def _files(self):
+        return self._hadoop.files
+
+
+class _Hadoop:
+    """The JVM objects that a folder shares with everything beneath it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self.path_type = self._type("Path")
+        self.files = self.path_type(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @cached_property
-    def _settings(self):
-        return self.spark._jsc.hadoopConfiguration()
+    def context(self):
+        """Unlike ``files``, this refuses a rename onto an existing folder."""
+        return self._type("FileContext").getFileContext(self.files.getUri(), self.files.getConf())
 
     @cached_property
-    def _files(self):
-        return self._location.getFileSystem(self._settings)
+    def no_options(self):
+        return self._spark.sparkContext._gateway.new_array(self._type("Options$Rename"), 0)
+
+    def _type(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")

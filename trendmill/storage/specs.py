@@ -47,6 +47,11 @@ class TableSpec:
     key: tuple[str, ...] = ()
     null_keys_match: bool = False
 
+    @property
+    def layout(self) -> list[str]:
+        """The columns that the table's files are put into folders by."""
+        return [self.partition] if self.partition else []
+
     def visible(self, internal: bool = False) -> list[ColumnSpec]:
         return [column for column in self.columns if internal or not column.internal]
 

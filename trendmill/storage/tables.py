@@ -1,94 +1,64 @@
-"""Parquet tables whose writes appear whole or not at all.
-
-Spark writes rows to a staging folder, and one rename then publishes that folder as the table's
-next ``commit=N``. Published files are never changed or removed, so neither a reader nor a stream
-can see half a write. A commit carries *notes*, such as how far its input reached. They are
-published by the same rename as the rows, which is what lets a restarted job know exactly what it
-has already done.
-
-The file system must rename folders atomically, as streaming checkpoints require too.
-"""
+"""Append-only and keyed Parquet tables, read and written as DataFrames."""
 
 from __future__ import annotations
 
-import io
-import itertools
 import threading
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict
 from datetime import date
 from functools import reduce
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trendmill.functions.aggregates import named
-from trendmill.functions.text import quoted_name
-from trendmill.functions.times import time_literal
-from trendmill.runtime import Clock
+from trendmill.functions.text import error_text
+from trendmill.runtime import Clock, log
+from trendmill.storage.commits import (
+    COMMIT,
+    COMMIT_KEY,
+    COMMIT_OF_FILE,
+    Commit,
+    Commits,
+    ConcurrentWriteError,
+    staged,
+)
+from trendmill.storage.conform import conformed, numbered_records, parquet_file, with_ids
 from trendmill.storage.folder import Folder
-from trendmill.storage.specs import NOW, TIME, ColumnSpec, TableSpec
+from trendmill.storage.specs import TableSpec
 
-COMMIT_PREFIX = "commit="
-NOTES_FILE = "_notes.json"
 DECLARATION_FILE = "_table.json"
-# The commit that a row was read from. Rows of the base table count as commit 0.
-COMMIT = "_commit"
-_COMMIT_OF_FILE = (
-    rf"CAST(regexp_extract(_metadata.file_path, r'.*/{COMMIT_PREFIX}(\d+)/') AS BIGINT)"
-)
-_RECORD_TYPES = {"string": pa.string(), "bigint": pa.int64(), TIME: pa.timestamp("us")}
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer published to the table first. Nothing of this write became visible."""
-
-
-@dataclass(frozen=True)
-class Commit:
-    """A published write. Its notes include those of earlier commits that it did not replace."""
-
-    number: int = 0
-    notes: Mapping = field(default_factory=dict)
-
-    @property
-    def rows(self) -> int:
-        return self.notes.get("rows", 0)
 
 
 class Table:
     """What append-only and keyed tables share.
 
-    ``base`` is the path of an existing Parquet table whose rows this table starts with. It is
-    read in place and never written.
+    The rows are a *snapshot* and the *changes* published since. The first snapshot, commit 0, is
+    ``base``: the path of an existing Parquet table, which is read in place and never written.
     """
 
+    # Once there are this many small changes, they are rewritten as one.
+    MAX_CHANGES = 24
+
     def __init__(self, root: Folder, spec: TableSpec, clock: Clock, base: str | None) -> None:
         self.spark = root.spark
         self.spec = spec
-        self.folder = root / spec.layer / spec.name
         self.base = base
-        self._staging = root / "staging"
+        self.folder = root / spec.layer / spec.name
+        self.staging = root / "staging"
+        self._commits = Commits(self.folder)
         self._clock = clock
-        self._head: Commit | None = None
         self._lock = threading.RLock()
 
     def create(self) -> None:
         """Store the table's declaration, with its types and comments, unless it exists."""
-        declaration = self.folder / DECLARATION_FILE
-        if declaration.exists():
+        if (self.folder / DECLARATION_FILE).exists():
             return
-        draft = f"{uuid.uuid4().hex}.json"
-        self._staging.write_json(draft, asdict(self.spec))
         self.folder.make()
-        try:
-            (self._staging / draft).rename(declaration)
-        except FileExistsError:
-            return
+        with self.staging.draft() as draft, suppress(FileExistsError):
+            draft.write_json(DECLARATION_FILE, asdict(self.spec))
+            (draft / DECLARATION_FILE).rename(self.folder / DECLARATION_FILE)
 
     def stored_columns(self) -> list[str] | None:
         """The column names that the table was created with, or None if it does not exist."""
@@ -99,14 +69,7 @@ class Table:
 
     def head(self) -> Commit:
         """The newest commit, or commit 0 if nothing was written yet."""
-        with self._lock:
-            number = self._head.number if self._head else max(self._commit_numbers(), default=0)
-            while self._commit_folder(number + 1).exists():
-                number += 1
-            if self._head is None or self._head.number != number:
-                notes = self._commit_folder(number).read_json(NOTES_FILE) if number else {}
-                self._head = Commit(number, notes)
-            return self._head
+        return self._commits.head()
 
     def reached(self, progress: str) -> int:
         """The commit of another table noted under this name; -1 before even its base was seen."""
@@ -118,176 +81,148 @@ class Table:
 
     def read(self, internal: bool = False) -> DataFrame:
         """The rows as of now; later writes do not show in the returned frame."""
-        rows = self._current_rows()
+        rows = self._rows(*_in_use(self.head()))
         hidden = [column.name for column in self.spec.columns if column.internal]
         return rows.drop(*hidden) if hidden and not internal else rows
 
     def written(self, commits: Sequence[int], numbered: bool = False) -> DataFrame:
         """The rows that these commits wrote, with internal columns and, if asked, `COMMIT`."""
-        paths = [self._commit_folder(number).path for number in commits if number]
-        return self._scan(0 in commits, paths, numbered)
+        paths = [self._commits[number].path for number in commits if number]
+        parts = []
+        if (0 in commits and self.base) or not paths:
+            parts.append((self._base_rows(0 in commits), "0L"))
+        if paths:
+            reader = self.spark.read.schema(self.spec.ddl(internal=True))
+            if self.spec.partition:
+                rows = reader.option("basePath", self.folder.path).parquet(*paths).drop(COMMIT_KEY)
+            else:
+                rows = reader.parquet(*paths)
+            parts.append((rows, COMMIT_OF_FILE))
+        return reduce(
+            DataFrame.union,
+            (rows.selectExpr("*", f"{n} AS {COMMIT}") if numbered else rows for rows, n in parts),
+        )
 
-    def days_written(self, commits: Sequence[int]) -> list[date]:
+    def days_written(self, commits: Sequence[int]) -> set[date]:
         """The values of the partition column in these commits, from folder names alone."""
-        prefix = f"{self.spec.partition}="
-        names = {name for number in commits for name in self._commit_folder(number).names()}
-        values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
-        return sorted(date.fromisoformat(value) for value in values if value[0].isdigit())
+        days = (self._commits[number].partitions(self.spec.partition) for number in commits)
+        return {date.fromisoformat(day) for day in set().union(*days) if day[0].isdigit()}
+
+    def superseded(self) -> list[str]:
+        """Folders that new reads no longer need, for the storage's retention policy to expire."""
+        snapshot, changes = _in_use(self.head())
+        unused = (n for n in self._commits.numbers() if n < changes.start and n != snapshot)
+        return [self._commits[number].path for number in unused]
+
+    def publish(self, files: Folder, notes: Mapping, after: Commit | None = None) -> Commit:
+        """Add staged files that hold the table's columns.
+
+        A writer whose rows depend on the table's state passes the commit it read as ``after``, and
+        gets a `ConcurrentWriteError` if that is no longer the newest.
+        """
+        after = after or self.head()
+        if not after.number:
+            self.create()
+        return self._commits.publish(files, after, notes)
 
     def put(self, records: Sequence[Mapping], notes: Mapping | None = None) -> Commit:
         """Publish a few complete bookkeeping records, giving ids to those that have none.
 
-        This takes no Spark job, so a failure can be logged even when no executor is left. Jobs may
-        share such a table: a writer that is overtaken tries again.
+        They are written without a Spark job, so a failure can be logged even when no executor is
+        left. Jobs may share such a table: a writer that is overtaken tries again.
         """
         with self._lock:
             while True:
-                head, staged = self.head(), self._new_staging_folder()
-                rows, facts = list(records), {"rows": len(records)}
-                if identity := self.spec.identity:
-                    given = (row[identity] for row in rows if row.get(identity) is not None)
-                    ids = itertools.count(max([self._last_id(head), *given]) + 1)
-                    rows = [
-                        row if row.get(identity) is not None else {**row, identity: next(ids)}
-                        for row in rows
-                    ]
-                    facts["last_id"] = next(ids) - 1
-                staged.write_bytes("records.parquet", _parquet_file(self.spec, rows))
-                try:
-                    return self._publish(staged, head, {**(notes or {}), **facts})
-                except ConcurrentWriteError:
-                    continue
-
-    def _new_staging_folder(self) -> Folder:
-        return self._staging / f"{self.spec.name}-{uuid.uuid4().hex}"
-
-    def _current_rows(self) -> DataFrame:
-        return self._scan(True, [self.folder.path] if self.head().number else [], False)
-
-    def _scan(self, with_base: bool, paths: Sequence[str], numbered: bool) -> DataFrame:
-        parts = []
-        if with_base and self.base:
-            rows = self._from_base(self.spark.read.schema(self.spec.ddl()).parquet(self.base))
-            parts.append(rows.selectExpr("*", f"0L AS {COMMIT}") if numbered else rows)
-        if paths:
-            reader = self.spark.read.schema(self.spec.ddl(internal=True))
-            if self.spec.partition:
-                reader = reader.option("basePath", self.folder.path)
-            number = [f"{_COMMIT_OF_FILE} AS {COMMIT}"] if numbered else []
-            parts.append(reader.parquet(*paths).selectExpr(*self._quoted_names(), *number))
-        if not parts:
-            nothing = self._with_defaults(self.spark.range(1).drop("id")).limit(0)
-            return nothing.selectExpr("*", f"0L AS {COMMIT}") if numbered else nothing
-        return reduce(DataFrame.union, parts)
+                with self.staging.draft() as files, suppress(ConcurrentWriteError):
+                    head, rows, facts = self.head(), records, {"rows": len(records)}
+                    if identity := self.spec.identity:
+                        rows, facts["last_id"] = numbered_records(rows, identity, self._last_id(head))
+                    files.write_bytes("records.parquet", parquet_file(rows, self.spec))
+                    commit = self.publish(files, {**(notes or {}), **facts}, head)
+                    break
+            self.fold_changes()
+        return commit
 
-    def _write(
-        self,
-        head: Commit,
-        rows: DataFrame,
-        notes: Mapping | None,
-        counts: Mapping[str, str] | None = None,
-    ) -> Commit:
-        """Stage rows and publish them right after ``head``, with ``counts`` among the notes.
+    def fold_changes(self) -> None:
+        """Rewrite the changes as one once there are `MAX_CHANGES`; the snapshot is not touched.
 
-        The counts are taken in the tasks that write, so a retried task is counted once.
+        This only keeps reads cheap, so a failure is logged and left to the next writer.
         """
-        staged = self._new_staging_folder()
-        measures = {"rows": "count(*)", **(counts or {})}
+        head = self.head()
+        _, changes = _in_use(head)
+        if len(changes) >= self.MAX_CHANGES:
+            try:
+                self._write(self._changed_rows(changes), {"changes_from": head.number + 1}, head)
+            except Exception as error:
+                log.warning("Folding %s failed: %s", self.spec.name, error_text(error))
+
+    def _rows(self, snapshot: int, changes: range) -> DataFrame:
+        return self.written([snapshot, *changes])
+
+    def _changed_rows(self, changes: range) -> DataFrame:
+        return self.written(changes)
+
+    def _base_rows(self, wanted: bool) -> DataFrame:
+        if wanted and self.base:
+            rows = self.spark.read.schema(self.spec.ddl()).parquet(self.base)
+        else:
+            rows = self.spark.sql("SELECT 1 LIMIT 0")
+        if rows.columns == self.spec.names(internal=True):
+            return rows
+        return conformed(rows, self.spec, self._clock(), check=False)
+
+    def _write(
+        self, rows: DataFrame, notes: Mapping, after: Commit, skip_empty: bool = False
+    ) -> Commit | None:
+        # Counted in the tasks that write, a retried task counts once.
+        measured, measures = Observation(), {"rows": "count(*)"}
         if identity := self.spec.identity:
-            last_id = self._last_id(head)
-            rows = _with_ids(rows, identity, last_id)
+            last_id = self._last_id(after)
+            rows = with_ids(rows, identity, last_id)
             measures["last_id"] = f"greatest(max({identity}), {last_id}L)"
-        measured = Observation()
-        writer = self._conformed(rows.observe(measured, *named(**measures))).write
-        if self.spec.partition:
-            writer = writer.partitionBy(self.spec.partition)
-        writer.parquet(staged.path)
-        return self._publish(staged, head, {**(notes or {}), **measured.get})
-
-    def _publish(self, staged: Folder, head: Commit, notes: Mapping) -> Commit:
-        commit = Commit(head.number + 1, {**head.notes, **notes})
-        staged.write_json(NOTES_FILE, commit.notes)
-        if not head.number:
-            self.create()
-        try:
-            staged.rename(self._commit_folder(commit.number))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.spec.name} was changed by another writer") from error
-        self._head = commit
-        return commit
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        """The declared columns in their types; a null in a required column fails the write."""
-
-        def checked(column: ColumnSpec) -> str:
-            name = quoted_name(column.name)
-            refusal = f"raise_error('{self.spec.name}.{column.name} must not be null')"
-            return f"IF({name} IS NULL, {refusal}, {name}) AS {name}" if column.required else name
-
-        complete = self._with_defaults(rows)
-        if any(column.required for column in self.spec.columns):
-            return complete.selectExpr(*map(checked, self.spec.columns))
-        return complete
-
-    def _with_defaults(self, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
-        now = time_literal(self._clock())
-
-        def value(column: ColumnSpec) -> str:
-            name = quoted_name(column.name)
-            default = now if column.default == NOW else column.default
-            source = name if column.name in given else default
-            return f"CAST({source} AS {column.data_type}) AS {name}"
-
-        return rows.selectExpr(*map(value, self.spec.columns))
-
-    def _from_base(self, rows: DataFrame) -> DataFrame:
-        has_internal = any(column.internal for column in self.spec.columns)
-        return self._with_defaults(rows) if has_internal else rows
+        rows = conformed(rows, self.spec, self._clock()).observe(measured, *named(**measures))
+        with staged(self.staging, rows, self.spec.layout) as files:
+            facts = measured.get
+            if skip_empty and not facts["rows"]:
+                return None
+            return self.publish(files, {**notes, **facts}, after)
 
     def _last_id(self, head: Commit) -> int:
         if "last_id" in head.notes or not self.base:
             return head.notes.get("last_id", 0)
         return self.written([0]).selectExpr(f"coalesce(max({self.spec.identity}), 0)").first()[0]
 
-    def _quoted_names(self) -> list[str]:
-        return [quoted_name(name) for name in self.spec.names(internal=True)]
-
-    def _commit_folder(self, number: int) -> Folder:
-        return self.folder / f"{COMMIT_PREFIX}{number}"
-
-    def _commit_numbers(self) -> list[int]:
-        names = (name for name in self.folder.names() if name.startswith(COMMIT_PREFIX))
-        return sorted(int(name.removeprefix(COMMIT_PREFIX)) for name in names)
-
 
 class AppendTable(Table):
-    """A table that only gains rows, and so can also be read as a stream."""
+    """A table that only gains rows. One that is filled by `append` can be read as a stream."""
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> Commit:
+    def append(
+        self, rows: DataFrame, notes: Mapping | None = None, after: Commit | None = None
+    ) -> Commit:
         """Add rows by column name. Omitted columns get defaults; unknown ones are refused."""
-        if unknown := [name for name in rows.columns if name not in self.spec.names(True)]:
-            raise ValueError(f"{self.spec.name} has no column {', '.join(unknown)}")
+        self._refuse_unknown_columns(rows)
         with self._lock:
-            return self._write(self.head(), rows, notes)
+            return self._write(rows, notes or {}, after or self.head())
 
-    def stage_parts(self, rows: DataFrame, part: str) -> list[Folder]:
-        """Stage rows, in one pass, as one folder per value of the SQL expression ``part``.
+    def append_if_any(self, rows: DataFrame, notes: Mapping, after: Commit | None = None) -> int:
+        """Like `append`, in one pass, but no rows leave no trace. Returns the number of rows."""
+        if not set(rows.columns) <= set(self.spec.names(internal=True)) and rows.isEmpty():
+            return 0
+        self._refuse_unknown_columns(rows)
+        commit = self._write(rows, notes, after or self.head(), skip_empty=True)
+        return commit.rows if commit else 0
 
-        The folders come in ascending order of that value as text, null first. None of them is in
-        the table until it is given to `append_staged`.
+    def append_in_turn(self, rows: DataFrame, part: str) -> Iterator[Commit]:
+        """Stage rows in one pass, then append those of one value of ``part`` per iteration.
+
+        ``part`` is a SQL expression. Its values come in ascending order as text, null first.
         """
-        staged = self._new_staging_folder()
         # Hex keeps the order of any text in a folder name, and tells the empty text from null.
         label = f"coalesce(concat('1', hex(CAST({part} AS STRING))), '0') AS part"
-        layout = ["part", self.spec.partition] if self.spec.partition else ["part"]
-        self._conformed(rows).selectExpr("*", label).write.partitionBy(layout).parquet(staged.path)
-        return [staged / name for name in staged.names() if name.startswith("part=")]
-
-    def append_staged(self, staged: Folder) -> Commit:
-        """Publish one of the folders of `stage_parts`."""
-        with self._lock:
-            return self._publish(staged, self.head(), {"rows": None})
+        labelled = conformed(rows, self.spec, self._clock()).selectExpr("*", label)
+        with staged(self.staging, labelled, ["part", *self.spec.layout]) as parts:
+            for files in parts.partitions("part").values():
+                yield self.publish(files, {})
 
     def stream(self) -> DataFrame:
         """All rows, present and future, as a streaming frame with the `COMMIT` of each."""
@@ -296,7 +231,7 @@ class AppendTable(Table):
             self.spark.readStream.schema(self.spec.ddl())
             .option("recursiveFileLookup", True)
             .parquet(self.folder.path)
-            .selectExpr("*", f"{_COMMIT_OF_FILE} AS {COMMIT}")
+            .selectExpr("*", f"{COMMIT_OF_FILE} AS {COMMIT}")
         )
         if not self.base:
             return rows
@@ -305,94 +240,71 @@ class AppendTable(Table):
         base = self.spark.readStream.schema(self.spec.ddl()).parquet(f"{parent}/{{{name}}}")
         return base.selectExpr("*", f"0L AS {COMMIT}").union(rows)
 
+    def _refuse_unknown_columns(self, rows: DataFrame) -> None:
+        if unknown := [name for name in rows.columns if name not in self.spec.names(True)]:
+            raise ValueError(f"{self.spec.name} has no column {', '.join(unknown)}")
+
 
 class KeyedTable(Table):
     """A table in which the newest write of a key replaces the older rows of that key.
 
-    An upsert writes only the rows it is given, so its cost does not grow with the table. Reads lay
-    those changes over the last full snapshot, and every `MAX_CHANGES` upserts a new snapshot is
-    written to keep reads cheap.
+    An upsert writes only the rows it is given, so its cost does not grow with the table. A read is
+    the snapshot, anti-joined to the changed keys, plus the changes.
     """
 
-    MAX_CHANGES = 24
-
     def upsert(
-        self, rows: DataFrame, notes: Mapping | None = None, counts: Mapping[str, str] | None = None
+        self, rows: DataFrame, notes: Mapping | None = None, after: Commit | None = None
     ) -> Commit:
-        """Replace or insert the keys in ``rows``.
-
-        ``counts`` names SQL aggregates over ``rows`` to keep among the commit's notes. They may use
-        columns that the table does not store.
-        """
+        """Replace or insert the keys in ``rows``."""
         with self._lock:
-            self._compact_if_due()
-            if not self.head().number and not self.base:
-                notes = {**(notes or {}), "snapshot": 1}
-            return self._write(self.head(), rows, notes, counts)
-
-    def put(self, records: Sequence[Mapping], notes: Mapping | None = None) -> Commit:
-        # Another job that shares the table may compact it at the same moment.
-        with suppress(ConcurrentWriteError):
-            self._compact_if_due()
-        return super().put(records, notes)
+            after = after or self.head()
+            if not after.number and not self.base:
+                return self.replace(rows, notes, after)
+            commit = self._write(rows, notes or {}, after)
+            self.fold_changes()
+        return commit
 
-    def replace(self, rows: DataFrame) -> Commit:
+    def replace(
+        self, rows: DataFrame, notes: Mapping | None = None, after: Commit | None = None
+    ) -> Commit:
         """Make ``rows`` the whole table."""
-        with self._lock:
-            head = self.head()
-            return self._write(head, rows, {"snapshot": head.number + 1})
+        after = after or self.head()
+        place = {"snapshot": after.number + 1, "changes_from": after.number + 2}
+        return self._write(rows, {**(notes or {}), **place}, after)
 
     def compact(self) -> Commit:
-        """Fold the changes into a new snapshot."""
-        with self._lock:
-            head = self.head()
-            return self._write(head, self.read(internal=True), {"snapshot": head.number + 1})
-
-    def superseded(self) -> list[str]:
-        """Folders that new reads no longer need, for the storage's retention policy to expire."""
-        snapshot = self.head().notes.get("snapshot", 0)
-        return [self._commit_folder(n).path for n in self._commit_numbers() if n < snapshot]
-
-    def _compact_if_due(self) -> None:
-        with self._lock:
-            head = self.head()
-            if head.number - head.notes.get("snapshot", 0) >= self.MAX_CHANGES:
-                self.compact()
-
-    def _current_rows(self) -> DataFrame:
+        """Rewrite snapshot and changes as a new snapshot, so that reads are plain scans again."""
         head = self.head()
-        start = head.notes.get("snapshot", 0)
-        snapshot, later = self.written([start]), range(start + 1, head.number + 1)
-        if not later:
-            return snapshot
-        changes = self.written(later)
+        snapshot, changes = _in_use(head)
+        return self.replace(self._rows(snapshot, changes), after=head) if changes else head
+
+    def count_known(self, rows: DataFrame) -> int:
+        """How many distinct keys of ``rows`` the table holds. Only its key columns are scanned."""
+        snapshot, changes = _in_use(self.head())
+        key = list(self.spec.key)
+        stored = self.written([snapshot, *changes]).selectExpr(*key)
+        return stored.join(rows, key, "semi").distinct().count()
+
+    def _rows(self, snapshot: int, changes: range) -> DataFrame:
+        kept = self.written([snapshot])
+        if not changes:
+            return kept
         equals = "<=>" if self.spec.null_keys_match else "="
         same_key = " AND ".join(f"kept.{name} {equals} changed.{name}" for name in self.spec.key)
-        kept = snapshot.alias("kept").join(changes.alias("changed"), F.expr(same_key), "anti")
-        return kept.union(changes if len(later) == 1 else self._newest_of(later))
+        changed = self.written(changes)
+        kept = kept.alias("kept").join(changed.alias("changed"), F.expr(same_key), "anti")
+        return kept.union(changed if len(changes) == 1 else self._changed_rows(changes))
 
-    def _newest_of(self, commits: Sequence[int]) -> DataFrame:
+    def _changed_rows(self, changes: range) -> DataFrame:
         groups = list(self.spec.key)
         if not self.spec.null_keys_match:
             keyless = " OR ".join(f"{name} IS NULL" for name in self.spec.key)
             groups.append(f"IF({keyless}, {COMMIT}, NULL)")
         age = f"rank() OVER (PARTITION BY {', '.join(groups)} ORDER BY {COMMIT} DESC)"
-        aged = self.written(commits, numbered=True).selectExpr("*", f"{age} AS _age")
+        aged = self.written(changes, numbered=True).selectExpr("*", f"{age} AS _age")
         return aged.where("_age = 1").drop("_age", COMMIT)
 
 
-def _parquet_file(spec: TableSpec, records: Sequence[Mapping]) -> bytes:
-    schema = pa.schema((column.name, _RECORD_TYPES[column.data_type]) for column in spec.columns)
-    file = io.BytesIO()
-    pq.write_table(pa.Table.from_pylist(records, schema), file)
-    return file.getvalue()
-
-
-def _with_ids(rows: DataFrame, identity: str, last_id: int) -> DataFrame:
-    """Fill in ids that rise in row order. Like a database sequence, they may leave gaps."""
-    given = "NULL"
-    if identity in rows.columns:
-        given = identity
-        last_id = rows.selectExpr(f"greatest(max({identity}), {last_id}L)").first()[0]
-    next_id = f"coalesce({given}, {last_id}L + 1 + monotonically_increasing_id())"
-    return rows.withColumn(identity, F.expr(next_id))
+def _in_use(head: Commit) -> tuple[int, range]:
+    """The commit that holds the snapshot, and those that hold the changes since."""
+    return head.notes.get("snapshot", 0), range(head.notes.get("changes_from", 1), head.number + 1)

@@ -80,12 +80,11 @@ def refine_strict(spark: SparkSession, tables: str) -> DataFrame:
 
 def _daily_calls(merge: SilverMerge, rows: DataFrame) -> list[dict]:
     calls, silver_rows = [], None
-    for staged in merge.landing.stage_parts(rows, CREATION_DAY):
-        number = merge.landing.append_staged(staged).number
+    for arrival in merge.landing.append_in_turn(rows, CREATION_DAY):
         waiting = merge.pending().selectExpr(
             f"max({CREATION_DAY}) AS delivery", "count(*) AS pending_rows"
         )
-        facts = {"feed": merge.feed.name, "call_no": number, **waiting.first().asDict()}
+        facts = {"feed": merge.feed.name, "call_no": arrival.number, **waiting.first().asDict()}
         status = merge.call().status
         if status == "SUCCESS" or silver_rows is None:
             silver_rows = merge.silver.read().count()

@@ -1,37 +1,48 @@
-"""The merge from a landing table's stream into silver, called once or left running."""
+"""The merge from a landing table into silver, called once or left running as a stream."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql.streaming import StreamingQuery
 
 from trendmill.feeds import Feed
+from trendmill.functions.aggregates import named
 from trendmill.functions.text import error_text
-from trendmill.operators.flatten import (
+from trendmill.operators.merge import LATEST_FIRST, PROVEN_NEWEST_FIRST, upserts, without_losers
+from trendmill.operators.screen import (
     IS_ITEM,
+    IS_SOUND,
+    completed,
     findings,
-    render_subtrees,
     screen_items,
-    sound_items,
+    with_findings,
 )
-from trendmill.operators.merge import LATEST_FIRST, PROVEN_NEWEST_FIRST, upserts, without_losers
-from trendmill.runtime import cached, log, spread
+from trendmill.runtime import log, spread
 from trendmill.storage import specs
-from trendmill.storage.tables import COMMIT
+from trendmill.storage.commits import COMMIT, Commit, staged
+from trendmill.storage.folder import Folder
 from trendmill.storage.warehouse import Warehouse
 from trendmill.streaming.batches import DEFAULT_INTERVAL, for_each_batch
 from trendmill.streaming.process_log import IDLE_NOTE, Call, ProcessLog
 
 # The note in which silver and quarantine keep the last landing commit that they reflect.
 COVERED = "landing_commit"
+# What is measured on a batch's screened rows while they are written.
+BATCH_FACTS = {
+    COVERED: f"max({COMMIT})",
+    "oldest_created": "min(created_at)",
+    "input_rows": f"count_if(NOT {IS_ITEM})",
+    "set_aside": "count_if(set_aside)",
+    "rows": f"count_if({IS_SOUND})",
+}
 
 
 class BadRecordsError(ValueError):
-    """A strict merge met records that it cannot take."""
+    """A strict merge met a record that it cannot take."""
 
 
 @dataclass(frozen=True)
@@ -58,9 +69,11 @@ class MergeRule:
 class SilverMerge:
     """Merges the rows of a feed's landing table into silver, each exactly once.
 
-    Spark repeats a batch that was interrupted. Silver therefore notes, in the commit that publishes
-    a merge, the last landing commit it covers, and rows up to there are never applied again. The
-    same note holds the merge's counts, so its log row can be closed even after a restart.
+    One Spark job parses a batch, keeps each key's winner and writes the files for both silver and
+    quarantine. The commit that publishes them notes the last landing commit they cover, and rows up
+    to there are never applied again: neither when Spark repeats an interrupted batch, nor when a
+    stream takes over from single calls. The same notes hold the merge's counts, so its log row can
+    be closed even after a restart.
     """
 
     def __init__(self, warehouse: Warehouse, feed: Feed, rule: MergeRule | None = None) -> None:
@@ -83,37 +96,32 @@ class SilverMerge:
         return bool(self._pending_commits()) and not self.pending().isEmpty()
 
     def call(self) -> Call:
-        """Merge whatever is pending. A failure is logged and returned, not raised."""
-        calls: list[Call] = []
-        unlogged = Call(self.name, self.warehouse.clock())
-        try:
-            rows = spread(self.landing.stream(), like=self.pending())
-            self._writer(rows, calls.append).trigger(availableNow=True).start().awaitTermination()
-        except Exception as error:
-            if calls and calls[-1].status == "FAILED":
-                return calls[-1]
-            return self.log.close(unlogged, "FAILED", error_message=error_text(error))
-        if not calls:
-            return self.log.close(unlogged, "SUCCESS", error_message=IDLE_NOTE)
-        # A batch that failed earlier is merged on its own, ahead of the rows that came since.
-        return replace(
-            calls[-1],
-            rows_inserted=sum(call.rows_inserted for call in calls),
-            rows_updated=sum(call.rows_updated for call in calls),
-        )
+        """Merge everything that is pending at once. A failure is logged and returned."""
+        resumed = self.consume()
+        if commits := self._pending_commits():
+            return self._merge(lambda: spread(self.landing.written(commits, numbered=True)))
+        idle = Call(self.name, self.warehouse.clock())
+        return resumed or self.log.close(idle, "SUCCESS", error_message=IDLE_NOTE)
 
     def start(self, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Look for new rows every ``interval`` and merge when there are some, until stopped."""
+        """Look for new rows every ``interval`` and merge when there are some, until stopped.
 
-        def report(call: Call) -> None:
-            log.info("%s %s", self.name, call.message)
+        A failed merge is logged and ends the query; starting it again tries that batch anew.
+        """
 
-        return self._writer(self.landing.stream(), report).trigger(processingTime=interval).start()
+        def on_batch(batch: DataFrame) -> None:
+            self.consume()
+            if batch.where(_is_beyond(self.silver.head())).select(COMMIT).head():
+                call = self._merge(lambda: batch).require_success()
+                log.info("%s %s", self.name, call.message)
+
+        writer = for_each_batch(self.landing.stream(), on_batch, self.warehouse.checkpoint(self.name))
+        return writer.trigger(processingTime=interval).start()
 
     def consume(self) -> Call | None:
         """Close the log row of the last published merge and record its rows as consumed."""
         published = self.silver.head().notes
-        if self.silver.reached(COVERED) <= self.history.reached(self.name):
+        if published.get(COVERED, -1) <= self.history.reached(self.name):
             return None
         started_at = datetime.fromisoformat(published["started_at"])
         call = self.log.close(
@@ -124,72 +132,79 @@ class SilverMerge:
         )
         run = {**published, **asdict(call), "task_name": self.name}
         self.history.put([run], {self.name: run[COVERED]})
+        self.silver.fold_changes()
         return call
 
-    def _writer(self, stream: DataFrame, report: Callable[[Call], None]) -> DataStreamWriter:
-        def on_batch(batch: DataFrame) -> None:
-            if interrupted := self.consume():
-                report(interrupted)
-            rows = batch.where(f"{COMMIT} > {self.silver.reached(COVERED)}")
-            if rows.isEmpty():
+    def _merge(self, read: Callable[[], DataFrame]) -> Call:
+        call = self.log.open(self.name)
+        try:
+            self._publish(read(), call)
+        except Exception as error:
+            return self.log.close(call, "FAILED", error_message=error_text(error))
+        return self.consume() or self.log.close(call, "SUCCESS", error_message=IDLE_NOTE)
+
+    def _publish(self, rows: DataFrame, call: Call) -> None:
+        silver, quarantine = self.silver.head(), self.quarantine.head()
+        measured = Observation()
+        sifted = self._sifted(rows.where(_is_beyond(silver))).observe(measured, *named(**BATCH_FACTS))
+        # An interrupted merge may have left its findings in quarantine already.
+        wanted = sifted.where(f"IF(set_aside, {_is_beyond(quarantine)}, {IS_ITEM})")
+        of_findings = (c for c in self.quarantine.spec.names() if c not in self.silver.spec.names(True))
+        both = completed(with_findings(wanted, self.feed), self.feed, *of_findings, "set_aside")
+        with staged(self.silver.staging, both, ["set_aside"]) as files:
+            facts = measured.get
+            if not facts["input_rows"]:
                 return
-            call = self.log.open(self.name)
-            try:
-                self._publish(rows, call)
-            except Exception as error:
-                report(self.log.close(call, "FAILED", error_message=error_text(error)))
-                raise
-            report(self.consume())
-
-        needs_key = self.rule.key or self.rule.only_if_newer
+            if (rejects := files / "set_aside=true").exists():
+                self.quarantine.publish(rejects, {COVERED: facts[COVERED]}, quarantine)
+            notes = {**facts, "log_id": call.log_id, "started_at": call.started_at.isoformat()}
+            self._apply(files / "set_aside=false", notes, silver)
+
+    def _sifted(self, rows: DataFrame) -> DataFrame:
+        key = self.silver.spec.key
         screened = screen_items(
-            stream,
+            rows,
             self.feed,
             ["created_at", COMMIT],
-            required=self.silver.spec.key if needs_key else (),
+            required=key if self.rule.key or self.rule.only_if_newer else (),
             repair=self.rule.repair,
         )
-        return for_each_batch(screened, on_batch, self.warehouse.checkpoint(self.name))
-
-    def _publish(self, batch: DataFrame, call: Call) -> None:
-        key = self.silver.spec.key
-        order = PROVEN_NEWEST_FIRST if self.rule.only_if_newer else LATEST_FIRST
-        with cached(without_losers(batch, key, order)) as screened:
-            facts = _batch_facts(screened)
-            if facts["set_aside"]:
-                self._set_aside(screened, facts)
-            changes = upserts(
-                render_subtrees(sound_items(screened, self.feed)),
-                self.silver.read(internal=True),
-                key,
-                only_if_before=order if self.rule.only_if_newer else None,
-            )
-            self.silver.upsert(
-                changes,
-                notes={**facts, "log_id": call.log_id, "started_at": call.started_at.isoformat()},
-                counts={
-                    "rows_inserted": "count_if(NOT is_update)",
-                    "rows_updated": "count_if(is_update)",
-                },
-            )
-
-    def _set_aside(self, screened: DataFrame, facts: dict) -> None:
         if self.rule.strict:
-            example = findings(screened, self.feed).drop("raw_record").first()
-            details = ", ".join(f"{k}={v}" for k, v in example.asDict().items() if v is not None)
-            raise BadRecordsError(f"{facts['set_aside']} bad records, such as {details}")
-        unrecorded = screened.where(f"{COMMIT} > {self.quarantine.reached(COVERED)}")
-        self.quarantine.append(findings(unrecorded, self.feed), {COVERED: facts[COVERED]})
+            _refuse_bad_records(screened, self.feed)
+        order = PROVEN_NEWEST_FIRST if self.rule.only_if_newer else LATEST_FIRST
+        return without_losers(screened, key, order)
+
+    def _apply(self, files: Folder, notes: dict, after: Commit) -> None:
+        """Publish the staged winners, or those of them that are newer than silver's rows."""
+        files.make()
+        winners = self.silver.spark.read.schema(self.silver.spec.ddl(True)).parquet(files.path)
+        if not self.rule.only_if_newer:
+            counts = _merge_counts(notes["rows"], self.silver.count_known(winners))
+            self.silver.publish(files, notes | counts, after)
+            return
+        measured, stored = Observation(), self.silver.read(internal=True)
+        newer = upserts(winners, stored, self.silver.spec.key, PROVEN_NEWEST_FIRST).observe(
+            measured, *named(rows="count(*)", updated="count_if(is_update)")
+        )
+        with staged(self.silver.staging, newer.drop("is_update")) as newer_files:
+            self.silver.publish(newer_files, notes | _merge_counts(**measured.get), after)
 
     def _pending_commits(self) -> range:
         return range(self.history.reached(self.name) + 1, self.landing.head().number + 1)
 
 
-def _batch_facts(screened: DataFrame) -> dict:
-    facts = screened.selectExpr(
-        f"max({COMMIT}) AS {COVERED}",
-        "min(created_at) AS oldest_created",
-        f"count_if(NOT {IS_ITEM}) AS input_rows",
-        "count_if(set_aside) AS set_aside",
-    )
-    return facts.first().asDict()
+def _is_beyond(commit: Commit) -> str:
+    """Whether a landing row came after those that the commit reflects."""
+    return f"{COMMIT} > {commit.notes.get(COVERED, -1)}"
+
+
+def _merge_counts(rows: int, updated: int) -> dict[str, int]:
+    return {"rows": rows, "rows_inserted": rows - updated, "rows_updated": updated}
+
+
+def _refuse_bad_records(screened: DataFrame, feed: Feed) -> None:
+    """Raise at the first bad record, so that a blocked backlog is not read in full every time."""
+    details = ("reason", "ingestion_id", "region", "position", "column_name", "bad_value")
+    if found := findings(screened, feed).selectExpr(*details).head():
+        known = (f"{name}={found[name]}" for name in details if found[name] is not None)
+        raise BadRecordsError(", ".join(known))

@@ -8,7 +8,6 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame
 
 from trendmill.feeds import Feed
-from trendmill.runtime import in_parallel
 from trendmill.streaming.merge import SilverMerge
 from trendmill.streaming.views import LiveView
 
@@ -18,11 +17,9 @@ CREATION_DAY = "left(created_at, 10)"
 
 def replay_landing(merge: SilverMerge, rows: DataFrame, delivery: str = CREATION_DAY) -> None:
     """Feed rows to a running merge, one ``delivery`` at a time, each merged before the next."""
-    deliveries = merge.landing.stage_parts(rows, delivery)
     query = merge.start(interval="0 seconds")
     try:
-        for staged in deliveries:
-            merge.landing.append_staged(staged)
+        for _ in merge.landing.append_in_turn(rows, delivery):
             query.processAllAvailable()
             # The query may have been in the middle of a check that began before the append.
             while merge.has_data():
@@ -33,12 +30,6 @@ def replay_landing(merge: SilverMerge, rows: DataFrame, delivery: str = CREATION
 
 def replay_bronze(view: LiveView, rows: Mapping[Feed, DataFrame], delivery: str) -> None:
     """Feed each feed's rows to a view, which resumes from its checkpoint for every ``delivery``."""
-    bronze = {view.warehouse.bronze(feed): feed_rows for feed, feed_rows in rows.items()}
-    parts = in_parallel(
-        view.warehouse.spark, lambda table: table.stage_parts(bronze[table], delivery), bronze
-    )
-    for arrivals in zip_longest(*parts):
-        for table, staged in zip(bronze, arrivals, strict=True):
-            if staged:
-                table.append_staged(staged)
+    deliveries = (view.warehouse.bronze(feed).append_in_turn(rows[feed], delivery) for feed in rows)
+    for _ in zip_longest(*deliveries):
         view.catch_up()
