@@ -6,8 +6,9 @@ from trendmill.functions.aggregates import named, total
 from trendmill.operators.components import component_roots
 from trendmill.operators.ordered import with_rank
 from trendmill.operators.ranking import By
-from trendmill.operators.sightings import sightings
-from trendmill.sources.tables import read_payloads, read_table
+from trendmill.operators.salted import with_group_values
+from trendmill.sources.charts import read_sightings
+from trendmill.sources.tables import read_table
 
 REACH_DAYS = 7
 CHANNEL_LINK_PATTERN = "/channel/([A-Za-z0-9_-]+)"
@@ -42,7 +43,7 @@ def channel_rolling_reach(spark: SparkSession, tables: str) -> DataFrame:
     No sets are built. A day on which a video or region was seen stands for it on the following
     days until it is seen again, so the distinct counts become plain sums.
     """
-    seen = sightings(read_payloads(spark, tables, "bronze_videos"), "channel_id")
+    seen = read_sightings(spark, tables, "channel_id")
     member = ["channel_id", "is_video", "member"]
     next_day = f"lead(day) OVER (PARTITION BY {', '.join(member)} ORDER BY day) AS next_day"
     coverage = (
@@ -83,9 +84,6 @@ def channel_networks(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy("channel_id")
         .agg(*named(network_id="min(root)", videos="sum(videos)"))
     )
-    networks = channels.groupBy("network_id").agg(
-        *named(network_channels="count(*)", network_videos="sum(videos)")
-    )
-    return channels.join(networks, "network_id").selectExpr(
-        "channel_id", "network_id", "network_channels", "network_videos"
-    )
+    sizes = {"network_channels": "1", "network_videos": "videos"}
+    networks = with_group_values(channels, "network_id", "channel_id", sums=sizes)
+    return networks.selectExpr("channel_id", "network_id", *sizes)

@@ -9,14 +9,15 @@ from trendmill.functions.times import hours_between
 from trendmill.operators.ordered import along_order
 from trendmill.operators.quantiles import exact_quantiles
 from trendmill.operators.ranking import By, first_per_key, top_per_key
-from trendmill.operators.sightings import DAY, SIGHTING_ORDER, list_entries, sightings
+from trendmill.operators.sightings import SIGHTING_ORDER, list_entries, sightings
 from trendmill.runtime import materialize
+from trendmill.sources.charts import read_entries, read_sightings
 from trendmill.sources.tables import read_payloads
 
 
 def top_videos_daily(spark: SparkSession, tables: str, count: int = 10) -> DataFrame:
     """The ``count`` most viewed trending videos of each region and day."""
-    seen = sightings(read_payloads(spark, tables, "bronze_videos"), "title", "song_view_count")
+    seen = read_sightings(spark, tables, "title", "song_view_count")
     daily = (
         seen.where("song_view_count IS NOT NULL")
         .groupBy("day", "region", "song_id")
@@ -37,7 +38,7 @@ def top_videos_daily(spark: SparkSession, tables: str, count: int = 10) -> DataF
 def view_velocity(spark: SparkSession, tables: str) -> DataFrame:
     """The views that each video gained from one run to the next, in all and per hour."""
     readings = (
-        sightings(read_payloads(spark, tables, "bronze_videos"), "song_view_count")
+        read_sightings(spark, tables, "song_view_count")
         .where("song_view_count IS NOT NULL")
         .groupBy("song_id", "seen_at")
         .agg(*named(views="max(song_view_count)"))
@@ -61,7 +62,7 @@ def view_velocity(spark: SparkSession, tables: str) -> DataFrame:
 
 def chart_movement(spark: SparkSession, tables: str) -> DataFrame:
     """Which videos entered, left, rose or fell since each region's previous day with a chart."""
-    entries = list_entries(read_payloads(spark, tables, "bronze_videos")).selectExpr("*", DAY)
+    entries = read_entries(spark, tables)
     charts = materialize(
         entries.groupBy("region", "day", "song_id").agg(*named(position="min(position)")), "charts"
     )
@@ -95,9 +96,7 @@ def chart_movement(spark: SparkSession, tables: str) -> DataFrame:
 
 def time_to_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Hours from publication to a region's chart: exact median and 90th percentile per category."""
-    entries = list_entries(
-        read_payloads(spark, tables, "bronze_videos"), "category_id", "song_published_dt"
-    )
+    entries = read_entries(spark, tables, "category_id", "song_published_dt")
     arrivals = first_per_key(entries, ["song_id", "region"], [By("seen_at"), *SIGHTING_ORDER])
     waits = arrivals.where("song_published_dt <= seen_at").selectExpr(
         "region",
@@ -116,13 +115,13 @@ def time_to_trend(spark: SparkSession, tables: str) -> DataFrame:
 def category_share_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Each category's share of a region's chart places per day, under its title at that time."""
     counts = (
-        sightings(read_payloads(spark, tables, "bronze_videos"), "category_id")
+        read_sightings(spark, tables, "category_id")
         .groupBy("day", "region", *named(category_id=integer("category_id")))
         .agg(*named(sightings="count(*)", videos="count(DISTINCT song_id)"))
     )
     category_lists = read_payloads(spark, tables, "bronze_categories")
     titles = (
-        sightings(category_lists, "category_title", feed=CATEGORIES)
+        sightings(list_entries(category_lists, "category_title", feed=CATEGORIES), CATEGORIES)
         .where("category_title IS NOT NULL")
         .groupBy("day", "region", "category_id")
         .agg(*named(title="max_by(category_title, seen_at)"))

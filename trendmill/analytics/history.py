@@ -7,6 +7,7 @@ from trendmill.operators.flatten import render_subtrees
 from trendmill.operators.ranking import By, first_per_key
 from trendmill.operators.sightings import SIGHTING_ORDER, list_entries, sightings
 from trendmill.operators.versions import versions
+from trendmill.sources.charts import read_entries
 from trendmill.sources.tables import read_payloads
 
 
@@ -16,7 +17,7 @@ def video_metadata_history(spark: SparkSession, tables: str) -> DataFrame:
     Where regions disagree within a run, the smallest region counts.
     """
     tracked = ("title", "song_tags", "category_id")
-    entries = list_entries(read_payloads(spark, tables, "bronze_videos"), *tracked)
+    entries = read_entries(spark, tables, *tracked)
     per_run = first_per_key(entries, ["song_id", "seen_at"], [By("region"), *SIGHTING_ORDER])
     return versions(render_subtrees(per_run), ["song_id"], "seen_at", tracked)
 
@@ -24,5 +25,6 @@ def video_metadata_history(spark: SparkSession, tables: str) -> DataFrame:
 def category_history(spark: SparkSession, tables: str) -> DataFrame:
     """Every version of each region's category titles and assignability, with its period."""
     tracked = ("category_title", "category_assignable")
-    listed = sightings(read_payloads(spark, tables, "bronze_categories"), *tracked, feed=CATEGORIES)
+    lists = read_payloads(spark, tables, "bronze_categories")
+    listed = sightings(list_entries(lists, *tracked, feed=CATEGORIES), CATEGORIES)
     return versions(listed, ["region", "category_id"], "seen_at", tracked)

@@ -10,14 +10,13 @@ from trendmill.functions.aggregates import named
 from trendmill.functions.times import hours_between
 from trendmill.operators.pairs import member_pairs
 from trendmill.operators.quantiles import exact_quantiles
-from trendmill.operators.sightings import DAY, list_entries
 from trendmill.runtime import materialize
-from trendmill.sources.tables import read_payloads
+from trendmill.sources.charts import read_entries
 
 
 def region_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """The Jaccard similarity of any two regions' charts, day by day."""
-    entries = list_entries(read_payloads(spark, tables, "bronze_videos")).selectExpr("*", DAY)
+    entries = read_entries(spark, tables)
     footprints = materialize(
         entries.groupBy("day", "song_id")
         .agg(*named(members="sort_array(collect_set(region))"))
@@ -54,7 +53,7 @@ def region_overlap(spark: SparkSession, tables: str) -> DataFrame:
 def region_spread(spark: SparkSession, tables: str) -> DataFrame:
     """For each ordered pair of regions: how often the first led, and by how many hours."""
     arrivals = (
-        list_entries(read_payloads(spark, tables, "bronze_videos"))
+        read_entries(spark, tables)
         .groupBy("song_id", "region")
         .agg(*named(time="min(seen_at)"))
         .groupBy("song_id")

@@ -92,7 +92,9 @@ def approx_frequent_tags(spark: SparkSession, tables: str) -> DataFrame:
         uses.selectExpr("tag", LANE)
         .groupBy("lane")
         .agg(*named(uses="count(*)", sketch=f"approx_top_k_accumulate(tag, {TRACKED_TAGS})"))
-        .selectExpr("sum(uses) AS total_uses", f"{combined} AS sketch")
+        # Grouped, because a global aggregate would try to combine no sketches at all.
+        .groupBy(*named(has_uses="uses > 0"))
+        .agg(*named(total_uses="sum(uses)", sketch=combined))
         .selectExpr("total_uses", "inline(approx_top_k_estimate(sketch, 1000)) AS (tag, uses)")
         .where(f"uses >= {FREQUENT_SHARE} * total_uses")
         .selectExpr("tag", "uses", "total_uses")

@@ -7,9 +7,10 @@ from trendmill.functions.text import tag_list
 from trendmill.operators.centrality import member_rank
 from trendmill.operators.pairs import member_pairs
 from trendmill.operators.ranking import By, top_per_key
-from trendmill.operators.sightings import sightings
+from trendmill.operators.salted import with_group_values
 from trendmill.runtime import materialize
-from trendmill.sources.tables import read_payloads, read_table
+from trendmill.sources.charts import read_sightings
+from trendmill.sources.tables import read_table
 
 TAGS = tag_list("song_tags")
 # A pair of tags is reported once this many videos have both.
@@ -52,9 +53,9 @@ def tag_pairs(spark: SparkSession, tables: str) -> DataFrame:
     A tag that is too rare on its own cannot be in such a pair, and is dropped before pairing.
     """
     uses = tag_sets(read_table(spark, tables, "silver_videos"))
-    frequent = uses.groupBy("tag").agg(*named(videos="sum(weight)"))
     candidates = (
-        uses.join(frequent.where(f"videos >= {PAIR_SUPPORT}"), "tag")
+        with_group_values(uses, "tag", "set_id", sums={"videos": "weight"})
+        .where(f"videos >= {PAIR_SUPPORT}")
         .groupBy("set_id", "weight")
         .agg(*named(members="sort_array(collect_list(struct(tag, videos)))"))
     )
@@ -88,8 +89,9 @@ def _neighbour_counts(uses: DataFrame) -> DataFrame:
     Two tags can meet twice only if each is in several sets. Only such tags are paired; all other
     neighbours are counted from the sizes of the sets.
     """
-    recurring = uses.groupBy("tag").agg(*named(recurs="count(*) > 1"))
-    flagged = uses.join(recurring, "tag")
+    flagged = with_group_values(uses, "tag", "set_id", sums={"sets": "1"}).selectExpr(
+        "tag", "set_id", "set_size", "sets > 1 AS recurs"
+    )
     met_once = flagged.selectExpr(
         "tag",
         "IF(recurs, count_if(NOT recurs) OVER (PARTITION BY set_id), set_size - 1) AS neighbours",
@@ -110,7 +112,7 @@ def _neighbour_counts(uses: DataFrame) -> DataFrame:
 
 def rising_tags(spark: SparkSession, tables: str, count: int = 10) -> DataFrame:
     """Per region and day, the ``count`` tags that gained the most videos since the day before."""
-    seen = sightings(read_payloads(spark, tables, "bronze_videos"), "song_tags")
+    seen = read_sightings(spark, tables, "song_tags")
     # Untagged videos leave a null tag, so that every day with a chart has a row.
     daily = materialize(
         seen.select("region", "day", "song_id", "song_tags")

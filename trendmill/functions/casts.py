@@ -25,6 +25,12 @@ def json_integer(variant: str) -> str:
     )
 
 
+def non_integer_text(variant: str) -> str:
+    """A value that `json_integer` refused, as text that shows why: ``50.0`` keeps its fraction."""
+    text = f"CAST({variant} AS STRING)"
+    return f"concat({text}, IF({integer(text)} IS NULL, '', '.0'))"
+
+
 def boolean(text: str) -> str:
     """Exactly ``true`` or ``false``."""
     return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"

@@ -7,6 +7,8 @@ from trendmill.functions.documents import is_single_value, member, parse_framed
 ERROR_LENGTH = 1000
 ASCII_WHITE_SPACE = " \t\n\r\v\f"
 API_KEY_PATTERN = r"([?&]key=)[A-Za-z0-9_-]+"
+URL_PATTERN = r'https?://[^\s"]+'
+STACK_FRAME_PATTERN = r"\n[ \t][^\n]*"
 
 
 def trimmed(text: str) -> str:
@@ -40,7 +42,17 @@ def _distinct_entries(entries: str) -> str:
 
 def storable_error(text: str) -> str:
     """An error text with the API key of any URL masked, cut to the length that tables keep."""
-    return f"left(regexp_replace({text}, r'{API_KEY_PATTERN}', '$1***'), {ERROR_LENGTH})"
+    return f"left({_without_key(text)}, {ERROR_LENGTH})"
+
+
+def error_cause(text: str) -> str:
+    """An error text without what differs from request to request: URLs and stack frames."""
+    message = f"regexp_replace({_without_key(text)}, r'{STACK_FRAME_PATTERN}', '')"
+    return f"regexp_replace({message}, r'{URL_PATTERN}', '<url>')"
+
+
+def _without_key(text: str) -> str:
+    return f"regexp_replace({text}, r'{API_KEY_PATTERN}', '$1***')"
 
 
 def error_text(error: Exception) -> str:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from trendmill.functions.aggregates import named
 from trendmill.functions.times import hours_between
 from trendmill.models.backtest import split_at_last_known_day
-from trendmill.operators.sightings import sightings
 from trendmill.runtime import materialize
-from trendmill.sources.tables import read_payloads
+from trendmill.sources.charts import read_sightings
 
 # A cell of the curve with fewer examples than this defers to the next coarser one.
 MIN_EXAMPLES = 8
@@ -26,12 +25,11 @@ CELL = {
 }
 
 
-def daily_views(bronze: DataFrame) -> DataFrame:
+def daily_views(sightings: DataFrame) -> DataFrame:
     """Each video's largest valid view count of a day, null if it has none, and its `CELL`."""
     valid = "FILTER (WHERE song_view_count >= 0)"
     return (
-        sightings(bronze, "song_view_count", "song_published_dt")
-        .groupBy("song_id", "day")
+        sightings.groupBy("song_id", "day")
         .agg(
             *named(
                 views=f"max(song_view_count) {valid}",
@@ -63,22 +61,22 @@ def growth_curve(examples: DataFrame) -> DataFrame:
 def apply_curve(curve: DataFrame, days: DataFrame) -> DataFrame:
     """Add ``predicted_views`` from the finest cell that the curve has; no change without any."""
     parts = list(CELL)
-    levels = range(len(parts) + 1)
-    for coarseness in levels:
+    for coarseness in range(len(parts)):
         cell = parts[: len(parts) - coarseness]
-        level = curve.selectExpr("coarseness", *cell, f"growth AS growth_{coarseness}")
+        level = curve.where(f"coarseness = {coarseness}")
         # Bands are logarithmic in age, so the curve has a few hundred rows whatever the data.
-        days = days.withColumn("coarseness", F.lit(coarseness)).join(
-            F.broadcast(level), ["coarseness", *cell], "left"
-        )
-    growth = f"coalesce({', '.join(f'growth_{level}' for level in levels)}, 0)"
+        growths = F.broadcast(level.selectExpr(*cell, f"growth AS growth_{coarseness}"))
+        days = days.join(growths, cell, "left")
+    overall = curve.where(f"coarseness = {len(parts)}").select("growth").scalar()
+    growth = f"coalesce({', '.join(f'growth_{n}' for n in range(len(parts)))}, overall, 0)"
     predicted = f"greatest((1D + views) * exp({growth}) - 1, 0)"
-    return days.selectExpr("*", f"{predicted} AS predicted_views")
+    return days.withColumn("overall", overall).selectExpr("*", f"{predicted} AS predicted_views")
 
 
 def forecast_views(spark: SparkSession, tables: str) -> DataFrame:
     """Forecast from the last day whose next day is known, beside the views that really came."""
-    days = materialize(daily_views(read_payloads(spark, tables, "bronze_videos")), "daily-views")
+    sightings = read_sightings(spark, tables, "song_view_count", "song_published_dt")
+    days = materialize(daily_views(sightings), "daily-views")
     next_day = days.selectExpr("song_id", "date_sub(day, 1) AS day", "views AS actual_views")
     examples = days.where("views IS NOT NULL").join(next_day, ["song_id", "day"], "left")
     training, held_out = split_at_last_known_day(examples, days)

@@ -28,7 +28,8 @@ def channel_points(videos: DataFrame) -> DataFrame:
 def cluster_channels(spark: SparkSession, tables: str, segments: int = 5) -> DataFrame:
     """Every channel's point and its ``segment``, numbered from 0 in no particular order."""
     points = materialize(channel_points(read_table(spark, tables, "silver_videos")), "channels")
-    if points.isEmpty():
+    # Spark's k-means fails unless there are two different points.
+    if not points.selectExpr(" OR ".join(f"min({axis}) < max({axis})" for axis in AXES)).first()[0]:
         return points.selectExpr("*", "0 AS segment")
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
     model = KMeans(k=segments, seed=1, maxIter=50, tol=0.01, predictionCol="segment").fit(vectors)

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trendmill.functions.aggregates import named
 from trendmill.functions.times import hours_between
 from trendmill.models.backtest import split_at_last_known_day
-from trendmill.operators.sightings import sightings
 from trendmill.runtime import materialize
-from trendmill.sources.tables import read_payloads
+from trendmill.sources.charts import read_sightings
 
 # Age stops mattering after this many days.
 AGE_LIMIT = 10
@@ -31,23 +30,19 @@ FEATURES = {
 }
 
 
-def chart_days(bronze: DataFrame) -> DataFrame:
+def chart_days(sightings: DataFrame) -> DataFrame:
     """One row per region, day and video on the chart, with how that day went for it."""
-    return (
-        sightings(bronze, "song_view_count", "song_published_dt")
-        .groupBy("region", "day", "song_id")
-        .agg(
-            *named(
-                first_seen="min(seen_at)",
-                last_seen="max(seen_at)",
-                first_position="min_by(position, seen_at)",
-                last_position="max_by(position, seen_at)",
-                best_position="min(position)",
-                worst_position="max(position)",
-                first_views="min(song_view_count)",
-                views="max(song_view_count)",
-                published="min(song_published_dt)",
-            )
+    return sightings.groupBy("region", "day", "song_id").agg(
+        *named(
+            first_seen="min(seen_at)",
+            last_seen="max(seen_at)",
+            first_position="min_by(position, seen_at)",
+            last_position="max_by(position, seen_at)",
+            best_position="min(position)",
+            worst_position="max(position)",
+            first_views="min(song_view_count)",
+            views="max(song_view_count)",
+            published="min(song_published_dt)",
         )
     )
 
@@ -87,7 +82,8 @@ def learn_chance(training: DataFrame) -> str:
 
 def predict_chart_survival(spark: SparkSession, tables: str) -> DataFrame:
     """Train on earlier days and score the last day whose outcome is known."""
-    days = materialize(chart_days(read_payloads(spark, tables, "bronze_videos")), "chart-days")
+    sightings = read_sightings(spark, tables, "song_view_count", "song_published_dt")
+    days = materialize(chart_days(sightings), "chart-days")
     examples = materialize(survival_examples(days), "survival-examples")
     training, held_out = split_at_last_known_day(examples, days)
     probability = f"{learn_chance(training)} AS probability"

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from trendmill.functions.aggregates import named
 from trendmill.runtime import materialize
 
-ITERATIONS_PER_CHECKPOINT = 5
+ITERATIONS_PER_CHECKPOINT = 4
+# A member of more sets than this is split into lanes, and its score is copied to each.
+SETS_PER_LANE = 10_000
 
 
 def member_rank(
@@ -23,23 +25,30 @@ def member_rank(
     """
     members = materialize(
         memberships.groupBy(member)
-        .agg(*named(strength="sum(weight * (set_size - 1))"))
+        .agg(
+            *named(
+                strength="sum(weight * (set_size - 1))", lanes=f"ceil(count(*) / {SETS_PER_LANE})"
+            )
+        )
         .selectExpr("*", "monotonically_increasing_id() AS node"),
         "rank-members",
     )
-    uniform = 1 / max(members.count(), 1)
     links = materialize(
-        memberships.join(members, member).selectExpr("set_id", "node", "weight", "strength"),
+        memberships.join(members, member).selectExpr(
+            "set_id", "node", "weight", "strength", "lanes", "pmod(hash(set_id), lanes) AS lane"
+        ),
         "rank-links",
     )
-    scores = members.selectExpr("node", f"{uniform}D AS score")
+    uniform = 1 / max(members.count(), 1)
+    scores = members.selectExpr("node", "lanes", f"{uniform}D AS score")
     received = "weight * (sum(score / strength) OVER (PARTITION BY set_id) - score / strength)"
     next_score = f"{(1 - damping) * uniform}D + {damping}D * sum(received)"
     for iteration in range(1, iterations + 1):
+        sent = scores.selectExpr("node", "explode(sequence(0, lanes - 1)) AS lane", "score")
         scores = (
-            links.join(scores, "node")
-            .selectExpr("node", f"{received} AS received")
-            .groupBy("node")
+            links.join(sent, ["node", "lane"])
+            .selectExpr("node", "lanes", f"{received} AS received")
+            .groupBy("node", "lanes")
             .agg(*named(score=next_score))
         )
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:

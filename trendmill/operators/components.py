@@ -2,8 +2,8 @@
 
 The edges are rewritten by alternating large-star and small-star steps (Kiveris et al., "Connected
 Components in MapReduce and Beyond", 2014) until each component is a star around its smallest
-node, which takes a number of passes logarithmic in the component's size. Each step is an
-aggregate and a join, so the neighbours of a hub are never gathered in one place. Between steps,
+node, which takes a number of passes logarithmic in the component's size. Each step is a salted
+aggregate and join, so the neighbours of a hub are never gathered in one place. Between steps,
 every task also contracts the edges it happens to hold, which saves most of the passes.
 """
 
@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from trendmill.functions.aggregates import named
+from trendmill.operators.salted import with_group_values
 from trendmill.runtime import materialize
 
 # A task starts its contraction afresh once it holds this many nodes, which bounds its memory.
@@ -41,16 +42,15 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node around it."""
-    smallest = links.groupBy("node").agg(*named(smallest="min(root)"))
-    return links.join(smallest.withColumnRenamed("node", "root"), "root", "left").selectExpr(
-        "node", "coalesce(smallest, root) AS root"
-    )
+    around = links.selectExpr("stack(2, node, root, root, node) AS (centre, node)")
+    smallest = {"root": "least(centre, node)"}
+    attached = with_group_values(around, "centre", "node", minima=smallest)
+    return attached.where("node > centre").select("node", "root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("node").agg(*named(smallest="min(root)"))
-    return links.join(smallest, "node").selectExpr(
+    return with_group_values(links, "node", "root", minima={"smallest": "root"}).selectExpr(
         "IF(root = smallest, node, root) AS node", "smallest AS root"
     )
 

@@ -31,9 +31,8 @@ def with_document(rows: DataFrame, text: str = "raw_json", name: str = DOCUMENT)
     """Add the parsed payload, null unless it is one well-formed object without repeated keys."""
     readable = f"{is_single_value('_framed')} AND {is_object('_framed')}"
     # Catalyst cannot push a filter through a generator, so no later filter repeats the parse.
-    return (
-        rows.selectExpr("*", f"{parse_framed(text)} AS _framed")
-        .selectExpr("* EXCEPT (_framed)", f"explode(array(IF({readable}, _framed, NULL))) AS {name}")
+    return rows.selectExpr("*", f"{parse_framed(text)} AS _framed").selectExpr(
+        "* EXCEPT (_framed)", f"explode(array(IF({readable}, _framed, NULL))) AS {name}"
     )
 
 
@@ -96,17 +95,22 @@ def item_shape(fields: Iterable[Field]) -> str:
     return shape(tree)
 
 
-def raw_value(field: Field) -> str:
-    """The field as it stands in `ITEM_FIELDS` or in `DOCUMENT`."""
-    if field.in_item:
-        return f"{ITEM_FIELDS}.{field.path.removeprefix(ITEM_PREFIX)}"
-    return member(DOCUMENT, field.path, _raw_type(field))
-
-
 def typed(field: Field) -> str:
     """The field converted to its column's type, under its column's name."""
     convert = _CONVERSIONS.get(field.kind)
-    return f"{convert(raw_value(field)) if convert else raw_value(field)} AS {field.name}"
+    return f"{convert(_raw(field)) if convert else _raw(field)} AS {field.name}"
+
+
+def bad_text(field: Field) -> str:
+    """Beside the `typed` column: the value as text if the column did not take it, else null."""
+    text = casts.non_integer_text(_raw(field)) if field.kind == "bigint" else _raw(field)
+    return f"IF({field.name} IS NULL, {text}, NULL)"
+
+
+def _raw(field: Field) -> str:
+    if field.in_item:
+        return f"{ITEM_FIELDS}.{field.path.removeprefix(ITEM_PREFIX)}"
+    return member(DOCUMENT, field.path, _raw_type(field))
 
 
 def _raw_type(field: Field) -> str:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.operators.ranking import By, first_per_key, precedes
+from trendmill.operators.ranking import By, over, precedes
 from trendmill.operators.screen import IS_SOUND
 
 # All regions of a run share one time, so ties are routine. An unstamped item counts as newest.
@@ -34,11 +34,23 @@ def without_losers(
 ) -> DataFrame:
     """Screened rows without the sound items that a better item of the same key beats.
 
-    Items with a null key have one winner. Rows that are not sound items all stay, each in a group
-    of its own, so that one pass over the payloads serves silver, the quarantine and the counts.
+    Items with a null key have one winner. All other rows stay, so that one pass over the payloads
+    serves silver, the quarantine and the counts: they are grouped by their place in the order, and
+    so all tie for first. Spark applies the limit on the rank before the shuffle too, so each task
+    sends one row of even the hottest key.
     """
-    grouped = screened.selectExpr("*", f"IF({IS_SOUND}, -1, monotonically_increasing_id()) AS _own")
-    return first_per_key(grouped, [*key, "_own"], order).drop("_own")
+    place = f"struct(spark_partition_id(), {', '.join(step.column for step in order)})"
+    rank = f"rank() {over([*key, '_place'], [*order, By('_row')])}"
+    return (
+        screened.selectExpr(
+            "*",
+            f"IF({IS_SOUND}, NULL, {place}) AS _place",
+            f"IF({IS_SOUND}, monotonically_increasing_id(), NULL) AS _row",
+        )
+        .selectExpr("* EXCEPT (_place, _row)", f"{rank} AS _rank")
+        .where("_rank = 1")
+        .drop("_rank")
+    )
 
 
 def against_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

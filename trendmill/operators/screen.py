@@ -18,8 +18,8 @@ from trendmill.functions.documents import member
 from trendmill.operators.flatten import (
     DOCUMENT,
     ITEM_FIELDS,
+    bad_text,
     item_shape,
-    raw_value,
     typed,
     with_document,
     with_repair,
@@ -28,6 +28,7 @@ from trendmill.operators.flatten import (
 # Conditions on the rows of `screen_items`.
 IS_ITEM = "position IS NOT NULL"
 IS_SOUND = f"{IS_ITEM} AND NOT set_aside"
+FINDING_COLUMNS = ("feed", "reason", "column_name", "bad_value", "raw_record")
 
 
 def screen_items(
@@ -53,14 +54,11 @@ def screen_items(
         for field in feed.fields
         if not field.in_item or field.can_be_bad or field.name in (feed.key, *required)
     ]
-    bad_values = {
-        f"_bad_{field.name}": f"IF({field.name} IS NULL, CAST({raw_value(field)} AS STRING), NULL)"
-        for field in fields
-        if field.can_be_bad
-    }
-    flaws = [f"{value} IS NOT NULL" for value in bad_values.values()]
+    bad_values = {f"_bad_{field.name}": bad_text(field) for field in fields if field.can_be_bad}
+    flaws = [f"{name} IS NOT NULL" for name in bad_values]
     flaws += [f"{name} IS NULL" for name in required]
-    slots = f"coalesce(array_prepend({member(DOCUMENT, 'items', 'array<variant>')}, NULL), array(NULL))"
+    items = member(DOCUMENT, "items", "array<variant>")
+    slots = f"coalesce(array_prepend({items}, NULL), array(NULL))"
     return (
         documents.selectExpr("*", *(typed(field) for field in fields if field.in_response))
         .selectExpr("*", f"posexplode({slots}) AS (_slot, _item)")
@@ -90,10 +88,10 @@ def completed(screened: DataFrame, feed: Feed, *keep: str) -> DataFrame:
 
 
 def with_findings(screened: DataFrame, feed: Feed) -> DataFrame:
-    """Say why rows are set aside, repeating an item for each of its bad values.
+    """Add the `FINDING_COLUMNS` that say why a row is set aside, once for each bad value.
 
-    Adds ``feed``, ``reason``, ``column_name``, ``bad_value`` and ``raw_record``, the payload or the
-    item as text. All but the first are null for rows that are not set aside.
+    ``raw_record`` is the unreadable payload, or the item as compact JSON in which numbers keep
+    their value but not their spelling. Rows that are not set aside have no reason.
     """
     checked = (field.name for field in feed.fields if field.can_be_bad)
     bad_values = ", ".join(f"'{name}', _bad_{name}" for name in checked)

@@ -8,26 +8,19 @@ from trendmill.operators.ranking import By, first_per_key
 
 # Decides between entries for the same id in the same region and run.
 SIGHTING_ORDER = (By("position"), By("search_etag"))
-DAY = "CAST(seen_at AS DATE) AS day"
 
 
 def list_entries(bronze: DataFrame, *columns: str, feed: Feed = VIDEOS) -> DataFrame:
-    """Every item that has an id, with ``region``, ``seen_at``, ``position`` and ``columns``.
+    """Every item that has an id: ``region``, ``seen_at``, ``day``, ``position`` and ``columns``.
 
     Responses that were loaded twice still count twice. That is good enough, and saves a shuffle,
     for questions about presence and best positions.
     """
-    envelopes = bronze.withColumnRenamed("ingestion_timestamp", "seen_at")
     wanted = [feed.key, "region", "search_etag", *columns]
-    return typed_items(envelopes, feed, wanted, ["seen_at"]).where(f"{feed.key} IS NOT NULL")
+    when = ["ingestion_timestamp AS seen_at", "CAST(ingestion_timestamp AS DATE) AS day"]
+    return typed_items(bronze, feed, wanted, when).where(f"{feed.key} IS NOT NULL")
 
 
-def one_per_run(entries: DataFrame, feed: Feed = VIDEOS) -> DataFrame:
-    """Keep one entry per region, run and id: the lowest position, then the smallest etag."""
-    return first_per_key(entries, [feed.key, "seen_at", "region"], SIGHTING_ORDER)
-
-
-def sightings(bronze: DataFrame, *columns: str, feed: Feed = VIDEOS) -> DataFrame:
-    """One typed row per region, run and id, with its ``day``, however often it was loaded."""
-    entries = list_entries(bronze, *columns, feed=feed)
-    return render_subtrees(one_per_run(entries, feed)).selectExpr("*", DAY)
+def sightings(entries: DataFrame, feed: Feed = VIDEOS) -> DataFrame:
+    """One entry per region, run and id: the lowest position, then the smallest etag."""
+    return render_subtrees(first_per_key(entries, [feed.key, "seen_at", "region"], SIGHTING_ORDER))

@@ -1,4 +1,4 @@
--- Bronze rows of the successful, readable responses in a table.
+-- Bronze rows of the successful, readable responses in a table. Numbers lose a fraction of zero.
 SELECT
     feed,
     strftime(started_at, '%Y%m%d_%H%M%S') AS ingestion_id,
@@ -6,7 +6,7 @@ SELECT
     started_at AS ingestion_timestamp,
     'youtube_data_api_v3' AS source,
     CAST(len(json_extract(doc, '$.items[*]')) AS INTEGER) AS video_count,
-    CAST(json_normalize(json_merge_patch(
+    regexp_replace(json_normalize(json_merge_patch(
         doc,
         json_object('_pipeline_metadata', NULL),
         json_object('_pipeline_metadata', json_object(
@@ -16,6 +16,6 @@ SELECT
             'ingestion_timestamp', {{iso_text started_at}},
             'video_count', if(feed = 'videos', video_count, NULL)
         ))
-    )) AS VARCHAR) AS raw_json
+    )), '("(?:[^"\\]|\\.)*")|\.0\b', '\1', 'g') AS raw_json
 FROM {{documents {{it}}}}
 WHERE status = 'success' AND doc IS NOT NULL

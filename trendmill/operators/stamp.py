@@ -12,7 +12,8 @@ def stamped_envelopes(responses: DataFrame, feed: Feed) -> DataFrame:
     """One bronze row per successful, readable response of the feed; repeats are all kept.
 
     The payload keeps all its keys and gains a stamp with its run's metadata, which replaces any
-    older stamp. It is stored as compact JSON with sorted keys.
+    older stamp. It is stored as compact JSON with sorted keys. Numbers keep their value but
+    not their spelling: a bare ``50.0`` becomes ``50``.
     """
     successes = responses.where(f"feed = '{feed.name}' AND status = 'success'")
     counted = [feed.count_column] if feed.count_column else []

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.analytics.catalog import link_categories
 from trendmill.feeds import CATEGORIES, VIDEOS
-from trendmill.plans.ingest import Ingest
+from trendmill.plans.ingest import Ingest, audit_summary
 from trendmill.plans.refine import RefreshReport, refresh
 from trendmill.plans.sync import Sync, SyncReport
 from trendmill.sources.api import RecordedApi, VideoApi
@@ -31,6 +31,13 @@ class FlowReport:
     def failures(self) -> list:
         return [*self.sync.failures, *self.refresh.failures]
 
+    def summary(self) -> dict:
+        return {
+            "ingest": audit_summary(self.audit),
+            "sync": self.sync.summary(),
+            "refine": self.refresh.summary(),
+        }
+
 
 def run_flow(
     warehouse: Warehouse,

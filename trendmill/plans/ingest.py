@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from trendmill.functions.times import run_id, time_literal
 from trendmill.operators.flatten import DOCUMENT, with_document
 from trendmill.operators.stamp import stamped_envelopes
 from trendmill.plans.sync import DEFAULT_TABLES
-from trendmill.runtime import in_parallel, log
+from trendmill.runtime import control_rows, in_parallel, log
 from trendmill.sources.api import REQUEST_COLUMNS, LiveApi, RecordedApi, VideoApi
 from trendmill.sources.tables import read_payloads, read_table
 from trendmill.storage import specs
@@ -24,6 +26,12 @@ REGIONS = split_list(f"coalesce(region_list, '{DEFAULT_REGIONS}')", upper_case=T
 TABLES = split_list(f"coalesce(table_list, '{DEFAULT_TABLES}')")
 
 
+def single_run(spark: SparkSession, started_at: datetime, regions: str | None = None) -> DataFrame:
+    """One run over a comma list of regions, in the form that `Ingest.run` takes."""
+    run = {"started_at": started_at, "region_list": regions}
+    return control_rows(spark, [run], {"started_at": specs.TIME, "region_list": "string"})
+
+
 def plan_requests(runs: DataFrame) -> DataFrame:
     """One request per run, feed and region of the run's cleaned ``region_list``."""
     feeds = ", ".join(f"'{feed.name}'" for feed in FEEDS)
@@ -70,6 +78,16 @@ def audit_rows(runs: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def audit_summary(audit: DataFrame) -> dict[str, int]:
+    """The totals over some audit rows."""
+    totals = audit.selectExpr(
+        "count(*) AS runs",
+        "coalesce(sum(success_count), 0) AS loaded_regions",
+        "coalesce(sum(failed_count), 0) AS failed_regions",
+    )
+    return totals.first().asDict()
+
+
 class Ingest:
     """The ingest job of a warehouse.
 
@@ -96,8 +114,7 @@ class Ingest:
         new_runs = runs.select("started_at", "region_list").join(
             self.accepted.read(), "started_at", "anti"
         )
-        if not new_runs.isEmpty():
-            self.accepted.append(new_runs)
+        self.accepted.append_if_any(new_runs)
         for batch in range(_finished_batch(self.audit) + 1, self.accepted.head().number + 1):
             self._complete(batch)
         return self.audit.written(range(first_audit, self.audit.head().number + 1))

@@ -13,7 +13,7 @@ from trendmill.operators.merge import LATEST_FIRST, against_stored, changed_colu
 from trendmill.operators.ranking import first_per_key
 from trendmill.operators.screen import IS_ITEM, IS_SOUND, completed, findings, screen_items
 from trendmill.runtime import control_rows, in_parallel, log, spread
-from trendmill.sources.tables import read_payloads, read_table
+from trendmill.sources.tables import read_payloads
 from trendmill.storage import specs
 from trendmill.storage.warehouse import Warehouse
 from trendmill.streaming.merge import MergeRule, SilverMerge
@@ -71,6 +71,26 @@ def rebuild(warehouse: Warehouse, feed: Feed) -> int:
     return warehouse.silver(feed).replace(latest_items(history, feed)).rows
 
 
+def pending_changes(merge: SilverMerge, **compared: str) -> DataFrame:
+    """What a default merge of the pending rows would do to each id, without doing it.
+
+    Each keyword names a column whose values before and after are shown as ``old_`` and ``new_``
+    followed by the keyword. ``goes_back`` tells that newer data would be overwritten.
+    """
+    feed = merge.feed
+    incoming = latest_items(spread(merge.pending()), feed)
+    changed = changed_columns([name for name in feed.columns if name != feed.key])
+    shown = {"time": "ingestion_time", **compared}
+    return against_stored(incoming, merge.silver.read(), [feed.key]).selectExpr(
+        f"new.{feed.key}",
+        f"CASE WHEN old._stored IS NULL THEN 'insert' WHEN {changed} = '' THEN 'unchanged'"
+        " ELSE 'update' END AS action",
+        f"IF(old._stored, nullif({changed}, ''), NULL) AS changed_columns",
+        *(f"{side}.{shown[label]} AS {side}_{label}" for label in shown for side in ("old", "new")),
+        "coalesce(new.ingestion_time < old.ingestion_time, false) AS goes_back",
+    )
+
+
 def keyed_merge(warehouse: Warehouse, feed: Feed, key: tuple[str, ...]) -> SilverMerge:
     """A merge on a finer key. Its table starts from the silver rows that have all of that key."""
     merge = SilverMerge(warehouse, feed, MergeRule(key=key))
@@ -140,28 +160,19 @@ def _flattened(spark: SparkSession, tables: str, feed: Feed) -> DataFrame:
 def rejected_records(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantine and list every landing payload and value that would fail a strict merge."""
     quarantine = Warehouse.sandbox(spark).table(specs.quarantine("rejected_records"))
-    screened = {feed: screen_items(_landing(spark, tables, feed), feed, ["created_at"]) for feed in FEEDS}
-    per_feed = (findings(screened[feed], feed).selectExpr(*quarantine.spec.names()) for feed in FEEDS)
-    quarantine.append(reduce(DataFrame.union, per_feed).hint("rebalance"))
+
+    def rejects(feed: Feed) -> DataFrame:
+        screened = screen_items(_landing(spark, tables, feed), feed, ["created_at"])
+        return findings(screened, feed).selectExpr(*quarantine.spec.names())
+
+    quarantine.append(reduce(DataFrame.union, map(rejects, FEEDS)).hint("rebalance"))
     return quarantine.read().drop("raw_record")
 
 
 def merge_change_feed(spark: SparkSession, tables: str) -> DataFrame:
     """What merging the landing rows would do to each video, without doing it."""
-    incoming = latest_items(_landing(spark, tables, VIDEOS), VIDEOS)
-    paired = against_stored(incoming, read_table(spark, tables, "silver_videos"), [VIDEOS.key])
-    changed = changed_columns([name for name in VIDEOS.columns if name != VIDEOS.key])
-    return paired.selectExpr(
-        "new.song_id",
-        f"CASE WHEN old._stored IS NULL THEN 'insert' WHEN {changed} = '' THEN 'unchanged'"
-        " ELSE 'update' END AS action",
-        f"IF(old._stored, nullif({changed}, ''), NULL) AS changed_columns",
-        "old.ingestion_time AS old_time",
-        "new.ingestion_time AS new_time",
-        "old.song_view_count AS old_views",
-        "new.song_view_count AS new_views",
-        "coalesce(new.ingestion_time < old.ingestion_time, false) AS goes_back",
-    )
+    merge = SilverMerge(Warehouse.sandbox(spark, tables), VIDEOS)
+    return pending_changes(merge, views="song_view_count")
 
 
 def _landing(spark: SparkSession, tables: str, feed: Feed) -> DataFrame:

@@ -8,16 +8,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.feeds import VIDEOS, Feed
+from trendmill.analytics.catalog import publish_catalog
+from trendmill.feeds import FEEDS, VIDEOS, Feed
 from trendmill.functions.aggregates import named
 from trendmill.operators.flatten import render_subtrees
 from trendmill.operators.merge import upserts
 from trendmill.operators.ranking import By, first_per_key
-from trendmill.operators.sightings import DAY, SIGHTING_ORDER, list_entries
+from trendmill.operators.sightings import SIGHTING_ORDER, list_entries
 from trendmill.runtime import in_parallel, materialize, spread
 from trendmill.sources.tables import read_table
 from trendmill.storage import specs
-from trendmill.storage.specs import TIME, ColumnSpec, TableSpec
+from trendmill.storage.specs import ColumnSpec, TableSpec
 from trendmill.storage.tables import KeyedTable, Table
 from trendmill.storage.warehouse import Warehouse
 
@@ -25,19 +26,6 @@ RESPONSE_IDENTITY = ("ingestion_id", "region", "ingestion_timestamp", "raw_json"
 
 # One response may have been loaded under two run ids.
 SNAPSHOT_ORDER = (*SIGHTING_ORDER, By("ingestion_id", descending=True))
-CHART_HISTORY = TableSpec(
-    "gold",
-    "video_snapshots",
-    "Every video on every chart: one row per region, run and video",
-    (
-        ColumnSpec("seen_at", TIME, "Start of the run"),
-        ColumnSpec("position", "int", "Place on the chart, from 1"),
-        *specs.silver(VIDEOS).visible(),
-        ColumnSpec("day", "date", internal=True),
-    ),
-    partition="day",
-    key=("day", "region", "seen_at", "song_id"),
-)
 
 
 def describe(table: Table) -> DataFrame:
@@ -129,17 +117,17 @@ def update_chart_history(warehouse: Warehouse) -> KeyedTable:
     Only new bronze commits are parsed. A response that is loaded again adds nothing, and a late one
     replaces a stored sighting only if it lists the video higher.
     """
-    bronze, history = warehouse.bronze(VIDEOS), warehouse.table(CHART_HISTORY)
+    bronze, history = warehouse.bronze(VIDEOS), warehouse.table(specs.CHART_HISTORY)
     unseen = history.unseen_commits(bronze)
     if not unseen:
         return history
-    entries = list_entries(spread(bronze.written(unseen)), *VIDEOS.columns).selectExpr("*", DAY)
-    new = render_subtrees(first_per_key(entries, CHART_HISTORY.key, SNAPSHOT_ORDER))
+    entries = list_entries(spread(bronze.written(unseen)), *VIDEOS.columns)
+    new = render_subtrees(first_per_key(entries, history.spec.key, SNAPSHOT_ORDER))
     if history.head().number:
         new = materialize(new, "new-sightings")
         days = new.selectExpr("min(day)", "max(day)").first()
         stored = history.read(internal=True).where(F.col("day").between(*days))
-        new = upserts(new, stored, CHART_HISTORY.key, SNAPSHOT_ORDER)
+        new = upserts(new, stored, history.spec.key, SNAPSHOT_ORDER)
     history.upsert(new.hint("rebalance", "day"), {bronze.spec.name: unseen[-1]})
     return history
 
@@ -147,3 +135,14 @@ def update_chart_history(warehouse: Warehouse) -> KeyedTable:
 def video_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Build, in a sandbox, the chart history that silver overwrites, and return it."""
     return update_chart_history(Warehouse.sandbox(spark, tables)).read()
+
+
+def maintain(warehouse: Warehouse) -> list[str]:
+    """The daily upkeep: compact silver, then update the catalog and the chart history.
+
+    Returns the folders that no new read needs. They are left in place for the reads under way.
+    """
+    in_parallel(warehouse.spark, lambda feed: warehouse.silver(feed).compact(), FEEDS)
+    publish_catalog(warehouse)
+    update_chart_history(warehouse)
+    return [path for table in warehouse.tables() for path in table.superseded()]

@@ -73,7 +73,7 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
 
 
 def write_parquet(rows: DataFrame, path: str, layout: Sequence[str] = ()) -> None:
-    """Write rows to a new folder. On payloads, zstd is faster than snappy at a fifth of the size."""
+    """Write rows to a new folder. On payloads, zstd is both faster and smaller than snappy."""
     rows.write.parquet(path, partitionBy=list(layout) or None, compression="zstd")
 
 

@@ -51,6 +51,11 @@ class LiveApi:
     root: str = API_ROOT
     tasks: int = 4
 
+    def require_key(self) -> LiveApi:
+        if not self.client.key:
+            raise LookupError(f"Set {API_KEY_VARIABLE} to fetch from the live API")
+        return self
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         feed_urls = (
             F.when(

@@ -63,7 +63,8 @@ class Commits:
         while self[number + 1].exists():
             number += 1
         if head is None or head.number != number:
-            head = self._known = Commit(number, self[number].read_json(NOTES_FILE) if number else {})
+            notes = self[number].read_json(NOTES_FILE) if number else {}
+            head = self._known = Commit(number, notes)
         return head
 
     def publish(self, files: Folder, after: Commit, notes: Mapping) -> Commit:

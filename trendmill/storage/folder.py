@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -70,10 +71,10 @@ class Folder:
             stream.close()
 
     def rename(self, target: Folder) -> None:
-        """Give the folder or file a new path in one step; ``FileExistsError`` if that is taken."""
+        """Move the folder or a file in one step; ``FileExistsError`` if a full folder is there."""
         try:
-            self._hadoop.context.rename(self._location, target._location, self._hadoop.no_options)
-        except Py4JJavaError as error:
+            self._hadoop.rename(self._location, target._location)
+        except (OSError, Py4JJavaError) as error:
             if target.exists():
                 raise FileExistsError(target.path) from error
             raise
@@ -94,15 +95,17 @@ class _Hadoop:
         self._spark = spark
         self.path_type = self._type("Path")
         self.files = self.path_type(path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    @cached_property
-    def context(self):
-        """Unlike ``files``, this refuses a rename onto an existing folder."""
-        return self._type("FileContext").getFileContext(self.files.getUri(), self.files.getConf())
-
-    @cached_property
-    def no_options(self):
-        return self._spark.sparkContext._gateway.new_array(self._type("Options$Rename"), 0)
+        self._address = self.files.getUri()
+
+    def rename(self, source, target) -> None:
+        # ``files.rename`` would move the source into a folder that has taken the target's place.
+        # On local and mounted disks a ``FileContext`` does so too, if it loses a race.
+        if self._address.getScheme() == "file":
+            os.rename(*(self.files.pathToFile(path).getPath() for path in (source, target)))
+            return
+        context = self._type("FileContext").getFileContext(self._address, self.files.getConf())
+        no_options = self._spark.sparkContext._gateway.new_array(self._type("Options$Rename"), 0)
+        context.rename(source, target, no_options)
 
     def _type(self, name: str):
         return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from trendmill.feeds import FEEDS, Feed
+from trendmill.feeds import FEEDS, VIDEOS, Feed
 from trendmill.functions.text import quoted_name
 
 TIME = "timestamp_ntz"
@@ -47,6 +47,12 @@ class TableSpec:
     key: tuple[str, ...] = ()
     null_keys_match: bool = False
 
+    @classmethod
+    def from_dict(cls, stored: Mapping) -> TableSpec:
+        """The reverse of ``dataclasses.asdict``, after a passage through JSON."""
+        columns = tuple(ColumnSpec(**column) for column in stored["columns"])
+        return cls(**{**stored, "columns": columns, "key": tuple(stored["key"])})
+
     @property
     def layout(self) -> list[str]:
         """The columns that the table's files are put into folders by."""
@@ -158,6 +164,23 @@ API_RESPONSES = TableSpec(
     ),
 )
 
+API_CALLS = TableSpec(
+    "bronze",
+    "api_calls",
+    "The request log of a gateway in front of the API",
+    plain_columns(
+        call_id="bigint",
+        feed="string",
+        region="string",
+        http_status="int",
+        latency_ms="double",
+        cached="boolean",
+        body_head="binary",
+        retry_at=TIME,
+        created_at=TIME,
+    ),
+)
+
 ACCEPTED_RUNS = TableSpec(
     "bronze",
     "accepted_runs",
@@ -253,7 +276,21 @@ MERGE_HISTORY = TableSpec(
     ),
 )
 
-LAYERS = ("bronze", "silver", "gold")
+CHART_HISTORY = TableSpec(
+    "gold",
+    "video_snapshots",
+    "Every video on every chart: one row per region, run and video",
+    (
+        ColumnSpec("seen_at", TIME, "Start of the run"),
+        ColumnSpec("position", "int", "Place on the chart, from 1"),
+        *silver(VIDEOS).visible(),
+        ColumnSpec("day", "date", internal=True),
+    ),
+    partition="day",
+    key=("day", "region", "seen_at", "song_id"),
+)
+
+LAYERS = ("bronze", "landing", "silver", "gold", "quarantine", "state")
 
 # What a new warehouse is set up with. Other tables appear with their first write.
 CORE_TABLES = (
@@ -271,6 +308,7 @@ DECLARED = {
         *map(feed_landing, FEEDS),
         RUN_SETTINGS,
         API_RESPONSES,
+        API_CALLS,
         FETCH_OUTCOMES,
         MERGE_HISTORY,
     )

@@ -62,9 +62,8 @@ class Table:
 
     def stored_columns(self) -> list[str] | None:
         """The column names that the table was created with, or None if it does not exist."""
-        if (self.folder / DECLARATION_FILE).exists():
-            columns = self.folder.read_json(DECLARATION_FILE)["columns"]
-            return [column["name"] for column in columns if not column["internal"]]
+        if spec := stored_spec(self.folder):
+            return spec.names()
         return self.spark.read.parquet(self.base).columns if self.base else None
 
     def head(self) -> Commit:
@@ -133,15 +132,10 @@ class Table:
         """
         with self._lock:
             while True:
-                with self.staging.draft() as files, suppress(ConcurrentWriteError):
-                    head, rows, facts = self.head(), records, {"rows": len(records)}
-                    if identity := self.spec.identity:
-                        rows, facts["last_id"] = numbered_records(rows, identity, self._last_id(head))
-                    files.write_bytes("records.parquet", parquet_file(rows, self.spec))
-                    commit = self.publish(files, {**(notes or {}), **facts}, head)
-                    break
-            self.fold_changes()
-        return commit
+                with suppress(ConcurrentWriteError):
+                    commit = self._put(records, notes or {}, self.head())
+                    self.fold_changes()
+                    return commit
 
     def fold_changes(self) -> None:
         """Rewrite the changes as one once there are `MAX_CHANGES`; the snapshot is not touched.
@@ -187,6 +181,14 @@ class Table:
                 return None
             return self.publish(files, {**notes, **facts}, after)
 
+    def _put(self, records: Sequence[Mapping], notes: Mapping, after: Commit) -> Commit:
+        facts = {"rows": len(records)}
+        if identity := self.spec.identity:
+            records, facts["last_id"] = numbered_records(records, identity, self._last_id(after))
+        with self.staging.draft() as files:
+            files.write_bytes("records.parquet", parquet_file(records, self.spec))
+            return self.publish(files, {**notes, **facts}, after)
+
     def _last_id(self, head: Commit) -> int:
         if "last_id" in head.notes or not self.base:
             return head.notes.get("last_id", 0)
@@ -204,12 +206,14 @@ class AppendTable(Table):
         with self._lock:
             return self._write(rows, notes or {}, after or self.head())
 
-    def append_if_any(self, rows: DataFrame, notes: Mapping, after: Commit | None = None) -> int:
+    def append_if_any(
+        self, rows: DataFrame, notes: Mapping | None = None, after: Commit | None = None
+    ) -> int:
         """Like `append`, in one pass, but no rows leave no trace. Returns the number of rows."""
         if not set(rows.columns) <= set(self.spec.names(internal=True)) and rows.isEmpty():
             return 0
         self._refuse_unknown_columns(rows)
-        commit = self._write(rows, notes, after or self.head(), skip_empty=True)
+        commit = self._write(rows, notes or {}, after or self.head(), skip_empty=True)
         return commit.rows if commit else 0
 
     def append_in_turn(self, rows: DataFrame, part: str) -> Iterator[Commit]:
@@ -305,6 +309,13 @@ class KeyedTable(Table):
         return aged.where("_age = 1").drop("_age", COMMIT)
 
 
+def stored_spec(folder: Folder) -> TableSpec | None:
+    """The declaration that the table in a folder was created with, if there is one."""
+    if (folder / DECLARATION_FILE).exists():
+        return TableSpec.from_dict(folder.read_json(DECLARATION_FILE))
+    return None
+
+
 def _in_use(head: Commit) -> tuple[int, range]:
     """The commit that holds the snapshot, and those that hold the changes since."""
     return head.notes.get("snapshot", 0), range(head.notes.get("changes_from", 1), head.number + 1)

@@ -8,11 +8,12 @@ from collections.abc import Container, Mapping
 from pyspark.sql import SparkSession
 
 from trendmill.feeds import Feed
+from trendmill.functions.text import quoted_name
 from trendmill.runtime import Clock, in_parallel, scratch_path, utc_now
 from trendmill.storage import specs
 from trendmill.storage.folder import Folder
 from trendmill.storage.specs import TableSpec
-from trendmill.storage.tables import AppendTable, KeyedTable
+from trendmill.storage.tables import AppendTable, KeyedTable, stored_spec
 
 SETTINGS_FILE = "_warehouse.json"
 
@@ -35,7 +36,10 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         if self.is_set_up():
-            base = self.root.read_json(SETTINGS_FILE)["base"]
+            stored = self.root.read_json(SETTINGS_FILE)["base"]
+            if base and base != stored:
+                raise ValueError(f"{root} was set up on other base tables")
+            base = stored
         self.base = dict(base or {})
         self.clock = clock
         self._tables: dict[TableSpec, AppendTable | KeyedTable] = {}
@@ -79,6 +83,20 @@ class Warehouse:
                 self._tables[spec] = kind(self.root, spec, self.clock, self.base.get(spec.name))
             return self._tables[spec]
 
+    def tables(self) -> list[AppendTable | KeyedTable]:
+        """Every table that was created here or taken over from the base, by name."""
+        found = {name: spec for name, spec in specs.DECLARED.items() if name in self.base}
+        for layer in specs.LAYERS:
+            for name in (self.root / layer).names():
+                if spec := stored_spec(self.root / layer / name):
+                    found[name] = spec
+        return [self.table(found[name]) for name in sorted(found)]
+
+    def register_views(self) -> None:
+        """Make each table, as it is now, available to Spark SQL under its name."""
+        for table in self.tables():
+            table.read().createOrReplaceTempView(quoted_name(table.spec.name))
+
     def bronze(self, feed: Feed) -> AppendTable:
         return self.table(specs.bronze(feed))
 

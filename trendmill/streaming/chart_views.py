@@ -13,7 +13,7 @@ from trendmill.functions.casts import integer
 from trendmill.functions.times import slot_start
 from trendmill.operators.merge import upserts
 from trendmill.operators.ranking import By, first_per_key
-from trendmill.operators.sightings import SIGHTING_ORDER, one_per_run
+from trendmill.operators.sightings import SIGHTING_ORDER, sightings
 from trendmill.runtime import cached
 from trendmill.sources.tables import read_table
 from trendmill.storage import specs
@@ -53,7 +53,7 @@ class RegionWindows(LiveView):
     @staticmethod
     def _windows(entries: DataFrame) -> DataFrame:
         return (
-            one_per_run(entries)
+            sightings(entries)
             .groupBy("region", *named(window_start=slot_start("seen_at", WINDOW_HOURS)))
             .agg(
                 *named(
@@ -115,7 +115,7 @@ class VideoLifetimes(LiveView):
     @staticmethod
     def _days(entries: DataFrame) -> DataFrame:
         return (
-            one_per_run(entries)
+            sightings(entries)
             .groupBy("song_id", "day")
             .agg(
                 *named(
@@ -182,7 +182,7 @@ class TrendingSpells(LiveView):
     @staticmethod
     def _stretches(entries: DataFrame) -> DataFrame:
         return (
-            one_per_run(entries)
+            sightings(entries)
             .groupBy("region", "song_id", *named(half_day=slot_start("seen_at", 12)))
             .agg(
                 *named(
@@ -242,11 +242,11 @@ class CategoryJoin(LiveView):
     @staticmethod
     def _joined(videos: DataFrame, categories: DataFrame) -> DataFrame:
         same_list = ["region", "seen_at", "category_id"]
-        titles = one_per_run(categories, CATEGORIES).selectExpr(
+        titles = sightings(categories, CATEGORIES).selectExpr(
             *same_list, "category_title", "true AS matched"
         )
         return (
-            one_per_run(videos)
+            sightings(videos)
             .withColumn("category_id", F.expr(integer("category_id")))
             .join(titles, same_list, "left")
             .fillna(False, "matched")
@@ -331,6 +331,9 @@ class ChannelTotals(LiveView):
         self.result.upsert(totals, {states.spec.name: unseen[-1]})
 
 
+LIVE_VIEWS = (RegionWindows, VideoLifetimes, TrendingSpells, CategoryJoin, ChannelTotals)
+
+
 def stream_region_windows(spark: SparkSession, tables: str) -> DataFrame:
     """`RegionWindows` after the whole bronze history has streamed through it."""
     return _replayed(spark, tables, RegionWindows)

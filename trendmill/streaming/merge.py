@@ -14,6 +14,7 @@ from trendmill.functions.aggregates import named
 from trendmill.functions.text import error_text
 from trendmill.operators.merge import LATEST_FIRST, PROVEN_NEWEST_FIRST, upserts, without_losers
 from trendmill.operators.screen import (
+    FINDING_COLUMNS,
     IS_ITEM,
     IS_SOUND,
     completed,
@@ -115,7 +116,8 @@ class SilverMerge:
                 call = self._merge(lambda: batch).require_success()
                 log.info("%s %s", self.name, call.message)
 
-        writer = for_each_batch(self.landing.stream(), on_batch, self.warehouse.checkpoint(self.name))
+        checkpoint = self.warehouse.checkpoint(self.name)
+        writer = for_each_batch(self.landing.stream(), on_batch, checkpoint)
         return writer.trigger(processingTime=interval).start()
 
     def consume(self) -> Call | None:
@@ -146,11 +148,14 @@ class SilverMerge:
     def _publish(self, rows: DataFrame, call: Call) -> None:
         silver, quarantine = self.silver.head(), self.quarantine.head()
         measured = Observation()
-        sifted = self._sifted(rows.where(_is_beyond(silver))).observe(measured, *named(**BATCH_FACTS))
+        sifted = self._sifted(rows.where(_is_beyond(silver)))
         # An interrupted merge may have left its findings in quarantine already.
-        wanted = sifted.where(f"IF(set_aside, {_is_beyond(quarantine)}, {IS_ITEM})")
-        of_findings = (c for c in self.quarantine.spec.names() if c not in self.silver.spec.names(True))
-        both = completed(with_findings(wanted, self.feed), self.feed, *of_findings, "set_aside")
+        wanted = sifted.observe(measured, *named(**BATCH_FACTS)).where(
+            f"IF(set_aside, {_is_beyond(quarantine)}, {IS_ITEM})"
+        )
+        both = completed(
+            with_findings(wanted, self.feed), self.feed, "set_aside", "created_at", *FINDING_COLUMNS
+        )
         with staged(self.silver.staging, both, ["set_aside"]) as files:
             facts = measured.get
             if not facts["input_rows"]:

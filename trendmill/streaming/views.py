@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendmill.feeds import Feed
-from trendmill.operators.sightings import DAY, list_entries, one_per_run
+from trendmill.operators.sightings import list_entries, sightings
 from trendmill.runtime import in_parallel
 from trendmill.storage.specs import TIME, TableSpec, plain_columns
 from trendmill.storage.tables import AppendTable, KeyedTable, Table
@@ -57,7 +57,7 @@ class LiveView(ABC):
 
         def append(feed: Feed) -> AppendTable:
             table = self.warehouse.table(self._entries_spec(feed))
-            table.append(one_per_run(entries[feed], feed).selectExpr("*", DAY))
+            table.append(sightings(entries[feed], feed))
             return table
 
         return in_parallel(self.warehouse.spark, append, entries)
