@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from tests.made_up import AwkwardTables, write_tables
 from trendmill.runtime import build_session
+from trendmill.storage import specs
 from trendmill.storage.warehouse import Warehouse
 
 
@@ -33,6 +35,35 @@ def sample_tables():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return AwkwardTables(seed=1).write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(specs.DECLARED, ()))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def tables(request):
+    return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture
+def as_on_a_cluster(spark):
+    """Keep small data in many partitions and out of broadcast joins, as large data would be."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

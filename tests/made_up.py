@@ -1,4 +1,4 @@
-"""Builders of small tables. All values here are made up for the tests, the broken ones on purpose."""
+"""Builders of small tables. All values are made up for the tests, the broken ones on purpose."""
 
 from __future__ import annotations
 
@@ -18,27 +18,14 @@ ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
+    "double": pa.float64(),
+    "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-API_CALLS = pa.schema(
-    {
-        "call_id": pa.int64(),
-        "feed": pa.string(),
-        "region": pa.string(),
-        "http_status": pa.int32(),
-        "latency_ms": pa.float64(),
-        "cached": pa.bool_(),
-        "body_head": pa.binary(),
-        "retry_at": pa.timestamp("us"),
-        "created_at": pa.timestamp("us"),
-    }
-)
 
 
 def arrow_table(name: str, rows) -> pa.Table:
     """Rows, given as dictionaries that may omit columns, in the table's declared types."""
-    if name == "api_calls":
-        return pa.Table.from_pylist(list(rows), API_CALLS)
     columns = specs.DECLARED[name].visible()
     schema = pa.schema((column.name, ARROW_TYPES[column.data_type]) for column in columns)
     return pa.Table.from_pylist(list(rows), schema)
@@ -48,6 +35,11 @@ def frame(spark, name: str, rows):
     return spark.createDataFrame(arrow_table(name, rows), specs.DECLARED[name].ddl())
 
 
+def deliver(table, *rows) -> None:
+    """Append rows to a warehouse's bronze or landing table."""
+    table.append(frame(table.spark, table.spec.name, rows))
+
+
 def write_tables(folder: Path, **tables) -> str:
     """Store each keyword's rows as ``NAME.parquet`` and return the folder."""
     folder.mkdir(exist_ok=True)
@@ -103,7 +95,7 @@ class AwkwardTables:
     CATEGORIES = ("3", "03", "5", "7", "-1", "99", " 3", "x", "", None)
     CHANNELS = ("c1", "c1", "c2", "C2", "c-3", "", None)
     DURATIONS = ("PT4M", "PT239S", "PT20M", "PT20M1S", "P0D", "P1DT2H", "P", "PT", "P1DT", "4:13")
-    UNREADABLE = ("", "null", "[]", '{"items": [', '{"a": 1, "a": 2}', '{"items": []} x', "{'a': 1}")
+    UNREADABLE = ("", "null", "[]", '{"items": [', '{"a":1, "a":2}', '{"items": []} x', "{'a': 1}")
 
     def __init__(self, seed: int) -> None:
         self.random = random.Random(seed)
@@ -234,7 +226,8 @@ class AwkwardTables:
     def api_call(self, number: int) -> dict:
         return {
             "call_id": number - 2,
-            "http_status": self.pick(200, None),
+            "feed": self.pick("videos", None),
+            "http_status": self.pick(200, 429, 500, None),
             "latency_ms": self.pick(250.0, 0.001, float("nan"), -1.5, None),
             "cached": self.pick(True, False, None),
             "body_head": self.pick(b"", b"a\xffb", "~1�~".encode(), b"\xf0\x9f", None),
@@ -263,7 +256,8 @@ class AwkwardTables:
         }
 
     def audit_row(self, number: int) -> dict:
-        claims = {name: self.pick(0, 2, "2", 2.0) for name in ("trending_loaded", "categories_loaded")}
+        names = ("trending_loaded", "categories_loaded")
+        claims = {name: self.pick(0, 2, "2", 2.0) for name in names}
         return {
             "id": number,
             "ingestion_id": self.pick("a", "b"),
