@@ -15,7 +15,8 @@ from trendmill.storage.warehouse import Warehouse
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",

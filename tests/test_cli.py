@@ -38,7 +38,10 @@ def test_from_recorded_responses_to_reports(spark, run, tmp_path):
 
     query = "SELECT link, total_views FROM videos_with_categories NATURAL JOIN channel_totals"
     assert "|matched|12|" in run("sql", query).replace(" ", "")
-    run("report", "top_videos_daily", "--output", str(tmp_path / "top"))
+    assert "Video title" in run("sql", "DESCRIBE silver_videos")
+    with pytest.raises(ValueError, match="no parameter size"):
+        run("report", "top_videos_daily", "--set", "size", "1")
+    run("report", "top_videos_daily", "--set", "count", "1", "--output", str(tmp_path / "top"))
     assert spark.read.parquet(str(tmp_path / "top")).first().title == "Song"
 
 

@@ -114,7 +114,9 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
     assert_same_rows(roots.collect(), [(node, root) for root in members for node in members[root]])
 
 
-def test_member_rank_equals_power_iteration_with_a_member_in_every_set(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_scores", [0, 100])
+def test_member_rank_with_a_hub_equals_power_iteration(spark, monkeypatch, broadcast_scores):
+    monkeypatch.setattr(centrality, "BROADCAST_SCORES", broadcast_scores)
     monkeypatch.setattr(centrality, "SETS_PER_LANE", 4)
     draw = random.Random(1)
     sets = [([0, *draw.sample(range(1, 9), draw.randint(1, 4))], 1 + n % 3) for n in range(30)]

@@ -3,6 +3,8 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from tests.made_up import START
 from trendmill.runtime import control_rows, materialize, scratch_path, spread
@@ -20,10 +22,13 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "numbers")
 
 
-def test_only_a_scan_with_few_splits_is_spread(spark):
-    wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread(wide) is wide
-    assert spread(wide.coalesce(1)).count() == 100
+def test_only_a_scan_with_an_overfull_split_is_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    even, tiny = spark.range(16_000, numPartitions=8), spark.range(100, numPartitions=1)
+    assert spread(even) is even and spread(tiny) is tiny
+    lopsided = even.union(spark.range(8_000, numPartitions=1))
+    sizes = spread(lopsided).groupBy(F.spark_partition_id()).count().collect()
+    assert [size for _, size in sizes] == [3_000] * 8
 
 
 def test_control_rows_keep_order_types_and_awkward_text(spark):

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tests.compare import assert_same_rows
@@ -58,6 +59,18 @@ def test_a_refused_append_leaves_nothing_behind(warehouse):
     assert bronze.head().number == 0 and bronze.read().isEmpty()
 
 
+def test_a_task_that_dies_halfway_is_written_and_counted_once(spark, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    numbers = spark.range(50_000, numPartitions=2).selectExpr("id AS v")
+    table = warehouse.table(EVENTS)
+    assert table.append(numbers.mapInArrow(die_once, "v bigint")).rows == 50_000
+    assert tuple(table.read().selectExpr("count(*)", "count(DISTINCT v)").first()) == (50_000,) * 2
+
+
 def test_bronze_is_laid_out_by_day_of_creation(warehouse):
     bronze = warehouse.bronze(VIDEOS)
     deliver(bronze, bronze_row([]), bronze_row([], created_at=None))

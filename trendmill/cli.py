@@ -23,7 +23,7 @@ from trendmill.plans.ingest import Ingest, audit_summary, single_run
 from trendmill.plans.refine import pending_changes, rebuild, refresh
 from trendmill.plans.repair import repair_landing
 from trendmill.plans.sync import DEFAULT_TABLES, Sync
-from trendmill.reports import REPORTS
+from trendmill.reports import REPORTS, run_report
 from trendmill.runtime import build_session, log
 from trendmill.sources.api import LiveApi, RecordedApi, VideoApi
 from trendmill.sources.database import DatabaseSource
@@ -131,7 +131,8 @@ def _pending(warehouse: Warehouse, options: Namespace) -> int:
 
 def _report(warehouse: Warehouse, options: Namespace) -> int:
     """Run a report or a model on a warehouse, or on a folder of NAME.parquet tables."""
-    return _deliver(REPORTS[options.name](warehouse.spark, warehouse.root.path), options)
+    rows = run_report(warehouse.spark, warehouse.root.path, options.name, dict(options.set))
+    return _deliver(rows, options)
 
 
 def _sql(warehouse: Warehouse, options: Namespace) -> int:
@@ -212,7 +213,11 @@ def _parser() -> argparse.ArgumentParser:
         default="count",
         help="their number, the oldest of them, or what merging them would change",
     )
-    add(_report, _output_options, writes=False).add_argument("name", choices=REPORTS)
+    report = add(_report, _output_options, writes=False)
+    report.add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
+    report.add_argument(
+        "--set", nargs=2, action="append", default=[], metavar=("PARAMETER", "VALUE")
+    )
     add(_sql, _output_options, writes=False).add_argument("query")
     return parser
 

@@ -6,12 +6,15 @@ one pass over the memberships, however wide the sets are.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trendmill.functions.aggregates import named
 from trendmill.runtime import materialize
 
-ITERATIONS_PER_CHECKPOINT = 4
-# A member of more sets than this is split into lanes, and its score is copied to each.
+ITERATIONS_PER_CHECKPOINT = 5
+# Up to this many scores, a few dozen megabytes, are broadcast. More are joined by a shuffle.
+BROADCAST_SCORES = 1_000_000
+# For that shuffle, a member of more sets than this is split into lanes that each get its score.
 SETS_PER_LANE = 10_000
 
 
@@ -39,14 +42,15 @@ def member_rank(
         ),
         "rank-links",
     )
-    uniform = 1 / max(members.count(), 1)
+    count = members.count()
+    with_scores = _broadcast_scores if count <= BROADCAST_SCORES else _shuffled_scores
+    uniform = 1 / max(count, 1)
     scores = members.selectExpr("node", "lanes", f"{uniform}D AS score")
     received = "weight * (sum(score / strength) OVER (PARTITION BY set_id) - score / strength)"
     next_score = f"{(1 - damping) * uniform}D + {damping}D * sum(received)"
     for iteration in range(1, iterations + 1):
-        sent = scores.selectExpr("node", "explode(sequence(0, lanes - 1)) AS lane", "score")
         scores = (
-            links.join(sent, ["node", "lane"])
+            with_scores(links, scores)
             .selectExpr("node", "lanes", f"{received} AS received")
             .groupBy("node", "lanes")
             .agg(*named(score=next_score))
@@ -54,3 +58,13 @@ def member_rank(
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores, "rank-scores")
     return members.join(scores, "node").select(member, "score")
+
+
+def _broadcast_scores(links: DataFrame, scores: DataFrame) -> DataFrame:
+    """All iterations between two checkpoints reuse one shuffle of the links, by set."""
+    return links.repartition("set_id").join(F.broadcast(scores.drop("lanes")), "node")
+
+
+def _shuffled_scores(links: DataFrame, scores: DataFrame) -> DataFrame:
+    per_lane = scores.selectExpr("node", "explode(sequence(0, lanes - 1)) AS lane", "score")
+    return links.join(per_lane, ["node", "lane"])

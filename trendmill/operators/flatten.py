@@ -27,12 +27,20 @@ _CONVERSIONS = {
 }
 
 
+def computed_once(value: str) -> str:
+    """A value that later filters use as it is.
+
+    Catalyst pushes a filter below a projection by repeating the projection's expressions in it,
+    however costly they are. It cannot do so with the output of a generator.
+    """
+    return f"explode(array({value}))"
+
+
 def with_document(rows: DataFrame, text: str = "raw_json", name: str = DOCUMENT) -> DataFrame:
     """Add the parsed payload, null unless it is one well-formed object without repeated keys."""
-    readable = f"{is_single_value('_framed')} AND {is_object('_framed')}"
-    # Catalyst cannot push a filter through a generator, so no later filter repeats the parse.
+    document = f"IF({is_single_value('_framed')} AND {is_object('_framed')}, _framed, NULL)"
     return rows.selectExpr("*", f"{parse_framed(text)} AS _framed").selectExpr(
-        "* EXCEPT (_framed)", f"explode(array(IF({readable}, _framed, NULL))) AS {name}"
+        "* EXCEPT (_framed)", f"{computed_once(document)} AS {name}"
     )
 
 

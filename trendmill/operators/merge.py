@@ -57,10 +57,13 @@ def against_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -
     """Each incoming row, aliased ``new``, beside the stored row of its key, aliased ``old``.
 
     ``old._stored`` is null without a match. A null key matches nothing.
+
+    The stored table is first cut down to the incoming keys, which Spark broadcasts if they are few,
+    so a small batch does not shuffle a large table. That reads ``incoming`` twice: store it first.
     """
     same_key = " AND ".join(f"new.{column} = old.{column}" for column in key)
-    marked = stored.selectExpr("*", "true AS _stored")
-    return incoming.alias("new").join(marked.alias("old"), F.expr(same_key), "left")
+    matches = stored.join(incoming, list(key), "semi").selectExpr("*", "true AS _stored")
+    return incoming.alias("new").join(matches.alias("old"), F.expr(same_key), "left")
 
 
 def upserts(
@@ -74,11 +77,8 @@ def upserts(
 
     ``is_update`` tells a replacement from an insert. The replaced values of the columns in ``old``
     come along as ``old_NAME``. Of the stored table, only those and the order's columns are read.
-
-    The stored table is first cut down to the incoming keys, which Spark broadcasts if they are few,
-    so a small batch does not shuffle a large table. That reads ``incoming`` twice: store it first.
     """
-    paired = against_stored(incoming, stored.join(incoming, list(key), "semi"), key)
+    paired = against_stored(incoming, stored, key)
     replaced = (f"old.{name} AS old_{name}" for name in old)
     return paired.where(f"old._stored IS NULL OR {precedes(order, 'new', 'old')}").selectExpr(
         "new.*", *replaced, "old._stored IS NOT NULL AS is_update"

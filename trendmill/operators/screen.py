@@ -19,6 +19,7 @@ from trendmill.operators.flatten import (
     DOCUMENT,
     ITEM_FIELDS,
     bad_text,
+    computed_once,
     item_shape,
     typed,
     with_document,
@@ -59,6 +60,7 @@ def screen_items(
     flaws += [f"{name} IS NULL" for name in required]
     items = member(DOCUMENT, "items", "array<variant>")
     slots = f"coalesce(array_prepend({items}, NULL), array(NULL))"
+    set_aside = f"IF({IS_ITEM}, {' OR '.join(flaws)}, _unreadable IS NOT NULL)"
     return (
         documents.selectExpr("*", *(typed(field) for field in fields if field.in_response))
         .selectExpr("*", f"posexplode({slots}) AS (_slot, _item)")
@@ -69,10 +71,10 @@ def screen_items(
             "nullif(_slot, 0) AS position",
             *(field.name for field in fields),
             *(f"{value} AS {name}" for name, value in bad_values.items()),
-            f"IF(_slot = 0, {DOCUMENT} IS NULL, {' OR '.join(flaws)}) AS set_aside",
-            f"IF({DOCUMENT} IS NULL, raw_json, NULL) AS _unreadable",
+            f"IF({DOCUMENT} IS NULL, coalesce(raw_json, ''), NULL) AS _unreadable",
             "_item",
         )
+        .selectExpr("*", f"{computed_once(set_aside)} AS set_aside")
     )
 
 

@@ -12,7 +12,7 @@ from trendmill.feeds import CATEGORIES, FEEDS, VIDEOS, Feed
 from trendmill.operators.merge import LATEST_FIRST, against_stored, changed_columns
 from trendmill.operators.ranking import first_per_key
 from trendmill.operators.screen import IS_ITEM, IS_SOUND, completed, findings, screen_items
-from trendmill.runtime import control_rows, in_parallel, log, spread
+from trendmill.runtime import control_rows, in_parallel, log, materialize, spread
 from trendmill.sources.tables import read_payloads
 from trendmill.storage import specs
 from trendmill.storage.warehouse import Warehouse
@@ -78,7 +78,7 @@ def pending_changes(merge: SilverMerge, **compared: str) -> DataFrame:
     followed by the keyword. ``goes_back`` tells that newer data would be overwritten.
     """
     feed = merge.feed
-    incoming = latest_items(spread(merge.pending()), feed)
+    incoming = materialize(latest_items(spread(merge.pending()), feed), "winners")
     changed = changed_columns([name for name in feed.columns if name != feed.key])
     shown = {"time": "ingestion_time", **compared}
     return against_stored(incoming, merge.silver.read(), [feed.key]).selectExpr(

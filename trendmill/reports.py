@@ -1,5 +1,11 @@
 """The reports and models that can be run by name. Each takes a session and a table location."""
 
+import inspect
+from collections.abc import Mapping
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
 from trendmill.analytics import catalog, channels, charts, history, regions, sketches, tags
 from trendmill.models import category, forecast, segments, survival
 from trendmill.monitoring import fetches, freshness, ledger, merges, quality, reconcile
@@ -51,3 +57,18 @@ REPORTS = {
         segments.cluster_channels,
     )
 }
+
+
+def run_report(
+    spark: SparkSession, location: str, name: str, settings: Mapping[str, str]
+) -> DataFrame:
+    """Run a report with some of its parameters given as text, in the types of their defaults."""
+    parameters = list(inspect.signature(REPORTS[name]).parameters.values())[2:]
+    types = {parameter.name: type(parameter.default) for parameter in parameters}
+    if unknown := settings.keys() - types.keys():
+        raise ValueError(f"{name} has no parameter {', '.join(sorted(unknown))}")
+    values = {
+        key: datetime.fromisoformat(text) if types[key] is datetime else types[key](text)
+        for key, text in settings.items()
+    }
+    return REPORTS[name](spark, location, **values)

@@ -24,6 +24,8 @@ Result = TypeVar("Result")
 log = logging.getLogger("trendmill")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# This many payloads are parsed sooner than they are shuffled.
+SMALL_SPLIT_ROWS = 1000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -97,15 +99,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Give a scan with few splits one task per core, ahead of CPU-heavy work such as parsing.
+def spread(rows: DataFrame) -> DataFrame:
+    """Even out a scan ahead of CPU-heavy work such as parsing, if one split would hold it up.
 
-    A table that already fills half of the cores is returned as it is and is never shuffled. A
-    stream has no splits yet, and is judged by the batch scan ``like``.
+    Splits are cut by compressed size, so a small file, or a run of copies that compresses to
+    nothing, can put much of the work into one task. Counting each split's rows reads only Parquet
+    footers. Unless one split has over twice a core's share of them, nothing is shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if like is None else like).rdd.getNumPartitions()
-    return rows.repartition(cores) if splits * 2 < cores else rows
+    # The lower 33 bits of this id number the rows within their split.
+    numbered = rows.selectExpr(f"monotonically_increasing_id() % {2**33} + 1 AS number")
+    largest, total = numbered.selectExpr("coalesce(max(number), 0)", "count(*)").first()
+    return rows.repartition(cores) if largest > max(2 * total / cores, SMALL_SPLIT_ROWS) else rows
 
 
 def control_rows(

@@ -6,6 +6,7 @@ import threading
 from collections.abc import Container, Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from trendmill.feeds import Feed
 from trendmill.functions.text import quoted_name
@@ -93,9 +94,10 @@ class Warehouse:
         return [self.table(found[name]) for name in sorted(found)]
 
     def register_views(self) -> None:
-        """Make each table, as it is now, available to Spark SQL under its name."""
+        """Make each table, as it is now, available to Spark SQL with its column comments."""
         for table in self.tables():
-            table.read().createOrReplaceTempView(quoted_name(table.spec.name))
+            commented = table.read().to(StructType.fromDDL(table.spec.ddl()))
+            commented.createOrReplaceTempView(quoted_name(table.spec.name))
 
     def bronze(self, feed: Feed) -> AppendTable:
         return self.table(specs.bronze(feed))

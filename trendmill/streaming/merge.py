@@ -100,7 +100,7 @@ class SilverMerge:
         """Merge everything that is pending at once. A failure is logged and returned."""
         resumed = self.consume()
         if commits := self._pending_commits():
-            return self._merge(lambda: spread(self.landing.written(commits, numbered=True)))
+            return self._merge(lambda: self.landing.written(commits, numbered=True))
         idle = Call(self.name, self.warehouse.clock())
         return resumed or self.log.close(idle, "SUCCESS", error_message=IDLE_NOTE)
 
@@ -148,7 +148,7 @@ class SilverMerge:
     def _publish(self, rows: DataFrame, call: Call) -> None:
         silver, quarantine = self.silver.head(), self.quarantine.head()
         measured = Observation()
-        sifted = self._sifted(rows.where(_is_beyond(silver)))
+        sifted = self._sifted(spread(rows).where(_is_beyond(silver)))
         # An interrupted merge may have left its findings in quarantine already.
         wanted = sifted.observe(measured, *named(**BATCH_FACTS)).where(
             f"IF(set_aside, {_is_beyond(quarantine)}, {IS_ITEM})"

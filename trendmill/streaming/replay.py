@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from trendmill.feeds import Feed
 from trendmill.streaming.merge import SilverMerge
+from trendmill.streaming.process_log import MergeFailedError
 from trendmill.streaming.views import LiveView
 
 # The date in a landing row's created_at text.
@@ -16,16 +17,23 @@ CREATION_DAY = "left(created_at, 10)"
 
 
 def replay_landing(merge: SilverMerge, rows: DataFrame, delivery: str = CREATION_DAY) -> None:
-    """Feed rows to a running merge, one ``delivery`` at a time, each merged before the next."""
+    """Feed rows to a running merge, one ``delivery`` at a time, each merged before the next.
+
+    The first delivery is already there when the merge starts.
+    """
+    arrivals = merge.landing.append_in_turn(rows, delivery)
+    arrival = next(arrivals, None)
     query = merge.start(interval="0 seconds")
     try:
-        for _ in merge.landing.append_in_turn(rows, delivery):
+        while arrival and query.isActive:
+            # This returns early if the query was amid a check that began before the arrival.
             query.processAllAvailable()
-            # The query may have been in the middle of a check that began before the append.
-            while merge.has_data():
-                query.processAllAvailable()
+            if not merge.has_data():
+                arrival = next(arrivals, None)
     finally:
         query.stop()
+    if arrival:
+        raise query.exception() or MergeFailedError(f"{merge.name} was stopped before the end")
 
 
 def replay_bronze(view: LiveView, rows: Mapping[Feed, DataFrame], delivery: str) -> None:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendmill.feeds import Feed
 from trendmill.operators.sightings import list_entries, sightings
-from trendmill.runtime import in_parallel
+from trendmill.runtime import in_parallel, spread
 from trendmill.storage.specs import TIME, TableSpec, plain_columns
 from trendmill.storage.tables import AppendTable, KeyedTable, Table
 from trendmill.storage.warehouse import Warehouse
@@ -75,9 +75,10 @@ class LiveView(ABC):
 
     def _writer(self) -> DataStreamWriter:
         def on_batch(batch: DataFrame) -> None:
+            rows = spread(batch)
             self.absorb(
                 {
-                    feed: list_entries(batch.where(f"feed = '{feed.name}'"), *columns, feed=feed)
+                    feed: list_entries(rows.where(f"feed = '{feed.name}'"), *columns, feed=feed)
                     for feed, columns in self.inputs.items()
                 }
             )
