@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, duckdb_result
 from trendmill.analytics import catalog, sketches
 from trendmill.monitoring import ledger
 from trendmill.plans import flow, ingest, refine, sync, upkeep
@@ -45,11 +45,12 @@ JOBS = [
     chart_views.stream_category_join,
     chart_views.stream_channel_totals,
 ]
-# Queries with ids or clock times, the statement for the other columns, and those left out.
+# Queries with ids, clock times or errors, the statement for the other columns, and those left out.
 PARTLY_STATED = [
     (ingest.ingest_bronze, "ingest_audit_counts", ["id", "completed_at"]),
     (ingest.load_bronze_videos, "stamped_videos", ["created_at"]),
     (ingest.load_bronze_categories, "stamped_categories", ["created_at"]),
+    (sync.sync_tables, "sync_attempts", ["id", "error_message"]),
     (refine.refresh_silver, "refresh_outcomes", ["log_id"]),
     (continuous.trigger_history, "delivery_merge_counts", ["started_at"]),
 ]
@@ -64,4 +65,19 @@ def test_query_equals_its_statement(spark, tables, query):
 def test_fixed_columns_equal_the_statement(spark, tables, query, name, open_columns):
     result = query(spark, tables)
     assert_matches_sql(result, statement(name), tables, open_columns)
-    assert all(None not in tuple(row) for row in result.select(open_columns).collect())
+    always_filled = [column for column in open_columns if column != "error_message"]
+    assert all(None not in tuple(row) for row in result.select(always_filled).collect())
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "column"),
+    [
+        (ingest.ingest_bronze, "ingestion_audit", "id"),
+        (sync.sync_tables, "sync_watermark", "id"),
+        (refine.refresh_silver, "process_log", "log_id"),
+    ],
+)
+def test_new_ids_are_unique_and_above_the_given_ones(spark, awkward_tables, query, table, column):
+    _, [(last_id,)] = duckdb_result(f"SELECT max({column}) FROM {table}", awkward_tables)
+    ids = [row[column] for row in query(spark, awkward_tables).collect()]
+    assert len(set(ids)) == len(ids) and min(ids) > last_id

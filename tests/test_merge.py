@@ -37,14 +37,6 @@ def log_statuses(merge) -> list[str]:
     return [row.status for row in merge.log.table.read().orderBy("log_id").collect()]
 
 
-def drain(merge) -> None:
-    query = merge.start("0 seconds")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-
-
 def test_the_winner_is_the_newest_then_the_smallest_region_then_the_highest_placed(merge):
     merged(
         merge,
@@ -153,10 +145,10 @@ def test_a_merge_that_was_overtaken_fails_without_doubling_rows(warehouse, merge
 
 def test_a_stream_and_single_calls_share_their_progress(merge, monkeypatch):
     monkeypatch.setattr(Table, "MAX_CHANGES", 3)
-    for views, run in enumerate((SilverMerge.call, drain, SilverMerge.call, drain)):
+    for views, run in enumerate([merge.call, merge.catch_up] * 2):
         deliver(merge.landing, landing_row([video(None, views), video("a", views)]))
-        run(merge)
-    drain(merge)
+        run()
+    merge.catch_up()
     assert_views(merge, [("a", 3), *((None, views) for views in range(4))])
     assert log_statuses(merge) == ["SUCCESS"] * 4 and merge.history.read().count() == 4
 
@@ -164,8 +156,8 @@ def test_a_stream_and_single_calls_share_their_progress(merge, monkeypatch):
 def test_a_failed_batch_ends_the_stream_and_is_tried_again(warehouse, merge):
     deliver(merge.landing, landing_row([video("a"), video("b", "x")]))
     with pytest.raises(StreamingQueryException, match="BadRecordsError"):
-        drain(SilverMerge(warehouse, VIDEOS, MergeRule(strict=True)))
-    drain(merge)
+        SilverMerge(warehouse, VIDEOS, MergeRule(strict=True)).catch_up()
+    merge.catch_up()
     assert_views(merge, [("a", 1)])
     assert log_statuses(merge) == ["FAILED", "SUCCESS"]
 

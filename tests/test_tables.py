@@ -1,7 +1,10 @@
 """The warehouse's tables: declarations, all-or-nothing writes, upserts and upkeep."""
 
+import shutil
+import time
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -11,7 +14,7 @@ from tests.compare import assert_same_rows
 from tests.made_up import START, bronze_row, deliver, write_tables
 from trendmill.feeds import VIDEOS
 from trendmill.runtime import in_parallel
-from trendmill.storage import specs
+from trendmill.storage import commits, specs
 from trendmill.storage.commits import ConcurrentWriteError
 from trendmill.storage.specs import TableSpec, plain_columns
 from trendmill.storage.tables import Table
@@ -104,6 +107,19 @@ def test_upserts_survive_folding_and_compaction(warehouse, rows, monkeypatch):
     assert table.compact().number == newest
 
 
+def test_an_idle_job_finds_the_head_after_superseded_folders_expired(warehouse, rows, monkeypatch):
+    idle, busy = warehouse.table(PAIRS), warehouse.reopened().table(PAIRS)
+    idle.upsert(rows(("a", 1)))
+    busy.upsert(rows(("b", 2)))
+    busy.compact()
+    for path in busy.superseded():
+        shutil.rmtree(path)
+    an_hour_later = time.monotonic() + 3600
+    monkeypatch.setattr(commits, "time", SimpleNamespace(monotonic=lambda: an_hour_later))
+    idle.upsert(rows(("c", 3)))
+    assert_same_rows(busy.read().collect(), [("a", 1), ("b", 2), ("c", 3)])
+
+
 @pytest.mark.parametrize("local", [True, False], ids=["local disk", "other file system"])
 def test_a_writer_that_was_overtaken_publishes_nothing(spark, tmp_path, rows, local):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./data", tmp_path.as_uri())

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.feeds import VIDEOS
 from trendmill.functions.aggregates import named
-from trendmill.functions.text import tag_list
-from trendmill.operators.flatten import render_subtrees, typed_items
+from trendmill.functions.text import parsed_tag_list
+from trendmill.operators.flatten import typed_items
 from trendmill.sources.tables import read_payloads
 
 # 2^14 registers: a standard error of 0.8%.
@@ -86,7 +86,7 @@ def approx_frequent_tags(spark: SparkSession, tables: str) -> DataFrame:
     Every tag with 0.2% is found, and none below 0.1%.
     """
     items = typed_items(read_payloads(spark, tables, "bronze_videos"), VIDEOS, ["song_tags"])
-    uses = render_subtrees(items).selectExpr(f"explode({tag_list('song_tags')}) AS tag")
+    uses = items.selectExpr(f"explode({parsed_tag_list('song_tags')}) AS tag")
     combined = f"approx_top_k_combine(sketch, {TRACKED_TAGS})"
     return (
         uses.selectExpr("tag", LANE)

@@ -27,10 +27,22 @@ def tag_list(json_text: str) -> str:
 
     NULL if the text is no JSON array.
     """
-    elements = (
-        f"transform(array({parse_framed(json_text)}), framed -> "
-        f"IF({is_single_value('framed')}, {member('framed', '', 'array<variant>')}, NULL))[0]"
-    )
+    return _cleaned_tags(_array_elements(json_text))
+
+
+def parsed_tag_list(variant: str) -> str:
+    """The `tag_list` of a parsed value's text, without printing and parsing an array again."""
+    as_text = _array_elements(f"CAST({variant} AS STRING)")
+    return _cleaned_tags(f"coalesce(try_cast({variant} AS array<variant>), {as_text})")
+
+
+def _array_elements(json_text: str) -> str:
+    elements = f"IF({is_single_value('framed')}, {member('framed', '', 'array<variant>')}, NULL)"
+    # The lambda names the parsed value, which is needed twice.
+    return f"transform(array({parse_framed(json_text)}), framed -> {elements})[0]"
+
+
+def _cleaned_tags(elements: str) -> str:
     strings = f"filter({elements}, element -> schema_of_variant(element) = 'STRING')"
     tag = f"lower({trimmed('CAST(element AS STRING)')})"
     return _distinct_entries(f"transform({strings}, element -> {tag})")

@@ -110,14 +110,14 @@ class Ingest:
     def run(self, runs: DataFrame) -> DataFrame:
         """Ingest runs ``(started_at, region_list)`` not seen before; return the new audit rows."""
         self.warehouse.ensure()
-        first_audit = self.audit.head().number + 1
+        audited = self.audit.head().number
         new_runs = runs.select("started_at", "region_list").join(
             self.accepted.read(), "started_at", "anti"
         )
         self.accepted.append_if_any(new_runs)
         for batch in range(_finished_batch(self.audit) + 1, self.accepted.head().number + 1):
             self._complete(batch)
-        return self.audit.written(range(first_audit, self.audit.head().number + 1))
+        return self.audit.added_since(audited)
 
     def fetch(self, runs: DataFrame, batch: int = 0) -> DataFrame:
         """Ask the API once per request and return the stored outcomes."""

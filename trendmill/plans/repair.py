@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trendmill.feeds import FEEDS, Feed
 from trendmill.operators.flatten import DOCUMENT, with_document, with_repair
-from trendmill.runtime import in_parallel, spread
+from trendmill.runtime import cached, in_parallel, spread
 from trendmill.storage import specs
 from trendmill.storage.specs import ColumnSpec, TableSpec
 from trendmill.storage.warehouse import Warehouse
@@ -43,13 +43,10 @@ def repair_landing(warehouse: Warehouse, feed: Feed) -> DataFrame:
         if last <= repaired.reached("landing"):
             continue
         rows = landing.written(range(repaired.reached("landing") + 1, last + 1))
-        judged = _judge(spread(rows)).persist()
-        try:
+        with cached(_judge(spread(rows))) as judged:
             if last > quarantine.reached("landing"):
                 quarantine.append(_unusable(judged, feed), {"landing": last})
             repaired.append(judged.where("state <> 'unusable'"), {"landing": last})
-        finally:
-            judged.unpersist()
 
     fixed = repaired.read(internal=True).where("state = 'repaired'")
     return fixed.selectExpr(

@@ -10,6 +10,8 @@ The file system must rename folders atomically, as streaming checkpoints require
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -21,6 +23,9 @@ from trendmill.storage.folder import Folder
 
 COMMIT_KEY = "commit"
 NOTES_FILE = "_notes.json"
+# For this long after a listing, new commits are found by counting on from the last known one. After
+# that, its successors may have been superseded and have expired.
+LISTING_SECONDS = 60
 # The column for the commit that a row was read from, and its value in a scan of commit folders.
 COMMIT = "_commit"
 COMMIT_OF_FILE = rf"CAST(regexp_extract(_metadata.file_path, r'.*/{COMMIT_KEY}=(\d+)/') AS BIGINT)"
@@ -48,7 +53,8 @@ class Commits:
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
-        self._known: Commit | None = None
+        self._known = Commit()
+        self._listed_at = -math.inf
 
     def __getitem__(self, number: int) -> Folder:
         return self.folder / f"{COMMIT_KEY}={number}"
@@ -58,13 +64,15 @@ class Commits:
 
     def head(self) -> Commit:
         """The newest commit, or commit 0 if nothing was published yet."""
-        head = self._known
-        number = head.number if head else max(self.numbers(), default=0)
+        head, now = self._known, time.monotonic()
+        stale = now - self._listed_at > LISTING_SECONDS
+        number = max(self.numbers(), default=0) if stale else head.number
         while self[number + 1].exists():
             number += 1
-        if head is None or head.number != number:
-            notes = self[number].read_json(NOTES_FILE) if number else {}
-            head = self._known = Commit(number, notes)
+        if head.number != number:
+            head = self._known = Commit(number, self[number].read_json(NOTES_FILE))
+        if stale:
+            self._listed_at = now
         return head
 
     def publish(self, files: Folder, after: Commit, notes: Mapping) -> Commit:

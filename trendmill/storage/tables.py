@@ -228,6 +228,10 @@ class AppendTable(Table):
             for files in parts.partitions("part").values():
                 yield self.publish(files, {})
 
+    def added_since(self, commit: int) -> DataFrame:
+        """The rows that were appended after a commit; after commit 0, all but the base."""
+        return self.written(range(commit + 1, self.head().number + 1))
+
     def stream(self) -> DataFrame:
         """All rows, present and future, as a streaming frame with the `COMMIT` of each."""
         self.folder.make()

@@ -1,23 +1,38 @@
-"""What all streaming jobs share: a checkpointed writer that hands over one batch at a time."""
+"""What all streaming jobs share: a checkpointed query that hands over one batch at a time."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from trendmill.storage.warehouse import Warehouse
 
 DEFAULT_INTERVAL = "5 minutes"
-# Lets a small batch be cached, and so be written, in few partitions.
-COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
-def for_each_batch(
-    stream: DataFrame, work: Callable[[DataFrame], None], checkpoint: str
-) -> DataStreamWriter:
-    """A writer that runs ``work`` on every batch, and again on one that was interrupted."""
+class StreamingJob(ABC):
+    """A job that follows a stream, with its checkpoint in the warehouse under its ``name``."""
+
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self.warehouse = warehouse
+        self.name = name
+
+    def start(self, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
+        """Look for new rows every ``interval``, until stopped or until a batch fails."""
+        return self._writer().trigger(processingTime=interval).start()
+
+    def catch_up(self) -> None:
+        """Take in the rows that have arrived since the last batch, then stop."""
+        self._writer().trigger(availableNow=True).start().awaitTermination()
+
+    @abstractmethod
+    def _stream(self) -> DataFrame:
+        """The rows to follow."""
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        # Each stream runs in a session of its own, so the caller's settings stay as they are.
-        batch.sparkSession.conf.set(COALESCE_CACHED_PLANS, True)
-        work(batch)
+    @abstractmethod
+    def _take(self, batch: DataFrame) -> None:
+        """Process a batch. One that failed or was interrupted comes again after a restart."""
 
-    return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    def _writer(self) -> DataStreamWriter:
+        writer = self._stream().writeStream.foreachBatch(lambda batch, _id: self._take(batch))
+        return writer.option("checkpointLocation", self.warehouse.checkpoint(self.name))

@@ -14,9 +14,9 @@ from trendmill.functions.times import slot_start
 from trendmill.operators.merge import upserts
 from trendmill.operators.ranking import By, first_per_key
 from trendmill.operators.sightings import SIGHTING_ORDER, sightings
-from trendmill.runtime import cached
 from trendmill.sources.tables import read_table
 from trendmill.storage import specs
+from trendmill.storage.commits import staged
 from trendmill.storage.specs import TIME, TableSpec, plain_columns
 from trendmill.storage.tables import KeyedTable
 from trendmill.storage.warehouse import Warehouse
@@ -301,9 +301,10 @@ class ChannelTotals(LiveView):
 
     def absorb(self, entries: Mapping[Feed, DataFrame]) -> None:
         states, key = self.warehouse.table(self.states_spec), self.states_spec.key
-        with cached(first_per_key(entries[VIDEOS], key, self.current_first)) as latest:
-            newer = upserts(latest, states.read(), key, self.current_first, old=["channel_id"])
-            states.upsert(newer)
+        winners = first_per_key(entries[VIDEOS], key, self.current_first)
+        with staged(states.staging, winners) as files:
+            latest = states.spark.read.schema(winners.schema).parquet(files.path)
+            states.upsert(upserts(latest, states.read(), key, self.current_first, ["channel_id"]))
         self._refresh_totals(states)
 
     def _refresh_totals(self, states: KeyedTable) -> None:

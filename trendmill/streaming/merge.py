@@ -7,7 +7,6 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql.streaming import StreamingQuery
 
 from trendmill.feeds import Feed
 from trendmill.functions.aggregates import named
@@ -27,7 +26,7 @@ from trendmill.storage import specs
 from trendmill.storage.commits import COMMIT, Commit, staged
 from trendmill.storage.folder import Folder
 from trendmill.storage.warehouse import Warehouse
-from trendmill.streaming.batches import DEFAULT_INTERVAL, for_each_batch
+from trendmill.streaming.batches import StreamingJob
 from trendmill.streaming.process_log import IDLE_NOTE, Call, ProcessLog
 
 # The note in which silver and quarantine keep the last landing commit that they reflect.
@@ -67,7 +66,7 @@ class MergeRule:
     repair: bool = False
 
 
-class SilverMerge:
+class SilverMerge(StreamingJob):
     """Merges the rows of a feed's landing table into silver, each exactly once.
 
     One Spark job parses a batch, keeps each key's winner and writes the files for both silver and
@@ -78,13 +77,12 @@ class SilverMerge:
     """
 
     def __init__(self, warehouse: Warehouse, feed: Feed, rule: MergeRule | None = None) -> None:
-        self.warehouse = warehouse
         self.feed = feed
         self.rule = rule or MergeRule()
         self.landing = warehouse.landing(feed)
         self.silver = warehouse.silver(feed, self.rule.key)
         subject = self.silver.spec.name.removeprefix("silver_")
-        self.name = f"merge_{subject}"
+        super().__init__(warehouse, f"merge_{subject}")
         self.quarantine = warehouse.table(specs.quarantine(f"rejected_{subject}"))
         self.history = warehouse.table(specs.MERGE_HISTORY)
         self.log = ProcessLog(warehouse)
@@ -104,22 +102,6 @@ class SilverMerge:
         idle = Call(self.name, self.warehouse.clock())
         return resumed or self.log.close(idle, "SUCCESS", error_message=IDLE_NOTE)
 
-    def start(self, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Look for new rows every ``interval`` and merge when there are some, until stopped.
-
-        A failed merge is logged and ends the query; starting it again tries that batch anew.
-        """
-
-        def on_batch(batch: DataFrame) -> None:
-            self.consume()
-            if batch.where(_is_beyond(self.silver.head())).select(COMMIT).head():
-                call = self._merge(lambda: batch).require_success()
-                log.info("%s %s", self.name, call.message)
-
-        checkpoint = self.warehouse.checkpoint(self.name)
-        writer = for_each_batch(self.landing.stream(), on_batch, checkpoint)
-        return writer.trigger(processingTime=interval).start()
-
     def consume(self) -> Call | None:
         """Close the log row of the last published merge and record its rows as consumed."""
         published = self.silver.head().notes
@@ -137,6 +119,15 @@ class SilverMerge:
         self.silver.fold_changes()
         return call
 
+    def _stream(self) -> DataFrame:
+        return self.landing.stream()
+
+    def _take(self, batch: DataFrame) -> None:
+        self.consume()
+        if batch.where(_is_beyond(self.silver.head())).selectExpr(COMMIT).head():
+            call = self._merge(lambda: batch).require_success()
+            log.info("%s %s", self.name, call.message)
+
     def _merge(self, read: Callable[[], DataFrame]) -> Call:
         call = self.log.open(self.name)
         try:

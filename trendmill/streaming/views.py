@@ -9,14 +9,13 @@ which makes restarts safe.
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendmill.feeds import Feed
 from trendmill.operators.sightings import list_entries, sightings
@@ -24,17 +23,17 @@ from trendmill.runtime import in_parallel, spread
 from trendmill.storage.specs import TIME, TableSpec, plain_columns
 from trendmill.storage.tables import AppendTable, KeyedTable, Table
 from trendmill.storage.warehouse import Warehouse
-from trendmill.streaming.batches import DEFAULT_INTERVAL, for_each_batch
+from trendmill.streaming.batches import StreamingJob
 
 
-class LiveView(ABC):
+class LiveView(StreamingJob):
     """Keeps the table ``spec`` current from the item columns that ``inputs`` names per feed."""
 
     spec: ClassVar[TableSpec]
     inputs: ClassVar[Mapping[Feed, tuple[str, ...]]]
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.warehouse = warehouse
+        super().__init__(warehouse, self.spec.name)
         self.result = warehouse.table(self.spec)
 
     @abstractmethod
@@ -44,14 +43,6 @@ class LiveView(ABC):
     def read(self) -> DataFrame:
         return self.result.read()
 
-    def catch_up(self) -> None:
-        """Take in the bronze rows that have arrived since the last run, then stop."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
-
-    def start(self, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Look for new bronze rows every ``interval`` until stopped."""
-        return self._writer().trigger(processingTime=interval).start()
-
     def store(self, entries: Mapping[Feed, DataFrame]) -> list[AppendTable]:
         """Append each feed's entries to this view's own history of them, laid out by day."""
 
@@ -73,24 +64,23 @@ class LiveView(ABC):
             partition="day",
         )
 
-    def _writer(self) -> DataStreamWriter:
-        def on_batch(batch: DataFrame) -> None:
-            rows = spread(batch)
-            self.absorb(
-                {
-                    feed: list_entries(rows.where(f"feed = '{feed.name}'"), *columns, feed=feed)
-                    for feed, columns in self.inputs.items()
-                }
-            )
-
+    def _stream(self) -> DataFrame:
         streams = (
             self.warehouse.bronze(feed)
             .stream()
             .selectExpr(f"'{feed.name}' AS feed", "region", "ingestion_timestamp", "raw_json")
             for feed in self.inputs
         )
-        checkpoint = self.warehouse.checkpoint(self.spec.name)
-        return for_each_batch(reduce(DataFrame.union, streams), on_batch, checkpoint)
+        return reduce(DataFrame.union, streams)
+
+    def _take(self, batch: DataFrame) -> None:
+        rows = spread(batch)
+        self.absorb(
+            {
+                feed: list_entries(rows.where(f"feed = '{feed.name}'"), *columns, feed=feed)
+                for feed, columns in self.inputs.items()
+            }
+        )
 
 
 def refresh_groups(
