@@ -6,14 +6,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from trendmill.operators import centrality, components, pairs
+from trendmill.operators import centrality, components, pairs, salted
 from trendmill.operators.difference import missing_rows
 from trendmill.operators.ordered import along_order, with_rank
 from trendmill.operators.quantiles import exact_quantiles
 from trendmill.operators.ranking import By, top_per_key
-from trendmill.operators.salted import with_group_values
 from trendmill.operators.versions import versions
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -55,18 +55,30 @@ def test_along_order_equals_a_window_and_splits_the_hot_key(skewed, keys):
 
 def test_ties_share_a_rank(skewed):
     expected = skewed.selectExpr("*", "rank() OVER (PARTITION BY key ORDER BY value NULLS LAST)")
-    assert_same_rows(with_rank(skewed, ["key"], By("value"), "rank").collect(), expected.collect())
+    result = with_rank(skewed, ["key"], By("value"), "rank", "id")
+    assert_same_rows(result.collect(), expected.collect())
 
 
 def test_group_values_equal_a_window_and_split_the_hot_key(skewed):
-    rows = skewed.where("key IS NOT NULL")
-    result = with_group_values(rows, "key", "id", sums={"total": "id"}, minima={"low": "value"})
+    result = salted.with_group_values(skewed, "key", "id", sums={"a": "id"}, minima={"b": "value"})
     group = "OVER (PARTITION BY key)"
-    expected = rows.selectExpr("key", "id", "value", f"sum(id) {group}", f"min(value) {group}")
+    expected = skewed.selectExpr("*", f"sum(id) {group}", f"min(value) {group}")
     assert_same_rows(result.collect(), expected.collect())
     assert largest_task_share(result) < 0.25 < largest_task_share(expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+@pytest.mark.parametrize("limit", [0, 10_000], ids=["salted", "broadcast"])
+def test_a_lookup_equals_a_plain_join_on_either_side_of_the_limit(skewed, monkeypatch, how, limit):
+    monkeypatch.setattr(salted, "BROADCAST_BYTES", limit)
+    lookup = skewed.where("id < 40").groupBy("key").count().where("NOT key <=> 5")
+    result = salted.lookup_join(skewed, lookup, ["key"], "id", how)
+    expected = skewed.join(lookup.toDF("other", "count"), F.expr("key <=> other"), how)
+    assert_same_rows(result.collect(), expected.drop("other").collect())
+    if not limit:
+        assert largest_task_share(result) < 0.3 < largest_task_share(expected)
+
+
 def test_weighted_quantiles_equal_numpy(skewed):
     values = {}
     for number, key, value in skewed.where("value IS NOT NULL").collect():

@@ -7,6 +7,7 @@ from trendmill.feeds import CATEGORIES, VIDEOS
 from trendmill.functions.aggregates import named, total
 from trendmill.functions.casts import integer
 from trendmill.functions.times import duration_seconds
+from trendmill.operators.salted import lookup_join
 from trendmill.sources.tables import read_table
 from trendmill.storage.specs import TableSpec, plain_columns
 from trendmill.storage.tables import KeyedTable
@@ -35,25 +36,21 @@ VIDEO_CATALOG = TableSpec(
 
 
 def link_categories(videos: DataFrame, categories: DataFrame) -> DataFrame:
-    """Every video with an integer ``category_id``, that category's details and a ``link`` verdict.
-
-    Spark broadcasts the categories as long as it finds them small, and otherwise splits the hot
-    categories of a shuffle join.
-    """
-    known = categories.selectExpr(
-        "category_id AS known_id", "category_title", "category_assignable"
+    """Every video with an integer ``category_id``, its details and a ``link`` verdict."""
+    known = categories.where("category_id IS NOT NULL").selectExpr(
+        "category_id AS number", "category_title", "category_assignable", "true AS known"
     )
-    number = integer("category_id")
-    link = f"""CASE
+    numbered = videos.selectExpr("*", f"{integer('category_id')} AS number")
+    link = """CASE
         WHEN category_id IS NULL THEN 'missing'
-        WHEN {number} IS NULL THEN 'invalid'
-        WHEN known_id IS NULL THEN 'unknown'
-        ELSE 'matched'
+        WHEN number IS NULL THEN 'invalid'
+        WHEN known THEN 'matched'
+        ELSE 'unknown'
     END"""
     return (
-        videos.join(known, F.expr(f"{number} = known_id"), "left")
-        .withColumns({"link": F.expr(link), "category_id": F.expr(number)})
-        .drop("known_id")
+        lookup_join(numbered, known, ["number"], "song_id", "left")
+        .withColumns({"link": F.expr(link), "category_id": F.expr("number")})
+        .drop("number", "known")
     )
 
 

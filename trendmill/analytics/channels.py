@@ -7,6 +7,7 @@ from trendmill.operators.components import component_roots
 from trendmill.operators.ordered import with_rank
 from trendmill.operators.ranking import By
 from trendmill.operators.salted import with_group_values
+from trendmill.runtime import materialize
 from trendmill.sources.charts import read_sightings
 from trendmill.sources.tables import read_table
 
@@ -34,7 +35,8 @@ def channel_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
             )
         )
     )
-    return with_rank(channels, [], By("total_views", descending=True), "views_rank")
+    most_viewed = By("total_views", descending=True)
+    return with_rank(materialize(channels, "channels"), [], most_viewed, "views_rank", "channel_id")
 
 
 def channel_rolling_reach(spark: SparkSession, tables: str) -> DataFrame:

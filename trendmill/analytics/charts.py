@@ -9,6 +9,7 @@ from trendmill.functions.times import hours_between
 from trendmill.operators.ordered import along_order
 from trendmill.operators.quantiles import exact_quantiles
 from trendmill.operators.ranking import By, first_per_key, top_per_key
+from trendmill.operators.salted import lookup_join
 from trendmill.operators.sightings import SIGHTING_ORDER, list_entries, sightings
 from trendmill.runtime import materialize
 from trendmill.sources.charts import read_entries, read_sightings
@@ -73,7 +74,7 @@ def chart_movement(spark: SparkSession, tables: str) -> DataFrame:
         .selectExpr("*", f"lag(day) {in_order} AS day_before", f"lead(day) {in_order} AS day_after")
     )
     # Each place counts for its own day, and as the earlier place for the next day with a chart.
-    both_roles = charts.join(calendar, ["region", "day"]).selectExpr(
+    both_roles = lookup_join(charts, calendar, ["region", "day"], "song_id").selectExpr(
         "region",
         "song_id",
         "stack(2, day, day_before, position, NULL, day_after, day, NULL, position)"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendmill.functions.aggregates import named
 from trendmill.functions.casts import integer
 from trendmill.functions.times import time_literal
+from trendmill.operators.salted import lookup_join
 from trendmill.runtime import materialize, spread
 from trendmill.sources.tables import read_table
 
@@ -50,16 +51,17 @@ def classify(training: DataFrame, videos: DataFrame) -> DataFrame:
     vocabulary = counts.select("word").distinct()
     # A null label counts the video's known words, each of which lowers every label's score.
     votes = counts.selectExpr("word", "label", f"ln(1 + uses / {SMOOTHING}D) AS vote")
+    model = votes.unionByName(vocabulary, allowMissingColumns=True)
+    words = videos.selectExpr("song_id", "explode(words) AS word")
     evidence = (
-        videos.selectExpr("song_id", "explode(words) AS word")
-        .join(votes.unionByName(vocabulary, allowMissingColumns=True), "word")
+        lookup_join(words, model, ["word"], "song_id")
         .groupBy("song_id", "label")
         .agg(*named(votes="sum(vote)", words="count(*)"))
         .selectExpr("*", "max(words) OVER (PARTITION BY song_id) AS known_words")
     )
     score = f"ln(examples) + votes - known_words * ln(all_uses / {SMOOTHING}D + vocabulary)"
     best = (
-        evidence.join(labels, "label")
+        lookup_join(evidence, labels, ["label"], "song_id")
         .withColumn("vocabulary", vocabulary.selectExpr("count(*)").scalar())
         .groupBy("song_id")
         .agg(*named(best=f"max(struct(round({score}, 9), label)).label"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendmill.functions.aggregates import named
 from trendmill.functions.times import hours_between
 from trendmill.models.backtest import split_at_last_known_day
+from trendmill.operators.salted import lookup_join
 from trendmill.runtime import materialize
 from trendmill.sources.charts import read_sightings
 
@@ -55,7 +56,7 @@ def survival_examples(days: DataFrame) -> DataFrame:
     )
     next_day = days.selectExpr("region", "date_sub(day, 1) AS day", "song_id", "true AS stayed")
     return (
-        days.join(charts, ["region", "day"])
+        lookup_join(days, charts, ["region", "day"], "song_id")
         .join(next_day, place, "left")
         .selectExpr(
             *place,

@@ -8,6 +8,7 @@ from trendmill.functions.aggregates import named, total
 from trendmill.functions.times import iso_text, slot_start, time_literal
 from trendmill.operators.ordered import along_order
 from trendmill.operators.ranking import By, first_per_key
+from trendmill.operators.salted import salted_join
 from trendmill.plans.sync import DEFAULT_TABLES, marks, table_names
 from trendmill.runtime import control_rows
 from trendmill.sources.tables import read_table
@@ -93,7 +94,7 @@ def watermark_chain_check(spark: SparkSession, tables: str) -> DataFrame:
         WHEN last_sync_time > expected_mark THEN 'gap'
     END AS problem"""
     return (
-        successes.join(chain, link)
+        salted_join(successes, chain, link, "id")
         .selectExpr(
             "id", "table_name", "last_sync_time", "current_sync_time", "expected_mark", problem
         )

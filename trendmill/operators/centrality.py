@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.functions.aggregates import named
+from trendmill.operators.salted import lookup_join
 from trendmill.runtime import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -37,7 +38,7 @@ def member_rank(
         "rank-members",
     )
     links = materialize(
-        memberships.join(members, member).selectExpr(
+        lookup_join(memberships, members, [member], "set_id").selectExpr(
             "set_id", "node", "weight", "strength", "lanes", "pmod(hash(set_id), lanes) AS lane"
         ),
         "rank-links",

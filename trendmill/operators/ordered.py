@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trendmill.functions.aggregates import named
 from trendmill.operators.ranking import By, over
+from trendmill.operators.salted import salted_join
 
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -80,17 +80,14 @@ def along_order(
     )
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], by: By, name: str) -> DataFrame:
+def with_rank(rows: DataFrame, keys: Sequence[str], by: By, name: str, salt: str) -> DataFrame:
     """Add 1 plus the number of the key's rows that come strictly earlier, so ties share a rank.
 
-    Ties are counted before anything is sorted, so a very common value costs one row.
+    Ties are counted before anything is sorted, so a very common value costs one row. ``salt``
+    tells tied rows apart, to spread them when they are given their rank.
     """
     group = [*keys, by.column]
     ties = rows.groupBy(*group).agg(*named(_tied="count(*)"))
-    ranks = along_order(ties, keys, [by], running={"_reached": "_tied"})
-    same_group = " AND ".join(f"ranked.{column} <=> ranks.{column}" for column in group)
-    return (
-        rows.alias("ranked")
-        .join(ranks.alias("ranks"), F.expr(same_group))
-        .selectExpr("ranked.*", f"_reached - _tied + 1 AS {name}")
-    )
+    placed = along_order(ties, keys, [by], running={"_reached": "_tied"})
+    ranks = placed.selectExpr(*group, f"_reached - _tied + 1 AS {name}")
+    return salted_join(rows, ranks, group, salt)

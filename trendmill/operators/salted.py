@@ -1,20 +1,46 @@
-"""Giving every row a value of its whole group, even if one group holds much of the table.
+"""Joins that stay balanced even if one key holds much of the table.
 
-A window would send that group to a single task. So would a join to the group's aggregate: it
-reuses the aggregate's partitioning, and adaptive execution cannot split such a join. Here each
-group is salted into lanes. Only one row per lane meets the rest of its group, and the join back is
-on key and lane.
+Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle, and
+the usual other side, an aggregate by that key, does not. Here rows are salted into lanes instead,
+by a ``salt`` expression whose values differ within a key. What is joined to a key is copied only to
+the lanes in which that key has rows, so rare keys cost nothing extra. Finding those lanes takes a
+second pass over the rows' key and salt, so store rows that are costly to compute.
+
+In all these joins a null key matches a null key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trendmill.functions.aggregates import named
 
 LANES_PER_PARTITION = 4
+# A lookup table is broadcast up to this size, measured as JSON text.
+BROADCAST_BYTES = 32 * 2**20
+WRITERS_PER_FOLDER = 8
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: str, how: str = "inner"
+) -> DataFrame:
+    """Broadcast ``lookup`` if a first pass over it finds it small, else use a `salted_join`."""
+    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    if size <= BROADCAST_BYTES:
+        return _join(rows, F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, salt, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: str, how: str = "inner"
+) -> DataFrame:
+    """An inner, left or semi join to a table of any size that has few rows per key."""
+    salted = _with_lanes(rows, salt)
+    per_lane = _join(salted.select(*keys, "_lane").distinct(), lookup, keys, "inner")
+    return _join(salted, per_lane, [*keys, "_lane"], how).drop("_lane")
 
 
 def with_group_values(
@@ -25,14 +51,13 @@ def with_group_values(
     sums: Mapping[str, str] | None = None,
     minima: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add the ``sums`` and ``minima`` of SQL expressions over all rows of the same non-null key.
+    """Add the ``sums`` and ``minima`` of SQL expressions over all rows of the same key.
 
-    ``salt`` is a column whose values differ within a group.
+    Unlike in a window over the key, only one row per lane meets the rest of its group.
     """
     values = {name: ("sum", value) for name, value in (sums or {}).items()}
     values |= {name: ("min", value) for name, value in (minima or {}).items()}
-    lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.selectExpr("*", f"pmod(xxhash64({salt}), {lanes}) AS _lane")
+    salted = _with_lanes(rows, salt)
     per_lane = salted.groupBy(key, "_lane").agg(
         *named(**{name: f"{combine}({value})" for name, (combine, value) in values.items()})
     )
@@ -40,4 +65,26 @@ def with_group_values(
         f"{combine}({name}) OVER (PARTITION BY {key}) AS {name}"
         for name, (combine, _) in values.items()
     )
-    return salted.join(per_lane.selectExpr(key, "_lane", *of_group), [key, "_lane"]).drop("_lane")
+    lane = [key, "_lane"]
+    return _join(salted, per_lane.selectExpr(*lane, *of_group), lane, "inner").drop("_lane")
+
+
+def gathered_by(rows: DataFrame, folder_column: str, salt: str) -> DataFrame:
+    """Arrange rows for a partitioned write, so that each folder gets a few well-sized files.
+
+    Unlike a repartition, a rebalance merges small parts and cuts oversized ones further.
+    """
+    writer = F.expr(f"pmod(xxhash64({salt}), {WRITERS_PER_FOLDER})")
+    rebalanced = rows.withColumn("_writer", writer).hint("rebalance", folder_column, "_writer")
+    return rebalanced.drop("_writer")
+
+
+def _with_lanes(rows: DataFrame, salt: str) -> DataFrame:
+    lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.selectExpr("*", f"pmod(xxhash64({salt}), {lanes}) AS _lane")
+
+
+def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    theirs = {key: f"_other_{key}" for key in keys}
+    same = " AND ".join(f"{key} <=> {theirs[key]}" for key in keys)
+    return rows.join(other.withColumnsRenamed(theirs), F.expr(same), how).drop(*theirs.values())

@@ -14,6 +14,7 @@ from trendmill.functions.aggregates import named
 from trendmill.operators.flatten import render_subtrees
 from trendmill.operators.merge import upserts
 from trendmill.operators.ranking import By, first_per_key
+from trendmill.operators.salted import gathered_by
 from trendmill.operators.sightings import SIGHTING_ORDER, list_entries
 from trendmill.runtime import in_parallel, materialize, spread
 from trendmill.sources.tables import read_table
@@ -90,8 +91,7 @@ def compact(warehouse: Warehouse, feed: Feed) -> KeyedTable:
         "*", "CAST(created_at AS DATE) AS created_day"
     )
     compacted = warehouse.table(spec)
-    # Unlike a repartition, a rebalance cuts an oversized day into several tasks.
-    compacted.replace(kept.hint("rebalance", "created_day"))
+    compacted.replace(gathered_by(kept, "created_day", "raw_json"))
     return compacted
 
 
@@ -128,7 +128,7 @@ def update_chart_history(warehouse: Warehouse) -> KeyedTable:
         days = new.selectExpr("min(day)", "max(day)").first()
         stored = history.read(internal=True).where(F.col("day").between(*days))
         new = upserts(new, stored, history.spec.key, SNAPSHOT_ORDER)
-    history.upsert(new.hint("rebalance", "day"), {bronze.spec.name: unseen[-1]})
+    history.upsert(gathered_by(new, "day", "song_id"), {bronze.spec.name: unseen[-1]})
     return history
 
 

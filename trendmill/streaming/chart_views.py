@@ -13,6 +13,7 @@ from trendmill.functions.casts import integer
 from trendmill.functions.times import slot_start
 from trendmill.operators.merge import upserts
 from trendmill.operators.ranking import By, first_per_key
+from trendmill.operators.salted import lookup_join
 from trendmill.operators.sightings import SIGHTING_ORDER, sightings
 from trendmill.sources.tables import read_table
 from trendmill.storage import specs
@@ -245,12 +246,8 @@ class CategoryJoin(LiveView):
         titles = sightings(categories, CATEGORIES).selectExpr(
             *same_list, "category_title", "true AS matched"
         )
-        return (
-            sightings(videos)
-            .withColumn("category_id", F.expr(integer("category_id")))
-            .join(titles, same_list, "left")
-            .fillna(False, "matched")
-        )
+        numbered = sightings(videos).withColumn("category_id", F.expr(integer("category_id")))
+        return lookup_join(numbered, titles, same_list, "song_id", "left").fillna(False, "matched")
 
 
 class ChannelTotals(LiveView):
@@ -314,8 +311,7 @@ class ChannelTotals(LiveView):
             .selectExpr("explode(array(channel_id, old_channel_id)) AS channel_id")
             .distinct()
         )
-        same_channel = F.expr("video.channel_id <=> touched.channel_id")
-        videos = states.read().alias("video").join(touched.alias("touched"), same_channel, "semi")
+        videos = lookup_join(states.read(), touched, ["channel_id"], "song_id", "semi")
         totals = (
             videos.unionByName(touched, allowMissingColumns=True)
             .groupBy("channel_id")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.feeds import Feed
+from trendmill.operators.salted import lookup_join
 from trendmill.operators.sightings import list_entries, sightings
 from trendmill.runtime import in_parallel, spread
 from trendmill.storage.specs import TIME, TableSpec, plain_columns
@@ -102,6 +103,6 @@ def refresh_groups(
         if day := sources[0].spec.partition:
             days = {one for source in sources for one in source.days_written(unseen[source])}
             inputs = [rows.where(F.col(day).isin(list(days))) for rows in inputs]
-        inputs = [rows.join(touched, group, "semi") for rows in inputs]
+        inputs = [lookup_join(rows, touched, group, "*", "semi") for rows in inputs]
     progress = {source.spec.name: commits.stop - 1 for source, commits in unseen.items()}
     target.upsert(build(*inputs), progress)
