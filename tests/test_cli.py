@@ -38,6 +38,7 @@ def test_from_recorded_responses_to_reports(spark, run, tmp_path):
 
     query = "SELECT link, total_views FROM videos_with_categories NATURAL JOIN channel_totals"
     assert "|matched|12|" in run("sql", query).replace(" ", "")
+    assert "Song" not in run("report", "top_videos_daily", "--where", "day > '2025-03-01'")
     assert "Video title" in run("sql", "DESCRIBE silver_videos")
     with pytest.raises(ValueError, match="no parameter size"):
         run("report", "top_videos_daily", "--set", "size", "1")

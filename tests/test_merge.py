@@ -1,7 +1,9 @@
 """Merging landing into silver. The broken payloads are made up for these tests."""
 
+import os
 from datetime import timedelta
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -162,6 +164,21 @@ def test_a_failed_batch_ends_the_stream_and_is_tried_again(warehouse, merge):
     assert log_statuses(merge) == ["FAILED", "SUCCESS"]
 
 
+def test_rows_that_the_stream_passes_over_are_not_lost(merge):
+    deliver(merge.landing, landing_row([video("a")]))
+    merge.catch_up()
+    deliver(merge.landing, landing_row([video("b")]))
+    # A file stream ignores files that are much older than those it has seen.
+    for file in merge.pending().inputFiles():
+        os.utime(urlparse(file).path, (0, 1))
+    deliver(merge.landing, landing_row([video("c")]))
+    with pytest.raises(StreamingQueryException, match="missed rows"):
+        merge.catch_up()
+    assert merge.call().rows_inserted == 2
+    merge.catch_up()
+    assert_views(merge, [("a", 1), ("b", 1), ("c", 1)])
+
+
 def test_a_rebuild_replaces_silver_and_merges_carry_on(warehouse, merge):
     merged(merge, landing_row([video("gone")]))
     deliver(warehouse.bronze(VIDEOS), bronze_row([video("a", 2)], LATER), bronze_row([video("a")]))

@@ -42,6 +42,11 @@ def test_filters_on_items_do_not_repeat_the_parse(plan, bronze):
     assert plan(seen).count("parseJson") == 1
 
 
+def test_a_daily_report_on_one_day_parses_only_that_day(spark, plan, awkward_tables):
+    text = plan(REPORTS["top_videos_daily"](spark, awkward_tables).where("day = '2025-03-02'"))
+    assert "2025-03-02" in text.split("parseJson")[1]
+
+
 def test_an_incremental_extract_prunes_days_and_pushes_its_range(plan, warehouse):
     deliver(warehouse.bronze(VIDEOS), bronze_row([]))
     extract = WarehouseSource(warehouse).extract("bronze_videos", SyncRange(after=START))

@@ -170,6 +170,8 @@ def _finish(summary: dict, failures: Sequence = ()) -> int:
 
 
 def _deliver(rows: DataFrame, options: Namespace) -> int:
+    if options.where:
+        rows = rows.where(options.where)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -246,5 +248,6 @@ def _feed_option(parser: argparse.ArgumentParser) -> None:
 
 
 def _output_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--where", help="SQL condition on the result's columns")
     parser.add_argument("--output", help="new folder for the whole result as Parquet")
     parser.add_argument("--lines", type=int, default=20, help="rows to show without --output")

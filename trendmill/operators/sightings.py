@@ -23,4 +23,6 @@ def list_entries(bronze: DataFrame, *columns: str, feed: Feed = VIDEOS) -> DataF
 
 def sightings(entries: DataFrame, feed: Feed = VIDEOS) -> DataFrame:
     """One entry per region, run and id: the lowest position, then the smallest etag."""
-    return render_subtrees(first_per_key(entries, [feed.key, "seen_at", "region"], SIGHTING_ORDER))
+    # The day follows from the run. Among the keys, it lets a filter on days reach the scan.
+    same_sighting = [feed.key, "seen_at", "region", "day"]
+    return render_subtrees(first_per_key(entries, same_sighting, SIGHTING_ORDER))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -93,3 +93,13 @@ def staged(staging: Folder, rows: DataFrame, layout: Sequence[str] = ()) -> Iter
     with staging.draft() as files:
         write_parquet(rows, files.path, layout)
         yield files
+
+
+def declare(staging: Folder, folder: Folder, name: str, content: Mapping) -> None:
+    """Give ``folder`` a small JSON file, whole or not at all, unless it has one of that name."""
+    if (folder / name).exists():
+        return
+    folder.make()
+    with staging.draft() as draft, suppress(FileExistsError):
+        draft.write_json(name, content)
+        (draft / name).rename(folder / name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -59,7 +59,7 @@ class Folder:
         finally:
             stream.close()
 
-    def write_json(self, name: str, value: dict) -> None:
+    def write_json(self, name: str, value: Mapping) -> None:
         self.write_bytes(name, json.dumps(value, indent=1).encode())
 
     def write_bytes(self, name: str, content: bytes) -> None:

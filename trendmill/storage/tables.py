@@ -22,6 +22,7 @@ from trendmill.storage.commits import (
     Commit,
     Commits,
     ConcurrentWriteError,
+    declare,
     staged,
 )
 from trendmill.storage.conform import conformed, numbered_records, parquet_file, with_ids
@@ -29,6 +30,7 @@ from trendmill.storage.folder import Folder
 from trendmill.storage.specs import TableSpec
 
 DECLARATION_FILE = "_table.json"
+STAGING_FOLDER = "staging"
 
 
 class Table:
@@ -46,19 +48,14 @@ class Table:
         self.spec = spec
         self.base = base
         self.folder = root / spec.layer / spec.name
-        self.staging = root / "staging"
+        self.staging = root / STAGING_FOLDER
         self._commits = Commits(self.folder)
         self._clock = clock
         self._lock = threading.RLock()
 
     def create(self) -> None:
         """Store the table's declaration, with its types and comments, unless it exists."""
-        if (self.folder / DECLARATION_FILE).exists():
-            return
-        self.folder.make()
-        with self.staging.draft() as draft, suppress(FileExistsError):
-            draft.write_json(DECLARATION_FILE, asdict(self.spec))
-            (draft / DECLARATION_FILE).rename(self.folder / DECLARATION_FILE)
+        declare(self.staging, self.folder, DECLARATION_FILE, asdict(self.spec))
 
     def stored_columns(self) -> list[str] | None:
         """The column names that the table was created with, or None if it does not exist."""

@@ -12,9 +12,10 @@ from trendmill.feeds import Feed
 from trendmill.functions.text import quoted_name
 from trendmill.runtime import Clock, in_parallel, scratch_path, utc_now
 from trendmill.storage import specs
+from trendmill.storage.commits import declare
 from trendmill.storage.folder import Folder
 from trendmill.storage.specs import TableSpec
-from trendmill.storage.tables import AppendTable, KeyedTable, stored_spec
+from trendmill.storage.tables import STAGING_FOLDER, AppendTable, KeyedTable, stored_spec
 
 SETTINGS_FILE = "_warehouse.json"
 
@@ -74,8 +75,7 @@ class Warehouse:
         for layer in specs.LAYERS:
             (self.root / layer).make()
         in_parallel(self.spark, lambda spec: self.table(spec).create(), specs.CORE_TABLES)
-        if not self.is_set_up():
-            self.root.write_json(SETTINGS_FILE, {"base": self.base})
+        declare(self.root / STAGING_FOLDER, self.root, SETTINGS_FILE, {"base": self.base})
 
     def table(self, spec: TableSpec) -> AppendTable | KeyedTable:
         with self._lock:

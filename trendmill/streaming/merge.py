@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -34,6 +35,7 @@ COVERED = "landing_commit"
 # What is measured on a batch's screened rows while they are written.
 BATCH_FACTS = {
     COVERED: f"max({COMMIT})",
+    "commits": f"to_json(collect_set({COMMIT}))",
     "oldest_created": "min(created_at)",
     "input_rows": f"count_if(NOT {IS_ITEM})",
     "set_aside": "count_if(set_aside)",
@@ -137,6 +139,7 @@ class SilverMerge(StreamingJob):
         return self.consume() or self.log.close(call, "SUCCESS", error_message=IDLE_NOTE)
 
     def _publish(self, rows: DataFrame, call: Call) -> None:
+        """Write winners and findings in one job, then publish quarantine first and silver last."""
         silver, quarantine = self.silver.head(), self.quarantine.head()
         measured = Observation()
         sifted = self._sifted(spread(rows).where(_is_beyond(silver)))
@@ -151,6 +154,7 @@ class SilverMerge(StreamingJob):
             facts = measured.get
             if not facts["input_rows"]:
                 return
+            self._refuse_gaps(json.loads(facts.pop("commits")), silver)
             if (rejects := files / "set_aside=true").exists():
                 self.quarantine.publish(rejects, {COVERED: facts[COVERED]}, quarantine)
             notes = {**facts, "log_id": call.log_id, "started_at": call.started_at.isoformat()}
@@ -170,6 +174,12 @@ class SilverMerge(StreamingJob):
         order = PROVEN_NEWEST_FIRST if self.rule.only_if_newer else LATEST_FIRST
         return without_losers(screened, key, order)
 
+    def _refuse_gaps(self, commits: list[int], after: Commit) -> None:
+        """A stream's file listing can pass over a commit, which must not count as covered then."""
+        skipped = set(range(after.notes.get(COVERED, -1) + 1, max(commits))) - set(commits)
+        if skipped and not self.landing.written(sorted(skipped)).isEmpty():
+            raise LookupError(f"The stream missed rows of {self.landing.spec.name}; call the merge")
+
     def _apply(self, files: Folder, notes: dict, after: Commit) -> None:
         """Publish the staged winners, or those of them that are newer than silver's rows."""
         files.make()
