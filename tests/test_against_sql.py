@@ -1,27 +1,32 @@
 """Every query whose result SQL can state, compared with DuckDB on three sets of tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql, duckdb_result
 from trendmill.analytics import catalog, sketches
-from trendmill.monitoring import ledger
 from trendmill.plans import flow, ingest, refine, sync, upkeep
 from trendmill.reports import REPORTS
 from trendmill.statements import statement
 from trendmill.streaming import chart_views, continuous
 
-EXACT_REPORTS = [
-    report
-    for report in REPORTS.values()
-    if not report.__module__.startswith(("trendmill.models", sketches.__name__))
-]
 JOBS = [
+    continuous.continuous_merge_videos,
+    continuous.continuous_merge_categories,
+    continuous.merge_if_newer,
+    continuous.refine_strict,
+    chart_views.stream_region_windows,
+    chart_views.stream_video_lifetimes,
+    chart_views.stream_trending_spells,
+    chart_views.stream_category_join,
+    chart_views.stream_channel_totals,
+    flow.ingest_to_silver,
     ingest.fetch_outcomes,
     ingest.split_setting_lists,
     sync.incremental_extract,
     sync.backfill_landing,
     sync.stringify_columns,
-    ledger.last_watermarks,
     refine.refine_videos,
     refine.refine_categories,
     refine.refine_by_region,
@@ -30,43 +35,48 @@ JOBS = [
     refine.flatten_category_items,
     refine.rejected_records,
     refine.merge_change_feed,
-    flow.ingest_to_silver,
     upkeep.ensure_tables,
     upkeep.compact_bronze,
     upkeep.video_snapshots,
     catalog.videos_with_categories,
-    continuous.continuous_merge_videos,
-    continuous.continuous_merge_categories,
-    continuous.merge_if_newer,
-    continuous.refine_strict,
-    chart_views.stream_region_windows,
-    chart_views.stream_video_lifetimes,
-    chart_views.stream_trending_spells,
-    chart_views.stream_category_join,
-    chart_views.stream_channel_totals,
 ]
-# Queries with ids, clock times or errors, the statement for the other columns, and those left out.
-PARTLY_STATED = [
-    (ingest.ingest_bronze, "ingest_audit_counts", ["id", "completed_at"]),
-    (ingest.load_bronze_videos, "stamped_videos", ["created_at"]),
-    (ingest.load_bronze_categories, "stamped_categories", ["created_at"]),
-    (sync.sync_tables, "sync_attempts", ["id", "error_message"]),
-    (refine.refresh_silver, "refresh_outcomes", ["log_id"]),
-    (continuous.trigger_history, "delivery_merge_counts", ["started_at"]),
+# Queries with ids, clock times or errors: the statement for their other columns, and those.
+PARTLY_STATED = {
+    ingest.ingest_bronze: ("ingest_audit_counts", ["id", "completed_at"]),
+    ingest.load_bronze_videos: ("stamped_videos", ["created_at"]),
+    ingest.load_bronze_categories: ("stamped_categories", ["created_at"]),
+    sync.sync_tables: ("sync_attempts", ["id", "error_message"]),
+    refine.refresh_silver: ("refresh_outcomes", ["log_id"]),
+    continuous.trigger_history: ("delivery_merge_counts", ["started_at"]),
+}
+EXACT_REPORTS = [
+    report
+    for report in REPORTS.values()
+    if not report.__module__.startswith(("trendmill.models", sketches.__name__))
 ]
 
 
-@pytest.mark.parametrize("query", [*JOBS, *EXACT_REPORTS])
-def test_query_equals_its_statement(spark, tables, query):
-    assert_matches_sql(query(spark, tables), statement(query.__name__), tables)
-
-
-@pytest.mark.parametrize(("query", "name", "open_columns"), PARTLY_STATED)
-def test_fixed_columns_equal_the_statement(spark, tables, query, name, open_columns):
+def compare(spark, tables, query) -> None:
+    name, open_columns = PARTLY_STATED.get(query, (query.__name__, []))
     result = query(spark, tables)
     assert_matches_sql(result, statement(name), tables, open_columns)
-    always_filled = [column for column in open_columns if column != "error_message"]
-    assert all(None not in tuple(row) for row in result.select(always_filled).collect())
+    for column in open_columns:
+        expected_null = "status = 'SUCCESS'" if column == "error_message" else "false"
+        assert result.where(f"({column} IS NULL) <> ({expected_null})").isEmpty()
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, tables, request):
+    """On small tables a query mostly waits, so the selected ones run side by side."""
+    cases = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    queries = dict.fromkeys(case.callspec.params["query"] for case in cases)
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, spark, tables, query) for query in queries}
+
+
+@pytest.mark.parametrize("query", [*JOBS, *PARTLY_STATED, *EXACT_REPORTS])
+def test_query_equals_its_statement(comparisons, query):
+    comparisons[query].result()
 
 
 @pytest.mark.parametrize(

@@ -46,7 +46,7 @@ def test_from_recorded_responses_to_reports(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "top")).first().title == "Song"
 
 
-def test_taking_over_tables_with_old_payloads(spark, run, tmp_path):
+def test_taking_over_tables_with_old_payloads(spark, run, tmp_path, database_url):
     old = write_tables(tmp_path / "old", landing_videos=[landing_row(repr(payload([video("a")])))])
     assert "landing_videos" in json.loads(run("setup", "--base", old))["tables"]
     assert "unreadable_payload" in run("refine", "--strict", status=1)
@@ -58,4 +58,7 @@ def test_taking_over_tables_with_old_payloads(spark, run, tmp_path):
     assert "|videos|true|1|" in run("pending", "videos").replace(" ", "")
     assert json.loads(run("repair", "videos")) == {"repaired": 1}
     assert "Merged 1 rows" in run("refine", "--repair")
+    assert json.loads(run("requeue", "videos")) == {"requeued": 0}
+    run("sql", "SELECT * FROM silver_videos", "--append-to", database_url, "videos")
+    assert spark.read.jdbc(database_url, "videos").first().song_id == "a"
     assert json.loads(run("sync", "--tables", "absent", status=1))["failed_tables"] == 1

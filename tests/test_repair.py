@@ -1,17 +1,25 @@
 """Payloads that were stored as Python literal text. The broken ones are made up for these tests."""
 
 import json
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.made_up import deliver, landing_row, payload, video, write_tables
+from tests.made_up import START, deliver, landing_row, payload, video, write_tables
 from tests.stops import killed_before
 from trendmill.feeds import VIDEOS
 from trendmill.plans.refine import refine_with_repair
-from trendmill.plans.repair import repair_landing, repair_payloads, repaired_landing
+from trendmill.plans.repair import (
+    repair_landing,
+    repair_payloads,
+    repaired_landing,
+    requeue,
+    requeue_quarantined,
+)
 from trendmill.statements import statement
+from trendmill.streaming.merge import SilverMerge
 
 CONTENT = payload([video("a", None, title="it's \"True\" \\ None\n\xa0😀", live=False)])
 CANONICAL = json.dumps(CONTENT, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
@@ -63,3 +71,27 @@ def test_a_restarted_repair_handles_each_row_once(warehouse, table):
         assert repair_landing(warehouse.reopened(), VIDEOS).count() == 3
     repaired = warehouse.table(repaired_landing(VIDEOS)).read()
     assert_same_rows(repaired.select("raw_json").collect(), [(untouched,), (CANONICAL,)])
+
+
+def test_requeued_payloads_fill_gaps_but_overwrite_nothing_newer(spark, tmp_path):
+    def literal(items: list, days: int) -> dict:
+        return landing_row(repr(payload(items, START + timedelta(days=days))))
+
+    rows = [
+        landing_row([video("kept", 1), video("updated", 1)]),
+        literal([video("kept", 0), video("added", 0), video("bad", "x"), video(None)], -1),
+        literal([video("updated", 2)], 1),
+        landing_row("{'cut"),
+    ]
+    silver = requeue_quarantined(spark, write_tables(tmp_path, landing_videos=rows * 2))
+    views = silver.select("song_id", "song_view_count")
+    assert_same_rows(views.collect(), [("kept", 1), ("updated", 2), ("added", 0)])
+
+
+def test_a_payload_is_requeued_once(warehouse):
+    merge = SilverMerge(warehouse, VIDEOS)
+    deliver(merge.landing, landing_row(repr(CONTENT)), landing_row("{cut"))
+    merge.call()
+    assert [requeue(merge), requeue(merge)] == [1, 0]
+    requeued = merge.pending().select("ingestion_timestamp", "raw_json")
+    assert_same_rows(requeued.collect(), [("2025-03-01 00:00:00", CANONICAL)])

@@ -21,7 +21,7 @@ from trendmill.plans import upkeep
 from trendmill.plans.flow import run_flow
 from trendmill.plans.ingest import Ingest, audit_summary, single_run
 from trendmill.plans.refine import pending_changes, rebuild, refresh
-from trendmill.plans.repair import repair_landing
+from trendmill.plans.repair import repair_landing, requeue
 from trendmill.plans.sync import DEFAULT_TABLES, Sync
 from trendmill.reports import REPORTS, run_report
 from trendmill.runtime import build_session, log
@@ -118,6 +118,11 @@ def _repair(warehouse: Warehouse, options: Namespace) -> int:
     return _finish(dict(handled.groupBy("state").count().collect()))
 
 
+def _requeue(warehouse: Warehouse, options: Namespace) -> int:
+    """Put quarantined payloads that can be repaired back into landing."""
+    return _finish({"requeued": requeue(SilverMerge(warehouse, FEEDS_BY_NAME[options.feed]))})
+
+
 def _maintain(warehouse: Warehouse, _options: Namespace) -> int:
     """Compact silver, update the chart history and the catalog, and list superseded folders."""
     return _finish({"superseded": upkeep.maintain(warehouse)})
@@ -151,13 +156,16 @@ def _api_and_runs(warehouse: Warehouse, options: Namespace) -> tuple[VideoApi, D
 
 def _source(warehouse: Warehouse, options: Namespace) -> SyncSource:
     if options.jdbc_url:
-        login = {key: value for key, name in JDBC_VARIABLES.items() if (value := os.getenv(name))}
-        return DatabaseSource(warehouse.spark, options.jdbc_url, login)
+        return DatabaseSource(warehouse.spark, options.jdbc_url, _login())
     if options.folder:
         return FolderSource(warehouse.spark, options.folder)
     return WarehouseSource(warehouse)
 
 
+def _login() -> dict[str, str]:
+    return {key: value for key, name in JDBC_VARIABLES.items() if (value := os.getenv(name))}
+
+
 def _rule(options: Namespace) -> MergeRule:
     return MergeRule(
         only_if_newer=options.only_if_newer, strict=options.strict, repair=options.repair
@@ -174,6 +182,9 @@ def _deliver(rows: DataFrame, options: Namespace) -> int:
         rows = rows.where(options.where)
     if options.output:
         rows.write.parquet(options.output)
+    elif options.append_to:
+        writer = rows.write.option("numPartitions", DatabaseSource.connections)
+        writer.jdbc(*options.append_to, mode="append", properties=_login())
     else:
         rows.show(options.lines, truncate=60)
     return 0
@@ -208,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_views)
     add(_rebuild, _feed_option)
     add(_repair, _feed_option)
+    add(_requeue, _feed_option)
     add(_maintain)
     add(_pending, _feed_option, _output_options, writes=False).add_argument(
         "--show",
@@ -249,5 +261,9 @@ def _feed_option(parser: argparse.ArgumentParser) -> None:
 
 def _output_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--where", help="SQL condition on the result's columns")
-    parser.add_argument("--output", help="new folder for the whole result as Parquet")
-    parser.add_argument("--lines", type=int, default=20, help="rows to show without --output")
+    target = parser.add_mutually_exclusive_group()
+    target.add_argument("--lines", type=int, default=20, help="rows to show; default: %(default)s")
+    target.add_argument("--output", help="new folder for the whole result as Parquet")
+    target.add_argument(
+        "--append-to", nargs=2, metavar=("JDBC_URL", "TABLE"), help="database table for the result"
+    )

@@ -8,8 +8,9 @@ from trendmill.functions.aggregates import named
 from trendmill.functions.casts import json_integer
 from trendmill.functions.documents import member
 from trendmill.operators.flatten import DOCUMENT, with_document
+from trendmill.operators.screen import IS_SOUND, screen_items
 from trendmill.plans.sync import marks
-from trendmill.sources.tables import read_layer, read_table
+from trendmill.sources.tables import read_layer, read_payloads, read_table
 from trendmill.storage import specs
 
 
@@ -61,6 +62,28 @@ def reconcile_bronze_landing(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def reconcile_bronze_silver(spark: SparkSession, tables: str) -> DataFrame:
+    """Videos that silver lacks, or holds in an older state than bronze has.
+
+    Once nothing is pending, these are rows that a sync missed or a late delivery overwrote.
+    """
+    bronze = read_payloads(spark, tables, "bronze_videos")
+    items = screen_items(bronze, VIDEOS, required=["song_id"])
+    listed = items.where(IS_SOUND).groupBy("song_id").agg(*named(bronze_time="max(ingestion_time)"))
+    stored = read_table(spark, tables, "silver_videos").selectExpr(
+        "song_id", "ingestion_time AS silver_time", "true AS stored"
+    )
+    verdict = """CASE
+        WHEN stored IS NULL THEN 'missing'
+        WHEN coalesce(silver_time < bronze_time, bronze_time IS NOT NULL) THEN 'stale'
+    END AS verdict"""
+    return (
+        listed.join(stored, "song_id", "left")
+        .selectExpr("song_id", "bronze_time", "silver_time", verdict)
+        .where("verdict IS NOT NULL")
+    )
+
+
 def reconcile_audit_bronze(spark: SparkSession, tables: str) -> DataFrame:
     """Each run's load counts as last audited, beside the rows that bronze really holds."""
 

@@ -8,12 +8,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.feeds import FEEDS, Feed
+from trendmill.feeds import FEEDS, STAMP_KEY, VIDEOS, Feed
+from trendmill.functions.casts import utc_time
+from trendmill.functions.documents import member
+from trendmill.functions.literals import repaired_json
+from trendmill.functions.times import second_text
 from trendmill.operators.flatten import DOCUMENT, with_document, with_repair
 from trendmill.runtime import cached, in_parallel, spread
 from trendmill.storage import specs
 from trendmill.storage.specs import ColumnSpec, TableSpec
 from trendmill.storage.warehouse import Warehouse
+from trendmill.streaming.merge import MergeRule, SilverMerge
 
 ORIGIN = ("ingestion_id", "region", "created_at")
 
@@ -54,6 +59,23 @@ def repair_landing(warehouse: Warehouse, feed: Feed) -> DataFrame:
     ).union(quarantine.read().selectExpr("feed", *ORIGIN, "'unusable'", "NULL"))
 
 
+def requeue(merge: SilverMerge) -> int:
+    """Put the quarantined payloads that can be repaired back into landing; return their number.
+
+    Each is requeued once. They are older than much of silver by now, so merge them with
+    ``only_if_newer``.
+    """
+    landing, quarantine = merge.landing, merge.quarantine
+    head, unseen = landing.head(), landing.unseen_commits(quarantine)
+    unreadable = spread(quarantine.written(unseen).where("reason = 'unreadable_payload'"))
+    repaired = with_document(unreadable.withColumn("raw_json", repaired_json(F.col("raw_record"))))
+    run_time = utc_time(member(DOCUMENT, f"{STAMP_KEY}.ingestion_timestamp", "string"))
+    rows = repaired.where(f"{DOCUMENT} IS NOT NULL").selectExpr(
+        *ORIGIN, f"{second_text(run_time)} AS ingestion_timestamp", "raw_json"
+    )
+    return landing.append_if_any(rows, {quarantine.spec.name: unseen.stop - 1}, head)
+
+
 def _judge(rows: DataFrame) -> DataFrame:
     state = (
         f"CASE WHEN {DOCUMENT} IS NOT NULL THEN 'readable'"
@@ -81,3 +103,13 @@ def repair_payloads(spark: SparkSession, tables: str) -> DataFrame:
     return reduce(
         DataFrame.union, in_parallel(spark, lambda feed: repair_landing(warehouse, feed), FEEDS)
     )
+
+
+def requeue_quarantined(spark: SparkSession, tables: str) -> DataFrame:
+    """In a sandbox, merge the videos, requeue and merge what was set aside, and return silver."""
+    warehouse = Warehouse.sandbox(spark, tables)
+    merge = SilverMerge(warehouse, VIDEOS)
+    merge.call().require_success()
+    requeue(merge)
+    SilverMerge(warehouse, VIDEOS, MergeRule(only_if_newer=True)).call().require_success()
+    return merge.silver.read()

@@ -19,6 +19,7 @@ REPORTS = {
         freshness.layer_freshness,
         freshness.bronze_load_delays,
         freshness.region_coverage_gaps,
+        ledger.last_watermarks,
         ledger.recent_watermarks,
         ledger.sync_summary,
         ledger.watermark_chain_check,
@@ -26,6 +27,7 @@ REPORTS = {
         merges.process_log_history,
         merges.process_log_health,
         reconcile.reconcile_bronze_landing,
+        reconcile.reconcile_bronze_silver,
         reconcile.reconcile_audit_bronze,
         quality.validate_envelopes,
         quality.payload_schema_profile,
