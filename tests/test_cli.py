@@ -32,7 +32,8 @@ def test_from_recorded_responses_to_reports(spark, run, tmp_path):
     flow = json.loads(run("flow", "--recorded", recorded))
     assert (flow["ingest"]["runs"], flow["sync"]["total_records"]) == (0, 2)
     assert json.loads(run("backfill")) == {"bronze_videos": 0, "bronze_categories": 0}
-    assert len(json.loads(run("maintain"))["superseded"]) == 2
+    compacted = {path.split("/")[-2] for path in json.loads(run("maintain"))["superseded"]}
+    assert compacted == {"silver_videos", "silver_categories", "process_log"}
     assert json.loads(run("rebuild", "videos")) == {"silver_rows": 1}
     run("views")
 

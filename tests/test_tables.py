@@ -89,6 +89,15 @@ def test_reads_at_different_times_stay_apart_within_one_query(warehouse, rows):
     assert_same_rows(sizes[0].union(sizes[1]).collect(), [(1,), (2,)])
 
 
+def test_a_daily_table_replaces_only_the_days_that_a_write_has(warehouse, rows):
+    table = warehouse.table(specs.daily("gold", "days", "", PAIRS.columns))
+    assert table.read().isEmpty()
+    for pairs in ([("2025-03-01", 1), ("2025-03-02", 1)], [("2025-03-02", 2)] * 2, []):
+        table.replace_days(rows(*pairs).selectExpr("*", "k AS day"), {}, table.head())
+    assert_same_rows(table.read().collect(), [("2025-03-01", 1), *[("2025-03-02", 2)] * 2])
+    assert table.superseded() == [f"{table.folder.path}/commit=1/day=2025-03-02"]
+
+
 def test_upserts_survive_folding_and_compaction(warehouse, rows, monkeypatch):
     monkeypatch.setattr(Table, "MAX_CHANGES", 3)
     table = warehouse.table(PAIRS)

@@ -58,11 +58,13 @@ def screen_items(
     bad_values = {f"_bad_{field.name}": bad_text(field) for field in fields if field.can_be_bad}
     flaws = [f"{name} IS NOT NULL" for name in bad_values]
     flaws += [f"{name} IS NULL" for name in required]
+    of_response = (typed(field) for field in fields if field.in_response)
+    unreadable = f"IF({DOCUMENT} IS NULL, coalesce(raw_json, ''), NULL)"
     items = member(DOCUMENT, "items", "array<variant>")
     slots = f"coalesce(array_prepend({items}, NULL), array(NULL))"
     set_aside = f"IF({IS_ITEM}, {' OR '.join(flaws)}, _unreadable IS NOT NULL)"
     return (
-        documents.selectExpr("*", *(typed(field) for field in fields if field.in_response))
+        documents.selectExpr("*", *of_response, f"{unreadable} AS _unreadable")
         .selectExpr("*", f"posexplode({slots}) AS (_slot, _item)")
         .selectExpr("*", f"try_cast(_item AS {item_shape(fields)}) AS {ITEM_FIELDS}")
         .selectExpr("*", *(typed(field) for field in fields if field.in_item))
@@ -71,7 +73,7 @@ def screen_items(
             "nullif(_slot, 0) AS position",
             *(field.name for field in fields),
             *(f"{value} AS {name}" for name, value in bad_values.items()),
-            f"IF({DOCUMENT} IS NULL, coalesce(raw_json, ''), NULL) AS _unreadable",
+            "_unreadable",
             "_item",
         )
         .selectExpr("*", f"{computed_once(set_aside)} AS set_aside")

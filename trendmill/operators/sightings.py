@@ -1,5 +1,7 @@
 """The chart history in bronze as typed rows: what was listed where, and when."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from trendmill.feeds import VIDEOS, Feed
@@ -21,8 +23,10 @@ def list_entries(bronze: DataFrame, *columns: str, feed: Feed = VIDEOS) -> DataF
     return typed_items(bronze, feed, wanted, when).where(f"{feed.key} IS NOT NULL")
 
 
-def sightings(entries: DataFrame, feed: Feed = VIDEOS) -> DataFrame:
+def sightings(
+    entries: DataFrame, feed: Feed = VIDEOS, order: Sequence[By] = SIGHTING_ORDER
+) -> DataFrame:
     """One entry per region, run and id: the lowest position, then the smallest etag."""
     # The day follows from the run. Among the keys, it lets a filter on days reach the scan.
     same_sighting = [feed.key, "seen_at", "region", "day"]
-    return render_subtrees(first_per_key(entries, same_sighting, SIGHTING_ORDER))
+    return render_subtrees(first_per_key(entries, same_sighting, order))

@@ -9,18 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.analytics.catalog import publish_catalog
-from trendmill.feeds import FEEDS, VIDEOS, Feed
+from trendmill.feeds import VIDEOS, Feed
 from trendmill.functions.aggregates import named
-from trendmill.operators.flatten import render_subtrees
-from trendmill.operators.merge import upserts
-from trendmill.operators.ranking import By, first_per_key
+from trendmill.operators.ranking import By
 from trendmill.operators.salted import gathered_by
-from trendmill.operators.sightings import SIGHTING_ORDER, list_entries
+from trendmill.operators.sightings import SIGHTING_ORDER, list_entries, sightings
 from trendmill.runtime import in_parallel, materialize, spread
 from trendmill.sources.tables import read_table
 from trendmill.storage import specs
 from trendmill.storage.specs import ColumnSpec, TableSpec
-from trendmill.storage.tables import KeyedTable, Table
+from trendmill.storage.tables import DailyTable, KeyedTable, Table
 from trendmill.storage.warehouse import Warehouse
 
 RESPONSE_IDENTITY = ("ingestion_id", "region", "ingestion_timestamp", "raw_json")
@@ -111,24 +109,24 @@ def compact_bronze(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def update_chart_history(warehouse: Warehouse) -> KeyedTable:
+def update_chart_history(warehouse: Warehouse) -> DailyTable:
     """Add the sightings of bronze rows that the chart history has not seen yet.
 
-    Only new bronze commits are parsed. A response that is loaded again adds nothing, and a late one
-    replaces a stored sighting only if it lists the video higher.
+    Only new bronze commits are parsed, and only their days rewritten. A response that is loaded
+    again adds nothing, and a late one replaces a stored sighting only if it lists the video higher.
     """
     bronze, history = warehouse.bronze(VIDEOS), warehouse.table(specs.CHART_HISTORY)
-    unseen = history.unseen_commits(bronze)
+    head, unseen = history.head(), history.unseen_commits(bronze)
     if not unseen:
         return history
     entries = list_entries(spread(bronze.written(unseen)), *VIDEOS.columns)
-    new = render_subtrees(first_per_key(entries, history.spec.key, SNAPSHOT_ORDER))
-    if history.head().number:
-        new = materialize(new, "new-sightings")
-        days = new.selectExpr("min(day)", "max(day)").first()
-        stored = history.read(internal=True).where(F.col("day").between(*days))
-        new = upserts(new, stored, history.spec.key, SNAPSHOT_ORDER)
-    history.upsert(gathered_by(new, "day", "song_id"), {bronze.spec.name: unseen[-1]})
+    rows = sightings(entries, order=SNAPSHOT_ORDER)
+    if head.number:
+        new = materialize(rows, "new-sightings")
+        days = [row.day for row in new.select("day").distinct().collect()]
+        stored = history.read(internal=True).where(F.col("day").isin(days))
+        rows = sightings(new.unionByName(stored), order=SNAPSHOT_ORDER)
+    history.replace_days(gathered_by(rows, "day", "song_id"), {bronze.spec.name: unseen[-1]}, head)
     return history
 
 
@@ -138,11 +136,12 @@ def video_snapshots(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def maintain(warehouse: Warehouse) -> list[str]:
-    """The daily upkeep: compact silver, then update the catalog and the chart history.
+    """The daily upkeep: compact the keyed tables, then update the catalog and the chart history.
 
     Returns the folders that no new read needs. They are left in place for the reads under way.
     """
-    in_parallel(warehouse.spark, lambda feed: warehouse.silver(feed).compact(), FEEDS)
+    keyed = [table for table in warehouse.tables() if isinstance(table, KeyedTable)]
+    in_parallel(warehouse.spark, KeyedTable.compact, keyed)
     publish_catalog(warehouse)
     update_chart_history(warehouse)
     return [path for table in warehouse.tables() for path in table.superseded()]

@@ -34,8 +34,9 @@ class TableSpec:
     """A table.
 
     Rows that arrive without an ``identity`` value are given increasing ones. ``partition`` is a
-    date column that gets one folder per value. A table with a ``key`` is changed by upserts, in
-    which a null key matches nothing unless ``null_keys_match``.
+    date column that gets one folder per value; with ``whole_days``, a write replaces its days. A
+    table with a ``key`` is changed by upserts, in which a null key matches nothing unless
+    ``null_keys_match``. Any other table only gains rows.
     """
 
     layer: str
@@ -44,6 +45,7 @@ class TableSpec:
     columns: tuple[ColumnSpec, ...]
     identity: str | None = None
     partition: str | None = None
+    whole_days: bool = False
     key: tuple[str, ...] = ()
     null_keys_match: bool = False
 
@@ -73,6 +75,12 @@ def plain_columns(**data_types: str) -> tuple[ColumnSpec, ...]:
     return tuple(ColumnSpec(name, data_type) for name, data_type in data_types.items())
 
 
+def daily(layer: str, name: str, comment: str, columns: Iterable[ColumnSpec]) -> TableSpec:
+    """A table that is written day by day, by its internal column ``day``."""
+    day = ColumnSpec("day", "date", internal=True)
+    return TableSpec(layer, name, comment, (*columns, day), partition="day", whole_days=True)
+
+
 def bronze(feed: Feed) -> TableSpec:
     count = [ColumnSpec(feed.count_column, "int", "Items listed")] if feed.count_column else []
     return TableSpec(
@@ -276,7 +284,7 @@ MERGE_HISTORY = TableSpec(
     ),
 )
 
-CHART_HISTORY = TableSpec(
+CHART_HISTORY = daily(
     "gold",
     "video_snapshots",
     "Every video on every chart: one row per region, run and video",
@@ -284,10 +292,7 @@ CHART_HISTORY = TableSpec(
         ColumnSpec("seen_at", TIME, "Start of the run"),
         ColumnSpec("position", "int", "Place on the chart, from 1"),
         *silver(VIDEOS).visible(),
-        ColumnSpec("day", "date", internal=True),
     ),
-    partition="day",
-    key=("day", "region", "seen_at", "song_id"),
 )
 
 LAYERS = ("bronze", "landing", "silver", "gold", "quarantine", "state")

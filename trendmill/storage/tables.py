@@ -1,4 +1,4 @@
-"""Append-only and keyed Parquet tables, read and written as DataFrames."""
+"""Append-only, daily and keyed Parquet tables, read and written as DataFrames."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ STAGING_FOLDER = "staging"
 
 
 class Table:
-    """What append-only and keyed tables share.
+    """What all kinds of table share.
 
     The rows are a *snapshot* and the *changes* published since. The first snapshot, commit 0, is
     ``base``: the path of an existing Parquet table, which is read in place and never written.
@@ -77,7 +77,7 @@ class Table:
 
     def read(self, internal: bool = False) -> DataFrame:
         """The rows as of now; later writes do not show in the returned frame."""
-        rows = self._rows(*_in_use(self.head()))
+        rows = self._rows(self.head())
         hidden = [column.name for column in self.spec.columns if column.internal]
         return rows.drop(*hidden) if hidden and not internal else rows
 
@@ -88,12 +88,7 @@ class Table:
         if (0 in commits and self.base) or not paths:
             parts.append((self._base_rows(0 in commits), "0L"))
         if paths:
-            reader = self.spark.read.schema(self.spec.ddl(internal=True))
-            if self.spec.partition:
-                rows = reader.option("basePath", self.folder.path).parquet(*paths).drop(COMMIT_KEY)
-            else:
-                rows = reader.parquet(*paths)
-            parts.append((rows, COMMIT_OF_FILE))
+            parts.append((self._scan(paths), COMMIT_OF_FILE))
         return reduce(
             DataFrame.union,
             (rows.selectExpr("*", f"{n} AS {COMMIT}") if numbered else rows for rows, n in parts),
@@ -110,13 +105,12 @@ class Table:
         unused = (n for n in self._commits.numbers() if n < changes.start and n != snapshot)
         return [self._commits[number].path for number in unused]
 
-    def publish(self, files: Folder, notes: Mapping, after: Commit | None = None) -> Commit:
+    def publish(self, files: Folder, notes: Mapping, after: Commit) -> Commit:
         """Add staged files that hold the table's columns.
 
-        A writer whose rows depend on the table's state passes the commit it read as ``after``, and
-        gets a `ConcurrentWriteError` if that is no longer the newest.
+        ``after`` is the commit that the writer worked from. If that is no longer the newest, the
+        writer gets a `ConcurrentWriteError`.
         """
-        after = after or self.head()
         if not after.number:
             self.create()
         return self._commits.publish(files, after, notes)
@@ -147,9 +141,16 @@ class Table:
             except Exception as error:
                 log.warning("Folding %s failed: %s", self.spec.name, error_text(error))
 
-    def _rows(self, snapshot: int, changes: range) -> DataFrame:
+    def _rows(self, head: Commit) -> DataFrame:
+        snapshot, changes = _in_use(head)
         return self.written([snapshot, *changes])
 
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.spec.ddl(internal=True))
+        if self.spec.partition:
+            return reader.option("basePath", self.folder.path).parquet(*paths).drop(COMMIT_KEY)
+        return reader.parquet(*paths)
+
     def _changed_rows(self, changes: range) -> DataFrame:
         return self.written(changes)
 
@@ -223,7 +224,7 @@ class AppendTable(Table):
         labelled = conformed(rows, self.spec, self._clock()).selectExpr("*", label)
         with staged(self.staging, labelled, ["part", *self.spec.layout]) as parts:
             for files in parts.partitions("part").values():
-                yield self.publish(files, {})
+                yield self.publish(files, {}, self.head())
 
     def added_since(self, commit: int) -> DataFrame:
         """The rows that were appended after a commit; after commit 0, all but the base."""
@@ -250,6 +251,36 @@ class AppendTable(Table):
             raise ValueError(f"{self.spec.name} has no column {', '.join(unknown)}")
 
 
+class DailyTable(Table):
+    """A table in which a write replaces the days that it has rows for.
+
+    That is Spark's dynamic partition overwrite, except that all days change in one step. A read is
+    a plain scan of each day's newest folder, however many writes there were.
+    """
+
+    def replace_days(self, rows: DataFrame, notes: Mapping, after: Commit) -> Commit:
+        """Make ``rows`` all that their days hold, unless the table has changed since ``after``."""
+        return self._write(rows, notes, after)
+
+    def publish(self, files: Folder, notes: Mapping, after: Commit) -> Commit:
+        written = dict.fromkeys(files.partitions(self.spec.partition), after.number + 1)
+        return super().publish(files, {**notes, "days": _days(after) | written}, after)
+
+    def superseded(self) -> list[str]:
+        newest = _days(self.head())
+        return [
+            folder.path
+            for number in self._commits.numbers()
+            for day, folder in self._commits[number].partitions(self.spec.partition).items()
+            if number < newest.get(day, 0)
+        ]
+
+    def _rows(self, head: Commit) -> DataFrame:
+        folders = (self._commits[n] / f"{self.spec.partition}={d}" for d, n in _days(head).items())
+        paths = [folder.path for folder in folders]
+        return self._scan(paths) if paths else self.written([])
+
+
 class KeyedTable(Table):
     """A table in which the newest write of a key replaces the older rows of that key.
 
@@ -280,17 +311,17 @@ class KeyedTable(Table):
     def compact(self) -> Commit:
         """Rewrite snapshot and changes as a new snapshot, so that reads are plain scans again."""
         head = self.head()
-        snapshot, changes = _in_use(head)
-        return self.replace(self._rows(snapshot, changes), after=head) if changes else head
+        _, changes = _in_use(head)
+        return self.replace(self._rows(head), after=head) if changes else head
 
     def count_known(self, rows: DataFrame) -> int:
         """How many distinct keys of ``rows`` the table holds. Only its key columns are scanned."""
-        snapshot, changes = _in_use(self.head())
         key = list(self.spec.key)
-        stored = self.written([snapshot, *changes]).selectExpr(*key)
-        return stored.join(rows, key, "semi").distinct().count()
+        every_version = super()._rows(self.head())
+        return every_version.selectExpr(*key).join(rows, key, "semi").distinct().count()
 
-    def _rows(self, snapshot: int, changes: range) -> DataFrame:
+    def _rows(self, head: Commit) -> DataFrame:
+        snapshot, changes = _in_use(head)
         kept = self.written([snapshot])
         if not changes:
             return kept
@@ -320,3 +351,8 @@ def stored_spec(folder: Folder) -> TableSpec | None:
 def _in_use(head: Commit) -> tuple[int, range]:
     """The commit that holds the snapshot, and those that hold the changes since."""
     return head.notes.get("snapshot", 0), range(head.notes.get("changes_from", 1), head.number + 1)
+
+
+def _days(head: Commit) -> dict[str, int]:
+    """The commit that holds each day of a daily table."""
+    return head.notes.get("days", {})

@@ -15,7 +15,15 @@ from trendmill.storage import specs
 from trendmill.storage.commits import declare
 from trendmill.storage.folder import Folder
 from trendmill.storage.specs import TableSpec
-from trendmill.storage.tables import STAGING_FOLDER, AppendTable, KeyedTable, stored_spec
+from trendmill.storage.tables import (
+    STAGING_FOLDER,
+    AppendTable,
+    DailyTable,
+    KeyedTable,
+    stored_spec,
+)
+
+AnyTable = AppendTable | DailyTable | KeyedTable
 
 SETTINGS_FILE = "_warehouse.json"
 
@@ -44,7 +52,7 @@ class Warehouse:
             base = stored
         self.base = dict(base or {})
         self.clock = clock
-        self._tables: dict[TableSpec, AppendTable | KeyedTable] = {}
+        self._tables: dict[TableSpec, AnyTable] = {}
         self._lock = threading.Lock()
 
     @classmethod
@@ -77,14 +85,14 @@ class Warehouse:
         in_parallel(self.spark, lambda spec: self.table(spec).create(), specs.CORE_TABLES)
         declare(self.root / STAGING_FOLDER, self.root, SETTINGS_FILE, {"base": self.base})
 
-    def table(self, spec: TableSpec) -> AppendTable | KeyedTable:
+    def table(self, spec: TableSpec) -> AnyTable:
         with self._lock:
             if spec not in self._tables:
-                kind = KeyedTable if spec.key else AppendTable
+                kind = KeyedTable if spec.key else DailyTable if spec.whole_days else AppendTable
                 self._tables[spec] = kind(self.root, spec, self.clock, self.base.get(spec.name))
             return self._tables[spec]
 
-    def tables(self) -> list[AppendTable | KeyedTable]:
+    def tables(self) -> list[AnyTable]:
         """Every table that was created here or taken over from the base, by name."""
         found = {name: spec for name, spec in specs.DECLARED.items() if name in self.base}
         for layer in specs.LAYERS:

@@ -18,11 +18,11 @@ from trendmill.operators.sightings import SIGHTING_ORDER, sightings
 from trendmill.sources.tables import read_table
 from trendmill.storage import specs
 from trendmill.storage.commits import staged
-from trendmill.storage.specs import TIME, TableSpec, plain_columns
+from trendmill.storage.specs import TIME, TableSpec, daily, plain_columns
 from trendmill.storage.tables import KeyedTable
 from trendmill.storage.warehouse import Warehouse
 from trendmill.streaming.replay import replay_bronze
-from trendmill.streaming.views import LiveView, refresh_groups
+from trendmill.streaming.views import LiveView, refresh_days, refresh_keys
 
 WINDOW_HOURS = 6
 # A spell survives one missed six-hourly run.
@@ -33,7 +33,7 @@ class RegionWindows(LiveView):
     """Chart activity per region and six-hour window."""
 
     inputs = {VIDEOS: ("channel_id", "song_view_count")}
-    spec = TableSpec(
+    spec = daily(
         "gold",
         "region_windows",
         "Chart activity per region and six-hour window",
@@ -45,17 +45,16 @@ class RegionWindows(LiveView):
             channels="bigint",
             max_views="bigint",
         ),
-        key=("region", "window_start"),
     )
 
     def absorb(self, entries: Mapping[Feed, DataFrame]) -> None:
-        refresh_groups(self.result, self.store(entries), ["day", "region"], self._windows)
+        refresh_days(self.result, self.store(entries), self._windows)
 
     @staticmethod
     def _windows(entries: DataFrame) -> DataFrame:
         return (
             sightings(entries)
-            .groupBy("region", *named(window_start=slot_start("seen_at", WINDOW_HOURS)))
+            .groupBy("day", "region", *named(window_start=slot_start("seen_at", WINDOW_HOURS)))
             .agg(
                 *named(
                     sightings="count(*)",
@@ -92,26 +91,24 @@ class VideoLifetimes(LiveView):
         ),
         key=("song_id",),
     )
-    days_spec = TableSpec(
+    days_spec = daily(
         "state",
         "video_lifetimes_days",
         "Each video's chart record of one day",
         plain_columns(
             song_id="string",
-            day="date",
             debut=f"struct<seen_at: {TIME}, region: string>",
             best=f"struct<position: int, seen_at: {TIME}>",
             last_seen=TIME,
             regions="array<string>",
             peak_views="bigint",
         ),
-        key=("song_id", "day"),
     )
 
     def absorb(self, entries: Mapping[Feed, DataFrame]) -> None:
         days = self.warehouse.table(self.days_spec)
-        refresh_groups(days, self.store(entries), ["day", "song_id"], self._days)
-        refresh_groups(self.result, [days], ["song_id"], self._lifetimes)
+        refresh_days(days, self.store(entries), self._days)
+        refresh_keys(self.result, days, self._lifetimes)
 
     @staticmethod
     def _days(entries: DataFrame) -> DataFrame:
@@ -167,24 +164,23 @@ class TrendingSpells(LiveView):
         ),
         key=("region", "song_id"),
     )
-    stretches_spec = TableSpec(
+    stretches_spec = daily(
         "state",
         "trending_spells_stretches",
         "A video's sightings in a region within half a day",
         (*spec.columns, *plain_columns(half_day=TIME)),
-        key=(*spec.key, "half_day"),
     )
 
     def absorb(self, entries: Mapping[Feed, DataFrame]) -> None:
-        stretches, chart = self.warehouse.table(self.stretches_spec), list(self.spec.key)
-        refresh_groups(stretches, self.store(entries), ["day", *chart], self._stretches)
-        refresh_groups(self.result, [stretches], chart, self._spells)
+        stretches = self.warehouse.table(self.stretches_spec)
+        refresh_days(stretches, self.store(entries), self._stretches)
+        refresh_keys(self.result, stretches, self._spells)
 
     @staticmethod
     def _stretches(entries: DataFrame) -> DataFrame:
         return (
             sightings(entries)
-            .groupBy("region", "song_id", *named(half_day=slot_start("seen_at", 12)))
+            .groupBy("day", "region", "song_id", *named(half_day=slot_start("seen_at", 12)))
             .agg(
                 *named(
                     spell_start="min(seen_at)",
@@ -221,7 +217,7 @@ class CategoryJoin(LiveView):
     """
 
     inputs = {VIDEOS: ("category_id",), CATEGORIES: ("category_title",)}
-    spec = TableSpec(
+    spec = daily(
         "gold",
         "categorised_sightings",
         "Chart entries with the category title of their own run and region",
@@ -234,11 +230,10 @@ class CategoryJoin(LiveView):
             matched="boolean",
             category_title="string",
         ),
-        key=("region", "seen_at", "song_id"),
     )
 
     def absorb(self, entries: Mapping[Feed, DataFrame]) -> None:
-        refresh_groups(self.result, self.store(entries), ["region", "seen_at"], self._joined)
+        refresh_days(self.result, self.store(entries), self._joined)
 
     @staticmethod
     def _joined(videos: DataFrame, categories: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Spark's stateful operators can only forget a key behind a watermark, and drop what comes later.
 Here a response may be days late, and may even displace a sighting that was already counted. So the
-state lives in tables: each batch is parsed once into narrow entries, and only the groups that it
-touches are computed again and upserted. Every step can be repeated without changing its result,
-which makes restarts safe.
+state lives in tables: each batch is parsed once into narrow entries, and only the days that it
+touches are computed again. Results that span days are built from per-day summaries. Every step can
+be repeated without changing its result, which makes restarts safe.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.feeds import Feed
-from trendmill.operators.salted import lookup_join
+from trendmill.operators.salted import gathered_by
 from trendmill.operators.sightings import list_entries, sightings
 from trendmill.runtime import in_parallel, spread
 from trendmill.storage.specs import TIME, TableSpec, plain_columns
-from trendmill.storage.tables import AppendTable, KeyedTable, Table
+from trendmill.storage.tables import AppendTable, DailyTable, KeyedTable
 from trendmill.storage.warehouse import Warehouse
 from trendmill.streaming.batches import StreamingJob
 
@@ -49,7 +49,7 @@ class LiveView(StreamingJob):
 
         def append(feed: Feed) -> AppendTable:
             table = self.warehouse.table(self._entries_spec(feed))
-            table.append(sightings(entries[feed], feed))
+            table.append(gathered_by(sightings(entries[feed], feed), "day", "*"))
             return table
 
         return in_parallel(self.warehouse.spark, append, entries)
@@ -84,25 +84,26 @@ class LiveView(StreamingJob):
         )
 
 
-def refresh_groups(
-    target: KeyedTable,
-    sources: Sequence[Table],
-    group: list[str],
-    build: Callable[..., DataFrame],
+def refresh_days(
+    target: DailyTable, sources: Sequence[AppendTable], build: Callable[..., DataFrame]
 ) -> None:
-    """Rebuild the groups in which a source has changed since ``target`` last looked.
+    """Rebuild the days on which a source has gained rows since ``target`` last looked.
 
-    ``build`` gets all rows of those groups, one frame per source. Of a source that is laid out by
-    day, only the changed days are read, so ``group`` must then lie within a day.
+    ``build`` gets all rows of those days, one frame per source. No other day is read.
     """
-    unseen = {source: target.unseen_commits(source) for source in sources}
-    inputs = [source.read() for source in sources]
-    if target.head().number:
-        changed = (source.written(commits).select(group) for source, commits in unseen.items())
-        touched = reduce(DataFrame.union, changed).distinct()
-        if day := sources[0].spec.partition:
-            days = {one for source in sources for one in source.days_written(unseen[source])}
-            inputs = [rows.where(F.col(day).isin(list(days))) for rows in inputs]
-        inputs = [lookup_join(rows, touched, group, "*", "semi") for rows in inputs]
+    head, unseen = target.head(), {source: target.unseen_commits(source) for source in sources}
+    days = list({day for source in sources for day in source.days_written(unseen[source])})
+    rows = build(*(source.read().where(F.col("day").isin(days)) for source in sources))
     progress = {source.spec.name: commits.stop - 1 for source, commits in unseen.items()}
-    target.upsert(build(*inputs), progress)
+    target.replace_days(gathered_by(rows, "day", "*"), progress, head)
+
+
+def refresh_keys(
+    target: KeyedTable, summaries: DailyTable, build: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Rebuild, from all their days, the keys that occur on days rewritten since the last time."""
+    head, unseen = target.head(), target.unseen_commits(summaries)
+    rows = summaries.read()
+    if head.number:
+        rows = rows.join(summaries.written(unseen), list(target.spec.key), "semi")
+    target.upsert(build(rows), {summaries.spec.name: unseen.stop - 1}, head)
