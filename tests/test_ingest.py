@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlparse
 
@@ -16,6 +17,7 @@ from trendmill.plans.ingest import Ingest, load_bronze, single_run
 from trendmill.sources.api import LiveApi, RecordedApi
 from trendmill.sources.http_client import HttpClient
 from trendmill.storage import specs
+from trendmill.storage.commits import ConcurrentWriteError
 
 KEY = "MADE-UP/KEY"
 
@@ -77,6 +79,19 @@ def test_a_restart_fetches_and_loads_nothing_twice(spark, warehouse, tmp_path, t
     assert [warehouse.bronze(feed).read().count() for feed in (VIDEOS, CATEGORIES)] == [2, 2]
 
 
+def test_an_ingest_that_was_overtaken_loads_nothing(spark, warehouse):
+    api, run = RecordedApi(responses(spark, ("videos", "US"))), single_run(spark, START, "US")
+
+    def fetch_slowly(requests):
+        Ingest(warehouse.reopened(), api).run(run)
+        return api.fetch(requests)
+
+    with pytest.raises(ConcurrentWriteError):
+        Ingest(warehouse, SimpleNamespace(fetch=fetch_slowly)).run(run)
+    assert warehouse.bronze(VIDEOS).read().count() == 1
+    assert warehouse.table(specs.INGESTION_AUDIT).read().count() == 1
+
+
 def test_audit_ids_rise_from_run_to_run(spark, warehouse):
     ingest = Ingest(warehouse, RecordedApi(responses(spark)))
     runs = (single_run(spark, START + timedelta(hours=hours), "") for hours in (0, 6))

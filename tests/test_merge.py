@@ -14,7 +14,7 @@ from tests.stops import killed_before
 from trendmill.feeds import CATEGORIES, VIDEOS
 from trendmill.monitoring.backlog import backlog, preview
 from trendmill.plans.refine import pending_changes, rebuild, refresh
-from trendmill.storage.tables import Table
+from trendmill.storage.tables import ChangeTable
 from trendmill.streaming.merge import MergeRule, SilverMerge
 from trendmill.streaming.process_log import IDLE_MESSAGE
 
@@ -146,7 +146,7 @@ def test_a_merge_that_was_overtaken_fails_without_doubling_rows(warehouse, merge
 
 
 def test_a_stream_and_single_calls_share_their_progress(merge, monkeypatch):
-    monkeypatch.setattr(Table, "MAX_CHANGES", 3)
+    monkeypatch.setattr(ChangeTable, "MAX_CHANGES", 3)
     for views, run in enumerate([merge.call, merge.catch_up] * 2):
         deliver(merge.landing, landing_row([video(None, views), video("a", views)]))
         run()

@@ -17,7 +17,7 @@ from trendmill.runtime import in_parallel
 from trendmill.storage import commits, specs
 from trendmill.storage.commits import ConcurrentWriteError
 from trendmill.storage.specs import TableSpec, plain_columns
-from trendmill.storage.tables import Table
+from trendmill.storage.tables import ChangeTable
 from trendmill.storage.warehouse import Warehouse, tables_in
 
 PAIRS = TableSpec("gold", "pairs", "", plain_columns(k="string", v="bigint"), key=("k",))
@@ -99,7 +99,7 @@ def test_a_daily_table_replaces_only_the_days_that_a_write_has(warehouse, rows):
 
 
 def test_upserts_survive_folding_and_compaction(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(Table, "MAX_CHANGES", 3)
+    monkeypatch.setattr(ChangeTable, "MAX_CHANGES", 3)
     table = warehouse.table(PAIRS)
     table.upsert(rows(("a", 0), ("kept", 0)))
     for value in range(1, 5):
@@ -143,7 +143,7 @@ def test_a_writer_that_was_overtaken_publishes_nothing(spark, tmp_path, rows, lo
 
 
 def test_jobs_that_share_a_ledger_lose_no_record(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(Table, "MAX_CHANGES", 5)
+    monkeypatch.setattr(ChangeTable, "MAX_CHANGES", 5)
 
     def book(job: int) -> None:
         ledger = warehouse.reopened().table(specs.SYNC_LEDGER)

@@ -9,8 +9,8 @@ from trendmill.functions.casts import integer
 from trendmill.functions.times import duration_seconds
 from trendmill.operators.salted import lookup_join
 from trendmill.sources.tables import read_table
+from trendmill.storage.keyed import KeyedTable
 from trendmill.storage.specs import TableSpec, plain_columns
-from trendmill.storage.tables import KeyedTable
 from trendmill.storage.warehouse import Warehouse
 
 # A video is short below the first length, in seconds, and long above the second.

@@ -124,7 +124,7 @@ def _requeue(warehouse: Warehouse, options: Namespace) -> int:
 
 
 def _maintain(warehouse: Warehouse, _options: Namespace) -> int:
-    """Compact silver, update the chart history and the catalog, and list superseded folders."""
+    """Compact keyed tables, update the chart history and catalog, list superseded folders."""
     return _finish({"superseded": upkeep.maintain(warehouse)})
 
 

@@ -44,6 +44,7 @@ def recent_watermarks(spark: SparkSession, tables: str, count: int = 10) -> Data
         read_table(spark, tables, "sync_watermark")
         .orderBy(*(step.sort_column() for step in newest_first))
         .limit(count)
+        # Only the rows that the limit leaves reach this window.
         .selectExpr(
             f"row_number() OVER (ORDER BY {order}) AS recency",
             "id",

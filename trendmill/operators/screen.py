@@ -61,6 +61,7 @@ def screen_items(
     of_response = (typed(field) for field in fields if field.in_response)
     unreadable = f"IF({DOCUMENT} IS NULL, coalesce(raw_json, ''), NULL)"
     items = member(DOCUMENT, "items", "array<variant>")
+    # Slot 0 is the payload's own row.
     slots = f"coalesce(array_prepend({items}, NULL), array(NULL))"
     set_aside = f"IF({IS_ITEM}, {' OR '.join(flaws)}, _unreadable IS NOT NULL)"
     return (

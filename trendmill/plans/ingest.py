@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from trendmill.storage.warehouse import Warehouse
 
 REGIONS = split_list(f"coalesce(region_list, '{DEFAULT_REGIONS}')", upper_case=True)
 TABLES = split_list(f"coalesce(table_list, '{DEFAULT_TABLES}')")
+# The note in which a table keeps the last batch of runs that it was given.
+BATCH = "ingest_batch"
 
 
 def single_run(spark: SparkSession, started_at: datetime, regions: str | None = None) -> DataFrame:
@@ -110,48 +113,47 @@ class Ingest:
     def run(self, runs: DataFrame) -> DataFrame:
         """Ingest runs ``(started_at, region_list)`` not seen before; return the new audit rows."""
         self.warehouse.ensure()
-        audited = self.audit.head().number
-        new_runs = runs.select("started_at", "region_list").join(
-            self.accepted.read(), "started_at", "anti"
-        )
-        self.accepted.append_if_any(new_runs)
-        for batch in range(_finished_batch(self.audit) + 1, self.accepted.head().number + 1):
+        audited, accepted = self.audit.head(), self.accepted.head()
+        new_runs = runs.join(self.accepted.read(), "started_at", "anti")
+        self.accepted.append_if_any(new_runs.select("started_at", "region_list"), after=accepted)
+        for batch in range(audited.notes.get(BATCH, 0) + 1, self.accepted.head().number + 1):
             self._complete(batch)
-        return self.audit.added_since(audited)
+        return self.audit.added_since(audited.number)
 
-    def fetch(self, runs: DataFrame, batch: int = 0) -> DataFrame:
-        """Ask the API once per request and return the stored outcomes."""
-        answers = self.api.fetch(plan_requests(runs))
-        commit = self.outcomes.append(judge_answers(answers), {"ingest_batch": batch})
-        return self.outcomes.written([commit.number])
+    def fetch(self, runs: DataFrame) -> DataFrame:
+        """Ask the API once per request and return the stored outcomes, without loading them."""
+        return self.outcomes.written([self.outcomes.append(self._answers(runs)).number])
 
     def _complete(self, batch: int) -> None:
         runs = self.accepted.written([batch])
-        if _finished_batch(self.outcomes) < batch:
-            outcomes = self.fetch(runs, batch)
-        else:
-            outcomes = self.outcomes.written([self.outcomes.head().number])
-        in_parallel(self.warehouse.spark, lambda feed: self._load(feed, outcomes, batch), FEEDS)
-        self._write_audit(runs, outcomes, batch)
-
-    def _load(self, feed: Feed, outcomes: DataFrame, batch: int) -> None:
-        bronze = self.warehouse.bronze(feed)
-        if _finished_batch(bronze) >= batch:
-            return
-        envelopes = stamped_envelopes(outcomes, feed)
-        if self.backdate:
-            envelopes = envelopes.selectExpr("*", "ingestion_timestamp AS created_at")
-        commit = bronze.append(envelopes, {"ingest_batch": batch})
-        log.info("Loaded %d rows into %s", commit.rows, bronze.spec.name)
-
-    def _write_audit(self, runs: DataFrame, outcomes: DataFrame, batch: int) -> None:
+        fetched = _append_once(self.outcomes, batch, lambda: self._answers(runs))
+        outcomes = self.outcomes.written([fetched])
+
+        def load(feed: Feed) -> None:
+            _append_once(self.warehouse.bronze(feed), batch, lambda: self._stamped(outcomes, feed))
+
+        in_parallel(self.warehouse.spark, load, FEEDS)
+        _append_once(self.audit, batch, lambda: self._audited(runs, outcomes))
+
+    def _answers(self, runs: DataFrame) -> DataFrame:
+        return judge_answers(self.api.fetch(plan_requests(runs)))
+
+    def _stamped(self, outcomes: DataFrame, feed: Feed) -> DataFrame:
+        rows = stamped_envelopes(outcomes, feed)
+        return rows.selectExpr("*", "ingestion_timestamp AS created_at") if self.backdate else rows
+
+    def _audited(self, runs: DataFrame, outcomes: DataFrame) -> DataFrame:
         completed_at = f"{time_literal(self.warehouse.clock())} AS completed_at"
-        rows = audit_rows(runs, outcomes).selectExpr("*", completed_at).orderBy("started_at")
-        self.audit.append(rows, {"ingest_batch": batch})
+        return audit_rows(runs, outcomes).selectExpr("*", completed_at).orderBy("started_at")
 
 
-def _finished_batch(table: AppendTable) -> int:
-    return table.head().notes.get("ingest_batch", 0)
+def _append_once(table: AppendTable, batch: int, build: Callable[[], DataFrame]) -> int:
+    """Append a batch's rows unless the table has them already; return the commit that has them."""
+    head = table.head()
+    if head.notes.get(BATCH, 0) < batch:
+        head = table.append(build(), {BATCH: batch, "batch_commit": head.number + 1}, head)
+        log.info("Loaded %d rows into %s", head.rows, table.spec.name)
+    return head.notes["batch_commit"]
 
 
 def load_bronze(warehouse: Warehouse, feed: Feed, responses: DataFrame) -> int:

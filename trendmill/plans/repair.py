@@ -24,6 +24,7 @@ ORIGIN = ("ingestion_id", "region", "created_at")
 
 
 def repaired_landing(feed: Feed) -> TableSpec:
+    """The copy of a landing table in which every payload is JSON."""
     landing = specs.feed_landing(feed)
     return replace(
         landing,
@@ -45,13 +46,12 @@ def repair_landing(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
     # An interrupted run left its range in the quarantine table; finish that range first.
     for last in sorted({quarantine.reached("landing"), landing.head().number}):
-        if last <= repaired.reached("landing"):
-            continue
-        rows = landing.written(range(repaired.reached("landing") + 1, last + 1))
-        with cached(_judge(spread(rows))) as judged:
-            if last > quarantine.reached("landing"):
-                quarantine.append(_unusable(judged, feed), {"landing": last})
-            repaired.append(judged.where("state <> 'unusable'"), {"landing": last})
+        kept, refused = repaired.head(), quarantine.head()
+        if commits := range(kept.notes.get("landing", -1) + 1, last + 1):
+            with cached(_judge(spread(landing.written(commits)))) as judged:
+                if last > refused.notes.get("landing", -1):
+                    quarantine.append(_unusable(judged, feed), {"landing": last}, refused)
+                repaired.append(judged.where("state <> 'unusable'"), {"landing": last}, kept)
 
     fixed = repaired.read(internal=True).where("state = 'repaired'")
     return fixed.selectExpr(

@@ -17,8 +17,10 @@ from trendmill.operators.sightings import SIGHTING_ORDER, list_entries, sighting
 from trendmill.runtime import in_parallel, materialize, spread
 from trendmill.sources.tables import read_table
 from trendmill.storage import specs
+from trendmill.storage.daily import DailyTable
+from trendmill.storage.keyed import KeyedTable
 from trendmill.storage.specs import ColumnSpec, TableSpec
-from trendmill.storage.tables import DailyTable, KeyedTable, Table
+from trendmill.storage.tables import Table
 from trendmill.storage.warehouse import Warehouse
 
 RESPONSE_IDENTITY = ("ingestion_id", "region", "ingestion_timestamp", "raw_json")

@@ -24,6 +24,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}", self._hadoop)
 
+    def absolute(self) -> Folder:
+        """The same folder under a path that holds wherever a later job is started."""
+        path = self._files.makeQualified(self._location).toString()
+        return Folder(self.spark, path, self._hadoop)
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 

@@ -1,8 +1,9 @@
-"""Append-only, daily and keyed Parquet tables, read and written as DataFrames."""
+"""Declared Parquet tables, read and written as DataFrames."""
 
 from __future__ import annotations
 
 import threading
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict
@@ -10,7 +11,6 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
 from trendmill.functions.aggregates import named
 from trendmill.functions.text import error_text
@@ -33,16 +33,13 @@ DECLARATION_FILE = "_table.json"
 STAGING_FOLDER = "staging"
 
 
-class Table:
-    """What all kinds of table share.
+class Table(ABC):
+    """What all kinds of table share: a declaration, numbered commits, and checked writes.
 
-    The rows are a *snapshot* and the *changes* published since. The first snapshot, commit 0, is
-    ``base``: the path of an existing Parquet table, which is read in place and never written.
+    ``base`` is the path of an existing Parquet table whose rows count as commit 0. It is read in
+    place and never written.
     """
 
-    # Once there are this many small changes, they are rewritten as one.
-    MAX_CHANGES = 24
-
     def __init__(self, root: Folder, spec: TableSpec, clock: Clock, base: str | None) -> None:
         self.spark = root.spark
         self.spec = spec
@@ -94,17 +91,6 @@ class Table:
             (rows.selectExpr("*", f"{n} AS {COMMIT}") if numbered else rows for rows, n in parts),
         )
 
-    def days_written(self, commits: Sequence[int]) -> set[date]:
-        """The values of the partition column in these commits, from folder names alone."""
-        days = (self._commits[number].partitions(self.spec.partition) for number in commits)
-        return {date.fromisoformat(day) for day in set().union(*days) if day[0].isdigit()}
-
-    def superseded(self) -> list[str]:
-        """Folders that new reads no longer need, for the storage's retention policy to expire."""
-        snapshot, changes = _in_use(self.head())
-        unused = (n for n in self._commits.numbers() if n < changes.start and n != snapshot)
-        return [self._commits[number].path for number in unused]
-
     def publish(self, files: Folder, notes: Mapping, after: Commit) -> Commit:
         """Add staged files that hold the table's columns.
 
@@ -115,35 +101,13 @@ class Table:
             self.create()
         return self._commits.publish(files, after, notes)
 
-    def put(self, records: Sequence[Mapping], notes: Mapping | None = None) -> Commit:
-        """Publish a few complete bookkeeping records, giving ids to those that have none.
-
-        They are written without a Spark job, so a failure can be logged even when no executor is
-        left. Jobs may share such a table: a writer that is overtaken tries again.
-        """
-        with self._lock:
-            while True:
-                with suppress(ConcurrentWriteError):
-                    commit = self._put(records, notes or {}, self.head())
-                    self.fold_changes()
-                    return commit
-
-    def fold_changes(self) -> None:
-        """Rewrite the changes as one once there are `MAX_CHANGES`; the snapshot is not touched.
-
-        This only keeps reads cheap, so a failure is logged and left to the next writer.
-        """
-        head = self.head()
-        _, changes = _in_use(head)
-        if len(changes) >= self.MAX_CHANGES:
-            try:
-                self._write(self._changed_rows(changes), {"changes_from": head.number + 1}, head)
-            except Exception as error:
-                log.warning("Folding %s failed: %s", self.spec.name, error_text(error))
+    @abstractmethod
+    def superseded(self) -> list[str]:
+        """Folders that new reads no longer need, for the storage's retention policy to expire."""
 
+    @abstractmethod
     def _rows(self, head: Commit) -> DataFrame:
-        snapshot, changes = _in_use(head)
-        return self.written([snapshot, *changes])
+        """The table's rows as of a commit, with internal columns."""
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.spec.ddl(internal=True))
@@ -151,9 +115,6 @@ class Table:
             return reader.option("basePath", self.folder.path).parquet(*paths).drop(COMMIT_KEY)
         return reader.parquet(*paths)
 
-    def _changed_rows(self, changes: range) -> DataFrame:
-        return self.written(changes)
-
     def _base_rows(self, wanted: bool) -> DataFrame:
         if wanted and self.base:
             rows = self.spark.read.schema(self.spec.ddl()).parquet(self.base)
@@ -179,6 +140,56 @@ class Table:
                 return None
             return self.publish(files, {**notes, **facts}, after)
 
+    def _last_id(self, head: Commit) -> int:
+        if "last_id" in head.notes or not self.base:
+            return head.notes.get("last_id", 0)
+        return self.written([0]).selectExpr(f"coalesce(max({self.spec.identity}), 0)").first()[0]
+
+
+class ChangeTable(Table):
+    """A table whose rows are a *snapshot*, at first the base, and the *changes* published since."""
+
+    # Once there are this many small changes, they are rewritten as one.
+    MAX_CHANGES = 24
+
+    def superseded(self) -> list[str]:
+        snapshot, changes = self._in_use(self.head())
+        unused = (n for n in self._commits.numbers() if n < changes.start and n != snapshot)
+        return [self._commits[number].path for number in unused]
+
+    def put(self, records: Sequence[Mapping], notes: Mapping | None = None) -> Commit:
+        """Publish a few complete bookkeeping records, giving ids to those that have none.
+
+        They are written without a Spark job, so a failure can be logged even when no executor is
+        left. Jobs may share such a table: a writer that is overtaken tries again.
+        """
+        with self._lock:
+            while True:
+                with suppress(ConcurrentWriteError):
+                    commit = self._put(records, notes or {}, self.head())
+                    self.fold_changes()
+                    return commit
+
+    def fold_changes(self) -> None:
+        """Rewrite the changes as one once there are `MAX_CHANGES`; the snapshot is not touched.
+
+        This only keeps reads cheap, so a failure is logged and left to the next writer.
+        """
+        head = self.head()
+        _, changes = self._in_use(head)
+        if len(changes) >= self.MAX_CHANGES:
+            try:
+                self._write(self._changed_rows(changes), {"changes_from": head.number + 1}, head)
+            except Exception as error:
+                log.warning("Folding %s failed: %s", self.spec.name, error_text(error))
+
+    def _rows(self, head: Commit) -> DataFrame:
+        snapshot, changes = self._in_use(head)
+        return self.written([snapshot, *changes])
+
+    def _changed_rows(self, changes: range) -> DataFrame:
+        return self.written(changes)
+
     def _put(self, records: Sequence[Mapping], notes: Mapping, after: Commit) -> Commit:
         facts = {"rows": len(records)}
         if identity := self.spec.identity:
@@ -187,13 +198,14 @@ class Table:
             files.write_bytes("records.parquet", parquet_file(records, self.spec))
             return self.publish(files, {**notes, **facts}, after)
 
-    def _last_id(self, head: Commit) -> int:
-        if "last_id" in head.notes or not self.base:
-            return head.notes.get("last_id", 0)
-        return self.written([0]).selectExpr(f"coalesce(max({self.spec.identity}), 0)").first()[0]
+    @staticmethod
+    def _in_use(head: Commit) -> tuple[int, range]:
+        """The commit that holds the snapshot, and those that hold the changes since."""
+        first_change = head.notes.get("changes_from", 1)
+        return head.notes.get("snapshot", 0), range(first_change, head.number + 1)
 
 
-class AppendTable(Table):
+class AppendTable(ChangeTable):
     """A table that only gains rows. One that is filled by `append` can be read as a stream."""
 
     def append(
@@ -230,6 +242,11 @@ class AppendTable(Table):
         """The rows that were appended after a commit; after commit 0, all but the base."""
         return self.written(range(commit + 1, self.head().number + 1))
 
+    def days_written(self, commits: Sequence[int]) -> set[date]:
+        """The values of the partition column in these commits, from folder names alone."""
+        days = (self._commits[number].partitions(self.spec.partition) for number in commits)
+        return {date.fromisoformat(day) for day in set().union(*days) if day[0].isdigit()}
+
     def stream(self) -> DataFrame:
         """All rows, present and future, as a streaming frame with the `COMMIT` of each."""
         self.folder.make()
@@ -244,115 +261,15 @@ class AppendTable(Table):
         # A file stream takes a single file only if it is written as a pattern.
         parent, name = self.base.rsplit("/", 1)
         base = self.spark.readStream.schema(self.spec.ddl()).parquet(f"{parent}/{{{name}}}")
-        return base.selectExpr("*", f"0L AS {COMMIT}").union(rows)
+        return base.selectExpr("*", f"0L AS {COMMIT}").select(rows.columns).union(rows)
 
     def _refuse_unknown_columns(self, rows: DataFrame) -> None:
         if unknown := [name for name in rows.columns if name not in self.spec.names(True)]:
             raise ValueError(f"{self.spec.name} has no column {', '.join(unknown)}")
 
 
-class DailyTable(Table):
-    """A table in which a write replaces the days that it has rows for.
-
-    That is Spark's dynamic partition overwrite, except that all days change in one step. A read is
-    a plain scan of each day's newest folder, however many writes there were.
-    """
-
-    def replace_days(self, rows: DataFrame, notes: Mapping, after: Commit) -> Commit:
-        """Make ``rows`` all that their days hold, unless the table has changed since ``after``."""
-        return self._write(rows, notes, after)
-
-    def publish(self, files: Folder, notes: Mapping, after: Commit) -> Commit:
-        written = dict.fromkeys(files.partitions(self.spec.partition), after.number + 1)
-        return super().publish(files, {**notes, "days": _days(after) | written}, after)
-
-    def superseded(self) -> list[str]:
-        newest = _days(self.head())
-        return [
-            folder.path
-            for number in self._commits.numbers()
-            for day, folder in self._commits[number].partitions(self.spec.partition).items()
-            if number < newest.get(day, 0)
-        ]
-
-    def _rows(self, head: Commit) -> DataFrame:
-        folders = (self._commits[n] / f"{self.spec.partition}={d}" for d, n in _days(head).items())
-        paths = [folder.path for folder in folders]
-        return self._scan(paths) if paths else self.written([])
-
-
-class KeyedTable(Table):
-    """A table in which the newest write of a key replaces the older rows of that key.
-
-    An upsert writes only the rows it is given, so its cost does not grow with the table. A read is
-    the snapshot, anti-joined to the changed keys, plus the changes.
-    """
-
-    def upsert(
-        self, rows: DataFrame, notes: Mapping | None = None, after: Commit | None = None
-    ) -> Commit:
-        """Replace or insert the keys in ``rows``."""
-        with self._lock:
-            after = after or self.head()
-            if not after.number and not self.base:
-                return self.replace(rows, notes, after)
-            commit = self._write(rows, notes or {}, after)
-            self.fold_changes()
-        return commit
-
-    def replace(
-        self, rows: DataFrame, notes: Mapping | None = None, after: Commit | None = None
-    ) -> Commit:
-        """Make ``rows`` the whole table."""
-        after = after or self.head()
-        place = {"snapshot": after.number + 1, "changes_from": after.number + 2}
-        return self._write(rows, {**(notes or {}), **place}, after)
-
-    def compact(self) -> Commit:
-        """Rewrite snapshot and changes as a new snapshot, so that reads are plain scans again."""
-        head = self.head()
-        _, changes = _in_use(head)
-        return self.replace(self._rows(head), after=head) if changes else head
-
-    def count_known(self, rows: DataFrame) -> int:
-        """How many distinct keys of ``rows`` the table holds. Only its key columns are scanned."""
-        key = list(self.spec.key)
-        every_version = super()._rows(self.head())
-        return every_version.selectExpr(*key).join(rows, key, "semi").distinct().count()
-
-    def _rows(self, head: Commit) -> DataFrame:
-        snapshot, changes = _in_use(head)
-        kept = self.written([snapshot])
-        if not changes:
-            return kept
-        equals = "<=>" if self.spec.null_keys_match else "="
-        same_key = " AND ".join(f"kept.{name} {equals} changed.{name}" for name in self.spec.key)
-        changed = self.written(changes)
-        kept = kept.alias("kept").join(changed.alias("changed"), F.expr(same_key), "anti")
-        return kept.union(changed if len(changes) == 1 else self._changed_rows(changes))
-
-    def _changed_rows(self, changes: range) -> DataFrame:
-        groups = list(self.spec.key)
-        if not self.spec.null_keys_match:
-            keyless = " OR ".join(f"{name} IS NULL" for name in self.spec.key)
-            groups.append(f"IF({keyless}, {COMMIT}, NULL)")
-        age = f"rank() OVER (PARTITION BY {', '.join(groups)} ORDER BY {COMMIT} DESC)"
-        aged = self.written(changes, numbered=True).selectExpr("*", f"{age} AS _age")
-        return aged.where("_age = 1").drop("_age", COMMIT)
-
-
 def stored_spec(folder: Folder) -> TableSpec | None:
     """The declaration that the table in a folder was created with, if there is one."""
     if (folder / DECLARATION_FILE).exists():
         return TableSpec.from_dict(folder.read_json(DECLARATION_FILE))
     return None
-
-
-def _in_use(head: Commit) -> tuple[int, range]:
-    """The commit that holds the snapshot, and those that hold the changes since."""
-    return head.notes.get("snapshot", 0), range(head.notes.get("changes_from", 1), head.number + 1)
-
-
-def _days(head: Commit) -> dict[str, int]:
-    """The commit that holds each day of a daily table."""
-    return head.notes.get("days", {})

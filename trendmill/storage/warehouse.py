@@ -13,15 +13,11 @@ from trendmill.functions.text import quoted_name
 from trendmill.runtime import Clock, in_parallel, scratch_path, utc_now
 from trendmill.storage import specs
 from trendmill.storage.commits import declare
+from trendmill.storage.daily import DailyTable
 from trendmill.storage.folder import Folder
+from trendmill.storage.keyed import KeyedTable
 from trendmill.storage.specs import TableSpec
-from trendmill.storage.tables import (
-    STAGING_FOLDER,
-    AppendTable,
-    DailyTable,
-    KeyedTable,
-    stored_spec,
-)
+from trendmill.storage.tables import STAGING_FOLDER, AppendTable, stored_spec
 
 AnyTable = AppendTable | DailyTable | KeyedTable
 
@@ -123,7 +119,7 @@ class Warehouse:
 
 def tables_in(spark: SparkSession, folder: str) -> dict[str, str]:
     """The names and paths of the tables in a folder, each a file or folder ``NAME.parquet``."""
-    location = Folder(spark, folder)
+    location = Folder(spark, folder).absolute()
     return {
         name.removesuffix(".parquet"): (location / name).path
         for name in location.names()

@@ -18,8 +18,8 @@ from trendmill.operators.sightings import SIGHTING_ORDER, sightings
 from trendmill.sources.tables import read_table
 from trendmill.storage import specs
 from trendmill.storage.commits import staged
+from trendmill.storage.keyed import KeyedTable
 from trendmill.storage.specs import TIME, TableSpec, daily, plain_columns
-from trendmill.storage.tables import KeyedTable
 from trendmill.storage.warehouse import Warehouse
 from trendmill.streaming.replay import replay_bronze
 from trendmill.streaming.views import LiveView, refresh_days, refresh_keys

@@ -21,8 +21,10 @@ from trendmill.feeds import Feed
 from trendmill.operators.salted import gathered_by
 from trendmill.operators.sightings import list_entries, sightings
 from trendmill.runtime import in_parallel, spread
+from trendmill.storage.daily import DailyTable
+from trendmill.storage.keyed import KeyedTable
 from trendmill.storage.specs import TIME, TableSpec, plain_columns
-from trendmill.storage.tables import AppendTable, DailyTable, KeyedTable
+from trendmill.storage.tables import AppendTable
 from trendmill.storage.warehouse import Warehouse
 from trendmill.streaming.batches import StreamingJob
 
