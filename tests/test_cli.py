@@ -41,8 +41,6 @@ def test_from_recorded_responses_to_reports(spark, run, tmp_path):
     assert "|matched|12|" in run("sql", query).replace(" ", "")
     assert "Song" not in run("report", "top_videos_daily", "--where", "day > '2025-03-01'")
     assert "Video title" in run("sql", "DESCRIBE silver_videos")
-    with pytest.raises(ValueError, match="no parameter size"):
-        run("report", "top_videos_daily", "--set", "size", "1")
     run("report", "top_videos_daily", "--set", "count", "1", "--output", str(tmp_path / "top"))
     assert spark.read.parquet(str(tmp_path / "top")).first().title == "Song"
 
@@ -63,3 +61,18 @@ def test_taking_over_tables_with_old_payloads(spark, run, tmp_path, database_url
     run("sql", "SELECT * FROM silver_videos", "--append-to", database_url, "videos")
     assert spark.read.jdbc(database_url, "videos").first().song_id == "a"
     assert json.loads(run("sync", "--tables", "absent", status=1))["failed_tables"] == 1
+
+
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["ingest"], "Set TRENDMILL_API_KEY"),
+        (["setup", "--base", "/no/such/folder"], "holds no tables"),
+        (["report", "top_videos_daily", "--set", "size", "1"], "no parameter size"),
+        (["sql", "SELECT * FROM nowhere"], "nowhere"),
+    ],
+)
+def test_a_mistake_is_explained(run, caplog, monkeypatch, arguments, message):
+    monkeypatch.delenv("TRENDMILL_API_KEY", raising=False)
+    run(*arguments, status=2)
+    assert message in caplog.text

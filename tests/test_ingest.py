@@ -14,6 +14,7 @@ from tests.stops import killed_before
 from trendmill.feeds import CATEGORIES, VIDEOS
 from trendmill.plans.flow import run_flow
 from trendmill.plans.ingest import Ingest, load_bronze, single_run
+from trendmill.runtime import UsageError
 from trendmill.sources.api import LiveApi, RecordedApi
 from trendmill.sources.http_client import HttpClient
 from trendmill.storage import specs
@@ -137,6 +138,6 @@ def test_only_passing_failures_are_tried_again(statuses, outcome, calls):
 def test_nothing_is_sent_without_a_key(monkeypatch):
     monkeypatch.delenv("TRENDMILL_API_KEY", raising=False)
     assert LiveApi().client.answer("https://x.example") == ("failed", None, "no API key is set")
-    with pytest.raises(LookupError, match="TRENDMILL_API_KEY"):
+    with pytest.raises(UsageError, match="TRENDMILL_API_KEY"):
         LiveApi().require_key()
     assert "MADE-UP" not in repr(LiveApi(HttpClient(KEY)))

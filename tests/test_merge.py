@@ -13,7 +13,7 @@ from tests.made_up import START, bronze_row, deliver, landing_row, payload, vide
 from tests.stops import killed_before
 from trendmill.feeds import CATEGORIES, VIDEOS
 from trendmill.monitoring.backlog import backlog, preview
-from trendmill.plans.refine import pending_changes, rebuild, refresh
+from trendmill.plans.refine import keyed_merge, pending_changes, rebuild, refresh
 from trendmill.storage.tables import ChangeTable
 from trendmill.streaming.merge import MergeRule, SilverMerge
 from trendmill.streaming.process_log import IDLE_MESSAGE
@@ -79,6 +79,16 @@ def test_category_ids_are_numbers_and_titles_may_repeat(warehouse):
     assert sorted(row.category_id for row in merge.silver.read().collect()) == [1, 23]
 
 
+def test_a_finer_key_has_its_own_table_and_progress(warehouse, merge):
+    merged(merge, landing_row([video("a", 1), video(None)], region="US"))
+    for region, views in (("GB", 2), ("US", 3)):
+        by_region = keyed_merge(warehouse, VIDEOS, ("song_id", "region"))
+        merged(by_region, landing_row([video("a", views)], region=region))
+    assert_views(by_region, [("a", 2), ("a", 3)])
+    assert_views(merge, [("a", 1), (None, 1)])
+    assert merge.pending().count() == 2
+
+
 def test_every_copy_of_a_bad_record_is_quarantined_and_counted(merge, as_on_a_cluster):
     rows = [landing_row("{cut"), landing_row([video("a", "1.2K"), video("a", 7)]), landing_row([])]
     merged(merge, *rows * 20)

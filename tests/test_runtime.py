@@ -7,7 +7,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.made_up import START
-from trendmill.runtime import control_rows, materialize, scratch_path, spread
+from trendmill.runtime import UsageError, control_rows, materialize, scratch_path, spread
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
@@ -18,7 +18,7 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(UsageError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "numbers")
 
 

@@ -122,7 +122,7 @@ def test_an_idle_job_finds_the_head_after_superseded_folders_expired(warehouse,
     busy.upsert(rows(("b", 2)))
     busy.compact()
     for path in busy.superseded():
-        shutil.rmtree(path)
+        shutil.rmtree(path.removeprefix("file:"))
     an_hour_later = time.monotonic() + 3600
     monkeypatch.setattr(commits, "time", SimpleNamespace(monotonic=lambda: an_hour_later))
     idle.upsert(rows(("c", 3)))

@@ -1,6 +1,7 @@
 """The command line: one command per job, for a scheduler or an operator to call.
 
-Jobs print a summary as JSON. They exit with status 1 if a table or a merge failed.
+Jobs print a summary as JSON. The exit status is 1 if a table or a merge failed, and 2 if the
+command cannot work as it was given.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.feeds import DEFAULT_REGIONS, FEEDS
@@ -24,7 +26,7 @@ from trendmill.plans.refine import pending_changes, rebuild, refresh
 from trendmill.plans.repair import repair_landing, requeue
 from trendmill.plans.sync import DEFAULT_TABLES, Sync
 from trendmill.reports import REPORTS, run_report
-from trendmill.runtime import build_session, log
+from trendmill.runtime import UsageError, build_session, log
 from trendmill.sources.api import LiveApi, RecordedApi, VideoApi
 from trendmill.sources.database import DatabaseSource
 from trendmill.sources.extracts import FolderSource, SyncSource, WarehouseSource
@@ -45,11 +47,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = spark or build_session(options.master)
-    base = tables_in(spark, options.base) if options.base else None
-    warehouse = Warehouse(spark, options.warehouse, base)
-    if options.writes:
-        warehouse.ensure()
-    return options.command(warehouse, options)
+    try:
+        base = tables_in(spark, options.base) if options.base else None
+        warehouse = Warehouse(spark, options.warehouse, base)
+        if options.writes:
+            warehouse.ensure()
+        return options.command(warehouse, options)
+    except (UsageError, AnalysisException) as error:
+        log.error("%s", error)
+        return 2
 
 
 def _setup(warehouse: Warehouse, _options: Namespace) -> int:

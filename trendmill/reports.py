@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendmill.analytics import catalog, channels, charts, history, regions, sketches, tags
 from trendmill.models import category, forecast, segments, survival
 from trendmill.monitoring import fetches, freshness, ledger, merges, quality, reconcile
+from trendmill.runtime import UsageError
 
 REPORTS = {
     report.__name__: report
@@ -68,7 +69,7 @@ def run_report(
     parameters = list(inspect.signature(REPORTS[name]).parameters.values())[2:]
     types = {parameter.name: type(parameter.default) for parameter in parameters}
     if unknown := settings.keys() - types.keys():
-        raise ValueError(f"{name} has no parameter {', '.join(sorted(unknown))}")
+        raise UsageError(f"{name} has no parameter {', '.join(sorted(unknown))}")
     values = {
         key: datetime.fromisoformat(text) if types[key] is datetime else types[key](text)
         for key, text in settings.items()

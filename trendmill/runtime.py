@@ -43,6 +43,10 @@ SESSION_SETTINGS = {
 }
 
 
+class UsageError(ValueError):
+    """A setting or an argument is missing or wrong, and trying again will not help."""
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -64,7 +68,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+            raise UsageError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = Path(_local_scratch().name).as_uri()
     return f"{shared.rstrip('/')}/trendmill/{label}-{uuid.uuid4().hex}"
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.feeds import FEEDS
+from trendmill.runtime import UsageError
 from trendmill.sources.http_client import ANSWER_COLUMNS, HttpClient
 
 API_ROOT = "https://www.googleapis.com/youtube/v3"
@@ -53,7 +54,7 @@ class LiveApi:
 
     def require_key(self) -> LiveApi:
         if not self.client.key:
-            raise LookupError(f"Set {API_KEY_VARIABLE} to fetch from the live API")
+            raise UsageError(f"Set {API_KEY_VARIABLE} to fetch from the live API")
         return self
 
     def fetch(self, requests: DataFrame) -> DataFrame:

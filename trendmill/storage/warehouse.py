@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from trendmill.feeds import Feed
 from trendmill.functions.text import quoted_name
-from trendmill.runtime import Clock, in_parallel, scratch_path, utc_now
+from trendmill.runtime import Clock, UsageError, in_parallel, scratch_path, utc_now
 from trendmill.storage import specs
 from trendmill.storage.commits import declare
 from trendmill.storage.daily import DailyTable
@@ -40,11 +40,11 @@ class Warehouse:
         clock: Clock = utc_now,
     ) -> None:
         self.spark = spark
-        self.root = Folder(spark, root)
+        self.root = Folder(spark, root).absolute()
         if self.is_set_up():
             stored = self.root.read_json(SETTINGS_FILE)["base"]
             if base and base != stored:
-                raise ValueError(f"{root} was set up on other base tables")
+                raise UsageError(f"{root} was set up on other base tables")
             base = stored
         self.base = dict(base or {})
         self.clock = clock
@@ -120,8 +120,7 @@ class Warehouse:
 def tables_in(spark: SparkSession, folder: str) -> dict[str, str]:
     """The names and paths of the tables in a folder, each a file or folder ``NAME.parquet``."""
     location = Folder(spark, folder).absolute()
-    return {
-        name.removesuffix(".parquet"): (location / name).path
-        for name in location.names()
-        if name.endswith(".parquet")
-    }
+    names = [name for name in location.names() if name.endswith(".parquet")]
+    if not names:
+        raise UsageError(f"{folder} holds no tables")
+    return {name.removesuffix(".parquet"): (location / name).path for name in names}
