@@ -6,10 +6,15 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tests.made_up import START
 from trendmill.runtime import UsageError, control_rows, materialize, scratch_path, spread
 
 
+def split_sizes(rows) -> list[int]:
+    return sorted(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     stored = materialize(spark.range(3), "numbers")
     assert stored.count() == 3
@@ -22,13 +27,31 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "numbers")
 
 
-def test_only_a_scan_with_an_overfull_split_is_shuffled(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("splits", "evened"),
+    [
+        ([2000] * 8, [2000] * 8),
+        ([100], [100]),
+        ([8000], [1000] * 8),
+        ([2000] * 6 + [8000], [1000] * 8 + [2000] * 6),
+    ],
+)
+def test_only_overfull_splits_are_shuffled(spark, monkeypatch, splits, evened):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    one_per_split = spark.range(len(splits), numPartitions=len(splits))
+    rows = one_per_split.select(F.explode(F.array_repeat("id", F.lit(splits)[F.col("id")])))
+    assert split_sizes(rows) == splits
+    assert split_sizes(spread(rows)) == evened
+
+
+def test_a_filter_that_prunes_files_loses_no_row_of_a_spread_scan(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
-    even, tiny = spark.range(16_000, numPartitions=8), spark.range(100, numPartitions=1)
-    assert spread(even) is even and spread(tiny) is tiny
-    lopsided = even.union(spark.range(8_000, numPartitions=1))
-    sizes = spread(lopsided).groupBy(F.spark_partition_id()).count().collect()
-    assert [size for _, size in sizes] == [3_000] * 8
+    days = spark.range(30_000, numPartitions=1).selectExpr("id", "IF(id < 9000, 9, id % 7) AS day")
+    days.write.partitionBy("day").parquet(str(tmp_path / "days"))
+    rows = spark.read.parquet(str(tmp_path / "days"))
+    for condition in ("true", "day > 3", "day < 9"):
+        kept = spread(rows).where(condition)
+        assert_same_rows(kept.collect(), rows.where(condition).collect())
 
 
 def test_control_rows_keep_order_types_and_awkward_text(spark):

@@ -16,6 +16,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Clock = Callable[[], datetime]
 Item = TypeVar("Item")
@@ -104,17 +105,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Even out a scan ahead of CPU-heavy work such as parsing, if one split would hold it up.
+    """Even out a file scan ahead of CPU-heavy work such as parsing.
 
     Splits are cut by compressed size, so a small file, or a run of copies that compresses to
-    nothing, can put much of the work into one task. Counting each split's rows reads only Parquet
-    footers. Unless one split has over twice a core's share of them, nothing is shuffled.
+    nothing, can put much of the work into one task. The rows of each split are counted, which needs
+    no column. Only splits with over twice a core's share of them are shuffled; usually none is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    # The lower 33 bits of this id number the rows within their split.
-    numbered = rows.selectExpr(f"monotonically_increasing_id() % {2**33} + 1 AS number")
-    largest, total = numbered.selectExpr("coalesce(max(number), 0)", "count(*)").first()
-    return rows.repartition(cores) if largest > max(2 * total / cores, SMALL_SPLIT_ROWS) else rows
+    sizes = rows.selectExpr("spark_partition_id() AS split").rollup("split").count()
+    largest = dict(sizes.orderBy(F.desc("count")).head(cores + 1))
+    total = largest.pop(None, 0)
+    limit = max(2 * total / cores, SMALL_SPLIT_ROWS)
+    overfull = {split: size for split, size in largest.items() if size > limit}
+    if not overfull:
+        return rows
+    # Setting the other splits aside takes a second scan, which pays only if they hold most rows.
+    if sum(overfull.values()) > total / 2:
+        return rows.repartition(cores)
+    is_overfull = F.spark_partition_id().isin(list(overfull))
+    return rows.where(~is_overfull).union(rows.where(is_overfull).repartition(cores))
 
 
 def control_rows(

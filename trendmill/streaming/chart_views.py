@@ -242,7 +242,8 @@ class CategoryJoin(LiveView):
             *same_list, "category_title", "true AS matched"
         )
         numbered = sightings(videos).withColumn("category_id", F.expr(integer("category_id")))
-        return lookup_join(numbered, titles, same_list, "song_id", "left").fillna(False, "matched")
+        # Both sides are shuffled for this join, so adaptive execution can split a hot category.
+        return numbered.join(titles, same_list, "left").fillna(False, "matched")
 
 
 class ChannelTotals(LiveView):
