@@ -79,9 +79,13 @@ def gathered_by(rows: DataFrame, folder_column: str, salt: str) -> DataFrame:
     return rebalanced.drop("_writer")
 
 
+def lane_count(rows: DataFrame) -> int:
+    """Enough lanes to spread one key over all tasks of a shuffle."""
+    return LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _with_lanes(rows: DataFrame, salt: str) -> DataFrame:
-    lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.selectExpr("*", f"pmod(xxhash64({salt}), {lanes}) AS _lane")
+    return rows.selectExpr("*", f"pmod(xxhash64({salt}), {lane_count(rows)}) AS _lane")
 
 
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
