@@ -29,13 +29,14 @@ def plain_set(text: str | None, n: int) -> frozenset:
 
 
 def awkward_texts(random: Random) -> list:
-    """A large family of near copies, a chain, tiny texts, a common passage and a very long text."""
+    """Many copies and near copies, a chain, tiny texts, a common passage and very long texts."""
     family, road, long = words(random, 90), words(random, 400), words(random, 40_000)
     texts = [edited(random, family, random.randint(0, 3)) for _ in range(420)]
     texts += [road[at : at + 100] for at in range(0, 300, 5)]
     texts += [random.choices(["a", "B", "b"], k=random.randint(1, 14)) for _ in range(120)]
     texts += [road[:60] + words(random, random.randint(1, 12)) for _ in range(40)]
-    texts += [long, edited(random, long, 300), long[:30_000]]
+    texts += [long[:80]] * 120 + [long[:79]]
+    texts += [long[100:], edited(random, long[100:], 300), long[100:30_000]]
     texts = [" ".join(text) for text in texts] + [None, None, "", " \n", "É", "é", "a\xa0b"]
     random.shuffle(texts)
     return texts

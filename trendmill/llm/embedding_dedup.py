@@ -248,8 +248,7 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
 
 def _met_earlier(tile: pa.Table, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """For each pair of these rows, whether they share a leaf with a smaller number than this."""
-    lists = tile["leaves"].combine_chunks()
-    leaves = Ragged(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
+    leaves = Ragged.from_arrow(tile["leaves"].combine_chunks())
     involved = np.isin(leaves.owners, np.r_[ours, theirs])
     earlier = leaves.where(involved & (leaves.values < tile["leaf"][0].as_py()))
     numbers, counts = np.unique(earlier.values, return_counts=True)
@@ -261,7 +260,7 @@ def _met_earlier(tile: pa.Table, ours: np.ndarray, theirs: np.ndarray) -> np.nda
 
 def _folded(vectors: pa.ListArray, length: int) -> np.ndarray:
     """Unit vectors of one length: shorter ones are padded, and longer ones wrap around."""
-    values = Ragged(vectors.flatten().to_numpy(), bounds_of(vectors.value_lengths().to_numpy()))
+    values = Ragged.from_arrow(vectors)
     owners = values.owners
     cells = owners * length + (np.arange(len(owners)) - values.bounds[owners]) % length
     return _units(np.bincount(cells, values.values, len(vectors) * length).reshape(-1, length))

@@ -38,7 +38,8 @@ from trendmill.llm.groups import (
     with_components,
 )
 from trendmill.llm.kernels import annotate, as_text
-from trendmill.llm.words import GOLDEN, Ragged, bounds_of, ngrams, split_words, tally
+from trendmill.llm.records import Bucket, by_bucket
+from trendmill.llm.words import GOLDEN, Ragged, bounds_of, ngrams, run_starts, split_words, tally
 from trendmill.operators.components import component_roots
 from trendmill.operators.salted import lookup_join
 from trendmill.runtime import UsageError
@@ -49,6 +50,8 @@ SKETCH_WORDS = 16
 BLOCK_ROWS = 128
 # How far the share of shingles that is screened exceeds the share that a partner may lack.
 SCREEN_MARGIN = Fraction(15, 100)
+SCREENED_COPIES = 100
+OWNED_SHINGLE = np.dtype([("key", "<i8"), ("owner", "<i8")])
 
 
 class JaccardJoin(NamedTuple):
@@ -156,9 +159,13 @@ def prefix_signatures(
             cell.append(shingle)
 
 
+def _screened_share(least: Fraction) -> Fraction:
+    return min(1 - least + SCREEN_MARGIN, Fraction(1))
+
+
 def _outline(texts: DataFrame, n: int, least: Fraction) -> DataFrame:
     """Each document's set size, and its shingles within one range of hash values."""
-    limit = np.uint64(min(math.floor((1 - least + SCREEN_MARGIN) * 2**64), 2**64 - 1))
+    limit = np.uint64(math.floor(_screened_share(least) * (2**64 - 1)))
 
     def kernel(part: pa.Array) -> tuple:
         sets = shingle_sets(part, n)
@@ -174,11 +181,25 @@ def _may_have_partners(outline: DataFrame, copies: DataFrame, least: Fraction) -
 
     Counting a part of the shingles proves that for most texts. All others go on to the full count.
     """
-    tokens = outline.selectExpr("xxhash64(digest) AS owner", "screened").selectExpr(
-        "owner", "explode(screened) AS shingle"
+
+    def emit(batch: pa.RecordBatch) -> np.ndarray:
+        shingles = Ragged.from_arrow(batch["text"])
+        owners = np.repeat(batch["owner"].to_numpy(), shingles.sizes)
+        return np.rec.fromarrays([shingles.values, owners], OWNED_SHINGLE)
+
+    def count_unshared(bucket: Bucket) -> tuple:
+        alone = run_starts(bucket.records["key"]) & ~bucket.has_other_owners()
+        return tally(bucket.records["owner"][alone])
+
+    # The copies of a text have one owner and cannot be split, so of many only the first is sent.
+    crowds = copies.where(f"members > {SCREENED_COPIES}").selectExpr("digest", "struct(id) AS first")
+    screened = lookup_join(outline, crowds, ["digest"], "id", "left")
+    screened = screened.where("first IS NULL OR first.id <=> id").selectExpr(
+        "xxhash64(digest) AS owner", "screened AS text"
     )
-    owners = tokens.groupBy("shingle").agg(*named(owner="min(owner)", last="max(owner)"))
-    unshared = owners.where("owner = last").groupBy("owner").agg(*named(unshared="count(*)"))
+    expected = (outline.agg(F.sum("n_shingles")).first()[0] or 0) * _screened_share(least)
+    counts = by_bucket(screened, emit, OWNED_SHINGLE, expected, count_unshared, "owner long, own long")
+    unshared = counts.groupBy("owner").agg(*named(unshared="sum(own)"))
     sizes = outline.select("digest", "n_shingles").distinct().join(copies, "digest")
     shareable = "n_shingles - coalesce(unshared, 0)"
     possible = sizes.join(unshared, F.expr("xxhash64(digest) = owner"), "left").where(

@@ -38,29 +38,27 @@ def annotate(
     rows: DataFrame, text: str, kernel: Callable[[pa.Array], Sequence], results: str
 ) -> DataFrame:
     """Add the ``results`` columns, which ``kernel`` computes with one value per text."""
-    fields = StructType.fromDDL(results)
-    schema = to_arrow_schema(fields)
+    schema = arrow_schema(results)
 
     def compute(texts):
-        parts = [_batch(kernel(texts[part]), schema) for part in _slices(texts)]
+        parts = [to_batch(kernel(texts[part]), schema) for part in _slices(texts)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    computed = F.arrow_udf(compute, fields)(as_text(text))
+    computed = F.arrow_udf(compute, results)(as_text(text))
     # A later filter is not pushed below a generator, where it would run the kernel a second time.
-    return rows.select(*other_columns(rows, fields.names), F.inline(F.array(computed)))
+    return rows.select(*other_columns(rows, schema.names), F.inline(F.array(computed)))
 
 
 def expand(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Sequence], results: str
 ) -> DataFrame:
     """Replace rows with a ``text`` column by any number of rows, whose columns ``kernel`` gives."""
-    fields = StructType.fromDDL(results)
-    schema = to_arrow_schema(fields)
+    schema = arrow_schema(results)
 
     def compute(batches):
-        return (_batch(kernel(part), schema) for part in _sliced(batches))
+        return (to_batch(kernel(part), schema) for part in sliced(batches))
 
-    return rows.mapInArrow(compute, fields)
+    return rows.mapInArrow(compute, results)
 
 
 def count_keys(
@@ -70,7 +68,7 @@ def count_keys(
 
     def compute(batches):
         held, size = [], 0
-        for part in _sliced(batches):
+        for part in sliced(batches):
             held.append(kernel(part))
             size += len(held[-1][0])
             if size >= HELD_COUNTS:
@@ -86,14 +84,11 @@ def count_keys(
     return partial.groupBy("key").agg(F.sum("total").alias("total"))
 
 
-def _summed(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (np.concatenate(side).astype(np.int64) for side in zip(*parts, strict=True))
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(run_starts(keys[order]))
-    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+def arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
 
 
-def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
+def to_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
         for values, kind in zip(columns, schema.types, strict=True)
@@ -101,14 +96,22 @@ def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=schema)
 
 
-def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut by the size of their ``text``, which is a string or a list of hashes."""
     return (batch[part] for batch in batches for part in _slices(batch["text"]))
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
-    offsets = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
-    start = 0
-    while start < len(texts):
+def _summed(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = (np.concatenate(side).astype(np.int64) for side in zip(*parts, strict=True))
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(run_starts(keys[order]))
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
+def _slices(values: pa.Array) -> Iterator[slice]:
+    sizes = values.value_lengths() if pa.types.is_list(values.type) else pc.binary_length(values)
+    offsets, start = bounds_of(sizes.fill_null(0).to_numpy()), 0
+    while start < len(values):
         fitting = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1
         stop = min(max(fitting, start + 1), start + SLICE_ROWS)
         yield slice(start, stop)

@@ -29,6 +29,12 @@ class Ragged(NamedTuple):
     values: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def from_arrow(cls, lists: pa.ListArray, field: str | None = None) -> Ragged:
+        """Lists of numbers, or one field of lists of structs. A null list is empty."""
+        values = lists.flatten().field(field) if field else lists.flatten()
+        return cls(values.to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy()))
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
