@@ -2,14 +2,19 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.made_up import START
+from tests.made_up import START, arrow_table, landing_row, video
+from trendmill.plans.refine import flatten_video_items, refine_videos
 from trendmill.runtime import UsageError, control_rows, materialize, scratch_path, spread
 
+# Unless this is set, Spark cuts files into as many splits as the cluster has cores just then.
+SPLITS = "spark.sql.files.minPartitionNum"
+
 
 def split_sizes(rows) -> list[int]:
     return sorted(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
@@ -27,21 +32,37 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "numbers")
 
 
-@pytest.mark.parametrize(
-    ("splits", "evened"),
-    [
-        ([2000] * 8, [2000] * 8),
-        ([100], [100]),
-        ([8000], [1000] * 8),
-        ([2000] * 6 + [8000], [1000] * 8 + [2000] * 6),
-    ],
-)
-def test_only_overfull_splits_are_shuffled(spark, monkeypatch, splits, evened):
+@pytest.mark.parametrize(("splits", "tasks"), [(1, 8), (4, 8), (6, 6), (20, 20)])
+def test_only_a_scan_that_leaves_cores_idle_is_shuffled(spark, monkeypatch, splits, tasks):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
-    one_per_split = spark.range(len(splits), numPartitions=len(splits))
-    rows = one_per_split.select(F.explode(F.array_repeat("id", F.lit(splits)[F.col("id")])))
-    assert split_sizes(rows) == splits
-    assert split_sizes(spread(rows)) == evened
+    rows = spark.range(8000, numPartitions=splits)
+    assert len(split_sizes(spread(rows))) == tasks
+    spread(rows.where("raise_error('no row may be read to decide') IS NULL"))
+
+
+@pytest.mark.parametrize("query", [flatten_video_items, refine_videos])
+def test_no_row_is_lost_or_doubled_when_the_splits_change(spark, monkeypatch, tmp_path, query):
+    folder = tmp_path / "landing_videos.parquet"
+    folder.mkdir()
+    files = [[landing_row([video(f"{file}.{n}")]) for n in range(100)] for file in range(48)]
+    for number, rows in enumerate([*files, [landing_row([video("copied")])] * 3000]):
+        pq.write_table(arrow_table("landing_videos", rows), folder / f"{number}.parquet")
+
+    def spread_and_gain_executors(rows):
+        spark.conf.set(SPLITS, 16)
+        evened = spread(rows)
+        spark.conf.set(SPLITS, 32)
+        assert "spark_partition_id" not in evened._jdf.queryExecution().toString().lower()
+        return evened
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 16)
+    for module in ("trendmill.sources.tables", "trendmill.streaming.merge"):
+        monkeypatch.setattr(f"{module}.spread", spread_and_gain_executors)
+    try:
+        found = [row.song_id for row in query(spark, str(tmp_path)).select("song_id").collect()]
+    finally:
+        spark.conf.unset(SPLITS)
+    assert (len(found), len(set(found))) == (4801 if query is refine_videos else 7800, 4801)
 
 
 def test_a_filter_that_prunes_files_loses_no_row_of_a_spread_scan(spark, monkeypatch, tmp_path):

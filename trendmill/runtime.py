@@ -16,7 +16,6 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 Clock = Callable[[], datetime]
 Item = TypeVar("Item")
@@ -25,8 +24,6 @@ Result = TypeVar("Result")
 log = logging.getLogger("trendmill")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# This many payloads are parsed sooner than they are shuffled.
-SMALL_SPLIT_ROWS = 1000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -105,25 +102,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Even out a file scan ahead of CPU-heavy work such as parsing.
+    """Give a file scan enough tasks for CPU-heavy work such as parsing.
 
-    Splits are cut by compressed size, so a small file, or a run of copies that compresses to
-    nothing, can put much of the work into one task. The rows of each split are counted, which needs
-    no column. Only splits with over twice a core's share of them are shuffled; usually none is.
+    Splits are cut by compressed size, so a small table may leave most cores idle. Such a scan is
+    shuffled whole, and any other is returned as it is. No row is read to decide.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = rows.selectExpr("spark_partition_id() AS split").rollup("split").count()
-    largest = dict(sizes.orderBy(F.desc("count")).head(cores + 1))
-    total = largest.pop(None, 0)
-    limit = max(2 * total / cores, SMALL_SPLIT_ROWS)
-    overfull = {split: size for split, size in largest.items() if size > limit}
-    if not overfull:
-        return rows
-    # Setting the other splits aside takes a second scan, which pays only if they hold most rows.
-    if sum(overfull.values()) > total / 2:
-        return rows.repartition(cores)
-    is_overfull = F.spark_partition_id().isin(list(overfull))
-    return rows.where(~is_overfull).union(rows.where(is_overfull).repartition(cores))
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def control_rows(
