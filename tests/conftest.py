@@ -61,6 +61,7 @@ def as_on_a_cluster(spark):
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.minPartitionNum": "8",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -2,7 +2,8 @@
 
 A plain window sends each key, or the whole table if there is no key, to a single task. Here the
 rows are first cut by range into chunks of about equal size, and the window runs inside each
-chunk. Only the first and last row of each chunk then meet to pass values across the cuts.
+chunk. At most four rows of each chunk then meet to work out what is carried across the cuts, and
+that small table is joined back without another shuffle.
 """
 
 from __future__ import annotations
@@ -10,10 +11,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trendmill.functions.aggregates import named
 from trendmill.operators.ranking import By, over
 from trendmill.operators.salted import salted_join
+from trendmill.runtime import materialize
 
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -36,47 +39,62 @@ def along_order(
     or ``following`` row, its ``running`` sum including this row, or its sum over the whole key
     (``totals``). Summed values must not be null, and ``order`` should leave no ties.
     """
-    shifts = {name: f"lag({value})" for name, value in (previous or {}).items()}
-    shifts |= {name: f"lead({value})" for name, value in (following or {}).items()}
-    running, totals = running or {}, totals or {}
-
-    inside = over([*keys, "_chunk"], order)
-    inside_so_far = over([*keys, "_chunk"], order, UP_TO_HERE)
-    chunked = rows.repartitionByRange(*keys, *(step.sort_column() for step in order))
-    local = chunked.selectExpr("*", "spark_partition_id() AS _chunk").selectExpr(
+    previous, following, running, totals = (
+        dict(wanted or {}) for wanted in (previous, following, running, totals)
+    )
+    inside, so_far, whole = (
+        over([*keys, "_chunk"], order, frame) for frame in ("", UP_TO_HERE, ALL_ROWS)
+    )
+    chunks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(*keys, *(step.sort_column() for step in order))
+    chunked = ranged.selectExpr("*", "spark_partition_id() AS _chunk")
+    local = chunked.repartitionById(chunks, "_chunk").selectExpr(
         "*",
         f"lag(false, 1, true) {inside} AS _first",
         f"lead(false, 1, true) {inside} AS _last",
-        *(f"{shift} {inside} AS {name}" for name, shift in shifts.items()),
-        *(f"sum({value}) {inside_so_far} AS {name}" for name, value in running.items()),
-        *(f"sum({value}) {inside_so_far} AS {name}" for name, value in totals.items()),
+        *(f"lag({value}) {inside} AS {name}" for name, value in previous.items()),
+        *(f"lead({value}) {inside} AS {name}" for name, value in following.items()),
+        *(f"sum({value}) {so_far} AS {name}" for name, value in running.items()),
+        *(f"sum({value}) {whole} AS {name}" for name, value in totals.items()),
     )
+    # Stored, the chunks are the same for both of their readers.
+    local = materialize(local, "chunks").withColumn("_key", F.struct(F.lit(0), *keys))
 
     def across(frame: str = "") -> str:
-        # The end rows of all chunks of a key share a window; inner rows stay with their chunk.
-        lane = "IF(_first OR _last, -1, _chunk)"
-        return over([*keys, lane], [By("_chunk"), By("_last")], frame)
+        return over(["_key"], [By("_chunk"), By("_last")], frame)
 
-    linked = local.selectExpr(
-        *rows.columns,
-        "_chunk",
-        *(
-            f"IF({'_first' if name in (previous or {}) else '_last'}, {shift} {across()}, {name})"
-            f" AS {name}"
-            for name, shift in shifts.items()
-        ),
-        *running,
-        *(f"sum(IF(_last, {name}, 0)) {across(BEFORE_HERE)} AS _before_{name}" for name in running),
-        *(f"sum(IF(_last, {name}, 0)) {across(ALL_ROWS)} AS {name}" for name in totals),
+    chunk_sums = {name: f"sum(IF(_last, {name}, 0))" for name in running | totals}
+    carried = {
+        **{name: f"IF(_first, lag({value}) {across()}, NULL)" for name, value in previous.items()},
+        **{name: f"IF(_last, lead({value}) {across()}, NULL)" for name, value in following.items()},
+        **{name: f"{chunk_sums[name]} {across(BEFORE_HERE)}" for name in running},
+        **{name: f"{chunk_sums[name]} {across(ALL_ROWS)}" for name in totals},
+    }
+    carry = (
+        _rows_at_cuts(local)
+        .select("_key", "_chunk", *named(**carried))
+        .groupBy("_key", "_chunk")
+        .agg(*(F.first(name, ignorenulls=True).alias(f"_carried_{name}") for name in carried))
     )
-    return linked.selectExpr(
+    return local.join(F.broadcast(carry), ["_key", "_chunk"], "left").selectExpr(
         *rows.columns,
-        *shifts,
-        *(
-            f"{name} + coalesce(first(_before_{name}) {inside_so_far}, 0) AS {name}"
-            for name in running
-        ),
-        *(f"first({name}) {inside_so_far} AS {name}" for name in totals),
+        *(f"IF(_first, _carried_{name}, {name}) AS {name}" for name in previous),
+        *(f"IF(_last, _carried_{name}, {name}) AS {name}" for name in following),
+        *(f"{name} + coalesce(_carried_{name}, 0) AS {name}" for name in running),
+        *(f"coalesce(_carried_{name}, {name}) AS {name}" for name in totals),
+    )
+
+
+def _rows_at_cuts(local: DataFrame) -> DataFrame:
+    """The end rows of each chunk's smallest and largest key, the only keys that can cross a cut."""
+    ends = ", ".join(
+        f"{pick}(_row, _key) FILTER (WHERE {end})"
+        for pick in ("min_by", "max_by")
+        for end in ("_first", "_last")
+    )
+    end_rows = local.where("_first OR _last").selectExpr("*", "struct(*) AS _row")
+    return end_rows.groupBy("_chunk").agg(*named(ends=f"array({ends})")).selectExpr(
+        "inline(array_distinct(ends))"
     )
 
 
