@@ -83,12 +83,13 @@ def test_a_stamp_replaces_an_older_one_and_keeps_every_other_key(spark):
 def test_saved_responses_are_read_whole_and_a_broken_one_stops_nothing(spark, tmp_path):
     whole = json.dumps(payload([video("a"), video("b")]), indent=1)
     (tmp_path / "day").mkdir()
-    for name, content in {"a.json": whole, "day/a.json": whole, "cut.json": whole[:-1]}.items():
+    files = {"a.json": whole, "day/a.json": whole, "cut.json": whole[:-1], "x.json": "", "day/y": ""}
+    for name, content in files.items():
         (tmp_path / name).write_text(content)
     rows = read_responses(spark, str(tmp_path))
     assert_same_rows(
         rows.select("readable", "ingestion_timestamp", "item_count", "raw_json").collect(),
-        [(True, START, 2, whole), (True, START, 2, whole), (False, None, None, whole[:-1])],
+        [(True, START, 2, whole), (False, None, None, "")] * 2 + [(False, None, None, whole[:-1])],
     )
 
 
@@ -104,6 +105,11 @@ def test_paths_are_counted_at_any_depth():
     }
 
 
+def test_unreadable_payloads_have_no_paths():
+    for text in ("", "[1]", '{"a": NaN}', '{"a": 1} x', '{"a": [{"b": 1, "b": 2}]}', '{"a": "\n"}'):
+        assert not count_paths(text)
+
+
 def test_any_column_type_becomes_text(spark):
     instant = datetime(2025, 3, 9, 2, 30, 0, 999_999, UTC)
     rows = spark.createDataFrame(

@@ -7,7 +7,7 @@ from trendmill.functions.aggregates import named
 from trendmill.functions.casts import utc_time
 from trendmill.functions.documents import member
 from trendmill.operators.flatten import DOCUMENT, with_document
-from trendmill.operators.json_paths import document_paths
+from trendmill.operators.json_paths import path_profile
 from trendmill.runtime import control_rows, spread
 from trendmill.sources.tables import read_layer, read_payloads, read_table
 
@@ -48,19 +48,7 @@ def validate_envelopes(spark: SparkSession, tables: str) -> DataFrame:
 def payload_schema_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Every JSON path and type in bronze, and when it was seen, to notice changes of the API."""
     payloads = spread(read_layer(spark, tables, "bronze", "ingestion_timestamp", "raw_json"))
-    readable = with_document(payloads).where(f"{DOCUMENT} IS NOT NULL").drop(DOCUMENT)
-    return (
-        document_paths(readable)
-        .groupBy("feed", "path", "json_type")
-        .agg(
-            *named(
-                occurrences="sum(occurrences)",
-                payloads="count(*)",
-                first_seen="min(ingestion_timestamp)",
-                last_seen="max(ingestion_timestamp)",
-            )
-        )
-    )
+    return path_profile(payloads, "feed", "ingestion_timestamp")
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

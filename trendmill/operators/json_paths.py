@@ -1,7 +1,7 @@
 """Discovery of the paths in JSON documents of any depth.
 
 Spark SQL cannot walk a document whose depth it does not know, so this one step runs in Python.
-Each task counts the paths of its own documents, and only those counts are shuffled.
+Each document is parsed there and nowhere else, and a batch hands back one row per path and type.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from trendmill.functions.aggregates import named
+
+# Objects are parsed as tuples of pairs, which shows a key that comes twice, and numbers as floats.
 JSON_TYPES = {
-    dict: "object",
+    tuple: "object",
     list: "array",
     str: "string",
-    int: "number",
     float: "number",
     bool: "boolean",
     type(None): "null",
@@ -27,15 +29,24 @@ JSON_TYPES = {
 
 
 def count_paths(document: str) -> Counter[tuple[str, str]]:
-    """How many values of each path and JSON type lie below the root; array steps read ``[]``."""
+    """How many values of each path and JSON type lie below the root; array steps read ``[]``.
+
+    There are none unless the document is one well-formed object without a repeated key.
+    """
+    try:
+        root = json.loads(document, object_pairs_hook=tuple, parse_int=float, parse_constant=int)
+    except (ValueError, RecursionError):
+        return Counter()
     counts: Counter[tuple[str, str]] = Counter()
-    open_paths = [("$", [json.loads(document)])]
+    open_paths = [("$", [root])] if type(root) is tuple else []
     while open_paths:
         path, values = open_paths.pop()
         children = defaultdict(list)
         for value in values:
-            if type(value) is dict:
-                for key, child in value.items():
+            if type(value) is tuple:
+                if len(dict(value)) < len(value):
+                    return Counter()
+                for key, child in value:
                     children[key].append(child)
             elif type(value) is list:
                 children[None].extend(value)
@@ -44,36 +55,41 @@ def count_paths(document: str) -> Counter[tuple[str, str]]:
             types = Counter(map(type, found))
             for kind, count in types.items():
                 counts[child_path, JSON_TYPES[kind]] += count
-            if dict in types or list in types:
+            if tuple in types or list in types:
                 open_paths.append((child_path, found))
     return counts
 
 
-def document_paths(documents: DataFrame, text: str = "raw_json") -> DataFrame:
-    """One row per document, ``path`` and ``json_type`` with its ``occurrences`` there.
+def path_profile(documents: DataFrame, group: str, time: str, text: str = "raw_json") -> DataFrame:
+    """One row per ``group``, ``path`` and ``json_type`` of the readable documents.
 
-    The texts must be well-formed JSON. The other columns of ``documents`` are carried along.
+    ``occurrences`` counts the values and ``payloads`` their documents, whose smallest and largest
+    ``time`` are ``first_seen`` and ``last_seen``.
     """
+    keys = [group, "path", "json_type"]
+    totals = {"occurrences": "sum", "payloads": "sum", "first_seen": "min", "last_seen": "max"}
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, paths, types, counts = [], [], [], []
-            for row, document in enumerate(batch[text]):
-                for (path, json_type), count in count_paths(document.as_py()).items():
-                    owners.append(row)
-                    paths.append(path.encode(errors="replace"))
-                    types.append(json_type)
-                    counts.append(count)
-            yield (
-                batch.drop_columns([text])
-                .take(pa.array(owners, pa.int32()))
-                .append_column("path", pa.array(paths, pa.string()))
-                .append_column("json_type", pa.array(types, pa.string()))
-                .append_column("occurrences", pa.array(counts, pa.int64()))
-            )
-
-    carried = "".join(f"{name} {kind}, " for name, kind in documents.dtypes if name != text)
-    return documents.mapInArrow(walk, f"{carried}path string, json_type string, occurrences bigint")
+            found = [
+                (row, path.encode(errors="replace").decode(), json_type, count, 1)
+                for row, document in enumerate(batch[text])
+                for (path, json_type), count in count_paths(document.as_py() or "").items()
+            ]
+            if found:
+                rows, *facts = map(pa.array, zip(*found, strict=True))
+                seen = batch[time].take(rows)
+                table = pa.table([batch[group].take(rows), *facts, seen, seen], [*keys, *totals])
+                summed = table.group_by(keys, use_threads=False).aggregate(list(totals.items()))
+                yield from summed.rename_columns([*keys, *totals]).to_batches()
+
+    types = dict(documents.dtypes)
+    partial = documents.select(group, time, text).mapInArrow(
+        walk,
+        f"{group} {types[group]}, path string, json_type string, occurrences bigint,"
+        f" payloads bigint, first_seen {types[time]}, last_seen {types[time]}",
+    )
+    return partial.groupBy(keys).agg(*named(**{name: f"{totals[name]}({name})" for name in totals}))
 
 
 # The walk travels with its tasks, so executors need not have this package installed.
