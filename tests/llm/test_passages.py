@@ -7,13 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_passed_through, frame, with_clashing_columns, words
-from trendmill.llm.passages import (
+from trendmill.llm.compact_windows import (
     PassageRule,
     band_intervals,
     compact_windows,
-    remove_repeated_passages,
     similar_windows,
 )
+from trendmill.llm.passages import remove_repeated_passages
 from trendmill.llm.words import Ragged, bounds_of, mix
 
 SEQUENCES = st.lists(st.lists(st.integers(0, 12), max_size=30), min_size=1, max_size=4)

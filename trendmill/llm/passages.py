@@ -1,81 +1,66 @@
 """Removing passages that repeat across documents, by compact windows.
 
-A *window* is any ``min_words`` consecutive words, taken as a set of shingles. In the Cartesian tree
-of a text's shingle hashes, each node is the minimum of a range, and so the min-hash of every window
-in that range that includes it. One such compact window stands for many windows (Peng, Wang and
-Deng, "Near-Duplicate Sequence Search at Scale", 2023).
-
 Two windows are candidates if they agree on enough hash functions, namely all those of a band. The
 interval join of a band's compact windows is done while a text is read. It leaves intervals with one
 signature each, and so the join across documents is a plain grouping. Every interval is verified
 against the first place in the corpus with its signature, by the exact Jaccard similarity of the
 aligned windows. A group of any size thus costs one comparison per member.
 
-That first place may be a chance match. So the windows that share all their signatures with other
-documents are also grouped by their whole content, and no verbatim repeat is ever missed.
+That first place may be a chance match. So the windows that share a signature with any other
+document are also grouped by their whole content, and no verbatim repeat is ever missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.functions.aggregates import named
-from trendmill.llm.groups import attach, hot_keys, join_counted, stored
-from trendmill.llm.kernels import as_text, expand, other_columns
-from trendmill.llm.words import (
-    Ragged,
-    Words,
-    bounds_of,
-    find,
-    mix,
-    ngrams,
-    ranges,
-    split_words,
-    tally,
+from trendmill.llm.compact_windows import (
+    PassageRule,
+    band_intervals,
+    coverage,
+    mark_similar,
+    true_runs,
 )
+from trendmill.llm.groups import attach, join_counted, stored
+from trendmill.llm.kernels import as_text, expand, other_columns
+from trendmill.llm.records import Bucket, by_bucket
+from trendmill.llm.words import Ragged, Words, mix, ngrams, run_starts, split_words
 from trendmill.operators.salted import lookup_join
 from trendmill.runtime import UsageError
 
 # A document is its key and a hash of its text. A null key is replaced by this one, to sort last.
 DOCUMENT = ["doc", "version"]
 NO_KEY = 2**63 - 1
-# One document in this many is read ahead, only to see which signatures need splitting.
-PROBE_EVERY = 50
 # Excerpts begin and end at multiples of this many words, so that many candidates share one.
 EXCERPT_STEP = 16
-EXCERPT_WORDS = 256
-# Multiplying by this odd number scrambles 32-bit positions, and can be undone.
-SCRAMBLE = 0x9E3779B1
-
+EXCERPT_WORDS = 512
+EXCERPT = ["source_doc", "source_version", "start", "stop"]
+# Only the number of buckets depends on this guess.
+BYTES_PER_WORD = 6
+
+# A key at the word ``anchor`` of a document, whose version is hidden in the ``owner``. The key
+# stands for the windows that start from ``first`` to ``last`` words after the anchor. A place that
+# is not ``open`` looks for no source, but may be one.
+PLACE = np.dtype(
+    [
+        ("key", "<i8"),
+        ("owner", "<i8"),
+        ("doc", "<i8"),
+        ("anchor", "<i4"),
+        ("first", "<i2"),
+        ("last", "<i2"),
+        ("open", "?"),
+    ]
+)
+MARKS = "marks array<struct<start: int, end: int, source: long>>"
 SPAN = "start_word: int, end_word: int, start_char: int, end_char: int, source_ids: array<long>"
-IS_LATER = "source.doc <> doc OR source.version <> version"
-
-
-@dataclass(frozen=True)
-class PassageRule:
-    """Which passages count as repeats, and how hard near copies are looked for.
-
-    A window of similarity ``s`` is a candidate with chance ``1 - (1 - s**band_hashes)**bands``:
-    by default 0.95 at the threshold. A longer passage has several such chances.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    threshold: float = 0.8
-    bands: int = 3
-    band_hashes: int = 2
-
-    @property
-    def width(self) -> int:
-        """The number of shingles in a window."""
-        return self.min_words - self.shingle_words + 1
+IS_LATER = "source_doc <> doc OR source_version <> version"
 
 
 def remove_repeated_passages(
@@ -93,7 +78,9 @@ def remove_repeated_passages(
     texts under one key are ordered by their hash.
     """
     if min(rule.shingle_words, rule.width, rule.bands, rule.band_hashes, rule.threshold) <= 0:
-        raise UsageError("A passage must hold a shingle, and all settings must be above 0")
+        raise UsageError("A window must hold a shingle, and all settings must be above 0")
+    if rule.width > np.iinfo(PLACE["first"]).max:
+        raise UsageError("The windows are too long")
     identity = {
         "doc": F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)),
         "version": F.xxhash64(F.col(text)),
@@ -123,258 +110,180 @@ def remove_repeated_passages(
     )
 
 
-def compact_windows(hashes: Ragged, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The nodes of each text's Cartesian tree whose range holds a window, in text order.
-
-    They come as arrays ``left``, ``centre`` and ``right`` of places among the 32-bit ``hashes``:
-    the range is ``left:right``. All trees are grown together, level by level. Equal hashes are
-    ordered by their scrambled position, which keeps the tree of a repetitive text shallow.
-    """
-    ties = ranges(0, hashes.sizes).astype(np.uint32) * np.uint32(SCRAMBLE)
-    keys = np.append(hashes.values.astype(np.uint64) << np.uint64(32) | ties, np.uint64(0))
-    unscramble = np.uint32(pow(SCRAMBLE, -1, 2**32))
-    origins = hashes.bounds[:-1]
-    spans, nodes = np.stack([origins, hashes.bounds[1:]], axis=1), [np.zeros((3, 0), np.int64)]
-    while (wide := spans[:, 1] - spans[:, 0] >= width).any():
-        spans, origins = spans[wide], origins[wide]
-        minima = np.minimum.reduceat(keys, spans.ravel())[::2]
-        left, centre, right = spans[:, 0], origins + minima.astype(np.uint32) * unscramble, spans[:, 1]
-        nodes.append(np.stack([left, centre, right]))
-        spans = np.stack([left, centre, centre + 1, right], axis=1).reshape(-1, 2)
-        origins = np.repeat(origins, 2)
-    nodes = np.concatenate(nodes, axis=1)
-    return tuple(nodes[:, np.argsort(nodes[1])])
-
-
-def band_intervals(shingles: Ragged, rule: PassageRule, band: int) -> tuple[np.ndarray, ...]:
-    """Join the compact windows of a band's hash functions where they share windows.
-
-    Returns each interval's signature, its anchor, which is where its first min-hash stands, and the
-    starts of its first and last window. The intervals of a text hold each of its windows once.
-    """
-    trees = []
-    for seed in mix(np.arange(rule.band_hashes, dtype=np.uint64) + band * rule.band_hashes + 1):
-        hashes = (shingles.values * (seed | np.uint64(1))) >> np.uint64(32)
-        left, centre, right = compact_windows(Ragged(hashes, shingles.bounds), rule.width)
-        firsts = np.maximum(left, centre - rule.width + 1)
-        trees.append((firsts, centre, np.minimum(centre, right - rule.width)))
-    firsts, _ = tally(np.concatenate([tree[0] for tree in trees]))
-    lasts, _ = tally(np.concatenate([tree[2] for tree in trees]))
-    centres = [centre[np.searchsorted(own, firsts, "right") - 1] for own, centre, _ in trees]
-    signatures = np.full(len(firsts), band, np.uint64)
-    for centre in centres:
-        signatures = mix(signatures + shingles.values[centre])
-    return signatures, centres[0], firsts, lasts
-
-
-def similar_windows(own: np.ndarray, other: np.ndarray, threshold: float) -> np.ndarray:
-    """Whether each row of one matrix, as a set, is similar enough to the same row of the other."""
-
-    def distinct(rows: np.ndarray) -> np.ndarray:
-        ordered = np.sort(rows, axis=1)
-        return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
-
-    union = distinct(np.hstack([own, other]))
-    return (distinct(own) + distinct(other) - union) / union >= threshold
-
-
 def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The spans of the documents that have any."""
-    intervals = _shared(
-        texts, lambda batch: _intervals(batch, rule), "anchor int, band int, first int, last int"
-    )
-    candidates = stored(_candidates(intervals, rule), "passage-candidates")
-    excerpt = ["source_doc", "source_version", "start", "stop"]
-    requests = (
-        candidates.groupBy(*excerpt)
-        .agg(*named(members="count(*)"))
-        .groupBy(*named(doc="source_doc", version="source_version"))
-        .agg(*named(requests="collect_list(struct(start, stop, members))"))
+    words = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0] / BYTES_PER_WORD
+    expected = words * rule.bands * min(2 * rule.band_hashes / rule.width, 1)
+    intervals = _with_sources(texts, lambda batch: _intervals(batch, rule), expected)
+    shared = intervals.groupBy(*DOCUMENT).agg(*named(shared="collect_set(struct(first, last))"))
+    evidence = shared.join(_aligned_excerpts(texts, intervals, rule), DOCUMENT, "left")
+
+    suspects = stored(intervals.select(*DOCUMENT).distinct(), "suspects")
+    own_texts = lookup_join(texts, suspects, DOCUMENT, "doc", "semi").dropDuplicates(DOCUMENT)
+    marked = expand(
+        own_texts.join(evidence, DOCUMENT),
+        lambda batch: (*batch.select([*DOCUMENT, "text"]), *zip(*_verified(batch, rule), strict=True)),
+        f"doc long, version long, text string, {MARKS}, shared array<struct<start: int, end: int>>",
     )
-    shared = intervals.groupBy(*DOCUMENT).agg(
-        *named(shared="collect_set(struct(band, first, last))")
-    )
-    shared = stored(shared.join(requests, DOCUMENT, "left"), "shared-intervals")
-    suspects = lookup_join(texts, shared.select(*DOCUMENT), DOCUMENT, "doc", "semi")
-    suspects = stored(suspects.dropDuplicates(DOCUMENT).join(shared, DOCUMENT), "suspects")
-
-    windows = _shared(suspects.drop("requests"), lambda batch: _contents(batch, rule), "anchor int")
-    verbatim = windows.where(IS_LATER).groupBy(*DOCUMENT).agg(
-        *named(verbatim="collect_list(struct(anchor AS at, source.doc AS source))")
-    )
-    excerpts = expand(
-        suspects.where("requests IS NOT NULL").drop("shared"),
-        _excerpts,
-        "source_doc long, source_version long, start long, stop long, members long, excerpt string",
-    )
-    near = (
-        join_counted(candidates, stored(excerpts, "excerpts"), excerpt, "doc, version")
-        .groupBy(*DOCUMENT)
-        .agg(*named(near="collect_list(struct(source_doc AS source, start - shift AS at, excerpt))"))
-    )
-    evidence = verbatim.join(near, DOCUMENT, "full").selectExpr(
-        *DOCUMENT,
-        "coalesce(verbatim, array()) AS verbatim",
-        "coalesce(sort_array(near), array()) AS near",
+    marked = stored(marked, "marked-texts")
+
+    windows = marked.selectExpr("inline(shared)").selectExpr("coalesce(sum(end - start), 0)")
+    missed = _with_sources(marked, lambda batch: _contents(batch, rule), windows.first()[0])
+    mark = f"struct(anchor AS start, anchor + {rule.min_words} AS end, source_doc AS source)"
+    verbatim = missed.where(IS_LATER).groupBy(*DOCUMENT).agg(*named(further=f"collect_set({mark})"))
+    all_marks = lookup_join(marked, stored(verbatim, "verbatim"), DOCUMENT, "doc", "left").selectExpr(
+        *DOCUMENT, "text", "sort_array(concat(marks, coalesce(further, array()))) AS marks"
     )
     spans = expand(
-        suspects.select(*DOCUMENT, "text").join(stored(evidence, "evidence"), DOCUMENT),
-        lambda batch: (batch["doc"], batch["version"], list(_verified_spans(batch, rule))),
+        all_marks.where("size(marks) > 0"),
+        lambda batch: (*batch.select(DOCUMENT), _spans(batch, rule)),
         f"doc long, version long, spans array<struct<{SPAN}>>",
     )
     return stored(spans.where("size(spans) > 0"), "spans")
 
 
-def _shared(texts: DataFrame, kernel: Callable, further_columns: str) -> DataFrame:
-    """The kernel's rows whose signature several documents have, with its first place as ``source``.
-
-    The rows are shuffled once. Those of a frequent signature are dealt over lanes, and only the
-    first places of the lanes meet.
-    """
-    columns = f"doc long, version long, signature long, {further_columns}"
-    probe = expand(texts.sample(1 / PROBE_EVERY, seed=0), kernel, columns)
-    estimates = probe.groupBy("signature").agg(*named(members=f"{PROBE_EVERY} * count(*)"))
-    dealt = expand(texts, kernel, columns).join(hot_keys(estimates, ["signature"]), "signature", "left")
-    place = "struct(doc, version, anchor)"
-    several = "source.doc <> final.doc OR source.version <> final.version"
-
-    lane = "OVER (PARTITION BY signature, pmod(hash(doc, version), lanes))"
-    ends = dealt.selectExpr("*", f"min({place}) {lane} AS source", f"max({place}) {lane} AS final")
-    ends = ends.where(f"lanes IS NOT NULL OR {several}").withColumn(
-        "signature", F.expr("IF(lanes IS NULL, NULL, signature)")
+def _with_sources(texts: DataFrame, emit: Callable, expected: float) -> DataFrame:
+    """The open places whose key several documents have, with the first of them as their source."""
+    place = ["doc", "version", "anchor"]
+    source = [f"source_{name}" for name in place]
+    columns = """doc long, version long, anchor int, source_doc long, source_version long,
+                 source_anchor int, first int, last int, split_key long"""
+    rows = stored(by_bucket(texts, emit, PLACE, expected, _first_places, columns), "shared-places")
+    heads = rows.where("split_key IS NOT NULL").groupBy("split_key")
+    heads = heads.agg(F.min(F.struct(*source)).alias("head"))
+    return rows.join(F.broadcast(heads), "split_key", "left").selectExpr(
+        *place, "first", "last", *(f"coalesce(head.{name}, {name}) AS {name}" for name in source)
     )
-    rows = stored(ends.drop("final", "lanes"), "shared-windows")
-    split = rows.where("signature IS NOT NULL").groupBy("signature").agg(*named(head="min(source)"))
+
+
+def _first_places(bucket: Bucket) -> tuple:
+    shared = np.flatnonzero(bucket.has_other_owners())
+    records, split = bucket.records.take(shared), bucket.split[shared]
+    place = records["doc"], _toggle_version(records["doc"], records["owner"]), records["anchor"]
+    new_key = run_starts(records["key"])
+    sources = np.lexsort((*place[::-1], records["key"]))[new_key][np.cumsum(new_key) - 1]
+    wanted = records["open"]
     return (
-        rows.join(F.broadcast(split), "signature", "left")
-        .withColumn("source", F.coalesce("head", "source"))
-        .drop("signature", "head")
+        *(column[wanted] for column in place),
+        *(column[sources[wanted]] for column in place),
+        *((records["anchor"] + records[end])[wanted] for end in ("first", "last")),
+        pa.array(records["key"][wanted], mask=~split[wanted]),
     )
 
 
-def _candidates(intervals: DataFrame, rule: PassageRule) -> DataFrame:
-    """Join neighbouring intervals with one source and offset, and name the words to fetch there."""
-    alignment = {
-        "source_doc": "source.doc",
-        "source_version": "source.version",
-        "shift": "source.anchor - anchor",
-        "part": f"first DIV {EXCERPT_WORDS}",
-    }
-    aligned = intervals.where(IS_LATER).select("*", *named(**alignment)).groupBy(*DOCUMENT, *alignment)
+def _aligned_excerpts(texts: DataFrame, intervals: DataFrame, rule: PassageRule) -> DataFrame:
+    """For each document, the words of its sources that it may repeat, and where it would."""
+    alignment = {"shift": "source_anchor - anchor", "part": f"first DIV {EXCERPT_WORDS}"}
+    later = intervals.where(IS_LATER).select("*", *named(**alignment))
     step, margin = EXCERPT_STEP, EXCERPT_STEP // 2
-    return aligned.agg(
+    candidates = later.groupBy(*DOCUMENT, "source_doc", "source_version", *alignment).agg(
         *named(
             start=f"greatest(floor((min(first) + shift - {margin}) / {step}), 0) * {step}",
             stop=f"ceil((max(last) + shift + {margin + rule.min_words}) / {step}) * {step}",
         )
-    ).drop("part")
+    )
+    candidates = stored(candidates, "passage-candidates")
+    requests = (
+        candidates.groupBy(*EXCERPT)
+        .agg(*named(members="count(*)"))
+        .groupBy(*named(doc="source_doc", version="source_version"))
+        .agg(*named(requests="collect_list(struct(start, stop, members))"))
+    )
+    sources = lookup_join(texts, stored(requests, "requests"), DOCUMENT, "doc")
+    columns = ", ".join(f"{name} long" for name in (*EXCERPT, "members"))
+    excerpts = expand(sources.dropDuplicates(DOCUMENT), _excerpts, f"{columns}, excerpt string")
+    near = "sort_array(collect_list(struct(source_doc, start - shift AS at, excerpt)))"
+    fetched = join_counted(candidates, stored(excerpts, "excerpts"), EXCERPT, "doc, version")
+    return fetched.groupBy(*DOCUMENT).agg(*named(near=near))
 
 
-def _intervals(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
+def _intervals(batch: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
     shingles = ngrams(split_words(batch["text"]).hashes, rule.shingle_words)
     bands = [band_intervals(shingles, rule, band) for band in range(rule.bands)]
     signatures, anchors, firsts, lasts = map(np.concatenate, zip(*bands, strict=True))
-    owners = np.searchsorted(shingles.bounds, firsts, "right") - 1
-    numbers = np.repeat(np.arange(rule.bands), [len(band[0]) for band in bands])
-    origins = shingles.bounds[owners]
-    values = signatures.view(np.int64), anchors - origins, numbers, firsts - origins, lasts - origins
-    # The rows of a document compress well if they stay together.
-    order = np.argsort(owners, kind="stable")
-    return *_documents(batch, owners[order]), *(column[order] for column in values)
+    rows = np.searchsorted(shingles.bounds, anchors, "right") - 1
+    at = anchors - shingles.bounds[rows]
+    return _places(batch, rows, signatures, at, firsts - anchors, lasts - anchors, True)
 
 
-def _contents(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
-    """The content hash and start of each window that lies in a shared interval of every band."""
+def _contents(batch: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
+    """Every window of a shared interval under the hash of its words, open unless it is marked."""
     windows = ngrams(split_words(batch["text"]).hashes, rule.min_words)
-    firsts, lasts = _field(batch["shared"], "first"), _field(batch["shared"], "last")
-    origins = windows.bounds[firsts.owners]
-    depth = _coverage(origins + firsts.values, origins + lasts.values + 1, len(windows.values))
-    at = np.flatnonzero(depth == rule.bands)
-    owners = windows.owners[at]
-    return *_documents(batch, owners), windows.values[at].view(np.int64), at - windows.bounds[owners]
+
+    def starts_in(runs: str, overhang: int) -> np.ndarray:
+        starts, ends = (Ragged.from_arrow(batch[runs], name) for name in ("start", "end"))
+        origins, holds = windows.bounds[starts.owners], ends.values - starts.values > overhang
+        limits = (origins + starts.values)[holds], (origins + ends.values - overhang)[holds]
+        return coverage(*limits, len(windows.values)) > 0
+
+    at = np.flatnonzero(starts_in("shared", 0))
+    rows, unmarked = windows.owners[at], ~starts_in("marks", rule.min_words - 1)[at]
+    return _places(batch, rows, windows.values[at], at - windows.bounds[rows], 0, 0, unmarked)
+
+
+def _places(batch: pa.RecordBatch, rows: np.ndarray, keys: np.ndarray, *details) -> np.ndarray:
+    docs = batch["doc"].to_numpy()
+    owners = _toggle_version(docs, batch["version"].to_numpy())
+    columns = np.broadcast_arrays(keys.view(np.int64), owners[rows], docs[rows], *details)
+    return np.rec.fromarrays(columns, PLACE)
+
+
+def _toggle_version(docs: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Turn versions into owners, which differ between copies of a text too, or turn them back."""
+    return mix(docs.view(np.uint64)).view(np.int64) ^ values
 
 
 def _excerpts(batch: pa.RecordBatch) -> tuple:
     words = split_words(batch["text"])
-    starts, stops, members = (_field(batch["requests"], name) for name in ("start", "stop", "members"))
-    owners, bounds = starts.owners, words.hashes.bounds
-    firsts = np.minimum(bounds[owners] + starts.values, bounds[owners + 1] - 1)
-    lasts = np.minimum(bounds[owners] + stops.values, bounds[owners + 1]) - 1
+    starts, stops, members = (
+        Ragged.from_arrow(batch["requests"], name) for name in ("start", "stop", "members")
+    )
+    rows, bounds = starts.owners, words.hashes.bounds
+    firsts = np.minimum(bounds[rows] + starts.values, bounds[rows + 1] - 1)
+    lasts = np.minimum(bounds[rows] + stops.values, bounds[rows + 1]) - 1
     cuts = zip(words.starts[firsts], words.ends[lasts], strict=True)
     excerpts = [words.data[start:end] for start, end in cuts]
-    return *_documents(batch, owners), starts.values, stops.values, members.values, excerpts
+    return *batch.select(DOCUMENT).take(rows), starts.values, stops.values, members.values, excerpts
 
 
-def _verified_spans(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[list[tuple]]:
-    words = split_words(batch["text"])
-    shingles = ngrams(words.hashes, rule.shingle_words)
+def _verified(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, list]]:
+    """For each text, the runs of words that match an excerpt, and the runs of shared windows."""
+    words = split_words(batch["text"]).hashes
+    shingles = ngrams(words, rule.shingle_words)
     excerpts = split_words(batch["near"].flatten().field("excerpt")).hashes
     excerpts = ngrams(excerpts, rule.shingle_words)
-    near_at, near_sources = _field(batch["near"], "at"), _field(batch["near"], "source")
-    same_at, same_sources = _field(batch["verbatim"], "at"), _field(batch["verbatim"], "source")
-    for doc, size in enumerate(words.hashes.sizes):
-        starts, sources = [same_at.of(doc)], [same_sources.of(doc)]
-        repeated = _coverage(starts[0], starts[0] + rule.min_words, size) > 0
-        for number in range(near_at.bounds[doc], near_at.bounds[doc + 1]):
-            at, other = near_at.values[number], excerpts.of(number)
-            other, at = other[max(-at, 0) :], max(at, 0)
-            found = _mark_similar(shingles.of(doc)[at:], other, repeated[at:], rule)
-            starts.append(at + found)
-            sources.append(np.full(len(found), near_sources.values[number]))
-        yield list(_spans(words, doc, repeated, np.concatenate(starts), np.concatenate(sources), rule))
-
-
-def _mark_similar(
-    own: np.ndarray, other: np.ndarray, repeated: np.ndarray, rule: PassageRule
-) -> np.ndarray:
-    """Mark each similar window from its first to its last shared shingle; return where they start."""
-    length = min(len(own), len(other))
-    own, other, repeated = own[:length], other[:length], repeated[: length + rule.shingle_words - 1]
-    unmarked = bounds_of(~repeated)
-    starts = np.flatnonzero(unmarked[rule.min_words :] > unmarked[: -rule.min_words])
-    if not len(starts):
-        return starts
-    windows = (sliding_window_view(side, rule.width)[starts] for side in (own, other))
-    starts = starts[similar_windows(*windows, rule.threshold)]
-    shared = np.flatnonzero(find(np.sort(other), own) >= 0)
-    firsts = shared[np.searchsorted(shared, starts)]
-    lasts = shared[np.searchsorted(shared, starts + rule.width) - 1]
-    repeated |= _coverage(firsts, lasts + rule.shingle_words, len(repeated)) > 0
-    return firsts
-
-
-def _spans(
-    words: Words,
-    doc: int,
-    repeated: np.ndarray,
-    starts: np.ndarray,
-    sources: np.ndarray,
-    rule: PassageRule,
-) -> Iterator[tuple]:
-    """The long runs of repeated words, with the sources of the windows that start in them."""
-    order = np.argsort(starts)
-    starts, sources = starts[order], sources[order]
-    first_word, byte, chars = words.hashes.bounds[doc], words.text_starts[doc], 0
-    for start, end in np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2):
-        if end - start >= rule.min_words:
-            offsets = []
-            for cut in (words.starts[first_word + start], words.ends[first_word + end - 1]):
-                chars, byte = chars + len(words.data[byte:cut].decode()), cut
-                offsets.append(chars)
-            own = np.unique(sources[slice(*np.searchsorted(starts, (start, end)))]).tolist()
-            yield start, end, *offsets, [None if source == NO_KEY else source for source in own]
-
-
-def _coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """In how many of the ranges each of ``size`` places lies."""
-    changes = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(changes[:size])
-
-
-def _field(lists: pa.ListArray, name: str) -> Ragged:
-    sizes = lists.value_lengths().to_numpy()
-    return Ragged(lists.flatten().field(name).to_numpy(), bounds_of(sizes))
-
-
-def _documents(batch: pa.RecordBatch, rows: np.ndarray) -> Iterator[np.ndarray]:
-    return (batch[name].to_numpy()[rows] for name in DOCUMENT)
+    places, sources = (Ragged.from_arrow(batch["near"], name) for name in ("at", "source_doc"))
+    firsts, lasts = (Ragged.from_arrow(batch["shared"], name) for name in ("first", "last"))
+    for row, size in enumerate(words.sizes):
+        marks, marked = [], np.zeros(size, bool)
+        for number in range(places.bounds[row], places.bounds[row + 1]):
+            at, source = int(places.values[number]), sources.values[number]
+            other, at = excerpts.of(number)[max(-at, 0) :], max(at, 0)
+            runs = mark_similar(shingles.of(row)[at:], other, marked[at:], rule)
+            marks += [(at + start, at + end, source) for start, end in runs]
+        yield marks, true_runs(coverage(firsts.of(row), lasts.of(row) + 1, size) > 0)
+
+
+def _spans(batch: pa.RecordBatch, rule: PassageRule) -> list[list[tuple]]:
+    """For each text, its long runs of marked words with the sources of their marks."""
+    words, found = split_words(batch["text"]), []
+    starts, ends, sources = (
+        Ragged.from_arrow(batch["marks"], name) for name in ("start", "end", "source")
+    )
+    for row, size in enumerate(words.hashes.sizes):
+        runs = true_runs(coverage(starts.of(row), ends.of(row), size) > 0)
+        runs = [(start, end) for start, end in runs if end - start >= rule.min_words]
+        found.append([])
+        for run, characters in zip(runs, _character_ranges(words, row, runs), strict=True):
+            own = sorted(set(sources.of(row)[slice(*starts.of(row).searchsorted(run))].tolist()))
+            found[-1].append((*run, *characters, [None if doc == NO_KEY else doc for doc in own]))
+    return found
+
+
+def _character_ranges(words: Words, row: int, runs: list[tuple[int, int]]) -> Iterator[tuple]:
+    first_word, byte, end_char = words.hashes.bounds[row], words.text_starts[row], 0
+    for start, end in runs:
+        start_byte, end_byte = words.starts[first_word + start], words.ends[first_word + end - 1]
+        start_char = end_char + len(words.data[byte:start_byte].decode())
+        end_char, byte = start_char + len(words.data[start_byte:end_byte].decode()), end_byte
+        yield start_char, end_char
