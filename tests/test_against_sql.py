@@ -1,13 +1,14 @@
 """Every query whose result SQL can state, compared with DuckDB on three sets of tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
 from tests.compare import assert_matches_sql, duckdb_result
 from trendmill.analytics import catalog, sketches
 from trendmill.plans import flow, ingest, refine, sync, upkeep
-from trendmill.reports import REPORTS
+from trendmill.reports import REPORTS, WAREHOUSE_ONLY
 from trendmill.statements import statement
 from trendmill.streaming import chart_views, continuous
 
@@ -53,13 +54,26 @@ EXACT_REPORTS = [
     report
     for report in REPORTS.values()
     if not report.__module__.startswith(("trendmill.models", sketches.__name__))
+    and report not in WAREHOUSE_ONLY
 ]
+MARK = datetime(2025, 3, 10)
+LISTED = "bronze_videos,bronze_categories,ingestion_audit,api_calls,absent"
+# Queries that go by the clock: their further arguments, and the argument of their statement.
+DATED = {
+    flow.ingest_to_silver: ({"clock": lambda: datetime(2025, 3, 15)}, "'2025-03-15'"),
+    REPORTS["last_watermarks"]: ({"next_mark": MARK}, f"'{MARK}'"),
+    sync.sync_tables: (
+        {"listed": LISTED, "new_mark": MARK},
+        f"SELECT unnest(split('{LISTED}', ',')), TIMESTAMP '{MARK}'",
+    ),
+}
 
 
 def compare(spark, tables, query) -> None:
     name, open_columns = PARTLY_STATED.get(query, (query.__name__, []))
-    result = query(spark, tables)
-    assert_matches_sql(result, statement(name), tables, open_columns)
+    settings, argument = DATED.get(query, ({}, ""))
+    result = query(spark, tables, **settings)
+    assert_matches_sql(result, statement(name, argument), tables, open_columns)
     for column in open_columns:
         expected_null = "status = 'SUCCESS'" if column == "error_message" else "false"
         assert result.where(f"({column} IS NULL) <> ({expected_null})").isEmpty()

@@ -31,9 +31,9 @@ def test_from_recorded_responses_to_reports(spark, run, tmp_path):
     assert json.loads(run("sync", "--lag-minutes", "60"))["total_records"] == 0
     flow = json.loads(run("flow", "--recorded", recorded))
     assert (flow["ingest"]["runs"], flow["sync"]["total_records"]) == (0, 2)
-    assert json.loads(run("backfill")) == {"bronze_videos": 0, "bronze_categories": 0}
+    assert json.loads(run("backfill"))["bronze_videos"] == {"missing": 0, "changed": 0}
     compacted = {path.split("/")[-2] for path in json.loads(run("maintain"))["superseded"]}
-    assert compacted == {"silver_videos", "silver_categories", "process_log"}
+    assert compacted == {"silver_videos", "silver_categories", "process_log", "merge_history"}
     assert json.loads(run("rebuild", "videos")) == {"silver_rows": 1}
     run("views")
 
@@ -41,6 +41,7 @@ def test_from_recorded_responses_to_reports(spark, run, tmp_path):
     assert "|matched|12|" in run("sql", query).replace(" ", "")
     assert "Song" not in run("report", "top_videos_daily", "--where", "day > '2025-03-01'")
     assert "Video title" in run("sql", "DESCRIBE silver_videos")
+    assert "2031-02-03" in run("report", "last_watermarks", "--set", "next_mark", "2031-02-03")
     run("report", "top_videos_daily", "--set", "count", "1", "--output", str(tmp_path / "top"))
     assert spark.read.parquet(str(tmp_path / "top")).first().title == "Song"
 
@@ -69,6 +70,7 @@ def test_taking_over_tables_with_old_payloads(spark, run, tmp_path, database_url
         (["ingest"], "Set TRENDMILL_API_KEY"),
         (["setup", "--base", "/no/such/folder"], "holds no tables"),
         (["report", "top_videos_daily", "--set", "size", "1"], "no parameter size"),
+        (["sync", "--feed", "charts", "songs"], "no feed songs"),
         (["sql", "SELECT * FROM nowhere"], "nowhere"),
     ],
 )

@@ -1,5 +1,6 @@
 """Fetching, loading and auditing. API keys and answers are made up for these tests."""
 
+import io
 import json
 from datetime import timedelta
 from types import SimpleNamespace
@@ -12,8 +13,10 @@ from tests.compare import assert_same_rows
 from tests.made_up import START, frame, payload, video
 from tests.stops import killed_before
 from trendmill.feeds import CATEGORIES, VIDEOS
+from trendmill.monitoring import fetches
 from trendmill.plans.flow import run_flow
 from trendmill.plans.ingest import Ingest, load_bronze, single_run
+from trendmill.plans.inventory import existing_tables
 from trendmill.runtime import UsageError
 from trendmill.sources.api import LiveApi, RecordedApi
 from trendmill.sources.http_client import HttpClient
@@ -63,10 +66,47 @@ def test_a_refused_region_stops_nothing_and_the_key_is_stored_nowhere(spark, war
     assert asked["videoCategories"]["key"] == [KEY]
     for feed in (VIDEOS, CATEGORIES):
         assert [row.region for row in warehouse.bronze(feed).read().collect()] == ["US"]
-    stored = str([table.read().collect() for table in warehouse.tables()])
+    stored = str([table.read().collect() for table in existing_tables(warehouse)])
     assert "no such region" in stored and "MADE-UP" not in stored
 
 
+def test_the_fetch_reports_show_what_an_ingest_met(spark, warehouse):
+    def get(url: str, _timeout: float) -> str:
+        refusals = {
+            "GB": (403, "quotaExceeded", f"{KEY} is used up"), "ZZ": (400, "badRegion", "no")
+        }
+        region = parse_qs(urlparse(url).query)["regionCode"][0]
+        if region == "US":
+            return '{"items": [{"id": "7"}, {"id": "8"}]}'
+        if region not in refusals:
+            raise HTTPError(url, 502, "Refused", None, io.BytesIO(b"<h1>down \xff"))
+        status, reason, message = refusals[region]
+        body = json.dumps({"error": {"message": message, "errors": [{"reason": reason}]}})
+        raise HTTPError(url, status, "Refused", None, io.BytesIO(body.encode()))
+
+    api = LiveApi(HttpClient(KEY, get, backoff_seconds=0))
+    Ingest(warehouse, api).run(single_run(spark, START, "US,GB,ZZ,DE"))
+
+    def videos(report, *columns: str) -> list:
+        return report(
+            spark, warehouse.root.path
+        ).where("feed = 'videos'").select(*columns).collect()
+
+    counts = videos(fetches.fetch_counts, "regions_successful", "regions_failed", "item_total")
+    assert_same_rows(counts, [(1, 3, 2)])
+    assert {cause for (cause,) in videos(fetches.fetch_error_causes, "cause")} == {
+        "HTTP Error 403: Refused: quotaExceeded: *** is used up",
+        "HTTP Error 400: Refused: badRegion: no",
+        "HTTP Error 502: Refused: <h1>down \ufffd",
+    }
+    refused = videos(fetches.api_refusals, "region", "http_status", "reason")
+    assert sorted(refused) == [
+        ("DE", 502, None), ("GB", 403, "quotaExceeded"), ("ZZ", 400, "badRegion")
+    ]
+    with pytest.raises(UsageError, match="no table api_calls"):
+        fetches.api_call_health(spark, warehouse.root.path)
+
+
 @pytest.mark.parametrize("table", ["bronze_videos", "bronze_categories", "ingestion_audit"])
 def test_a_restart_fetches_and_loads_nothing_twice(spark, warehouse, tmp_path, table):
     api, run = live_api(tmp_path / "urls"), single_run(spark, START, "US,GB")
@@ -137,7 +177,7 @@ def test_only_passing_failures_are_tried_again(statuses, outcome, calls):
 
 def test_nothing_is_sent_without_a_key(monkeypatch):
     monkeypatch.delenv("TRENDMILL_API_KEY", raising=False)
-    assert LiveApi().client.answer("https://x.example") == ("failed", None, "no API key is set")
+    assert LiveApi().client.answer("https://x.example")[:3] == ("failed", None, "no API key is set")
     with pytest.raises(UsageError, match="TRENDMILL_API_KEY"):
         LiveApi().require_key()
     assert "MADE-UP" not in repr(LiveApi(HttpClient(KEY)))

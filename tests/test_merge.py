@@ -13,8 +13,9 @@ from tests.made_up import START, bronze_row, deliver, landing_row, payload, vide
 from tests.stops import killed_before
 from trendmill.feeds import CATEGORIES, VIDEOS
 from trendmill.monitoring.backlog import backlog, preview
+from trendmill.monitoring.merges import merge_runs, task_history
 from trendmill.plans.refine import keyed_merge, pending_changes, rebuild, refresh
-from trendmill.storage.tables import ChangeTable
+from trendmill.storage.warehouse import Warehouse
 from trendmill.streaming.merge import MergeRule, SilverMerge
 from trendmill.streaming.process_log import IDLE_MESSAGE
 
@@ -147,16 +148,33 @@ def test_a_restart_applies_each_row_once(warehouse, merge, table, write):
     assert log_statuses(restarted).count("SUCCESS") == 1
 
 
-def test_a_merge_that_was_overtaken_fails_without_doubling_rows(warehouse, merge):
-    deliver(merge.landing, landing_row([video(None, 1)]))
+def test_a_merge_that_was_overtaken_finds_nothing_left(warehouse, merge):
+    deliver(merge.landing, landing_row([video(None, 1), video("a", "x")]))
     rival = SilverMerge(warehouse.reopened(), VIDEOS)
     with patch.object(merge.silver, "count_known", lambda _: rival.call().rows_updated):
-        assert "ConcurrentWriteError" in merge.call().error_message
+        assert merge.call().message == IDLE_MESSAGE
     assert_views(merge, [(None, 1)])
-
-
-def test_a_stream_and_single_calls_share_their_progress(merge, monkeypatch):
-    monkeypatch.setattr(ChangeTable, "MAX_CHANGES", 3)
+    assert merge.quarantine.read().count() == merge.history.read().count() == 1
+    logged = merge.log.table.read().select("log_id", "status", "rows_inserted")
+    assert_same_rows(logged.collect(), [(1, "SUCCESS", 0), (2, "SUCCESS", 1)])
+
+
+def test_deliveries_that_queue_during_a_stop_are_merged_one_by_one(spark):
+    days = [START + timedelta(days=day) for day in (5, 4, 3, 2)]
+    histories = []
+    for stopped in (False, True):
+        merge = SilverMerge(Warehouse.sandbox(spark), VIDEOS)
+        for views, day in enumerate(days):
+            deliver(merge.landing, landing_row([video("a", views), video(None, views)], day))
+            if not stopped or day in (days[0], days[-1]):
+                SilverMerge(merge.warehouse.reopened(), VIDEOS).catch_up()
+        assert_views(merge, [("a", 3), *((None, views) for views in range(4))])
+        histories.append(merge_runs(merge.history.read(), merge.name).drop("started_at").collect())
+    assert histories[0] == histories[1]
+    assert [run.silver_rows for run in histories[1]] == [5, 4, 3, 2]
+
+
+def test_a_stream_and_single_calls_share_their_progress(merge):
     for views, run in enumerate([merge.call, merge.catch_up] * 2):
         deliver(merge.landing, landing_row([video(None, views), video("a", views)]))
         run()
@@ -172,6 +190,10 @@ def test_a_failed_batch_ends_the_stream_and_is_tried_again(warehouse, merge):
     merge.catch_up()
     assert_views(merge, [("a", 1)])
     assert log_statuses(merge) == ["FAILED", "SUCCESS"]
+    warehouse.ensure([])
+    last, first = task_history(warehouse.spark, warehouse.root.path).collect()
+    assert first[2:8] == ("2025-03-01", "FAILED", 1, 0, 0, 0) and "bad_value" in first.error_message
+    assert last[2:9] == ("2025-03-01", "SUCCESS", 1, 1, 0, 1, None)
 
 
 def test_rows_that_the_stream_passes_over_are_not_lost(merge):
@@ -182,9 +204,6 @@ def test_rows_that_the_stream_passes_over_are_not_lost(merge):
     for file in merge.pending().inputFiles():
         os.utime(urlparse(file).path, (0, 1))
     deliver(merge.landing, landing_row([video("c")]))
-    with pytest.raises(StreamingQueryException, match="missed rows"):
-        merge.catch_up()
-    assert merge.call().rows_inserted == 2
     merge.catch_up()
     assert_views(merge, [("a", 1), ("b", 1), ("c", 1)])
 

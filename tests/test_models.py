@@ -35,7 +35,8 @@ def test_categories_come_from_whole_texts_in_any_script_and_not_from_labels(spar
         {"song_id": "no text", "category_id": "x", "ingestion_time": OLD},
         {"song_id": None, "title": "guitar"},
     ]
-    rows = predict_category(spark, write_tables(tmp_path, silver_videos=videos)).collect()
+    tables = write_tables(tmp_path, silver_videos=videos)
+    rows = predict_category(spark, tables, train_before=datetime(2025, 2, 1)).collect()
     assert_same_rows(rows, [("at the end", 1, 2), ("no text", None, 1), ("tagged", 2, 1)])
 
 

@@ -83,7 +83,9 @@ def test_a_stamp_replaces_an_older_one_and_keeps_every_other_key(spark):
 def test_saved_responses_are_read_whole_and_a_broken_one_stops_nothing(spark, tmp_path):
     whole = json.dumps(payload([video("a"), video("b")]), indent=1)
     (tmp_path / "day").mkdir()
-    files = {"a.json": whole, "day/a.json": whole, "cut.json": whole[:-1], "x.json": "", "day/y": ""}
+    files = {
+        "a.json": whole, "day/a.json": whole, "cut.json": whole[:-1], "x.json": "", "day/y": ""
+    }
     for name, content in files.items():
         (tmp_path / name).write_text(content)
     rows = read_responses(spark, str(tmp_path))

@@ -6,11 +6,15 @@ import pytest
 
 from tests.made_up import START, bronze_row, deliver
 from trendmill.feeds import VIDEOS
-from trendmill.monitoring import freshness, ledger, reconcile
+from trendmill.monitoring import freshness, ledger, quality, reconcile
+from trendmill.operators import ordered
 from trendmill.operators.merge import without_losers
+from trendmill.operators.ranking import By
 from trendmill.operators.screen import completed, screen_items
 from trendmill.operators.sightings import list_entries, sightings
-from trendmill.reports import REPORTS
+from trendmill.plans.upkeep import without_repeated_loads
+from trendmill.reports import REPORTS, WAREHOUSE_ONLY
+from trendmill.runtime import materialize
 from trendmill.sources.extracts import SyncRange, WarehouseSource
 from trendmill.sources.tables import read_table
 
@@ -63,12 +67,38 @@ def test_reports_on_loads_do_not_read_payloads(spark, plan, awkward_tables, repo
     assert "raw_json" not in plan(report(spark, awkward_tables), "formatted")
 
 
+def test_values_along_an_order_shuffle_all_rows_twice(spark, plan, monkeypatch):
+    plans = []
+
+    def explain_and_store(rows, label):
+        plans.append(plan(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(ordered, "materialize", explain_and_store)
+    rows = spark.range(100).selectExpr("id", "id % 3 AS k")
+    placed = ordered.along_order(rows, ["k"], [By("id")], previous={"a": "id"}, running={"b": "1"})
+    before_carry, _ = plan(placed).split("BroadcastExchange")
+    assert plans[0].count("Exchange") == 2 and "Exchange" not in before_carry
+
+
+def test_repeated_loads_are_dropped_without_moving_a_payload(plan, warehouse):
+    bronze = warehouse.bronze(VIDEOS)
+    deliver(bronze, bronze_row([]), bronze_row([]))
+    kept = without_repeated_loads(bronze.located(bronze.head()), ["region", "raw_json"])
+    assert not re.search(r"\bExchange|Sort", plan(kept)) and kept.first().copies == 2
+
+
+def test_the_schema_profile_parses_each_payload_once(spark, plan, awkward_tables):
+    text = plan(quality.payload_schema_profile(spark, awkward_tables))
+    assert text.count("MapInArrow") == 1 and "parseJson" not in text
+
+
 def test_the_newest_ledger_rows_need_no_sort_of_the_ledger(spark, plan, awkward_tables):
     text = plan(ledger.recent_watermarks(spark, awkward_tables))
     assert "TakeOrderedAndProject" in text and "Exchange" not in text
 
 
-@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("name", [name for name in REPORTS if REPORTS[name] not in WAREHOUSE_ONLY])
 def test_no_report_joins_without_a_key_or_sorts_in_one_task(spark, plan, awkward_tables, name):
     text = plan(REPORTS[name](spark, awkward_tables))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", text)

@@ -95,3 +95,16 @@ def test_a_payload_is_requeued_once(warehouse):
     assert [requeue(merge), requeue(merge)] == [1, 0]
     requeued = merge.pending().select("ingestion_timestamp", "raw_json")
     assert_same_rows(requeued.collect(), [("2025-03-01 00:00:00", CANONICAL)])
+
+
+@pytest.mark.parametrize("run", [SilverMerge.call, SilverMerge.catch_up])
+def test_the_default_merge_lets_no_requeued_payload_turn_a_video_back(warehouse, run):
+    merge, old = SilverMerge(warehouse, VIDEOS), START - timedelta(days=5)
+    literal = landing_row(repr(payload([video("a"), video("b")], old)))
+    deliver(merge.landing, landing_row([video("a"), video("late")]), literal)
+    run(merge)
+    requeue(merge)
+    deliver(merge.landing, landing_row([video("late")], old))
+    run(merge)
+    times = merge.silver.read().select("song_id", "ingestion_time")
+    assert_same_rows(times.collect(), [("a", START), ("b", old), ("late", old)])

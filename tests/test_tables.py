@@ -1,10 +1,8 @@
 """The warehouse's tables: declarations, all-or-nothing writes, upserts and upkeep."""
 
 import shutil
-import time
-from datetime import date
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
@@ -13,11 +11,12 @@ from pyspark.errors import PySparkException
 from tests.compare import assert_same_rows
 from tests.made_up import START, bronze_row, deliver, write_tables
 from trendmill.feeds import VIDEOS
+from trendmill.plans.inventory import existing_tables
 from trendmill.runtime import in_parallel
-from trendmill.storage import commits, specs
-from trendmill.storage.commits import ConcurrentWriteError
+from trendmill.storage import keyed, specs
+from trendmill.storage.catalog import database_name
+from trendmill.storage.commits import ConcurrentWriteError, staged
 from trendmill.storage.specs import TableSpec, plain_columns
-from trendmill.storage.tables import ChangeTable
 from trendmill.storage.warehouse import Warehouse, tables_in
 
 PAIRS = TableSpec("gold", "pairs", "", plain_columns(k="string", v="bigint"), key=("k",))
@@ -29,16 +28,29 @@ def rows(spark):
     return lambda *pairs: spark.createDataFrame(list(pairs), PAIRS.ddl())
 
 
-def test_setting_up_again_keeps_rows_and_comments(warehouse):
+def in_catalog(table) -> list:
+    table.entry.refresh()
+    return table.spark.table(table.entry.name).collect()
+
+
+def test_setting_up_again_keeps_rows_and_comments_in_sparks_catalog(spark, warehouse):
     warehouse.ensure()
     deliver(warehouse.bronze(VIDEOS), bronze_row([]))
     again = warehouse.reopened()
     again.ensure()
-    assert {table.spec for table in again.tables()} == set(specs.CORE_TABLES)
-    assert again.bronze(VIDEOS).read().count() == 1
-    for table in again.tables():
-        if table.spec.layer == "silver":
-            assert table.spec.comment and all(column.comment for column in table.spec.columns)
+    assert {table.spec for table in existing_tables(again)} == set(specs.CORE_TABLES)
+    assert in_catalog(again.bronze(VIDEOS)) == again.bronze(VIDEOS).read().collect() != []
+
+    def listed(layer: str) -> list:
+        database = spark.catalog.getDatabase(database_name(warehouse.root, layer))
+        assert database.description
+        return [table for table in spark.catalog.listTables(database.name) if not table.isTemporary]
+
+    assert [len(listed(layer)) for layer in ("bronze", "silver", "gold")] == [4, 3, 0]
+    for table in listed("silver"):
+        columns = spark.catalog.listColumns(f"{table.database}.{table.name}")
+        assert [column.name for column in columns] == specs.DECLARED[table.name].names()
+        assert table.description and all(column.description for column in columns)
 
 
 def test_omitted_columns_get_defaults_and_rising_ids(spark, tmp_path):
@@ -77,7 +89,7 @@ def test_a_task_that_dies_halfway_is_written_and_counted_once(spark, warehouse):
 def test_bronze_is_laid_out_by_day_of_creation(warehouse):
     bronze = warehouse.bronze(VIDEOS)
     deliver(bronze, bronze_row([]), bronze_row([], created_at=None))
-    assert bronze.days_written([1]) == {date(2025, 3, 1)}
+    assert sum("/created_day=2025-03-01/" in file for file in bronze.read().inputFiles()) == 1
     assert_same_rows(bronze.read().select("created_at").collect(), [(START,), (None,)])
 
 
@@ -96,16 +108,18 @@ def test_a_daily_table_replaces_only_the_days_that_a_write_has(warehouse, rows):
         table.replace_days(rows(*pairs).selectExpr("*", "k AS day"), {}, table.head())
     assert_same_rows(table.read().collect(), [("2025-03-01", 1), *[("2025-03-02", 2)] * 2])
     assert table.superseded() == [f"{table.folder.path}/commit=1/day=2025-03-02"]
+    warehouse.ensure([table.spec])
+    assert_same_rows(in_catalog(table), table.read().collect())
 
 
-def test_upserts_survive_folding_and_compaction(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(ChangeTable, "MAX_CHANGES", 3)
+def test_upserts_survive_compaction(warehouse, rows):
+    warehouse.ensure([PAIRS])
     table = warehouse.table(PAIRS)
     table.upsert(rows(("a", 0), ("kept", 0)))
     for value in range(1, 5):
         table.upsert(rows(("a", value), (None, value)))
     expected = [("a", 4), ("kept", 0), *((None, value) for value in range(1, 5))]
-    assert [Path(path).name for path in table.superseded()] == ["commit=2", "commit=3", "commit=4"]
+    assert_same_rows(in_catalog(table), expected)
     assert_same_rows(table.read().collect(), expected)
     assert table.count_known(rows(("a", 9), ("new", 9), (None, 9))) == 1
 
@@ -114,17 +128,38 @@ def test_upserts_survive_folding_and_compaction(warehouse, rows, monkeypatch):
     assert_same_rows(compacted.collect(), expected)
     assert all(f"/commit={newest}/" in file for file in compacted.inputFiles())
     assert table.compact().number == newest
+    assert [Path(path).name for path in table.superseded()] == [f"commit={n}" for n in range(1, 6)]
+    assert_same_rows(in_catalog(table), expected)
+
 
+@pytest.mark.parametrize(
+    ("write", "expected"),
+    [("upsert", [("a", 2), ("b", 1), (None, 1), (None, 2)]), ("replace", [("a", 2), (None, 2)])],
+)
+def test_a_write_during_a_compaction_is_kept(warehouse, rows, write, expected):
+    warehouse.ensure([PAIRS])
+    table = warehouse.table(PAIRS)
+    table.upsert(rows(("a", 0)))
+    table.upsert(rows(("b", 1), (None, 1)))
 
-def test_an_idle_job_finds_the_head_after_superseded_folders_expired(warehouse, rows, monkeypatch):
+    def stage_slowly(*arguments):
+        getattr(warehouse.reopened().table(PAIRS), write)(rows(("a", 2), (None, 2)))
+        return staged(*arguments)
+
+    with patch.object(keyed, "staged", stage_slowly):
+        table.compact()
+    assert_same_rows(table.read().collect(), expected)
+    assert_same_rows(in_catalog(table), expected)
+    assert [Path(path).name for path in table.superseded()] == ["commit=1", "commit=2"]
+
+
+def test_an_idle_job_finds_the_head_after_superseded_folders_expired(warehouse, rows):
     idle, busy = warehouse.table(PAIRS), warehouse.reopened().table(PAIRS)
     idle.upsert(rows(("a", 1)))
     busy.upsert(rows(("b", 2)))
     busy.compact()
     for path in busy.superseded():
         shutil.rmtree(path.removeprefix("file:"))
-    an_hour_later = time.monotonic() + 3600
-    monkeypatch.setattr(commits, "time", SimpleNamespace(monotonic=lambda: an_hour_later))
     idle.upsert(rows(("c", 3)))
     assert_same_rows(busy.read().collect(), [("a", 1), ("b", 2), ("c", 3)])
 
@@ -142,9 +177,7 @@ def test_a_writer_that_was_overtaken_publishes_nothing(spark, tmp_path, rows, lo
     assert table.staging.names() == []
 
 
-def test_jobs_that_share_a_ledger_lose_no_record(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(ChangeTable, "MAX_CHANGES", 5)
-
+def test_jobs_that_share_a_ledger_lose_no_record(spark, warehouse):
     def book(job: int) -> None:
         ledger = warehouse.reopened().table(specs.SYNC_LEDGER)
         for step in range(3):
@@ -171,6 +204,7 @@ def test_base_tables_are_read_in_place_and_never_changed(spark, tmp_path):
 
     silver = Warehouse(spark, root).silver(VIDEOS)
     silver.upsert(spark.sql("SELECT 'a' AS song_id, 'new' AS title"))
+    assert_same_rows(in_catalog(silver), silver.read().collect())
     silver.compact()
     assert dict(silver.read().select("song_id", "title").collect()) == {"a": "new", "b": None}
     assert (tmp_path / "old" / "silver_videos.parquet").read_bytes() == before

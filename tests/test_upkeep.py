@@ -1,13 +1,18 @@
 """What the upkeep jobs leave on disk."""
 
 from datetime import timedelta
+from unittest.mock import patch
+
+import pytest
 
 from tests.compare import assert_same_rows
 from tests.made_up import START, bronze_row, deliver, landing_row, video
 from trendmill.analytics.catalog import VIDEO_CATALOG
 from trendmill.feeds import CATEGORIES, VIDEOS
+from trendmill.plans.inventory import existing_tables
 from trendmill.plans.refine import refresh
 from trendmill.plans.upkeep import compact, maintain
+from trendmill.streaming.merge import SilverMerge
 
 
 def test_compacted_bronze_has_whole_payloads_in_a_folder_per_day(warehouse):
@@ -37,5 +42,36 @@ def test_upkeep_changes_no_rows_and_lists_only_folders_that_no_read_needs(wareho
 
     catalog = warehouse.table(VIDEO_CATALOG).read().select("song_id", "category_title")
     assert_same_rows(catalog.collect(), [("a", "b"), ("b", "b")])
-    in_use = [file for table in warehouse.tables() for file in table.read().inputFiles()]
+    in_use = [file for table in existing_tables(warehouse) for file in table.read().inputFiles()]
     assert superseded and not any(path in file for path in superseded for file in in_use)
+
+
+@pytest.mark.parametrize("slower", ["upkeep", "merge"])
+def test_upkeep_and_a_merge_both_finish_when_they_overlap(warehouse, slower):
+    merge = SilverMerge(warehouse.reopened(), VIDEOS)
+    deliver(merge.landing, landing_row([video("a", 1), video(None, 1)]))
+    merge.call()
+    deliver(merge.landing, landing_row([video("a", 2), video("b", 2), video(None, 2)]))
+
+    def after(step, meanwhile):
+        waiting = [meanwhile]
+
+        def slow_step(*arguments):
+            result = step(*arguments)
+            while waiting:
+                waiting.pop()()
+            return result
+
+        return patch.object(step.__self__, step.__name__, slow_step)
+
+    if slower == "upkeep":
+        with after(warehouse.silver(VIDEOS)._rows, merge.catch_up):
+            maintain(warehouse)
+    else:
+        with after(merge.silver.count_known, lambda: maintain(warehouse)):
+            merge.catch_up()
+    silver = merge.silver.read().select("song_id", "song_view_count")
+    assert_same_rows(silver.collect(), [("a", 2), ("b", 2), (None, 1), (None, 2)])
+    assert len(merge.silver.superseded()) == 1 and not merge.has_data()
+    assert {call.status for call in merge.log.table.read().collect()} == {"SUCCESS"}
+    assert warehouse.table(VIDEO_CATALOG).read().count() == (4 if slower == "upkeep" else 2)

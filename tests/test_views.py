@@ -1,10 +1,12 @@
 """Live views stay exact when rows come late or twice, and when a batch is repeated."""
 
+import re
 from datetime import timedelta
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import START, bronze_row, deliver, video, write_tables
@@ -56,6 +58,23 @@ def test_an_entry_is_matched_when_its_category_list_arrives(warehouse):
     assert_same_rows(joined.select("matched", "category_title").collect(), [(True, "Music")])
 
 
+def test_a_batch_opens_only_the_folders_of_its_days(warehouse):
+    view = chart_views.RegionWindows(warehouse, batch_bytes=1)
+    deliver(warehouse.bronze(VIDEOS), *(bronze_row([video("a")], at(24 * day)) for day in range(5)))
+    view.catch_up()
+    assert view.result.head().number == 5
+
+    read = patch.object(
+        DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet
+    )
+    with read as reads:
+        deliver(warehouse.bronze(VIDEOS), bronze_row([video("b")], at(48)))
+        view.catch_up()
+    opened = [path for call in reads.call_args_list for path in call.args[1:] if "commit=" in path]
+    assert opened and all(re.search(r"commit=\d+/day=2025-03-03$", path) for path in opened)
+    assert sorted(row.videos for row in view.read().collect()) == [1, 1, 1, 1, 2]
+
+
 @pytest.mark.parametrize("view_type", chart_views.LIVE_VIEWS)
 def test_a_repeated_batch_that_displaces_a_sighting_counts_once(spark, tmp_path, view_type):
     early = [bronze_row([video("b", 2), video("a", 900, channelId="wrong", categoryId="5")])]

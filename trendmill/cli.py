@@ -11,7 +11,7 @@ import json
 import logging
 import os
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.errors import AnalysisException
@@ -20,15 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from trendmill.feeds import DEFAULT_REGIONS, FEEDS
 from trendmill.monitoring.backlog import backlog, preview
 from trendmill.plans import upkeep
+from trendmill.plans.database_sync import DatabaseSync
 from trendmill.plans.flow import run_flow
 from trendmill.plans.ingest import Ingest, audit_summary, single_run
+from trendmill.plans.inventory import existing_tables, open_for_sql
 from trendmill.plans.refine import pending_changes, rebuild, refresh
 from trendmill.plans.repair import repair_landing, requeue
 from trendmill.plans.sync import DEFAULT_TABLES, Sync
 from trendmill.reports import REPORTS, run_report
 from trendmill.runtime import UsageError, build_session, log
 from trendmill.sources.api import LiveApi, RecordedApi, VideoApi
-from trendmill.sources.database import DatabaseSource
+from trendmill.sources.database import Database, DatabaseSource
 from trendmill.sources.extracts import FolderSource, SyncSource, WarehouseSource
 from trendmill.sources.tables import read_table
 from trendmill.storage.warehouse import Warehouse, tables_in
@@ -38,6 +40,7 @@ from trendmill.streaming.merge import MergeRule, SilverMerge
 
 # JDBC connection properties, and the environment variables that hold them.
 JDBC_VARIABLES = {"user": "TRENDMILL_JDBC_USER", "password": "TRENDMILL_JDBC_PASSWORD"}
+TARGET_VARIABLES = {"user": "TRENDMILL_TARGET_USER", "password": "TRENDMILL_TARGET_PASSWORD"}
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
 
@@ -60,7 +63,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _setup(warehouse: Warehouse, _options: Namespace) -> int:
     """Create the layers and tables that are absent."""
-    return _finish({"tables": [table.spec.name for table in warehouse.tables()]})
+    return _finish({"tables": [table.spec.name for table in existing_tables(warehouse)]})
 
 
 def _ingest(warehouse: Warehouse, options: Namespace) -> int:
@@ -70,15 +73,21 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> int:
 
 
 def _sync(warehouse: Warehouse, options: Namespace) -> int:
-    """Copy each table's new rows to landing."""
+    """Copy each table's new rows to landing, or into a database."""
     new_mark = warehouse.clock() - timedelta(minutes=options.lag_minutes)
-    report = Sync(warehouse, _source(warehouse, options)).run(options.tables, new_mark)
+    if options.into:
+        url, schema = options.into
+        target = Database(warehouse.spark, url, _login(TARGET_VARIABLES))
+        sync = DatabaseSync(_source(warehouse, options), target, schema)
+    else:
+        sync = _landing_sync(warehouse, options)
+    report = sync.run(options.tables, new_mark)
     return _finish(report.summary(), report.failures)
 
 
 def _backfill(warehouse: Warehouse, options: Namespace) -> int:
     """Copy the rows behind each table's mark that landing lacks."""
-    return _finish(Sync(warehouse, _source(warehouse, options)).backfill(options.tables))
+    return _finish(_landing_sync(warehouse, options).backfill(options.tables))
 
 
 def _refine(warehouse: Warehouse, options: Namespace) -> int:
@@ -148,7 +157,7 @@ def _report(warehouse: Warehouse, options: Namespace) -> int:
 
 def _sql(warehouse: Warehouse, options: Namespace) -> int:
     """Run a Spark SQL query over the warehouse's tables."""
-    warehouse.register_views()
+    open_for_sql(warehouse)
     return _deliver(warehouse.spark.sql(options.query), options)
 
 
@@ -160,16 +169,25 @@ def _api_and_runs(warehouse: Warehouse, options: Namespace) -> tuple[VideoApi, D
     return LiveApi().require_key(), single_run(spark, warehouse.clock(), options.regions)
 
 
+def _landing_sync(warehouse: Warehouse, options: Namespace) -> Sync:
+    if unknown := {feed for _, feed in options.feed} - FEEDS_BY_NAME.keys():
+        raise UsageError(f"There is no feed {', '.join(sorted(unknown))}")
+    feeds = {table: FEEDS_BY_NAME[feed] for table, feed in options.feed}
+    return Sync(warehouse, _source(warehouse, options), feeds)
+
+
 def _source(warehouse: Warehouse, options: Namespace) -> SyncSource:
     if options.jdbc_url:
-        return DatabaseSource(warehouse.spark, options.jdbc_url, _login())
+        return DatabaseSource(
+            warehouse.spark, options.jdbc_url, _login(), split_column=options.split_column
+        )
     if options.folder:
         return FolderSource(warehouse.spark, options.folder)
     return WarehouseSource(warehouse)
 
 
-def _login() -> dict[str, str]:
-    return {key: value for key, name in JDBC_VARIABLES.items() if (value := os.getenv(name))}
+def _login(variables: Mapping[str, str] = JDBC_VARIABLES) -> dict[str, str]:
+    return {key: value for key, name in variables.items() if (value := os.getenv(name))}
 
 
 def _rule(options: Namespace) -> MergeRule:
@@ -189,8 +207,8 @@ def _deliver(rows: DataFrame, options: Namespace) -> int:
     if options.output:
         rows.write.parquet(options.output)
     elif options.append_to:
-        writer = rows.write.option("numPartitions", DatabaseSource.connections)
-        writer.jdbc(*options.append_to, mode="append", properties=_login())
+        url, table = options.append_to
+        Database(rows.sparkSession, url, _login()).write(rows, table, "append")
     else:
         rows.show(options.lines, truncate=60)
     return 0
@@ -213,7 +231,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_setup).add_argument("--base", help="folder of NAME.parquet tables to take over in place")
     add(_ingest, _fetch_options)
-    add(_sync, _source_options).add_argument(
+    sync = add(_sync, _source_options)
+    sync.add_argument(
+        "--into", nargs=2, metavar=("JDBC_URL", "SCHEMA"), help="database to copy into instead"
+    )
+    sync.add_argument(
         "--lag-minutes", type=float, default=0, help="keep the mark this far behind the clock"
     )
     add(_backfill, _source_options)
@@ -250,6 +272,15 @@ def _fetch_options(parser: argparse.ArgumentParser) -> None:
 
 def _source_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--tables", default=DEFAULT_TABLES, help="default: %(default)s")
+    parser.add_argument(
+        "--feed",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "FEED"),
+        help="a listed table that holds a feed's responses, and so is merged into silver",
+    )
+    parser.add_argument("--split-column", help="integer column that splits a database's bulk loads")
     origin = parser.add_mutually_exclusive_group()
     origin.add_argument("--jdbc-url", help="database to read instead of the warehouse's own tables")
     origin.add_argument("--folder", help="folder of NAME.parquet tables to read instead")

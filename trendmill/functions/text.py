@@ -87,3 +87,8 @@ def decode_utf8(binary: str) -> str:
 def quoted_name(name: str) -> str:
     """Any column name in the form that SQL expressions accept."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str) -> str:
+    """Any text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

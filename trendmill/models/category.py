@@ -74,12 +74,16 @@ def classify(training: DataFrame, videos: DataFrame) -> DataFrame:
 
 
 def predict_category(
-    spark: SparkSession, tables: str, train_before: datetime = datetime(2025, 2, 22)
+    spark: SparkSession, tables: str, train_before: datetime | None = None
 ) -> DataFrame:
-    """Learn from categorised videos ingested before ``train_before``, and predict all others."""
-    videos = spread(read_table(spark, tables, "silver_videos")).where("song_id IS NOT NULL")
-    label = integer("category_id")
-    is_old = f"ingestion_time < {time_literal(train_before)}"
+    """Learn from categorised videos ingested before ``train_before``, and predict all others.
+
+    By default, about the newest quarter of the videos is predicted.
+    """
+    silver = read_table(spark, tables, "silver_videos")
+    videos, label = spread(silver).where("song_id IS NOT NULL"), integer("category_id")
+    cut = train_before or silver.selectExpr("approx_percentile(ingestion_time, 0.75)").first()[0]
+    is_old = f"ingestion_time < {time_literal(cut)}" if cut else "false"
     examples = materialize(
         with_words(videos).selectExpr(
             "song_id",

@@ -1,5 +1,7 @@
 """Reports on the requests to the API."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.functions.aggregates import named
@@ -8,8 +10,11 @@ from trendmill.functions.text import error_cause
 from trendmill.functions.times import run_id
 from trendmill.operators.flatten import DOCUMENT, with_document
 from trendmill.operators.quantiles import exact_quantiles
+from trendmill.runtime import spread
 from trendmill.sources.api import REQUEST_COLUMNS
-from trendmill.sources.tables import read_payloads, read_table
+from trendmill.sources.tables import read_table
+from trendmill.storage import specs
+from trendmill.storage.warehouse import Warehouse
 
 # The HTTP statuses with which the API refuses a caller that is over its quota or rate.
 THROTTLED_STATUSES = (403, 429)
@@ -17,8 +22,14 @@ THROTTLED_STATUSES = (403, 429)
 
 def fetch_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Regions asked and answered, and items received, per run and feed."""
-    answers = with_document(read_payloads(spark, tables, "api_responses")).selectExpr(
-        *REQUEST_COLUMNS, "status = 'success' AS answered", f"{item_count(DOCUMENT)} AS items"
+
+    def counted(recorded: DataFrame) -> DataFrame:
+        return with_document(spread(recorded)).selectExpr(
+            "*", f"{item_count(DOCUMENT)} AS item_count"
+        )
+
+    answers = _answers(spark, tables, "item_count", counted).selectExpr(
+        *REQUEST_COLUMNS, "status = 'success' AS answered", "item_count AS items"
     )
     return (
         answers.distinct()
@@ -37,7 +48,9 @@ def fetch_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def fetch_error_causes(spark: SparkSession, tables: str) -> DataFrame:
     """Failed requests per feed and cause, which tells a used-up quota from a mistyped region."""
-    failures = read_table(spark, tables, "api_responses").where("status <> 'success'")
+    failures = _answers(
+        spark, tables, "error", lambda recorded: recorded
+    ).where("status <> 'success'")
     return (
         failures.selectExpr(*REQUEST_COLUMNS, f"{error_cause('error')} AS cause")
         .distinct()
@@ -54,6 +67,12 @@ def fetch_error_causes(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def api_refusals(spark: SparkSession, tables: str) -> DataFrame:
+    """Every request that the API refused during an ingest, with its own status and reason."""
+    refused = read_table(spark, tables, "fetch_outcomes").where("http_status IS NOT NULL")
+    return refused.select(*REQUEST_COLUMNS, "http_status", "reason", "message")
+
+
 def api_call_health(spark: SparkSession, tables: str) -> DataFrame:
     """Calls, errors, throttling, cache hits and exact latency quantiles per feed and day."""
     calls = read_table(spark, tables, "api_calls").selectExpr(
@@ -72,3 +91,21 @@ def api_call_health(spark: SparkSession, tables: str) -> DataFrame:
             "cache_hits": "IF(cached, 1, 0)",
         },
     )
+
+
+def _answers(
+    spark: SparkSession, location: str, column: str, derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each request's status and ``column``, which ``derive`` adds to recorded responses.
+
+    In a warehouse these are the outcomes that its ingests stored, and the recorded responses of the
+    runs that were not ingested.
+    """
+    columns, warehouse = [*REQUEST_COLUMNS, "status", column], Warehouse(spark, location)
+    if not warehouse.is_set_up():
+        return derive(read_table(spark, location, specs.API_RESPONSES.name)).select(columns)
+    fetched = warehouse.table(specs.FETCH_OUTCOMES).read().select(columns)
+    recorded = derive(warehouse.table(specs.API_RESPONSES).read()).select(columns)
+    return fetched.union(
+        recorded.join(fetched.select("started_at").distinct(), "started_at", "anti")
+    )

@@ -10,7 +10,7 @@ from trendmill.operators.ordered import along_order
 from trendmill.operators.ranking import By, first_per_key
 from trendmill.operators.salted import salted_join
 from trendmill.plans.sync import DEFAULT_TABLES, marks, table_names
-from trendmill.runtime import control_rows
+from trendmill.runtime import control_rows, utc_now
 from trendmill.sources.tables import read_table
 
 SYNC_INTERVAL_HOURS = 12
@@ -20,9 +20,12 @@ def last_watermarks(
     spark: SparkSession,
     tables: str,
     listed: str = f"{DEFAULT_TABLES},ingestion_audit,api_calls",
-    next_mark: datetime = datetime(2025, 3, 13),
+    next_mark: datetime | None = None,
 ) -> DataFrame:
-    """Plan the next sync of every known or ``listed`` table: its mark, and full or incremental."""
+    """Plan the next sync of every known or ``listed`` table: its mark, and full or incremental.
+
+    The sync would reach up to ``next_mark``, by default the current time.
+    """
     wanted = [{"table_name": name} for name in table_names(listed)]
     ledger = read_table(spark, tables, "sync_watermark").unionByName(
         control_rows(spark, wanted, {"table_name": "string"}), allowMissingColumns=True
@@ -32,7 +35,7 @@ def last_watermarks(
         "last_sync_time",
         f"{iso_text('last_sync_time')} AS last_sync_text",
         "IF(last_sync_time IS NULL, 'full', 'incremental') AS sync_mode",
-        f"{time_literal(next_mark)} AS current_sync_time",
+        f"{time_literal(next_mark or utc_now())} AS current_sync_time",
     )
 
 

@@ -1,6 +1,7 @@
 """Reports on the calls of the merges."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendmill.functions.times import seconds_between
 from trendmill.operators.ordered import along_order
@@ -10,6 +11,29 @@ from trendmill.sources.tables import read_table
 from trendmill.streaming.process_log import IDLE_NOTE, RESULT_MESSAGE, ROWS_MERGED
 
 
+def merge_runs(history: DataFrame, task_name: str) -> DataFrame:
+    """The recorded runs of one merge, newest first, each with the first day of its rows."""
+    runs = history.where(F.col("task_name") == task_name)
+    numbered = along_order(runs, [], [By("log_id", descending=True)], running={"recency": "1"})
+    return numbered.selectExpr(
+        "CAST(recency AS INT) AS recency",
+        "task_name",
+        "left(oldest_created, 10) AS delivery",
+        "status",
+        "input_rows",
+        "rows_inserted",
+        "rows_updated",
+        "silver_rows",
+        "error_message",
+        "started_at",
+    ).orderBy("recency")
+
+
+def task_history(spark: SparkSession, tables: str, task_name: str = "merge_videos") -> DataFrame:
+    """Every run of a merge that found rows, the failed ones with their error, newest first."""
+    return merge_runs(read_table(spark, tables, "merge_history"), task_name)
+
+
 def process_log_history(spark: SparkSession, tables: str) -> DataFrame:
     """The whole process log, newest first, with each call's duration and result message."""
     calls = read_table(spark, tables, "process_log").selectExpr(

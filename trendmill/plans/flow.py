@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +11,7 @@ from trendmill.feeds import CATEGORIES, VIDEOS
 from trendmill.plans.ingest import Ingest, audit_summary
 from trendmill.plans.refine import RefreshReport, refresh
 from trendmill.plans.sync import Sync, SyncReport
+from trendmill.runtime import Clock, utc_now
 from trendmill.sources.api import RecordedApi, VideoApi
 from trendmill.sources.extracts import WarehouseSource
 from trendmill.sources.tables import read_table
@@ -56,11 +56,9 @@ def run_flow(
     return FlowReport(audit, sync, refresh(warehouse, rule))
 
 
-def ingest_to_silver(
-    spark: SparkSession, tables: str, now: datetime = datetime(2025, 3, 15)
-) -> DataFrame:
-    """Work off the backlog of every stage in a sandbox, as of ``now``; return current videos."""
-    warehouse = Warehouse.sandbox(spark, tables, clock=lambda: now)
+def ingest_to_silver(spark: SparkSession, tables: str, clock: Clock = utc_now) -> DataFrame:
+    """Work off the backlog of every stage in a sandbox, and return the current videos."""
+    warehouse = Warehouse.sandbox(spark, tables, clock)
     api = RecordedApi(read_table(spark, tables, "api_responses"))
     report = run_flow(warehouse, api, read_table(spark, tables, "run_settings"), backdate=True)
     if report.failures:

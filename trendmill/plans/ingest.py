@@ -6,11 +6,10 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendmill.feeds import CATEGORIES, DEFAULT_REGIONS, FEEDS, VIDEOS, Feed
 from trendmill.functions.aggregates import named
-from trendmill.functions.documents import item_count
+from trendmill.functions.documents import item_count, member
 from trendmill.functions.text import split_list, storable_error
 from trendmill.functions.times import run_id, time_literal
 from trendmill.operators.flatten import DOCUMENT, with_document
@@ -44,16 +43,26 @@ def plan_requests(runs: DataFrame) -> DataFrame:
 
 
 def judge_answers(answers: DataFrame) -> DataFrame:
-    """Outcomes of the API's answers: a success needs a readable payload, and no key is kept."""
-    answered = answers.withColumn("raw_json", F.expr("IF(status = 'success', raw_json, NULL)"))
-    return with_document(answered).selectExpr(
+    """Outcomes of the API's answers: a success needs a readable payload, and no key is kept.
+
+    A refusal keeps the ``reason`` and ``message`` that its body gives. A body in any other form
+    than the API's error document is itself the message.
+    """
+    succeeded = f"status = 'success' AND {DOCUMENT} IS NOT NULL"
+    reason = member(DOCUMENT, "error.errors[0].reason", "string")
+    message = f"coalesce({member(DOCUMENT, 'error.message', 'string')}, raw_json)"
+    refusal = f"concat_ws(': ', error, {reason}, nullif({message}, ''))"
+    error = f"IF(http_status IS NULL, error, {refusal})"
+    return with_document(answers).selectExpr(
         *REQUEST_COLUMNS,
-        f"IF({DOCUMENT} IS NULL, 'failed', 'success') AS status",
-        f"IF({DOCUMENT} IS NULL, NULL, {item_count(DOCUMENT)}) AS item_count",
-        f"CASE WHEN {DOCUMENT} IS NOT NULL THEN NULL"
-        " WHEN status = 'success' THEN 'unreadable payload'"
-        f" ELSE {storable_error('error')} END AS error",
-        "raw_json",
+        f"IF({succeeded}, 'success', 'failed') AS status",
+        f"IF({succeeded}, {item_count(DOCUMENT)}, NULL) AS item_count",
+        f"CASE WHEN {succeeded} THEN NULL WHEN status = 'success' THEN 'unreadable payload'"
+        f" ELSE {storable_error(error)} END AS error",
+        "IF(status = 'success', raw_json, NULL) AS raw_json",
+        "http_status",
+        f"IF(http_status IS NULL, NULL, {storable_error(reason)}) AS reason",
+        f"IF(http_status IS NULL, NULL, {storable_error(message)}) AS message",
     )
 
 
@@ -112,7 +121,7 @@ class Ingest:
 
     def run(self, runs: DataFrame) -> DataFrame:
         """Ingest runs ``(started_at, region_list)`` not seen before; return the new audit rows."""
-        self.warehouse.ensure()
+        self.warehouse.ensure([*map(specs.bronze, FEEDS), self.audit.spec])
         audited, accepted = self.audit.head(), self.accepted.head()
         new_runs = runs.join(self.accepted.read(), "started_at", "anti")
         self.accepted.append_if_any(new_runs.select("started_at", "region_list"), after=accepted)
@@ -175,7 +184,8 @@ def fetch_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     """What each request of the waiting runs brings, going by the recorded responses."""
     api = RecordedApi(read_table(spark, tables, "api_responses"))
     ingest = Ingest(Warehouse.sandbox(spark), api)
-    return ingest.fetch(read_table(spark, tables, "run_settings")).drop("raw_json")
+    outcomes = ingest.fetch(read_table(spark, tables, "run_settings"))
+    return outcomes.select(*REQUEST_COLUMNS, "status", "item_count", "error")
 
 
 def fetch_live_feeds(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,7 +18,7 @@ from trendmill.runtime import cached, in_parallel, spread
 from trendmill.storage import specs
 from trendmill.storage.specs import ColumnSpec, TableSpec
 from trendmill.storage.warehouse import Warehouse
-from trendmill.streaming.merge import MergeRule, SilverMerge
+from trendmill.streaming.merge import SilverMerge, as_replay
 
 ORIGIN = ("ingestion_id", "region", "created_at")
 
@@ -62,8 +62,8 @@ def repair_landing(warehouse: Warehouse, feed: Feed) -> DataFrame:
 def requeue(merge: SilverMerge) -> int:
     """Put the quarantined payloads that can be repaired back into landing; return their number.
 
-    Each is requeued once. They are older than much of silver by now, so merge them with
-    ``only_if_newer``.
+    Each is requeued once. They are older than much of silver by now, so they are delivered as a
+    replay, which no merge lets overwrite newer data.
     """
     landing, quarantine = merge.landing, merge.quarantine
     head, unseen = landing.head(), landing.unseen_commits(quarantine)
@@ -73,7 +73,8 @@ def requeue(merge: SilverMerge) -> int:
     rows = repaired.where(f"{DOCUMENT} IS NOT NULL").selectExpr(
         *ORIGIN, f"{second_text(run_time)} AS ingestion_timestamp", "raw_json"
     )
-    return landing.append_if_any(rows, {quarantine.spec.name: unseen.stop - 1}, head)
+    notes = {quarantine.spec.name: unseen.stop - 1, **as_replay(head)}
+    return landing.append_if_any(rows, notes, head)
 
 
 def _judge(rows: DataFrame) -> DataFrame:
@@ -107,9 +108,8 @@ def repair_payloads(spark: SparkSession, tables: str) -> DataFrame:
 
 def requeue_quarantined(spark: SparkSession, tables: str) -> DataFrame:
     """In a sandbox, merge the videos, requeue and merge what was set aside, and return silver."""
-    warehouse = Warehouse.sandbox(spark, tables)
-    merge = SilverMerge(warehouse, VIDEOS)
+    merge = SilverMerge(Warehouse.sandbox(spark, tables), VIDEOS)
     merge.call().require_success()
     requeue(merge)
-    SilverMerge(warehouse, VIDEOS, MergeRule(only_if_newer=True)).call().require_success()
+    merge.call().require_success()
     return merge.silver.read()

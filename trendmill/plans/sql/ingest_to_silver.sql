@@ -1,3 +1,4 @@
+-- The argument is the time of the run.
 WITH answers AS {{answered_requests}},
 bronze AS (
     SELECT *, ingestion_timestamp AS created_at FROM {{stamped answers}}
@@ -9,7 +10,7 @@ bronze AS (
 copied AS (
     SELECT feed, ingestion_id, region, raw_json
     FROM bronze
-    WHERE {{is_new 'bronze_' || bronze.feed}} AND coalesce(created_at <= '2025-03-15', true)
+    WHERE {{is_new 'bronze_' || bronze.feed}} AND coalesce(created_at <= {{it}}, true)
 ),
 all_videos AS (FROM landing_videos UNION ALL BY NAME FROM copied WHERE feed = 'videos'),
 all_categories AS (FROM landing_categories UNION ALL BY NAME FROM copied WHERE feed = 'categories')

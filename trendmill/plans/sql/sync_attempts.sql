@@ -1,4 +1,5 @@
--- The ledger rows of the rehearsed sync without their ids and error texts.
+-- The ledger rows of a sync without their ids and error texts.
+-- The argument selects each listed table with the new_mark.
 WITH source AS (
     SELECT 'bronze_videos' AS name, created_at FROM bronze_videos
     UNION ALL SELECT 'bronze_categories', created_at FROM bronze_categories
@@ -6,10 +7,12 @@ WITH source AS (
     UNION ALL SELECT 'api_calls', created_at FROM api_calls
 )
 SELECT listed AS table_name, {{mark listed}} AS last_sync_time,
-    TIMESTAMP '2025-03-13' AS current_sync_time,
+    new_mark AS current_sync_time,
     (SELECT count(*) FROM source WHERE name = listed AND {{is_new name}}
-        AND coalesce(created_at <= '2025-03-13', true)) AS records_synced,
-    if(listed = 'no_such_table', 'FAILED', 'SUCCESS') AS status
-FROM unnest(
-    ['bronze_videos', 'bronze_categories', 'ingestion_audit', 'api_calls', 'no_such_table']
-) AS tables (listed)
+        AND coalesce(created_at <= new_mark, true)) AS records_synced,
+    if(
+        listed IN ('bronze_videos', 'bronze_categories', 'ingestion_audit', 'api_calls'),
+        'SUCCESS',
+        'FAILED'
+    ) AS status
+FROM ({{it}}) AS planned (listed, new_mark)

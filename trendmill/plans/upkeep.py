@@ -2,44 +2,54 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendmill.analytics.catalog import publish_catalog
 from trendmill.feeds import VIDEOS, Feed
 from trendmill.functions.aggregates import named
 from trendmill.operators.ranking import By
-from trendmill.operators.salted import gathered_by
+from trendmill.operators.salted import gathered_by, lookup_join
 from trendmill.operators.sightings import SIGHTING_ORDER, list_entries, sightings
+from trendmill.plans.inventory import existing_tables
 from trendmill.runtime import in_parallel, materialize, spread
 from trendmill.sources.tables import read_table
 from trendmill.storage import specs
+from trendmill.storage.catalog import database_name
+from trendmill.storage.commits import PLACE
 from trendmill.storage.daily import DailyTable
 from trendmill.storage.keyed import KeyedTable
-from trendmill.storage.specs import ColumnSpec, TableSpec
-from trendmill.storage.tables import Table
+from trendmill.storage.specs import TableSpec
 from trendmill.storage.warehouse import Warehouse
 
-RESPONSE_IDENTITY = ("ingestion_id", "region", "ingestion_timestamp", "raw_json")
-
 # One response may have been loaded under two run ids.
 SNAPSHOT_ORDER = (*SIGHTING_ORDER, By("ingestion_id", descending=True))
 
 
-def describe(table: Table) -> DataFrame:
-    """One row per column of a stored table: its place, its type and how full it is."""
-    rows = table.read()
-    columns = ", ".join(
-        f"struct('{name}' AS column_name, {position} AS position, '{data_type}' AS data_type,"
-        f" count(*) AS row_count, count({name}) AS filled_count)"
-        for position, (name, data_type) in enumerate(rows.dtypes, start=1)
-    )
-    return rows.selectExpr(f"array({columns}) AS columns").selectExpr(
-        f"'{table.spec.layer}' AS layer", f"'{table.spec.name}' AS table_name", "inline(columns)"
+def describe(warehouse: Warehouse, layers: Sequence[str]) -> DataFrame:
+    """Each column that Spark's catalog lists in the layers: its place, type and how full it is."""
+    spark = warehouse.spark
+
+    def columns_of(layer: str, table: str) -> DataFrame:
+        rows = spark.table(f"{database_name(warehouse.root, layer)}.{table}")
+        columns = ", ".join(
+            f"struct('{name}' AS column_name, {position} AS position, '{data_type}' AS data_type,"
+            f" count(*) AS row_count, count({name}) AS filled_count)"
+            for position, (name, data_type) in enumerate(rows.dtypes, start=1)
+        )
+        return rows.selectExpr(f"array({columns}) AS columns").selectExpr(
+            f"'{layer}' AS layer", f"'{table}' AS table_name", "inline(columns)"
+        )
+
+    described = (
+        columns_of(layer, table.name)
+        for layer in layers
+        for table in spark.catalog.listTables(database_name(warehouse.root, layer))
+        if not table.isTemporary
     )
+    return reduce(DataFrame.union, described)
 
 
 def ensure_tables(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,22 +66,28 @@ def ensure_tables(spark: SparkSession, tables: str) -> DataFrame:
 
     in_parallel(spark, copy, specs.CORE_TABLES)
     warehouse.ensure()
-    return reduce(DataFrame.union, (describe(warehouse.table(s)) for s in specs.CORE_TABLES))
+    return describe(warehouse, ["bronze", "silver", "gold"])
 
 
-def without_repeated_loads(bronze: DataFrame) -> DataFrame:
+def without_repeated_loads(located: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One row per distinct response, with the number of its ``copies``.
 
-    The copy created first is kept; the remaining columns break ties, nulls last.
+    The copy created first is kept; the remaining columns break ties, nulls last. The choice is made
+    on digests, and no payload is shuffled unless the repeated ones are too many to broadcast.
     """
-    others = [name for name in bronze.columns if name not in RESPONSE_IDENTITY]
+    others = [name for name in located.columns if name not in (*identity, PLACE)]
     order = sorted(others, key=lambda name: name != "created_at")
-    candidate = ", ".join(f"{name} IS NULL, {name}" for name in order)
-    return (
-        bronze.groupBy(*RESPONSE_IDENTITY)
-        .agg(*named(kept=f"min(struct({candidate}))", copies="count(*)"))
-        .selectExpr(*RESPONSE_IDENTITY, *(f"kept.{name}" for name in others), "copies")
+    candidate = "".join(f"{name} IS NULL, {name}, " for name in order)
+    response = [*(name for name in identity if name != "raw_json"), "_digest"]
+    rows = located.selectExpr("*", "unhex(sha2(raw_json, 256)) AS _digest")
+    repeats = rows.groupBy(*response).agg(
+        *named(_kept=f"min(struct({candidate}{PLACE})).{PLACE}", copies="count(*)")
+    )
+    repeats = materialize(repeats.where("copies > 1"), "repeated-loads")
+    kept = lookup_join(rows, repeats, response, PLACE, "left").where(
+        f"_kept IS NULL OR _kept = {PLACE}"
     )
+    return kept.selectExpr(*identity, *others, "coalesce(copies, 1) AS copies")
 
 
 def compact(warehouse: Warehouse, feed: Feed) -> KeyedTable:
@@ -79,18 +95,10 @@ def compact(warehouse: Warehouse, feed: Feed) -> KeyedTable:
 
     Bronze itself stays as it is.
     """
-    bronze = warehouse.bronze(feed)
-    spec = replace(
-        bronze.spec,
-        name=f"{bronze.spec.name}_compact",
-        comment=f"Each distinct response of the {feed.name} feed once",
-        columns=(*bronze.spec.columns, ColumnSpec("copies", "bigint", "Times it was loaded")),
-        key=RESPONSE_IDENTITY,
-    )
-    kept = without_repeated_loads(bronze.read()).selectExpr(
+    bronze, compacted = warehouse.bronze(feed), warehouse.table(specs.compact_bronze(feed))
+    kept = without_repeated_loads(bronze.located(bronze.head()), compacted.spec.key).selectExpr(
         "*", "CAST(created_at AS DATE) AS created_day"
     )
-    compacted = warehouse.table(spec)
     compacted.replace(gathered_by(kept, "created_day", "raw_json"))
     return compacted
 
@@ -121,14 +129,12 @@ def update_chart_history(warehouse: Warehouse) -> DailyTable:
     head, unseen = history.head(), history.unseen_commits(bronze)
     if not unseen:
         return history
-    entries = list_entries(spread(bronze.written(unseen)), *VIDEOS.columns)
-    rows = sightings(entries, order=SNAPSHOT_ORDER)
-    if head.number:
-        new = materialize(rows, "new-sightings")
-        days = [row.day for row in new.select("day").distinct().collect()]
-        stored = history.read(internal=True).where(F.col("day").isin(days))
-        rows = sightings(new.unionByName(stored), order=SNAPSHOT_ORDER)
-    history.replace_days(gathered_by(rows, "day", "song_id"), {bronze.spec.name: unseen[-1]}, head)
+
+    def settled(entries: DataFrame) -> DataFrame:
+        return gathered_by(sightings(entries, order=SNAPSHOT_ORDER), "day", "song_id")
+
+    new = settled(list_entries(spread(bronze.written(unseen)), *VIDEOS.columns))
+    history.add_to_days(new, settled, {bronze.spec.name: unseen[-1]}, head)
     return history
 
 
@@ -140,10 +146,11 @@ def video_snapshots(spark: SparkSession, tables: str) -> DataFrame:
 def maintain(warehouse: Warehouse) -> list[str]:
     """The daily upkeep: compact the keyed tables, then update the catalog and the chart history.
 
-    Returns the folders that no new read needs. They are left in place for the reads under way.
+    It may run beside the streams. Returns the folders that no new read needs, which are left in
+    place for the reads under way.
     """
-    keyed = [table for table in warehouse.tables() if isinstance(table, KeyedTable)]
+    keyed = [table for table in existing_tables(warehouse) if isinstance(table, KeyedTable)]
     in_parallel(warehouse.spark, KeyedTable.compact, keyed)
     publish_catalog(warehouse)
     update_chart_history(warehouse)
-    return [path for table in warehouse.tables() for path in table.superseded()]
+    return [path for table in existing_tables(warehouse) for path in table.superseded()]

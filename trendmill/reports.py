@@ -1,8 +1,8 @@
 """The reports and models that can be run by name. Each takes a session and a table location."""
 
-import inspect
 from collections.abc import Mapping
 from datetime import datetime
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +10,14 @@ from trendmill.analytics import catalog, channels, charts, history, regions, ske
 from trendmill.models import category, forecast, segments, survival
 from trendmill.monitoring import fetches, freshness, ledger, merges, quality, reconcile
 from trendmill.runtime import UsageError
+from trendmill.storage.warehouse import Warehouse
 
 REPORTS = {
     report.__name__: report
     for report in (
         fetches.fetch_counts,
         fetches.fetch_error_causes,
+        fetches.api_refusals,
         fetches.api_call_health,
         freshness.layer_freshness,
         freshness.bronze_load_delays,
@@ -25,6 +27,7 @@ REPORTS = {
         ledger.sync_summary,
         ledger.watermark_chain_check,
         ledger.sync_outages,
+        merges.task_history,
         merges.process_log_history,
         merges.process_log_health,
         reconcile.reconcile_bronze_landing,
@@ -60,14 +63,18 @@ REPORTS = {
         segments.cluster_channels,
     )
 }
+# These read what the jobs of a warehouse have recorded, which a folder of tables does not hold.
+WAREHOUSE_ONLY = (fetches.api_refusals, merges.task_history)
 
 
 def run_report(
     spark: SparkSession, location: str, name: str, settings: Mapping[str, str]
 ) -> DataFrame:
-    """Run a report with some of its parameters given as text, in the types of their defaults."""
-    parameters = list(inspect.signature(REPORTS[name]).parameters.values())[2:]
-    types = {parameter.name: type(parameter.default) for parameter in parameters}
+    """Run a report with some of its parameters given as text."""
+    if REPORTS[name] in WAREHOUSE_ONLY and not Warehouse(spark, location).is_set_up():
+        raise UsageError(f"{name} needs a warehouse, and {location} is none")
+    hints = list(get_type_hints(REPORTS[name]).items())[2:-1]
+    types = {parameter: (get_args(hint) or [hint])[0] for parameter, hint in hints}
     if unknown := settings.keys() - types.keys():
         raise UsageError(f"{name} has no parameter {', '.join(sorted(unknown))}")
     values = {

@@ -38,6 +38,7 @@ class RecordedApi:
             "coalesce(status, 'failed') AS status",
             "raw_json",
             "IF(status IS NULL, 'no response', error) AS error",
+            "CAST(NULL AS INT) AS http_status",
         )
 
 
@@ -66,9 +67,9 @@ class LiveApi:
             for feed in FEEDS
         )
         url = F.concat(F.coalesce(*feed_urls), F.url_encode("region"))
-        texts = ", ".join(f"{name} string" for name in ("feed", "region", *ANSWER_COLUMNS))
+        columns = (*requests.select(REQUEST_COLUMNS).dtypes, *ANSWER_COLUMNS.items())
         return (
             requests.repartition(self.tasks, *REQUEST_COLUMNS)
             .select(*REQUEST_COLUMNS, url.alias("url"))
-            .mapInArrow(self.client.answer_all, f"started_at timestamp_ntz, {texts}")
+            .mapInArrow(self.client.answer_all, ", ".join(map(" ".join, columns)))
         )

@@ -15,7 +15,9 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark import cloudpickle
 
-ANSWER_COLUMNS = ("status", "raw_json", "error")
+# ``raw_json`` is the body, of a refusal too. Only a refusal has an ``http_status``.
+ANSWER_COLUMNS = {"status": "string", "raw_json": "string", "error": "string", "http_status": "int"}
+ARROW_TYPES = {"string": pa.string(), "int": pa.int32()}
 # HTTP statuses after which the same request may well succeed.
 TRANSIENT_STATUSES = (429, 500, 502, 503, 504)
 ANSWERS_PER_BATCH = 256
@@ -38,20 +40,22 @@ class HttpClient:
     timeout_seconds: float = 30
     backoff_seconds: float = 1
 
-    def answer(self, url: str) -> tuple[str, str | None, str | None]:
+    def answer(self, url: str) -> tuple[str, str | None, str | None, int | None]:
         """The `ANSWER_COLUMNS` for one URL. Passing failures are tried again after a pause."""
         if not self.key:
-            return "failed", None, "no API key is set"
-        key, failure = quote_plus(self.key), None
-        for attempt in range(self.attempts):
+            return "failed", None, "no API key is set", None
+        for attempt in range(max(self.attempts, 1)):
             time.sleep(self.backoff_seconds * (2**attempt - 1))
             try:
-                return "success", self.get(f"{url}&key={key}", self.timeout_seconds), None
-            except (OSError, HTTPException, ValueError) as error:
-                failure = str(error).replace(key, "***")
-                if isinstance(error, HTTPError) and error.code not in TRANSIENT_STATUSES:
+                body = self.get(f"{url}&key={quote_plus(self.key)}", self.timeout_seconds)
+                return "success", body, None, None
+            except HTTPError as refusal:
+                failure = self._masked(_body(refusal)), self._masked(str(refusal)), refusal.code
+                if refusal.code not in TRANSIENT_STATUSES:
                     break
-        return "failed", None, failure
+            except (OSError, HTTPException, ValueError) as error:
+                failure = None, self._masked(str(error)), None
+        return "failed", *failure
 
     def answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace the ``url`` of each request by its answer, a few payloads at a time."""
@@ -60,10 +64,20 @@ class HttpClient:
                 for start in range(0, len(batch), ANSWERS_PER_BATCH):
                     part = batch.slice(start, ANSWERS_PER_BATCH)
                     answers = zip(*pool.map(self.answer, part["url"].to_pylist()), strict=True)
-                    for name, values in zip(ANSWER_COLUMNS, answers, strict=True):
-                        part = part.append_column(name, pa.array(values, pa.string()))
+                    for (name, kind), values in zip(ANSWER_COLUMNS.items(), answers, strict=True):
+                        part = part.append_column(name, pa.array(values, ARROW_TYPES[kind]))
                     yield part.drop_columns(["url"])
 
+    def _masked(self, text: str) -> str:
+        return text.replace(quote_plus(self.key), "***").replace(self.key, "***")
+
+
+def _body(refusal: HTTPError) -> str:
+    try:
+        return refusal.read().decode(errors="replace")
+    except (OSError, HTTPException):
+        return ""
+
 
 # The client travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.feeds import FEEDS
-from trendmill.runtime import spread
+from trendmill.runtime import UsageError, spread
 from trendmill.storage import specs
 from trendmill.storage.warehouse import Warehouse
 
@@ -14,9 +14,11 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One of the declared tables. Every report works on either kind of location through this."""
     spec = specs.DECLARED[name]
     warehouse = Warehouse(spark, location)
-    if warehouse.is_set_up():
-        return warehouse.table(spec).read()
-    return spark.read.schema(spec.ddl()).parquet(f"{location}/{name}.parquet")
+    if not warehouse.is_set_up():
+        return spark.read.schema(spec.ddl()).parquet(f"{location}/{name}.parquet")
+    if spec in specs.INPUT_TABLES and not warehouse.table(spec).exists():
+        raise UsageError(f"{location} has no table {name}; no job writes it, so take one over")
+    return warehouse.table(spec).read()
 
 
 def read_payloads(spark: SparkSession, location: str, name: str) -> DataFrame:

@@ -10,10 +10,8 @@ The file system must rename folders atomically, as streaming checkpoints require
 
 from __future__ import annotations
 
-import math
-import time
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -23,12 +21,12 @@ from trendmill.storage.folder import Folder
 
 COMMIT_KEY = "commit"
 NOTES_FILE = "_notes.json"
-# For this long after a listing, new commits are found by counting on from the last known one. After
-# that, its successors may have been superseded and have expired.
-LISTING_SECONDS = 60
 # The column for the commit that a row was read from, and its value in a scan of commit folders.
 COMMIT = "_commit"
 COMMIT_OF_FILE = rf"CAST(regexp_extract(_metadata.file_path, r'.*/{COMMIT_KEY}=(\d+)/') AS BIGINT)"
+# The column for a row's file and place in it, which are the same in every scan.
+PLACE = "_stored_at"
+PLACE_IN_FILE = "struct(_metadata.file_path, _metadata.row_index)"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -54,7 +52,6 @@ class Commits:
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
         self._known = Commit()
-        self._listed_at = -math.inf
 
     def __getitem__(self, number: int) -> Folder:
         return self.folder / f"{COMMIT_KEY}={number}"
@@ -62,23 +59,25 @@ class Commits:
     def numbers(self) -> list[int]:
         return sorted(map(int, self.folder.partitions(COMMIT_KEY)))
 
+    def get(self, number: int) -> Commit:
+        return Commit(number, self[number].read_json(NOTES_FILE)) if number else Commit()
+
     def head(self) -> Commit:
-        """The newest commit, or commit 0 if nothing was published yet."""
-        head, now = self._known, time.monotonic()
-        stale = now - self._listed_at > LISTING_SECONDS
-        number = max(self.numbers(), default=0) if stale else head.number
+        """The newest commit, or commit 0. It is found by counting on from the last one seen."""
+        head = self._known
+        number = head.number if self[head.number].exists() else max(self.numbers(), default=0)
         while self[number + 1].exists():
             number += 1
         if head.number != number:
-            head = self._known = Commit(number, self[number].read_json(NOTES_FILE))
-        if stale:
-            self._listed_at = now
+            head = self._known = self.get(number)
         return head
 
     def publish(self, files: Folder, after: Commit, notes: Mapping) -> Commit:
         """Make ``files`` the commit that follows ``after``, unless there already is one."""
-        commit = Commit(after.number + 1, {**after.notes, "rows": None, **notes})
+        commit = Commit(after.number + 1, {**after.notes, "rows": None, "size": None, **notes})
         files.write_json(NOTES_FILE, commit.notes)
+        if not after.number:
+            self.folder.make()
         try:
             files.rename(self[commit.number])
         except FileExistsError as error:
@@ -93,13 +92,3 @@ def staged(staging: Folder, rows: DataFrame, layout: Sequence[str] = ()) -> Iter
     with staging.draft() as files:
         write_parquet(rows, files.path, layout)
         yield files
-
-
-def declare(staging: Folder, folder: Folder, name: str, content: Mapping) -> None:
-    """Give ``folder`` a small JSON file, whole or not at all, unless it has one of that name."""
-    if (folder / name).exists():
-        return
-    folder.make()
-    with staging.draft() as draft, suppress(FileExistsError):
-        draft.write_json(name, content)
-        (draft / name).rename(folder / name)

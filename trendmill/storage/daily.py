@@ -1,10 +1,11 @@
 """Tables that are rewritten day by day."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Container, Mapping
 
 from pyspark.sql import DataFrame
 
-from trendmill.storage.commits import Commit
+from trendmill.storage.commits import COMMIT, Commit, staged
+from trendmill.storage.conform import conformed
 from trendmill.storage.folder import Folder
 from trendmill.storage.tables import Table
 
@@ -20,6 +21,34 @@ class DailyTable(Table):
         """Make ``rows`` all that their days hold, unless the table has changed since ``after``."""
         return self._write(rows, notes, after)
 
+    def add_to_days(
+        self,
+        rows: DataFrame,
+        settle: Callable[[DataFrame], DataFrame],
+        notes: Mapping,
+        after: Commit,
+    ) -> Commit:
+        """Add rows to their days. If those hold rows already, ``settle`` gets old and new ones."""
+        rows = conformed(rows, self.spec, self._clock())
+        with staged(self.staging, rows, self.spec.layout) as files:
+            known = _days(after).keys() & files.partitions(self.spec.partition)
+            if not known:
+                return self.publish(files, notes, after)
+            new = self.spark.read.schema(rows.schema).parquet(files.path)
+            return self._write(settle(new.unionByName(self.read_days(known, after))), notes, after)
+
+    def days_written(self, commits: Container[int]) -> set[str]:
+        """The days that these commits were the last to write."""
+        return {day for day, number in _days(self.head()).items() if number in commits}
+
+    def read_days(self, days: Container[str], head: Commit | None = None) -> DataFrame:
+        """The rows of these days, with internal columns. No other day's folder is even listed."""
+        held = _days(head or self.head()).items()
+        paths = [
+            (self._commits[n] / f"{self.spec.partition}={d}").path for d, n in held if d in days
+        ]
+        return self._scan(paths) if paths else self.written([])
+
     def publish(self, files: Folder, notes: Mapping, after: Commit) -> Commit:
         written = dict.fromkeys(files.partitions(self.spec.partition), after.number + 1)
         return super().publish(files, {**notes, "days": _days(after) | written}, after)
@@ -34,9 +63,12 @@ class DailyTable(Table):
         ]
 
     def _rows(self, head: Commit) -> DataFrame:
-        folders = (self._commits[n] / f"{self.spec.partition}={d}" for d, n in _days(head).items())
-        paths = [folder.path for folder in folders]
-        return self._scan(paths) if paths else self.written([])
+        return self.read_days(_days(head), head)
+
+    def _current_rows_sql(self) -> str:
+        day = self.spec.partition
+        newest = f"SELECT {day}, max({COMMIT}) AS {COMMIT} FROM stored GROUP BY {day}"
+        return f"SELECT * FROM stored SEMI JOIN ({newest}) USING ({day}, {COMMIT})"
 
 
 def _days(head: Commit) -> dict[str, int]:

@@ -68,8 +68,8 @@ class Folder:
         self.write_bytes(name, json.dumps(value, indent=1).encode())
 
     def write_bytes(self, name: str, content: bytes) -> None:
-        """Write a new small file. An existing one is never replaced."""
-        stream = self._files.create((self / name)._location, False)
+        """Write a small file into a folder that is not published yet."""
+        stream = self._files.create((self / name)._location, True)
         try:
             stream.write(content)
         finally:

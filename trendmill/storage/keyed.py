@@ -1,19 +1,22 @@
 """Tables that are changed by upserts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.storage.commits import COMMIT, Commit
-from trendmill.storage.tables import ChangeTable
+from trendmill.storage.commits import COMMIT, Commit, ConcurrentWriteError, staged
+from trendmill.storage.folder import Folder
+from trendmill.storage.tables import Table
 
 
-class KeyedTable(ChangeTable):
+class KeyedTable(Table):
     """A table in which the newest write of a key replaces the older rows of that key.
 
-    An upsert writes only the rows it is given, so its cost does not grow with the table. A read is
-    the snapshot, anti-joined to the changed keys, plus the changes.
+    Its rows are a *snapshot*, at first the base, and the *changes* after the commit that the
+    snapshot covers. An upsert writes only the rows it is given, so its cost does not grow with the
+    table. A read is the snapshot, anti-joined to the changed keys, plus the changes.
     """
 
     def upsert(
@@ -24,46 +27,108 @@ class KeyedTable(ChangeTable):
             after = after or self.head()
             if not after.number and not self.base:
                 return self.replace(rows, notes, after)
-            commit = self._write(rows, notes or {}, after)
-            self.fold_changes()
-        return commit
+            return self._write(rows, notes or {}, after)
 
     def replace(
         self, rows: DataFrame, notes: Mapping | None = None, after: Commit | None = None
     ) -> Commit:
         """Make ``rows`` the whole table."""
         after = after or self.head()
-        place = {"snapshot": after.number + 1, "changes_from": after.number + 2}
-        return self._write(rows, {**(notes or {}), **place}, after)
+        return self._write(rows, {**(notes or {}), "covers": after.number}, after)
+
+    def publish(self, files: Folder, notes: Mapping, after: Commit) -> Commit:
+        """Like `Table.publish`, but a compaction changes no row and so overtakes no writer."""
+        while _last_change(head := self.head()) == _last_change(after):
+            own = {"covers": head.number} if "covers" in notes else {}
+            with suppress(ConcurrentWriteError):
+                return self._follow(head, files, {**notes, **own, "last_change": head.number + 1})
+        raise ConcurrentWriteError(f"Another writer changed {self.folder.path}")
 
     def compact(self) -> Commit:
-        """Rewrite snapshot and changes as a new snapshot, so that reads are plain scans again."""
-        head = self.head()
-        _, changes = self._in_use(head)
-        return self.replace(self._rows(head), after=head) if changes else head
+        """Rewrite snapshot and changes as a new snapshot, so that reads are plain scans again.
+
+        Changes that are published meanwhile stay on top of it. If another snapshot is, this one
+        is not needed any more.
+        """
+        seen = self.head()
+        snapshot, changes = _in_use(seen)
+        if not changes:
+            return seen
+        with staged(self.staging, self._rows(seen), self.spec.layout) as files:
+            while _in_use(head := self.head())[0] == snapshot:
+                notes = {"covers": seen.number, "size": head.notes.get("size")}
+                with suppress(ConcurrentWriteError):
+                    return self._follow(head, files, notes)
+        return head
+
+    def size(self, head: Commit) -> int:
+        """The number of rows as of a commit. They are counted unless its writer noted them."""
+        noted = head.notes.get("size")
+        return self._rows(head).count() if noted is None else noted
 
     def count_known(self, rows: DataFrame) -> int:
         """How many distinct keys of ``rows`` the table holds. Only its key columns are scanned."""
-        key = list(self.spec.key)
-        every_version = super()._rows(self.head())
+        key, (snapshot, changes) = list(self.spec.key), _in_use(self.head())
+        every_version = self.written([snapshot, *changes])
         return every_version.selectExpr(*key).join(rows, key, "semi").distinct().count()
 
+    def superseded(self) -> list[str]:
+        covered = self.head().notes.get("covers", 0)
+        return [self._commits[n].path for n in self._commits.numbers() if n <= covered]
+
+    def _follow(self, head: Commit, files: Folder, notes: Mapping) -> Commit:
+        if "covers" not in notes:
+            return super().publish(files, notes, head)
+        commit = super().publish(files, {**notes, "snapshot": head.number + 1}, head)
+        if self.entry.exists():
+            self.register()
+            self.entry.refresh()
+        return commit
+
     def _rows(self, head: Commit) -> DataFrame:
-        snapshot, changes = self._in_use(head)
+        snapshot, changes = _in_use(head)
         kept = self.written([snapshot])
         if not changes:
             return kept
-        equals = "<=>" if self.spec.null_keys_match else "="
-        same_key = " AND ".join(f"kept.{name} {equals} changed.{name}" for name in self.spec.key)
         changed = self.written(changes)
-        kept = kept.alias("kept").join(changed.alias("changed"), F.expr(same_key), "anti")
-        return kept.union(changed if len(changes) == 1 else self._changed_rows(changes))
+        kept = kept.alias("kept").join(changed.alias("changed"), F.expr(self._same_key), "anti")
+        if len(changes) > 1:
+            aged = self.written(changes, numbered=True).selectExpr("*", f"{self._age} AS _age")
+            changed = aged.where("_age = 1").drop("_age", COMMIT)
+        return kept.union(changed)
+
+    def _current_rows_sql(self) -> str:
+        notes = self.head().notes
+        snapshot, covered = notes.get("snapshot", 0), notes.get("covers", 0)
+        changes = f"(SELECT * FROM stored WHERE {COMMIT} > {covered} AND {COMMIT} <> {snapshot})"
+        return f"""
+            SELECT *, 1 AS _age FROM (SELECT * FROM stored WHERE {COMMIT} = {snapshot}) AS kept
+            ANTI JOIN {changes} AS changed ON {self._same_key}
+            UNION ALL
+            SELECT * FROM (SELECT *, {self._age} AS _age FROM {changes}) WHERE _age = 1"""
+
+    @property
+    def _same_key(self) -> str:
+        equals = "<=>" if self.spec.null_keys_match else "="
+        return " AND ".join(f"kept.{name} {equals} changed.{name}" for name in self.spec.key)
 
-    def _changed_rows(self, changes: range) -> DataFrame:
+    @property
+    def _age(self) -> str:
+        """1 for the newest change of each key."""
         groups = list(self.spec.key)
         if not self.spec.null_keys_match:
             keyless = " OR ".join(f"{name} IS NULL" for name in self.spec.key)
             groups.append(f"IF({keyless}, {COMMIT}, NULL)")
-        age = f"rank() OVER (PARTITION BY {', '.join(groups)} ORDER BY {COMMIT} DESC)"
-        aged = self.written(changes, numbered=True).selectExpr("*", f"{age} AS _age")
-        return aged.where("_age = 1").drop("_age", COMMIT)
+        return f"rank() OVER (PARTITION BY {', '.join(groups)} ORDER BY {COMMIT} DESC)"
+
+
+def _in_use(head: Commit) -> tuple[int, Sequence[int]]:
+    """The commit that holds the snapshot, and those that hold the changes on top of it."""
+    snapshot, covered = head.notes.get("snapshot", 0), head.notes.get("covers", 0)
+    return snapshot, [
+        number for number in range(covered + 1, head.number + 1) if number != snapshot
+    ]
+
+
+def _last_change(head: Commit) -> int:
+    return head.notes.get("last_change", 0)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from trendmill.feeds import FEEDS, VIDEOS, Feed
-from trendmill.functions.text import quoted_name
+from trendmill.functions.text import quoted_name, text_literal
 
 TIME = "timestamp_ntz"
 # As a column's default: the warehouse clock's time at the moment of the write.
@@ -24,9 +24,9 @@ class ColumnSpec:
     default: str = "NULL"
     internal: bool = False
 
-    def ddl(self) -> str:
-        comment = f' COMMENT "{self.comment}"' if self.comment else ""
-        return f"{quoted_name(self.name)} {self.data_type}{comment}"
+    def ddl(self, typed: bool = True) -> str:
+        comment = f" COMMENT {text_literal(self.comment)}" if self.comment else ""
+        return f"{quoted_name(self.name)} {self.data_type if typed else ''}{comment}"
 
 
 @dataclass(frozen=True)
@@ -49,12 +49,6 @@ class TableSpec:
     key: tuple[str, ...] = ()
     null_keys_match: bool = False
 
-    @classmethod
-    def from_dict(cls, stored: Mapping) -> TableSpec:
-        """The reverse of ``dataclasses.asdict``, after a passage through JSON."""
-        columns = tuple(ColumnSpec(**column) for column in stored["columns"])
-        return cls(**{**stored, "columns": columns, "key": tuple(stored["key"])})
-
     @property
     def layout(self) -> list[str]:
         """The columns that the table's files are put into folders by."""
@@ -101,25 +95,35 @@ def bronze(feed: Feed) -> TableSpec:
     )
 
 
-def landing(source_table: str, columns: Iterable[str]) -> TableSpec:
-    """The all-text copy of a source table. Only the copies of bronze are named after a feed."""
-    feed_names = {bronze(feed).name: f"landing_{feed.name}" for feed in FEEDS}
+def compact_bronze(feed: Feed) -> TableSpec:
+    loaded = bronze(feed)
+    return replace(
+        loaded,
+        name=f"{loaded.name}_compact",
+        comment=f"Each distinct response of the {feed.name} feed once",
+        columns=(*loaded.columns, ColumnSpec("copies", "bigint", "Times it was loaded")),
+        key=("ingestion_id", "region", "ingestion_timestamp", "raw_json"),
+    )
+
+
+def landing(source_table: str, columns: Iterable[str], feed: Feed | None = None) -> TableSpec:
+    """The all-text copy of a source table. If that holds a ``feed``, the feed's merge reads it."""
     return TableSpec(
         "landing",
-        feed_names.get(source_table, f"landed_{source_table}"),
-        f"All-text copy of {source_table}",
+        f"landing_{feed.name}" if feed else f"landed_{source_table}",
+        f"All-text copy of {f'the {feed.name} feed' if feed else source_table}",
         tuple(ColumnSpec(name) for name in columns),
     )
 
 
 def feed_landing(feed: Feed) -> TableSpec:
-    return landing(bronze(feed).name, bronze(feed).names())
+    return landing(bronze(feed).name, bronze(feed).names(), feed)
 
 
 def silver(feed: Feed, key: tuple[str, ...] = ()) -> TableSpec:
     """The feed's current state. A key other than the feed's own names a table of its own."""
     key = key or (feed.key,)
-    suffix = "" if key == (feed.key,) else "_by_" + "_".join(key)
+    suffix = "" if key == (feed.key,) else "_by_" + "_and_".join(key)
     return TableSpec(
         "silver",
         f"silver_{feed.name}{suffix}",
@@ -208,6 +212,9 @@ FETCH_OUTCOMES = TableSpec(
         item_count="int",
         error="string",
         raw_json="string",
+        http_status="int",
+        reason="string",
+        message="string",
     ),
 )
 
@@ -269,19 +276,22 @@ PROCESS_LOG = TableSpec(
 MERGE_HISTORY = TableSpec(
     "silver",
     "merge_history",
-    "One row per batch that a merge consumed",
+    "One row per run of a merge that found rows, whether it succeeded or not",
     (
         ColumnSpec("task_name", comment="Merge that ran"),
         ColumnSpec("log_id", "bigint", "Its row in the process log"),
-        ColumnSpec("status", comment="Always SUCCESS: a failed merge consumes nothing"),
+        ColumnSpec("status", comment="SUCCESS, or FAILED if the batch stayed pending"),
         ColumnSpec("landing_commit", "bigint", "Last landing commit in the batch"),
         ColumnSpec("oldest_created", comment="Smallest created_at in the batch"),
         ColumnSpec("input_rows", "bigint", "Landing rows in the batch"),
         ColumnSpec("set_aside", "bigint", "Payloads and items that went to quarantine"),
         ColumnSpec("rows_inserted", "bigint", "Rows with a key that silver lacked"),
         ColumnSpec("rows_updated", "bigint", "Rows that replaced a silver row"),
+        ColumnSpec("silver_rows", "bigint", "Rows of silver after the run"),
+        ColumnSpec("error_message", comment="Why the run failed"),
         ColumnSpec("started_at", TIME, "Start of the merge"),
     ),
+    key=("log_id",),
 )
 
 CHART_HISTORY = daily(
@@ -295,7 +305,17 @@ CHART_HISTORY = daily(
     ),
 )
 
-LAYERS = ("bronze", "landing", "silver", "gold", "quarantine", "state")
+LAYERS = {
+    "bronze": "Responses as they were loaded, and the records of loads and syncs",
+    "landing": "All-text copies of synced tables",
+    "silver": "The latest typed state of each video and category, and the records of merges",
+    "gold": "The chart history, the video catalog and the live views",
+    "quarantine": "Records that could not be merged",
+    "state": "What the tables of the other layers are computed from",
+}
+
+# Tables that no job writes. A warehouse has them only if it was given them.
+INPUT_TABLES = (RUN_SETTINGS, API_RESPONSES, API_CALLS)
 
 # What a new warehouse is set up with. Other tables appear with their first write.
 CORE_TABLES = (

@@ -6,30 +6,28 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import asdict
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 
 from trendmill.functions.aggregates import named
-from trendmill.functions.text import error_text
-from trendmill.runtime import Clock, log
+from trendmill.runtime import Clock
+from trendmill.storage.catalog import CatalogEntry
 from trendmill.storage.commits import (
     COMMIT,
     COMMIT_KEY,
     COMMIT_OF_FILE,
+    PLACE,
+    PLACE_IN_FILE,
     Commit,
     Commits,
     ConcurrentWriteError,
-    declare,
     staged,
 )
 from trendmill.storage.conform import conformed, numbered_records, parquet_file, with_ids
 from trendmill.storage.folder import Folder
 from trendmill.storage.specs import TableSpec
 
-DECLARATION_FILE = "_table.json"
 STAGING_FOLDER = "staging"
 
 
@@ -46,19 +44,27 @@ class Table(ABC):
         self.base = base
         self.folder = root / spec.layer / spec.name
         self.staging = root / STAGING_FOLDER
+        self.entry = CatalogEntry(root, spec, base)
         self._commits = Commits(self.folder)
         self._clock = clock
         self._lock = threading.RLock()
 
-    def create(self) -> None:
-        """Store the table's declaration, with its types and comments, unless it exists."""
-        declare(self.staging, self.folder, DECLARATION_FILE, asdict(self.spec))
+    def register(self) -> None:
+        """Enter the table in Spark's catalog, with its types and comments."""
+        self.entry.create(self._current_rows_sql())
+
+    def exists(self) -> bool:
+        """Whether the table was taken over or has been written to."""
+        return bool(self.base or self.head().number)
 
     def stored_columns(self) -> list[str] | None:
-        """The column names that the table was created with, or None if it does not exist."""
-        if spec := stored_spec(self.folder):
-            return spec.names()
-        return self.spark.read.parquet(self.base).columns if self.base else None
+        """The column names of the table's files, or None if it has none."""
+        if not self.exists():
+            return None
+        return self.spark.read.parquet(self.base or self._commits[self.head().number].path).columns
+
+    def commit(self, number: int) -> Commit:
+        return self._commits.get(number)
 
     def head(self) -> Commit:
         """The newest commit, or commit 0 if nothing was written yet."""
@@ -97,18 +103,40 @@ class Table(ABC):
         ``after`` is the commit that the writer worked from. If that is no longer the newest, the
         writer gets a `ConcurrentWriteError`.
         """
-        if not after.number:
-            self.create()
         return self._commits.publish(files, after, notes)
 
-    @abstractmethod
+    def put(self, records: Sequence[Mapping], notes: Mapping | None = None) -> Commit:
+        """Publish a few complete bookkeeping records, giving ids to those that have none.
+
+        They are written without a Spark job, so a failure can be logged even when no executor is
+        left. Jobs may share such a table: a writer that is overtaken tries again. The ``notes``
+        count progress, so none of them is ever lowered.
+        """
+        with self._lock:
+            while True:
+                with suppress(ConcurrentWriteError):
+                    return self._put(records, notes or {}, self.head())
+
     def superseded(self) -> list[str]:
-        """Folders that new reads no longer need, for the storage's retention policy to expire."""
+        """Folders that new reads no longer need, for the storage to expire, the oldest first."""
+        return []
 
     @abstractmethod
     def _rows(self, head: Commit) -> DataFrame:
         """The table's rows as of a commit, with internal columns."""
 
+    def _current_rows_sql(self) -> str | None:
+        """What `_rows` does, as SQL over ``stored``, the rows of all files; None if all count."""
+        return None
+
+    def _put(self, records: Sequence[Mapping], notes: Mapping, after: Commit) -> Commit:
+        facts = {name: max(value, after.notes.get(name, value)) for name, value in notes.items()}
+        if identity := self.spec.identity:
+            records, facts["last_id"] = numbered_records(records, identity, self._last_id(after))
+        with self.staging.draft() as files:
+            files.write_bytes("records.parquet", parquet_file(records, self.spec))
+            return self.publish(files, {**facts, "rows": len(records)}, after)
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.spec.ddl(internal=True))
         if self.spec.partition:
@@ -146,66 +174,7 @@ class Table(ABC):
         return self.written([0]).selectExpr(f"coalesce(max({self.spec.identity}), 0)").first()[0]
 
 
-class ChangeTable(Table):
-    """A table whose rows are a *snapshot*, at first the base, and the *changes* published since."""
-
-    # Once there are this many small changes, they are rewritten as one.
-    MAX_CHANGES = 24
-
-    def superseded(self) -> list[str]:
-        snapshot, changes = self._in_use(self.head())
-        unused = (n for n in self._commits.numbers() if n < changes.start and n != snapshot)
-        return [self._commits[number].path for number in unused]
-
-    def put(self, records: Sequence[Mapping], notes: Mapping | None = None) -> Commit:
-        """Publish a few complete bookkeeping records, giving ids to those that have none.
-
-        They are written without a Spark job, so a failure can be logged even when no executor is
-        left. Jobs may share such a table: a writer that is overtaken tries again.
-        """
-        with self._lock:
-            while True:
-                with suppress(ConcurrentWriteError):
-                    commit = self._put(records, notes or {}, self.head())
-                    self.fold_changes()
-                    return commit
-
-    def fold_changes(self) -> None:
-        """Rewrite the changes as one once there are `MAX_CHANGES`; the snapshot is not touched.
-
-        This only keeps reads cheap, so a failure is logged and left to the next writer.
-        """
-        head = self.head()
-        _, changes = self._in_use(head)
-        if len(changes) >= self.MAX_CHANGES:
-            try:
-                self._write(self._changed_rows(changes), {"changes_from": head.number + 1}, head)
-            except Exception as error:
-                log.warning("Folding %s failed: %s", self.spec.name, error_text(error))
-
-    def _rows(self, head: Commit) -> DataFrame:
-        snapshot, changes = self._in_use(head)
-        return self.written([snapshot, *changes])
-
-    def _changed_rows(self, changes: range) -> DataFrame:
-        return self.written(changes)
-
-    def _put(self, records: Sequence[Mapping], notes: Mapping, after: Commit) -> Commit:
-        facts = {"rows": len(records)}
-        if identity := self.spec.identity:
-            records, facts["last_id"] = numbered_records(records, identity, self._last_id(after))
-        with self.staging.draft() as files:
-            files.write_bytes("records.parquet", parquet_file(records, self.spec))
-            return self.publish(files, {**notes, **facts}, after)
-
-    @staticmethod
-    def _in_use(head: Commit) -> tuple[int, range]:
-        """The commit that holds the snapshot, and those that hold the changes since."""
-        first_change = head.notes.get("changes_from", 1)
-        return head.notes.get("snapshot", 0), range(first_change, head.number + 1)
-
-
-class AppendTable(ChangeTable):
+class AppendTable(Table):
     """A table that only gains rows. One that is filled by `append` can be read as a stream."""
 
     def append(
@@ -242,34 +211,31 @@ class AppendTable(ChangeTable):
         """The rows that were appended after a commit; after commit 0, all but the base."""
         return self.written(range(commit + 1, self.head().number + 1))
 
-    def days_written(self, commits: Sequence[int]) -> set[date]:
-        """The values of the partition column in these commits, from folder names alone."""
-        days = (self._commits[number].partitions(self.spec.partition) for number in commits)
-        return {date.fromisoformat(day) for day in set().union(*days) if day[0].isdigit()}
+    def located(self, head: Commit) -> DataFrame:
+        """The rows as of a commit, each with the `PLACE` that tells it from its copies."""
+        paths = [self._commits[number + 1].path for number in range(head.number)]
+        reader = self.spark.read.schema(self.spec.ddl()).option("recursiveFileLookup", True)
+        rows = reader.parquet(*paths, *filter(None, [self.base]))
+        return rows.selectExpr("*", f"{PLACE_IN_FILE} AS {PLACE}")
+
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """All rows, present and future, as a stream with about ``batch_bytes`` of files a batch."""
+
+        def files(path: str) -> DataFrame:
+            limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+            reader = self.spark.readStream.schema(self.spec.ddl())
+            return reader.options(recursiveFileLookup=True, **limit).parquet(path)
 
-    def stream(self) -> DataFrame:
-        """All rows, present and future, as a streaming frame with the `COMMIT` of each."""
         self.folder.make()
-        rows = (
-            self.spark.readStream.schema(self.spec.ddl())
-            .option("recursiveFileLookup", True)
-            .parquet(self.folder.path)
-            .selectExpr("*", f"{COMMIT_OF_FILE} AS {COMMIT}")
-        )
         if not self.base:
-            return rows
+            return files(self.folder.path)
         # A file stream takes a single file only if it is written as a pattern.
         parent, name = self.base.rsplit("/", 1)
-        base = self.spark.readStream.schema(self.spec.ddl()).parquet(f"{parent}/{{{name}}}")
-        return base.selectExpr("*", f"0L AS {COMMIT}").select(rows.columns).union(rows)
+        return files(f"{parent}/{{{name}}}").union(files(self.folder.path))
+
+    def _rows(self, head: Commit) -> DataFrame:
+        return self.written(range(head.number + 1))
 
     def _refuse_unknown_columns(self, rows: DataFrame) -> None:
         if unknown := [name for name in rows.columns if name not in self.spec.names(True)]:
             raise ValueError(f"{self.spec.name} has no column {', '.join(unknown)}")
-
-
-def stored_spec(folder: Folder) -> TableSpec | None:
-    """The declaration that the table in a folder was created with, if there is one."""
-    if (folder / DECLARATION_FILE).exists():
-        return TableSpec.from_dict(folder.read_json(DECLARATION_FILE))
-    return None

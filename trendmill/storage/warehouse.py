@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Container, Mapping
+from collections.abc import Container, Iterable, Mapping
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from trendmill.feeds import Feed
-from trendmill.functions.text import quoted_name
-from trendmill.runtime import Clock, UsageError, in_parallel, scratch_path, utc_now
+from trendmill.runtime import Clock, UsageError, scratch_path, utc_now
 from trendmill.storage import specs
-from trendmill.storage.commits import declare
+from trendmill.storage.catalog import create_database
 from trendmill.storage.daily import DailyTable
 from trendmill.storage.folder import Folder
 from trendmill.storage.keyed import KeyedTable
 from trendmill.storage.specs import TableSpec
-from trendmill.storage.tables import STAGING_FOLDER, AppendTable, stored_spec
+from trendmill.storage.tables import STAGING_FOLDER, AppendTable
 
 AnyTable = AppendTable | DailyTable | KeyedTable
 
@@ -74,12 +73,16 @@ class Warehouse:
     def is_set_up(self) -> bool:
         return (self.root / SETTINGS_FILE).exists()
 
-    def ensure(self) -> None:
-        """Create the layers and their core tables where they are absent. Nothing is dropped."""
+    def ensure(self, tables: Iterable[TableSpec] = specs.CORE_TABLES) -> None:
+        """Create the layers and the tables in Spark's catalog where absent. Nothing is dropped."""
         for layer in specs.LAYERS:
-            (self.root / layer).make()
-        in_parallel(self.spark, lambda spec: self.table(spec).create(), specs.CORE_TABLES)
-        declare(self.root / STAGING_FOLDER, self.root, SETTINGS_FILE, {"base": self.base})
+            create_database(self.root, layer)
+        for spec in tables:
+            self.table(spec).register()
+        if not self.is_set_up():
+            with (self.root / STAGING_FOLDER).draft() as draft, suppress(FileExistsError):
+                draft.write_json(SETTINGS_FILE, {"base": self.base})
+                (draft / SETTINGS_FILE).rename(self.root / SETTINGS_FILE)
 
     def table(self, spec: TableSpec) -> AnyTable:
         with self._lock:
@@ -88,21 +91,6 @@ class Warehouse:
                 self._tables[spec] = kind(self.root, spec, self.clock, self.base.get(spec.name))
             return self._tables[spec]
 
-    def tables(self) -> list[AnyTable]:
-        """Every table that was created here or taken over from the base, by name."""
-        found = {name: spec for name, spec in specs.DECLARED.items() if name in self.base}
-        for layer in specs.LAYERS:
-            for name in (self.root / layer).names():
-                if spec := stored_spec(self.root / layer / name):
-                    found[name] = spec
-        return [self.table(found[name]) for name in sorted(found)]
-
-    def register_views(self) -> None:
-        """Make each table, as it is now, available to Spark SQL with its column comments."""
-        for table in self.tables():
-            commented = table.read().to(StructType.fromDDL(table.spec.ddl()))
-            commented.createOrReplaceTempView(quoted_name(table.spec.name))
-
     def bronze(self, feed: Feed) -> AppendTable:
         return self.table(specs.bronze(feed))
 

@@ -14,7 +14,7 @@ from trendmill.functions.times import slot_start
 from trendmill.operators.merge import upserts
 from trendmill.operators.ranking import By, first_per_key
 from trendmill.operators.salted import lookup_join
-from trendmill.operators.sightings import SIGHTING_ORDER, sightings
+from trendmill.operators.sightings import SIGHTING_ORDER
 from trendmill.sources.tables import read_table
 from trendmill.storage import specs
 from trendmill.storage.commits import staged
@@ -51,17 +51,14 @@ class RegionWindows(LiveView):
         refresh_days(self.result, self.store(entries), self._windows)
 
     @staticmethod
-    def _windows(entries: DataFrame) -> DataFrame:
-        return (
-            sightings(entries)
-            .groupBy("day", "region", *named(window_start=slot_start("seen_at", WINDOW_HOURS)))
-            .agg(
-                *named(
-                    sightings="count(*)",
-                    videos="count(DISTINCT song_id)",
-                    channels="count(DISTINCT channel_id)",
-                    max_views="max(song_view_count)",
-                )
+    def _windows(seen: DataFrame) -> DataFrame:
+        window = named(window_start=slot_start("seen_at", WINDOW_HOURS))
+        return seen.groupBy("day", "region", *window).agg(
+            *named(
+                sightings="count(*)",
+                videos="count(DISTINCT song_id)",
+                channels="count(DISTINCT channel_id)",
+                max_views="max(song_view_count)",
             )
         )
 
@@ -91,7 +88,7 @@ class VideoLifetimes(LiveView):
         ),
         key=("song_id",),
     )
-    days_spec = daily(
+    state_spec = daily(
         "state",
         "video_lifetimes_days",
         "Each video's chart record of one day",
@@ -106,23 +103,19 @@ class VideoLifetimes(LiveView):
     )
 
     def absorb(self, entries: Mapping[Feed, DataFrame]) -> None:
-        days = self.warehouse.table(self.days_spec)
+        days = self.warehouse.table(self.state_spec)
         refresh_days(days, self.store(entries), self._days)
         refresh_keys(self.result, days, self._lifetimes)
 
     @staticmethod
-    def _days(entries: DataFrame) -> DataFrame:
-        return (
-            sightings(entries)
-            .groupBy("song_id", "day")
-            .agg(
-                *named(
-                    debut="min(struct(seen_at, region))",
-                    best="min(struct(position, seen_at))",
-                    last_seen="max(seen_at)",
-                    regions="collect_set(region)",
-                    peak_views="max(song_view_count)",
-                )
+    def _days(seen: DataFrame) -> DataFrame:
+        return seen.groupBy("song_id", "day").agg(
+            *named(
+                debut="min(struct(seen_at, region))",
+                best="min(struct(position, seen_at))",
+                last_seen="max(seen_at)",
+                regions="collect_set(region)",
+                peak_views="max(song_view_count)",
             )
         )
 
@@ -164,7 +157,7 @@ class TrendingSpells(LiveView):
         ),
         key=("region", "song_id"),
     )
-    stretches_spec = daily(
+    state_spec = daily(
         "state",
         "trending_spells_stretches",
         "A video's sightings in a region within half a day",
@@ -172,22 +165,19 @@ class TrendingSpells(LiveView):
     )
 
     def absorb(self, entries: Mapping[Feed, DataFrame]) -> None:
-        stretches = self.warehouse.table(self.stretches_spec)
+        stretches = self.warehouse.table(self.state_spec)
         refresh_days(stretches, self.store(entries), self._stretches)
         refresh_keys(self.result, stretches, self._spells)
 
     @staticmethod
-    def _stretches(entries: DataFrame) -> DataFrame:
-        return (
-            sightings(entries)
-            .groupBy("day", "region", "song_id", *named(half_day=slot_start("seen_at", 12)))
-            .agg(
-                *named(
-                    spell_start="min(seen_at)",
-                    spell_end="max(seen_at)",
-                    sightings="count(*)",
-                    best_position="min(position)",
-                )
+    def _stretches(seen: DataFrame) -> DataFrame:
+        half_day = named(half_day=slot_start("seen_at", 12))
+        return seen.groupBy("day", "region", "song_id", *half_day).agg(
+            *named(
+                spell_start="min(seen_at)",
+                spell_end="max(seen_at)",
+                sightings="count(*)",
+                best_position="min(position)",
             )
         )
 
@@ -238,10 +228,8 @@ class CategoryJoin(LiveView):
     @staticmethod
     def _joined(videos: DataFrame, categories: DataFrame) -> DataFrame:
         same_list = ["region", "seen_at", "category_id"]
-        titles = sightings(categories, CATEGORIES).selectExpr(
-            *same_list, "category_title", "true AS matched"
-        )
-        numbered = sightings(videos).withColumn("category_id", F.expr(integer("category_id")))
+        titles = categories.selectExpr(*same_list, "category_title", "true AS matched")
+        numbered = videos.withColumn("category_id", F.expr(integer("category_id")))
         # Both sides are shuffled for this join, so adaptive execution can split a hot category.
         return numbered.join(titles, same_list, "left").fillna(False, "matched")
 
@@ -269,7 +257,7 @@ class ChannelTotals(LiveView):
         key=("channel_id",),
         null_keys_match=True,
     )
-    states_spec = TableSpec(
+    state_spec = TableSpec(
         "state",
         "channel_totals_videos",
         "The latest sighting of each video",
@@ -293,7 +281,7 @@ class ChannelTotals(LiveView):
         return super().read().where("videos > 0")
 
     def absorb(self, entries: Mapping[Feed, DataFrame]) -> None:
-        states, key = self.warehouse.table(self.states_spec), self.states_spec.key
+        states, key = self.warehouse.table(self.state_spec), self.state_spec.key
         winners = first_per_key(entries[VIDEOS], key, self.current_first)
         with staged(states.staging, winners) as files:
             latest = states.spark.read.schema(winners.schema).parquet(files.path)

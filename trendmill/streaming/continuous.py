@@ -5,11 +5,9 @@ from __future__ import annotations
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendmill.feeds import CATEGORIES, FEEDS, VIDEOS, Feed
-from trendmill.operators.ordered import along_order
-from trendmill.operators.ranking import By
+from trendmill.monitoring.merges import merge_runs
 from trendmill.runtime import control_rows, in_parallel
 from trendmill.sources.tables import read_table
 from trendmill.storage import specs
@@ -27,22 +25,6 @@ CALL_COLUMNS = {
 }
 
 
-def merge_runs(history: DataFrame, task_name: str) -> DataFrame:
-    """The recorded runs of one merge, numbered from the newest."""
-    runs = history.where(F.col("task_name") == task_name)
-    newest_first = [By("landing_commit", descending=True)]
-    return along_order(runs, [], newest_first, running={"recency": "1"}).selectExpr(
-        "CAST(recency AS INT) AS recency",
-        "task_name",
-        "left(oldest_created, 10) AS delivery",
-        "status",
-        "input_rows",
-        "rows_inserted",
-        "rows_updated",
-        "started_at",
-    )
-
-
 def continuous_merge_videos(spark: SparkSession, tables: str) -> DataFrame:
     """Silver videos after each day's landing rows were merged as they arrived."""
     return _replayed(spark, tables, VIDEOS).silver.read()
@@ -62,7 +44,7 @@ def merge_if_newer(spark: SparkSession, tables: str, deliveries: int = 2) -> Dat
 def trigger_history(spark: SparkSession, tables: str) -> DataFrame:
     """The stored history of the continuous video merge, one row per day's delivery."""
     merge = _replayed(spark, tables, VIDEOS)
-    return merge_runs(merge.history.read(), merge.name).orderBy("recency")
+    return merge_runs(merge.history.read(), merge.name).drop("silver_rows", "error_message")
 
 
 def refine_strict(spark: SparkSession, tables: str) -> DataFrame:

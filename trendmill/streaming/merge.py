@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Observation
 
@@ -24,7 +24,7 @@ from trendmill.operators.screen import (
 )
 from trendmill.runtime import log, spread
 from trendmill.storage import specs
-from trendmill.storage.commits import COMMIT, Commit, staged
+from trendmill.storage.commits import COMMIT, Commit, ConcurrentWriteError, staged
 from trendmill.storage.folder import Folder
 from trendmill.storage.warehouse import Warehouse
 from trendmill.streaming.batches import StreamingJob
@@ -32,10 +32,10 @@ from trendmill.streaming.process_log import IDLE_NOTE, Call, ProcessLog
 
 # The note in which silver and quarantine keep the last landing commit that they reflect.
 COVERED = "landing_commit"
+# The note in which a landing table lists its commits of old rows that come a second time.
+REPLAYS = "replays"
 # What is measured on a batch's screened rows while they are written.
 BATCH_FACTS = {
-    COVERED: f"max({COMMIT})",
-    "commits": f"to_json(collect_set({COMMIT}))",
     "oldest_created": "min(created_at)",
     "input_rows": f"count_if(NOT {IS_ITEM})",
     "set_aside": "count_if(set_aside)",
@@ -75,7 +75,8 @@ class SilverMerge(StreamingJob):
     quarantine. The commit that publishes them notes the last landing commit they cover, and rows up
     to there are never applied again: neither when Spark repeats an interrupted batch, nor when a
     stream takes over from single calls. The same notes hold the merge's counts, so its log row can
-    be closed even after a restart.
+    be closed even after a restart. Of two merges of the same rows, one publishes and the other
+    finds nothing left. Rows that were delivered `as_replay` are always merged ``only_if_newer``.
     """
 
     def __init__(self, warehouse: Warehouse, feed: Feed, rule: MergeRule | None = None) -> None:
@@ -97,115 +98,163 @@ class SilverMerge(StreamingJob):
         return bool(self._pending_commits()) and not self.pending().isEmpty()
 
     def call(self) -> Call:
-        """Merge everything that is pending at once. A failure is logged and returned."""
-        resumed = self.consume()
-        if commits := self._pending_commits():
-            return self._merge(lambda: self.landing.written(commits, numbered=True))
-        idle = Call(self.name, self.warehouse.clock())
-        return resumed or self.log.close(idle, "SUCCESS", error_message=IDLE_NOTE)
-
-    def consume(self) -> Call | None:
-        """Close the log row of the last published merge and record its rows as consumed."""
-        published = self.silver.head().notes
-        if published.get(COVERED, -1) <= self.history.reached(self.name):
-            return None
-        started_at = datetime.fromisoformat(published["started_at"])
-        call = self.log.close(
-            Call(self.name, started_at, published["log_id"]),
-            "SUCCESS",
-            rows_inserted=published["rows_inserted"],
-            rows_updated=published["rows_updated"],
+        """Merge everything that is pending at once. A failure is logged and returned.
+
+        Replays are merged by themselves, in their turn. Their counts are added to the result.
+        """
+        resumed, calls = self.consume(), []
+        for _, commits in groupby(self._pending_commits(), self._rule_for):
+            calls.append(self._merge(list(commits)))
+            if calls[-1].status != "SUCCESS":
+                return calls[-1]
+        if merged := [call for call in calls if call.error_message is None]:
+            return replace(
+                merged[-1],
+                rows_inserted=sum(call.rows_inserted for call in merged),
+                rows_updated=sum(call.rows_updated for call in merged),
+            )
+        return calls[-1] if calls else resumed or self._idle(
+            Call(self.name, self.warehouse.clock())
         )
-        run = {**published, **asdict(call), "task_name": self.name}
-        self.history.put([run], {self.name: run[COVERED]})
-        self.silver.fold_changes()
-        return call
+
+    def consume(self, published: Commit | None = None) -> Call | None:
+        """Book the last merge that silver shows, if that was interrupted after publishing."""
+        published = published or self.silver.head()
+        return self._book(published) if _covered(published) > self.history.reached(
+            self.name
+        ) else None
 
     def _stream(self) -> DataFrame:
         return self.landing.stream()
 
     def _take(self, batch: DataFrame) -> None:
+        """Merge each waiting delivery by itself, the oldest first.
+
+        The batch only tells that rows have arrived. They are read from their commits instead, which
+        keeps deliveries apart however many have queued up.
+        """
         self.consume()
-        if batch.where(_is_beyond(self.silver.head())).selectExpr(COMMIT).head():
-            call = self._merge(lambda: batch).require_success()
-            log.info("%s %s", self.name, call.message)
+        for commit in self._pending_commits():
+            log.info("%s %s", self.name, self._merge([commit]).require_success().message)
 
-    def _merge(self, read: Callable[[], DataFrame]) -> Call:
+    def _merge(self, commits: Sequence[int]) -> Call:
         call = self.log.open(self.name)
+        while True:
+            self.consume(silver := self.silver.head())
+            commits = [number for number in commits if number > _covered(silver)]
+            try:
+                published = commits and self._publish(commits, call, silver)
+            except ConcurrentWriteError:
+                log.info("%s was overtaken and starts again", self.name)
+            except Exception as error:
+                return self._fail(commits, call, error)
+            else:
+                return self._book(published) if published else self._idle(call)
+
+    def _book(self, published: Commit) -> Call:
+        """Close the log row of a published merge and record its rows as consumed."""
+        notes = published.notes
+        call = self.log.close(
+            Call(self.name, datetime.fromisoformat(notes["started_at"]), notes["log_id"]),
+            "SUCCESS",
+            rows_inserted=notes["rows_inserted"],
+            rows_updated=notes["rows_updated"],
+        )
+        run = {**notes, **asdict(call), "task_name": self.name}
+        self.history.put([run], {self.name: run[COVERED]})
+        return call
+
+    def _idle(self, call: Call) -> Call:
+        return self.log.close(call, "SUCCESS", error_message=IDLE_NOTE)
+
+    def _fail(self, commits: Sequence[int], call: Call, error: Exception) -> Call:
+        call = self.log.close(call, "FAILED", error_message=error_text(error))
+        run = {**asdict(call), "task_name": self.name, COVERED: commits[-1]}
         try:
-            self._publish(read(), call)
-        except Exception as error:
-            return self.log.close(call, "FAILED", error_message=error_text(error))
-        return self.consume() or self.log.close(call, "SUCCESS", error_message=IDLE_NOTE)
+            tried = named(oldest_created=BATCH_FACTS["oldest_created"], input_rows="count(*)")
+            run |= self.landing.written(commits).agg(*tried).first().asDict()
+            run["silver_rows"] = self.silver.size(self.silver.head())
+        except Exception as unreadable:
+            log.warning(
+                "The failed run of %s has no figures: %s", self.name, error_text(unreadable)
+            )
+        self.history.put([run])
+        return call
 
-    def _publish(self, rows: DataFrame, call: Call) -> None:
+    def _publish(self, commits: Sequence[int], call: Call, silver: Commit) -> Commit | None:
         """Write winners and findings in one job, then publish quarantine first and silver last."""
-        silver, quarantine = self.silver.head(), self.quarantine.head()
-        measured = Observation()
-        sifted = self._sifted(spread(rows).where(_is_beyond(silver)))
+        rule, quarantine, measured = self._rule_for(
+            commits[0]
+        ), self.quarantine.head(), Observation()
+        sifted = self._sifted(spread(self.landing.written(commits, numbered=True)), rule)
         # An interrupted merge may have left its findings in quarantine already.
         wanted = sifted.observe(measured, *named(**BATCH_FACTS)).where(
-            f"IF(set_aside, {_is_beyond(quarantine)}, {IS_ITEM})"
+            f"IF(set_aside, {COMMIT} > {_covered(quarantine)}, {IS_ITEM})"
         )
         both = completed(
             with_findings(wanted, self.feed), self.feed, "set_aside", "created_at", *FINDING_COLUMNS
         )
         with staged(self.silver.staging, both, ["set_aside"]) as files:
-            facts = measured.get
+            facts = {**measured.get, COVERED: commits[-1]}
             if not facts["input_rows"]:
-                return
-            self._refuse_gaps(json.loads(facts.pop("commits")), silver)
+                return None
             if (rejects := files / "set_aside=true").exists():
                 self.quarantine.publish(rejects, {COVERED: facts[COVERED]}, quarantine)
             notes = {**facts, "log_id": call.log_id, "started_at": call.started_at.isoformat()}
-            self._apply(files / "set_aside=false", notes, silver)
+            return self._apply(files / "set_aside=false", rule, notes, silver)
 
-    def _sifted(self, rows: DataFrame) -> DataFrame:
+    def _sifted(self, rows: DataFrame, rule: MergeRule) -> DataFrame:
         key = self.silver.spec.key
         screened = screen_items(
             rows,
             self.feed,
             ["created_at", COMMIT],
-            required=key if self.rule.key or self.rule.only_if_newer else (),
-            repair=self.rule.repair,
+            required=key if rule.key or rule.only_if_newer else (),
+            repair=rule.repair,
         )
-        if self.rule.strict:
+        if rule.strict:
             _refuse_bad_records(screened, self.feed)
-        order = PROVEN_NEWEST_FIRST if self.rule.only_if_newer else LATEST_FIRST
+        order = PROVEN_NEWEST_FIRST if rule.only_if_newer else LATEST_FIRST
         return without_losers(screened, key, order)
 
-    def _refuse_gaps(self, commits: list[int], after: Commit) -> None:
-        """A stream's file listing can pass over a commit, which must not count as covered then."""
-        skipped = set(range(after.notes.get(COVERED, -1) + 1, max(commits))) - set(commits)
-        if skipped and not self.landing.written(sorted(skipped)).isEmpty():
-            raise LookupError(f"The stream missed rows of {self.landing.spec.name}; call the merge")
-
-    def _apply(self, files: Folder, notes: dict, after: Commit) -> None:
+    def _apply(self, files: Folder, rule: MergeRule, notes: dict, after: Commit) -> Commit:
         """Publish the staged winners, or those of them that are newer than silver's rows."""
         files.make()
+        before = self.silver.size(after)
         winners = self.silver.spark.read.schema(self.silver.spec.ddl(True)).parquet(files.path)
-        if not self.rule.only_if_newer:
-            counts = _merge_counts(notes["rows"], self.silver.count_known(winners))
-            self.silver.publish(files, notes | counts, after)
-            return
+        if not rule.only_if_newer:
+            counts = _merge_counts(before, notes["rows"], self.silver.count_known(winners))
+            return self.silver.publish(files, notes | counts, after)
         measured, stored = Observation(), self.silver.read(internal=True)
         newer = upserts(winners, stored, self.silver.spec.key, PROVEN_NEWEST_FIRST).observe(
             measured, *named(rows="count(*)", updated="count_if(is_update)")
         )
         with staged(self.silver.staging, newer.drop("is_update")) as newer_files:
-            self.silver.publish(newer_files, notes | _merge_counts(**measured.get), after)
+            counts = _merge_counts(before, **measured.get)
+            return self.silver.publish(newer_files, notes | counts, after)
+
+    def _rule_for(self, commit: int) -> MergeRule:
+        is_replay = commit in self.landing.head().notes.get(REPLAYS, ())
+        return replace(self.rule, only_if_newer=True) if is_replay else self.rule
 
     def _pending_commits(self) -> range:
-        return range(self.history.reached(self.name) + 1, self.landing.head().number + 1)
+        first = max(self.history.reached(self.name) + 1, 0 if self.landing.base else 1)
+        return range(first, self.landing.head().number + 1)
+
+
+def as_replay(landing_head: Commit) -> dict:
+    """Notes that mark a landing table's next commit as old rows, which overwrite nothing newer."""
+    return {REPLAYS: [*landing_head.notes.get(REPLAYS, ()), landing_head.number + 1]}
 
 
-def _is_beyond(commit: Commit) -> str:
-    """Whether a landing row came after those that the commit reflects."""
-    return f"{COMMIT} > {commit.notes.get(COVERED, -1)}"
+def _covered(commit: Commit) -> int:
+    """The last landing commit that a commit of silver or quarantine reflects."""
+    return commit.notes.get(COVERED, -1)
 
 
-def _merge_counts(rows: int, updated: int) -> dict[str, int]:
-    return {"rows": rows, "rows_inserted": rows - updated, "rows_updated": updated}
+def _merge_counts(before: int, rows: int, updated: int) -> dict[str, int]:
+    sizes = dict.fromkeys(("size", "silver_rows"), before + rows - updated)
+    return {"rows": rows, "rows_inserted": rows - updated, "rows_updated": updated, **sizes}
 
 
 def _refuse_bad_records(screened: DataFrame, feed: Feed) -> None:

@@ -17,22 +17,21 @@ CREATION_DAY = "left(created_at, 10)"
 
 
 def replay_landing(merge: SilverMerge, rows: DataFrame, delivery: str = CREATION_DAY) -> None:
-    """Feed rows to a running merge, one ``delivery`` at a time, each merged before the next.
+    """Feed rows to a running merge, one ``delivery`` after the other, until all are merged.
 
-    The first delivery is already there when the merge starts.
+    The first delivery is already there when the merge starts, and the others do not wait for it.
     """
     arrivals = merge.landing.append_in_turn(rows, delivery)
-    arrival = next(arrivals, None)
+    next(arrivals, None)
     query = merge.start(interval="0 seconds")
     try:
-        while arrival and query.isActive:
-            # This returns early if the query was amid a check that began before the arrival.
+        list(arrivals)
+        while query.isActive and merge.has_data():
+            # This returns early if the query was amid a check that began before the last arrival.
             query.processAllAvailable()
-            if not merge.has_data():
-                arrival = next(arrivals, None)
     finally:
         query.stop()
-    if arrival:
+    if merge.has_data():
         raise query.exception() or MergeFailedError(f"{merge.name} was stopped before the end")
 
 

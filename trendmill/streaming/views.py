@@ -15,7 +15,6 @@ from functools import reduce
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trendmill.feeds import Feed
 from trendmill.operators.salted import gathered_by
@@ -23,21 +22,30 @@ from trendmill.operators.sightings import list_entries, sightings
 from trendmill.runtime import in_parallel, spread
 from trendmill.storage.daily import DailyTable
 from trendmill.storage.keyed import KeyedTable
-from trendmill.storage.specs import TIME, TableSpec, plain_columns
-from trendmill.storage.tables import AppendTable
+from trendmill.storage.specs import TIME, TableSpec, daily, plain_columns
 from trendmill.storage.warehouse import Warehouse
 from trendmill.streaming.batches import StreamingJob
 
 
 class LiveView(StreamingJob):
-    """Keeps the table ``spec`` current from the item columns that ``inputs`` names per feed."""
+    """Keeps the table ``spec`` current from the item columns that ``inputs`` names per feed.
+
+    With ``batch_bytes``, a backlog is worked off in batches of about that many bytes of files.
+    """
 
     spec: ClassVar[TableSpec]
     inputs: ClassVar[Mapping[Feed, tuple[str, ...]]]
+    state_spec: ClassVar[TableSpec | None] = None
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, batch_bytes: int | None = None) -> None:
         super().__init__(warehouse, self.spec.name)
         self.result = warehouse.table(self.spec)
+        self.batch_bytes = batch_bytes
+
+    @classmethod
+    def tables(cls) -> list[TableSpec]:
+        """The view's result, and the tables that it may keep its state in."""
+        return [cls.spec, *filter(None, [cls.state_spec]), *map(cls._entries_spec, cls.inputs)]
 
     @abstractmethod
     def absorb(self, entries: Mapping[Feed, DataFrame]) -> None:
@@ -46,31 +54,34 @@ class LiveView(StreamingJob):
     def read(self) -> DataFrame:
         return self.result.read()
 
-    def store(self, entries: Mapping[Feed, DataFrame]) -> list[AppendTable]:
-        """Append each feed's entries to this view's own history of them, laid out by day."""
+    def store(self, entries: Mapping[Feed, DataFrame]) -> list[DailyTable]:
+        """Add each feed's entries to this view's own history of sightings, day by day."""
+
+        def add(feed: Feed) -> DailyTable:
+            def settled(rows: DataFrame) -> DataFrame:
+                return gathered_by(sightings(rows, feed), "day", "*")
 
-        def append(feed: Feed) -> AppendTable:
             table = self.warehouse.table(self._entries_spec(feed))
-            table.append(gathered_by(sightings(entries[feed], feed), "day", "*"))
+            table.add_to_days(settled(entries[feed]), settled, {}, table.head())
             return table
 
-        return in_parallel(self.warehouse.spark, append, entries)
+        return in_parallel(self.warehouse.spark, add, entries)
 
-    def _entries_spec(self, feed: Feed) -> TableSpec:
-        fields = feed.fields_named([feed.key, "region", "search_etag", *self.inputs[feed]])
+    @classmethod
+    def _entries_spec(cls, feed: Feed) -> TableSpec:
+        fields = feed.fields_named([feed.key, "region", "search_etag", *cls.inputs[feed]])
         types = {field.name: field.data_type for field in fields}
-        return TableSpec(
+        return daily(
             "state",
-            f"{self.spec.name}_{feed.name}",
-            f"The list entries behind {self.spec.name}",
-            plain_columns(**types, seen_at=TIME, position="int", day="date"),
-            partition="day",
+            f"{cls.spec.name}_listed_{feed.name}",
+            f"The sightings behind {cls.spec.name}",
+            plain_columns(**types, seen_at=TIME, position="int"),
         )
 
     def _stream(self) -> DataFrame:
         streams = (
             self.warehouse.bronze(feed)
-            .stream()
+            .stream(self.batch_bytes)
             .selectExpr(f"'{feed.name}' AS feed", "region", "ingestion_timestamp", "raw_json")
             for feed in self.inputs
         )
@@ -87,15 +98,15 @@ class LiveView(StreamingJob):
 
 
 def refresh_days(
-    target: DailyTable, sources: Sequence[AppendTable], build: Callable[..., DataFrame]
+    target: DailyTable, sources: Sequence[DailyTable], build: Callable[..., DataFrame]
 ) -> None:
     """Rebuild the days on which a source has gained rows since ``target`` last looked.
 
     ``build`` gets all rows of those days, one frame per source. No other day is read.
     """
     head, unseen = target.head(), {source: target.unseen_commits(source) for source in sources}
-    days = list({day for source in sources for day in source.days_written(unseen[source])})
-    rows = build(*(source.read().where(F.col("day").isin(days)) for source in sources))
+    days = {day for source in sources for day in source.days_written(unseen[source])}
+    rows = build(*(source.read_days(days) for source in sources))
     progress = {source.spec.name: commits.stop - 1 for source, commits in unseen.items()}
     target.replace_days(gathered_by(rows, "day", "*"), progress, head)
 
@@ -107,5 +118,6 @@ def refresh_keys(
     head, unseen = target.head(), target.unseen_commits(summaries)
     rows = summaries.read()
     if head.number:
-        rows = rows.join(summaries.written(unseen), list(target.spec.key), "semi")
+        rewritten = summaries.read_days(summaries.days_written(unseen))
+        rows = rows.join(rewritten, list(target.spec.key), "semi")
     target.upsert(build(rows), {summaries.spec.name: unseen.stop - 1}, head)
