@@ -1,6 +1,9 @@
 """The typed chart history, and reports that read it in place of the payloads."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.compare import assert_matches_sql
 from trendmill.analytics import charts, history, tags
@@ -29,12 +32,13 @@ def test_reports_are_the_same_however_current_the_history_is(
     spark, warehouse, deliveries, awkward_tables
 ):
     def scanned_bronze() -> set[str]:
-        files = []
-        for report in (charts.view_velocity, history.video_metadata_history, tags.rising_tags):
-            result = report(spark, warehouse.root.path)
-            assert_matches_sql(result, statement(report.__name__), awkward_tables)
-            files += result.inputFiles()
-        return {file.split("/")[-3] for file in files if "/bronze_videos/" in file}
+        reader = DataFrameReader.parquet
+        with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=reader) as reads:
+            for report in (charts.view_velocity, history.video_metadata_history, tags.rising_tags):
+                result = report(spark, warehouse.root.path)
+                assert_matches_sql(result, statement(report.__name__), awkward_tables)
+        paths = (path for call in reads.call_args_list for path in call.args[1:])
+        return {path.split("/")[-1] for path in paths if "/bronze_videos" in path}
 
     next(deliveries)
     update_chart_history(warehouse)

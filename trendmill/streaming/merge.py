@@ -113,16 +113,16 @@ class SilverMerge(StreamingJob):
                 rows_inserted=sum(call.rows_inserted for call in merged),
                 rows_updated=sum(call.rows_updated for call in merged),
             )
-        return calls[-1] if calls else resumed or self._idle(
-            Call(self.name, self.warehouse.clock())
-        )
+        if calls:
+            return calls[-1]
+        return resumed or self._idle(Call(self.name, self.warehouse.clock()))
 
     def consume(self, published: Commit | None = None) -> Call | None:
         """Book the last merge that silver shows, if that was interrupted after publishing."""
         published = published or self.silver.head()
-        return self._book(published) if _covered(published) > self.history.reached(
-            self.name
-        ) else None
+        if _covered(published) <= self.history.reached(self.name):
+            return None
+        return self._book(published)
 
     def _stream(self) -> DataFrame:
         return self.landing.stream()
@@ -183,9 +183,8 @@ class SilverMerge(StreamingJob):
 
     def _publish(self, commits: Sequence[int], call: Call, silver: Commit) -> Commit | None:
         """Write winners and findings in one job, then publish quarantine first and silver last."""
-        rule, quarantine, measured = self._rule_for(
-            commits[0]
-        ), self.quarantine.head(), Observation()
+        rule = self._rule_for(commits[0])
+        quarantine, measured = self.quarantine.head(), Observation()
         sifted = self._sifted(spread(self.landing.written(commits, numbered=True)), rule)
         # An interrupted merge may have left its findings in quarantine already.
         wanted = sifted.observe(measured, *named(**BATCH_FACTS)).where(
