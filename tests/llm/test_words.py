@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame
 from trendmill.llm import kernels
-from trendmill.llm.groups import FIRST, FREE_SHUFFLES, ONLY, SECOND, in_tiles, join_counted, stored
+from trendmill.llm.groups import FIRST, FRUGAL_SETTINGS, ONLY, SECOND, in_tiles, join_counted, stored
 from trendmill.llm.words import ALPHANUMERIC, NOT_SPACE, ngrams, split_words, tally
 
 TEXTS = st.lists(st.none() | st.text("abAB \t\n.é😀\0\xa0", max_size=40), min_size=1, max_size=5)
@@ -62,7 +62,7 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, as_on_a_cluster):
     joined = join_counted(rows, counted, ["key"], "id")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 6000 and max(sizes) < 1500
-    assert spark.conf.get(FREE_SHUFFLES) == "false"
+    assert all(spark.conf.get(name) != value for name, value in FRUGAL_SETTINGS.items())
 
 
 def test_tiles_bring_rows_of_different_parties_together_once(spark):

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.functions.aggregates import named
 from trendmill.operators.salted import lane_count, lookup_join, with_group_values
 from trendmill.runtime import materialize
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FRUGAL_SETTINGS = {
+    # Once a step is stored, nothing can need its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM and the Python worker both keep the memory that their largest batch took.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 # Only the largest groups are split. Any other holds less than one in this many of all rows.
 HOT_KEYS = 20_000
 LANE_ROWS = 64
@@ -19,15 +25,23 @@ LANE_ROWS = 64
 ONLY, FIRST, SECOND = 0, 1, 2
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """`materialize` rows, and have Spark free the shuffles that nothing can need afterwards."""
-    settings = rows.sparkSession.conf
-    before = settings.get(FREE_SHUFFLES)
-    settings.set(FREE_SHUFFLES, "true")
+@contextmanager
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Run the actions of a block under `FRUGAL_SETTINGS`, and restore the session's own after."""
+    before = {name: spark.conf.get(name) for name in FRUGAL_SETTINGS}
     try:
-        return materialize(rows, label)
+        for name, value in FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        settings.set(FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """`materialize` a step of an operator, with as little memory and disk as it can take."""
+    with frugal(rows.sparkSession):
+        return materialize(rows, label)
 
 
 def digest(value: Column) -> Column:

@@ -38,7 +38,7 @@ from trendmill.llm.groups import (
     with_components,
 )
 from trendmill.llm.kernels import annotate, as_text
-from trendmill.llm.records import Bucket, by_bucket
+from trendmill.llm.records import PACKED, Bucket, Exchange, by_bucket
 from trendmill.llm.words import GOLDEN, Ragged, bounds_of, ngrams, run_starts, split_words, tally
 from trendmill.operators.components import component_roots
 from trendmill.operators.salted import lookup_join
@@ -52,6 +52,7 @@ BLOCK_ROWS = 128
 SCREEN_MARGIN = Fraction(15, 100)
 SCREENED_COPIES = 100
 OWNED_SHINGLE = np.dtype([("key", "<i8"), ("owner", "<i8")])
+OWNER_COUNT = np.dtype([("key", "<i8"), ("count", "<i4")])
 
 
 class JaccardJoin(NamedTuple):
@@ -181,6 +182,8 @@ def _may_have_partners(outline: DataFrame, copies: DataFrame, least: Fraction) -
 
     Counting a part of the shingles proves that for most texts. All others go on to the full count.
     """
+    expected = (outline.agg(F.sum("n_shingles")).first()[0] or 0) * _screened_share(least)
+    to_owners = Exchange.sized(outline.sparkSession, OWNER_COUNT, expected)
 
     def emit(batch: pa.RecordBatch) -> np.ndarray:
         shingles = Ragged.from_arrow(batch["text"])
@@ -189,7 +192,11 @@ def _may_have_partners(outline: DataFrame, copies: DataFrame, least: Fraction) -
 
     def count_unshared(bucket: Bucket) -> tuple:
         alone = run_starts(bucket.records["key"]) & ~bucket.has_other_owners()
-        return tally(bucket.records["owner"][alone])
+        return to_owners.pack(np.rec.fromarrays(tally(bucket.records["owner"][alone]), OWNER_COUNT))
+
+    def add_up(bucket: Bucket) -> tuple:
+        firsts = np.flatnonzero(run_starts(bucket.records["key"]))
+        return bucket.records["key"][firsts], np.add.reduceat(bucket.records["count"], firsts)
 
     # The copies of a text have one owner and cannot be split, so of many only the first is sent.
     crowds = copies.where(f"members > {SCREENED_COPIES}").selectExpr("digest", "struct(id) AS first")
@@ -197,9 +204,8 @@ def _may_have_partners(outline: DataFrame, copies: DataFrame, least: Fraction) -
     screened = screened.where("first IS NULL OR first.id <=> id").selectExpr(
         "xxhash64(digest) AS owner", "screened AS text"
     )
-    expected = (outline.agg(F.sum("n_shingles")).first()[0] or 0) * _screened_share(least)
-    counts = by_bucket(screened, emit, OWNED_SHINGLE, expected, count_unshared, "owner long, own long")
-    unshared = counts.groupBy("owner").agg(*named(unshared="sum(own)"))
+    counts = by_bucket(screened, emit, OWNED_SHINGLE, expected, count_unshared, PACKED)
+    unshared = to_owners.receive(counts, add_up, "owner long, unshared long")
     sizes = outline.select("digest", "n_shingles").distinct().join(copies, "digest")
     shareable = "n_shingles - coalesce(unshared, 0)"
     possible = sizes.join(unshared, F.expr("xxhash64(digest) = owner"), "left").where(

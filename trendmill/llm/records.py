@@ -8,18 +8,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from trendmill.llm.groups import HOT_KEYS
+from trendmill.llm.groups import HOT_KEYS, frugal
 from trendmill.llm.kernels import arrow_schema, count_keys, sliced, to_batch
 from trendmill.llm.words import bounds_of, find, mix, run_starts, tally
 
-BUCKET_BYTES = 16 * 2**20
-HELD_BYTES = 16 * 2**20
+PACKED = "bucket int, records binary"
+BUCKET_BYTES = 8 * 2**20
+HELD_BYTES = 8 * 2**20
 # This share of the rows is read ahead. It only tells which keys to split, and changes no result.
 PROBE_SHARE = 0.02
 
@@ -37,6 +40,49 @@ class Bucket(NamedTuple):
         return np.repeat(mixed, np.diff(firsts, append=len(owners))) | self.split
 
 
+@dataclass(frozen=True)
+class Exchange:
+    """Brings together the records of one ``layout`` that have the same 64-bit hash as ``key``.
+
+    The records of the ``hot`` keys are split over all buckets instead, by their ``owner`` hash.
+    """
+
+    layout: np.dtype
+    buckets: int
+    hot: Sequence[int] = ()
+
+    @classmethod
+    def sized(cls, spark: SparkSession, layout: np.dtype, expected_records: float) -> Exchange:
+        """The number of buckets grows with the records, so their size does not."""
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        needed = math.ceil(expected_records * layout.itemsize / BUCKET_BYTES)
+        return cls(layout, max(needed, partitions))
+
+    def pack(self, records: np.ndarray) -> tuple:
+        """The `PACKED` columns of some records."""
+        keys = records["key"]
+        if len(self.hot):
+            keys = keys ^ np.where(find(self.hot, keys) >= 0, records["owner"], 0)
+        numbers = (mix(keys.view(np.uint64)) % self.buckets).astype(np.min_scalar_type(self.buckets))
+        packed = records.take(np.argsort(numbers, kind="stable"))
+        used, sizes = tally(numbers)
+        return used, [packed[start:end].tobytes() for start, end in pairwise(bounds_of(sizes))]
+
+    def receive(
+        self, packed: DataFrame, examine: Callable[[Bucket], Sequence], results: str
+    ) -> DataFrame:
+        """The ``results`` that ``examine`` finds in each bucket."""
+        schema = arrow_schema(results)
+
+        def unpack(parts):
+            records = np.frombuffer(b"".join(parts["records"].to_pylist()), self.layout)
+            records = records.take(np.argsort(records["key"]))
+            found = examine(Bucket(records, find(self.hot, records["key"]) >= 0))
+            return pa.Table.from_batches([to_batch(found, schema)])
+
+        return packed.groupBy("bucket").applyInArrow(unpack, results)
+
+
 def by_bucket(
     rows: DataFrame,
     emit: Callable[[pa.RecordBatch], np.ndarray],
@@ -45,40 +91,22 @@ def by_bucket(
     examine: Callable[[Bucket], Sequence],
     results: str,
 ) -> DataFrame:
-    """The ``results`` that ``examine`` finds in each bucket of the records that ``emit`` makes.
-
-    Records have 64-bit hashes as ``key`` and ``owner``. The number of buckets grows with the
-    ``expected_records``, so their size does not. At most `HOT_KEYS` of the most frequent keys are
-    split by owner over all buckets.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(expected_records * layout.itemsize / BUCKET_BYTES), partitions)
-    hot, schema = _frequent_keys(rows, emit), arrow_schema(results)
+    """Exchange and examine the records that ``emit`` makes, splitting the most frequent keys."""
+    exchange = Exchange.sized(rows.sparkSession, layout, expected_records)
+    exchange, schema = replace(exchange, hot=_frequent_keys(rows, emit)), arrow_schema(PACKED)
 
     def pack(batches):
         for records in _gathered(map(emit, sliced(batches))):
-            salt = np.where(find(hot, records["key"]) >= 0, records["owner"], 0)
-            numbers = (mix((records["key"] ^ salt).view(np.uint64)) % buckets).astype(np.int32)
-            packed = records.take(np.argsort(numbers, kind="stable")).tobytes()
-            used, sizes = tally(numbers)
-            cuts = (bounds_of(sizes) * layout.itemsize).tolist()
-            parts = [packed[start:end] for start, end in zip(cuts, cuts[1:], strict=False)]
-            yield pa.record_batch([used, pa.array(parts, pa.binary())], ["bucket", "records"])
-
-    def unpack(parts):
-        records = np.frombuffer(b"".join(parts["records"].to_pylist()), layout)
-        records = records.take(np.argsort(records["key"]))
-        found = examine(Bucket(records, find(hot, records["key"]) >= 0))
-        return pa.Table.from_batches([to_batch(found, schema)])
+            yield to_batch(exchange.pack(records), schema)
 
-    packed = rows.mapInArrow(pack, "bucket int, records binary")
-    return packed.groupBy("bucket").applyInArrow(unpack, results)
+    return exchange.receive(rows.mapInArrow(pack, PACKED), examine, results)
 
 
 def _frequent_keys(rows: DataFrame, emit: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
     counts = count_keys(rows.sample(PROBE_SHARE, seed=0), lambda batch: tally(emit(batch)["key"]))
     largest = counts.where("total > 2").orderBy("total", ascending=False).limit(HOT_KEYS)
-    return np.sort(largest.toArrow()["key"].to_numpy())
+    with frugal(rows.sparkSession):
+        return np.sort(largest.toArrow()["key"].to_numpy())
 
 
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
