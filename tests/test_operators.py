@@ -117,7 +117,9 @@ def test_pairs_are_complete_across_tiles(spark):
     )
 
 
-def test_components_of_a_long_chain_a_hub_and_loops(spark):
+@pytest.mark.parametrize("edges_per_task", [100, 1000])
+def test_components_of_a_long_chain_a_hub_and_loops(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "LOCAL_EDGES", edges_per_task)
     chain = random.Random(1).sample(range(1000, 1300), 300)
     hub = [(600, leaf) for leaf in range(500, 700)]
     edges = [*zip(chain, chain[1:], strict=False), *hub, (1, 1), (3, 2), (2, 3), (4, None)]

@@ -77,7 +77,7 @@ def channel_networks(spark: SparkSession, tables: str) -> DataFrame:
     links = videos.selectExpr(
         "channel_id", f"explode(regexp_extract_all(song_desc, '{CHANNEL_LINK_PATTERN}')) AS linked"
     )
-    linked = component_roots(links, "channel_id", "linked").selectExpr(
+    linked = component_roots(materialize(links, "links"), "channel_id", "linked").selectExpr(
         "explode(array(node, root)) AS channel_id", "root", "0 AS videos"
     )
     channels = (

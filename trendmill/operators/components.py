@@ -9,6 +9,7 @@ every task also contracts the edges it happens to hold, which saves most of the
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -22,22 +23,27 @@ from trendmill.runtime import materialize
 
 # A task starts its contraction afresh once it holds this many nodes, which bounds its memory.
 LOCAL_NODES = 1_000_000
+LOCAL_EDGES = LOCAL_NODES // 4
 
 
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Rows ``(node, root)`` that give each node the smallest node of its component.
 
-    A node that is the smallest of its component has no row.
+    A node that is the smallest of its component has no row. The edges are read twice.
     """
     links = edges.selectExpr(
         f"greatest({one_end}, {other_end}) AS node", f"least({one_end}, {other_end}) AS root"
     ).where("node <> root")
+    # The fuller a task is, the more it contracts, and one that holds all edges leaves only stars.
+    tasks = math.ceil(links.count() / LOCAL_EDGES) or 1
     while True:
-        contracted = links.distinct().mapInArrow(_contract, links.schema)
+        contracted = links.repartition(tasks).mapInArrow(_contract, links.schema)
         links = materialize(contracted, "components")
+        if tasks == 1:
+            return links
         if _all_stars(links):
             return links.distinct()
-        links = _small_star(_large_star(links))
+        links = _small_star(_large_star(links.distinct()))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -76,19 +76,21 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="trendmill-", ignore_cleanup_errors=True)
 
 
-def write_parquet(rows: DataFrame, path: str, layout: Sequence[str] = ()) -> None:
+def write_parquet(
+    rows: DataFrame, path: str, layout: Sequence[str] = (), codec: str = "zstd"
+) -> None:
     """Write rows to a new folder. On payloads, zstd is both faster and smaller than snappy."""
-    rows.write.parquet(path, partitionBy=list(layout) or None, compression="zstd")
+    rows.write.parquet(path, partitionBy=list(layout) or None, compression=codec)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, codec: str = "zstd") -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     This cuts the lineage, survives the loss of any executor, and gives the planner the true size
     of the rows when it chooses a join.
     """
     path = scratch_path(rows.sparkSession, label)
-    write_parquet(rows, path)
+    write_parquet(rows, path, codec=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
