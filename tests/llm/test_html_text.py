@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import assert_passed_through, frame, prose, with_clashing_columns, words
 from trendmill.llm import queries
-from trendmill.llm.html_blocks import block_vectors, landmark_labels, leaf_blocks, without_landmarks
+from trendmill.llm.html_blocks import block_vectors, landmark_labels, leaf_blocks
 from trendmill.llm.html_layouts import PracticePage
 from trendmill.llm.html_text import extract_main_text, main_texts, train_labeller
 from trendmill.llm.lstm import BiLstm
@@ -64,7 +64,9 @@ def test_blocks_hold_the_visible_text(page, blocks):
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(8)
-    model = BiLstm(*(random.normal(size=array.shape) / 2 for array in BiLstm.untrained(4, 3, random)))
+    model = BiLstm(
+        *(random.normal(size=array.shape) / 2 for array in BiLstm.untrained(4, 3, random))
+    )
     sequences = Ragged(random.normal(size=(9, 4)), np.array([0, 3, 3, 8, 9]))
     labels = random.random(9) < 0.5
 
@@ -85,13 +87,13 @@ def test_pages_outside_the_sample_give_their_articles(spark, sample_tables, labe
         assert row.text == "\n".join(block.text for block in leaf_blocks(article))
 
 
-@pytest.mark.parametrize(("landmarks", "accuracy"), [(True, 0.998), (False, 0.9)])
-def test_unseen_layouts_are_labelled_even_without_landmarks(labeller, landmarks, accuracy):
+@pytest.mark.parametrize(("unnamed", "accuracy"), [(0, 0.998), (0.5, 0.95), (1, 0.9)])
+def test_unseen_layouts_are_labelled_even_without_landmarks(labeller, unnamed, accuracy):
     random, right = Random(9), []
     for _ in range(150):
-        page = PracticePage(random, words(random, 300, "de"))
+        page = PracticePage(random, words(random, 300, "de"), unnamed)
         blocks = leaf_blocks(page.html)
-        vectors = block_vectors(blocks) if landmarks else without_landmarks(block_vectors(blocks))
+        vectors = block_vectors(blocks)
         labels = [escape(block.text) in page.main_blocks for block in blocks]
         right.extend((labeller.logits(Ragged(vectors, np.array([0, len(blocks)]))) > 0) == labels)
     assert np.mean(right) >= accuracy

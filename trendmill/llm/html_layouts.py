@@ -6,6 +6,7 @@ their articles. These pages add cookie notices, sidebars, forms and comment thre
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from html import escape
 from random import Random
 
@@ -16,10 +17,14 @@ CLUTTER_CLASSES = LANDMARK_NAMES[CLUTTER].split()
 
 
 class PracticePage:
-    """``html`` is a page of random words, and ``main_blocks`` holds the texts of its article."""
+    """``html`` is a page of random words, and ``main_blocks`` holds the texts of its article.
 
-    def __init__(self, random: Random, vocabulary: list[str]):
-        self.random, self.vocabulary, self.main_blocks = random, vocabulary, set()
+    ``unnamed`` is the chance of each part to lack the tag or class that would say what it is.
+    """
+
+    def __init__(self, random: Random, vocabulary: list[str], unnamed: float = 0):
+        self.random, self.vocabulary, self.unnamed = random, vocabulary, unnamed
+        self.main_blocks = set()
         core = self._some(0.3, self._menu, self._advert) + self._article()
         core += self._some(0.35, self._menu, self._sidebar, self._comments, self._form)
         if self._chance(0.5):
@@ -34,15 +39,27 @@ class PracticePage:
     def _article(self) -> str:
         count = self.random.choice([0, 1, 1, 2, 3, 4, 6, 8, 12, 25])
         paragraph = self.random.choice(["p"] * 6 + ["div"])
-        body = "".join(self._passage(paragraph) for _ in range(count)) + self._main(paragraph, 1, 150)
+        body = "".join(self._passage(paragraph) for _ in range(count))
+        body += self._main(paragraph, 1, 150)
         if self._chance(0.3):
             body = self._wrap(self.random.choice(["section", self._neutral()]), body)
         title = self._main(self.random.choice(["h1", "h1", "h2"]), 1, 14) * self._chance(0.85)
         if self._chance(0.15):
             title = self._wrap("header", title)
-        inner = title + body + self._some(0.15, self._menu, self._footer, self._comments, self._form)
+        parts = self._menu, self._footer, self._comments, self._form
+        inner = title + body + self._named(lambda: self._some(0.15, *parts))
+        if self._chance(self.unnamed):
+            return self._wrap(
+                self.random.choice(["main", "section", *[self._neutral()] * 3]), inner
+            )
         return self._wrap(self.random.choice(["article", "article", 'div class="post"']), inner)
 
+    def _named(self, part: Callable[[], str]) -> str:
+        """Within an article, clutter without a name could not be told from text."""
+        unnamed, self.unnamed = self.unnamed, 0
+        html, self.unnamed = part(), unnamed
+        return html
+
     def _passage(self, paragraph: str) -> str:
         if self._chance(0.65):
             return self._main(paragraph, 1, 200)
@@ -58,7 +75,7 @@ class PracticePage:
             self._advert,
             self._sidebar,
         ]
-        return self.random.choice(kinds)()
+        return self._named(self.random.choice(kinds))
 
     def _rows(self) -> str:
         caption = self._main("caption", 1, 8) * self._chance(0.3)
@@ -105,7 +122,8 @@ class PracticePage:
         return self._wrap(self._neutral(), self._link(8) if self._chance(0.3) else self._line(40))
 
     def _heading(self) -> str:
-        return self._wrap(self.random.choice(["h2", "h3", "h4"]), self._words(1, 4)) * self._chance(0.7)
+        heading = self._wrap(self.random.choice(["h2", "h3", "h4"]), self._words(1, 4))
+        return heading * self._chance(0.7)
 
     def _line(self, most: int, lead: str = "") -> str:
         return self._wrap(self.random.choice(["p", "p", "span"]), lead + self._words(3, most))
@@ -125,7 +143,9 @@ class PracticePage:
         return "".join(self._main(tag, 1, most_words) for _ in range(self.random.randint(1, most)))
 
     def _clutter(self, tag: str, inner: str) -> str:
-        if tag in ("div", "section") or self._chance(0.5):
+        if self._chance(self.unnamed):
+            tag = self._neutral()
+        elif tag in ("div", "section") or self._chance(0.5):
             named = self.random.choice([tag, "div"])
             tag = f'{named} class="{self.random.choice(CLUTTER_CLASSES)}"'
         return self._wrap(tag, inner)

@@ -5,7 +5,7 @@ bidirectional LSTM reads the whole sequence and labels every block as main text
 Anand and Khosla, "Boilerplate Removal using a Neural Sequence Labeling Model", 2020).
 
 It needs no labels made by hand. Pages that mark their article teach it where the article is, and
-made-up pages add other layouts. Half of the time the landmarks are hidden from it, so that it also
+made-up pages add other layouts. Often some or all landmarks are hidden from it, so that it also
 learns to find the article from its context on pages that mark nothing.
 """
 
@@ -34,7 +34,7 @@ from trendmill.llm.kernels import annotate, as_text
 from trendmill.llm.words import Ragged, bounds_of
 
 WIDTH = 24
-PRACTICE_PAGES = 800
+PRACTICE_PAGES = 1200
 BATCH_PAGES = 24
 # Longer pages are left out of the training sample only; they are labelled like any other.
 MAX_FIT_BYTES = 100_000
@@ -42,7 +42,7 @@ MAX_FIT_BLOCKS = 200
 
 
 def train_labeller(
-    pages: DataFrame, *, html: str = "html", max_fit_pages: int = 200, steps: int = 300
+    pages: DataFrame, *, html: str = "html", max_fit_pages: int = 200, steps: int = 400
 ) -> lstm.BiLstm:
     """Train on at most ``max_fit_pages`` distinct pages, chosen by their hash, and on made-up ones.
 
@@ -65,14 +65,14 @@ def fit_labeller(pages: Sequence[str], steps: int) -> lstm.BiLstm:
             words.update(word for block in blocks for word in block.text.split())
     random, vocabulary = Random(0), sorted(word for word in words if len(word) <= 20)
     for _ in range(PRACTICE_PAGES):
-        page = PracticePage(random, vocabulary)
+        page = PracticePage(random, vocabulary, unnamed=random.choice([0, 0, 0.3, 0.6, 0.9]))
         blocks = leaf_blocks(page.html)
         labels = np.array([escape(block.text) in page.main_blocks for block in blocks])
         examples.append((block_vectors(blocks), labels))
 
     def next_batch() -> tuple[Ragged, np.ndarray]:
         vectors, labels = zip(*random.sample(examples, BATCH_PAGES), strict=True)
-        shown = [without_landmarks(page) if i % 2 else page for i, page in enumerate(vectors)]
+        shown = [without_landmarks(page) if i % 4 == 0 else page for i, page in enumerate(vectors)]
         bounds = bounds_of([len(page) for page in shown])
         return Ragged(np.vstack(shown), bounds), np.concatenate(labels)
 
