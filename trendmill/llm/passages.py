@@ -122,7 +122,9 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     own_texts = lookup_join(texts, suspects, DOCUMENT, "doc", "semi").dropDuplicates(DOCUMENT)
     marked = expand(
         own_texts.join(evidence, DOCUMENT),
-        lambda batch: (*batch.select([*DOCUMENT, "text"]), *zip(*_verified(batch, rule), strict=True)),
+        lambda batch: (
+            *batch.select([*DOCUMENT, "text"]), *zip(*_verified(batch, rule), strict=True)
+        ),
         f"doc long, version long, text string, {MARKS}, shared array<struct<start: int, end: int>>",
     )
     marked = stored(marked, "marked-texts")
@@ -131,7 +133,8 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     missed = _with_sources(marked, lambda batch: _contents(batch, rule), windows.first()[0])
     mark = f"struct(anchor AS start, anchor + {rule.min_words} AS end, source_doc AS source)"
     verbatim = missed.where(IS_LATER).groupBy(*DOCUMENT).agg(*named(further=f"collect_set({mark})"))
-    all_marks = lookup_join(marked, stored(verbatim, "verbatim"), DOCUMENT, "doc", "left").selectExpr(
+    completed = lookup_join(marked, stored(verbatim, "verbatim"), DOCUMENT, "doc", "left")
+    all_marks = completed.selectExpr(
         *DOCUMENT, "text", "sort_array(concat(marks, coalesce(further, array()))) AS marks"
     )
     spans = expand(
@@ -162,7 +165,9 @@ def _first_places(bucket: Bucket) -> tuple:
     place = records["doc"], _toggle_version(records["doc"], records["owner"]), records["anchor"]
     new_key = run_starts(records["key"])
     sources = np.lexsort((*place[::-1], records["key"]))[new_key][np.cumsum(new_key) - 1]
-    wanted = records["open"]
+    wanted = records["open"].copy()
+    # The first place of a split key may be the source of open places in other buckets.
+    wanted[sources[split]] = True
     return (
         *(column[wanted] for column in place),
         *(column[sources[wanted]] for column in place),
