@@ -30,7 +30,9 @@ def plain_links(vectors):
 def test_pairs_at_the_threshold_are_recalled_and_none_below_it_links(spark, offset):
     random = np.random.default_rng(6)
     base = units(random.normal(size=(1200, 48)) + offset)
-    vectors = np.vstack([base, at_cosine(random, base[:600], 0.9001), at_cosine(random, base[600:], 0.8999)])
+    vectors = np.vstack(
+        [base, at_cosine(random, base[:600], 0.9001), at_cosine(random, base[600:], 0.8999)]
+    )
     rows = frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
     results = sorted(link_embeddings(rows, leaf_size=32, max_fit_rows=500).collect())
     found, true = np.array([row.n_links for row in results]), plain_links(vectors).sum(axis=1)
@@ -60,7 +62,9 @@ def test_crowds_copies_and_chains_get_their_exact_links(spark, as_on_a_cluster):
 
     linked = plain_links(vectors)
     smallest = smallest_linked(range(len(vectors)), np.argwhere(linked).tolist())
-    assert sorted(results) == [(n, linked[n].sum(), root, n == root) for n, root in smallest.items()]
+    assert sorted(results) == [
+        (n, linked[n].sum(), root, n == root) for n, root in smallest.items()
+    ]
 
 
 def test_odd_vectors_link_with_nothing(spark):

@@ -54,7 +54,9 @@ def test_components_equal_those_of_all_pairs(spark, as_on_a_cluster, n, percent)
     }
     smallest = smallest_linked(range(len(sets)), links)
 
-    joined = jaccard_join(frame(spark, list(enumerate(texts))), shingle_words=n, threshold=percent / 100)
+    joined = jaccard_join(
+        frame(spark, list(enumerate(texts))), shingle_words=n, threshold=percent / 100
+    )
     assert sorted(joined.documents.drop("digest").collect()) == [
         (doc, len(sets[doc]), root, doc == root) for doc, root in smallest.items()
     ]

@@ -33,10 +33,12 @@ def plain_profile(texts, size: int) -> list[int]:
 def plain_prediction(text, profiles: dict, size: int) -> tuple:
     if not (own := plain_profile([text], 50)):
         return "und", 0
-    distance, language = min(
-        (sum(abs(at - known.index(gram)) if gram in known else size for at, gram in enumerate(own)), name)
-        for name, known in profiles.items()
-    )
+
+    def out_of_place(known: list[int]) -> int:
+        ranks = {gram: rank for rank, gram in enumerate(known)}
+        return sum(abs(at - ranks[gram]) if gram in ranks else size for at, gram in enumerate(own))
+
+    distance, language = min((out_of_place(known), name) for name, known in profiles.items())
     return language, pytest.approx(1 - distance / (size * len(own)))
 
 

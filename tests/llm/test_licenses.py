@@ -48,7 +48,9 @@ def test_the_filters_lose_no_block_and_no_phrase(spark, percent):
             if own[at : at + len(phrase.split())] == phrase.split()
         }
         first, last = min(places, default=None), max(places, default=None)
-        assert row[2:7] == (len(own), len(places), first, last, ",".join(sorted({*places.values()})))
+        assert row[2:7] == (
+            len(own), len(places), first, last, ",".join(sorted({*places.values()}))
+        )
         assert {*places.values()} <= {*row.labels.split(",")}
 
 

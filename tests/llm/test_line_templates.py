@@ -22,7 +22,9 @@ def corpus():
         lines += [(f"Updated on 2024-01-{n} at {n}:15", True)]
         lines += [(f"Posted by {words(random, 1)[0]} in the forum for gardeners", True)]
         # Each name and each town recurs by itself, but no two lines have both in common.
-        lines += [(f"Sent from town{'abcd'[n % 4]} with love by name{'abcdef'[n // 4]} today", True)]
+        lines += [
+            (f"Sent from town{'abcd'[n % 4]} with love by name{'abcdef'[n // 4]} today", True)
+        ]
         lines += [(f"It was {prose(random, 6)}", False), (f"{n} {n + 100}", False)]
         lines += [(rare, False)] * 3 * (n < 4) + [(long_line, True), ("Home", True)] * (n < 5)
         random.shuffle(lines)
@@ -49,7 +51,9 @@ def test_only_boilerplate_is_dropped(spark, corpus, keep_first, as_on_a_cluster)
         kept = "\n".join(line for at, (line, _) in enumerate(lines) if at not in dropped)
         return doc_id, len(lines), dropped, kept if lines else None
 
-    found = Counter((row.doc_id, row.n_lines, tuple(row.dropped_lines), row.text) for row in results)
+    found = Counter(
+        (row.doc_id, row.n_lines, tuple(row.dropped_lines), row.text) for row in results
+    )
     assert found == Counter(expected(*doc) for doc in corpus)
     assert_passed_through(results)
     assert "Python" not in cleaned._jdf.queryExecution().executedPlan().toString()

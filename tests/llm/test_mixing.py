@@ -20,8 +20,12 @@ def plain_targets(sizes: dict) -> dict:
     while True:
         left = 1.5 * sum(sizes.values()) - sum(full.values())
         open_weights = {source: weights[source] for source in order if source not in full}
-        shares = {source: left * w / sum(open_weights.values()) for source, w in open_weights.items()}
-        above = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        shares = {
+            source: left * w / sum(open_weights.values()) for source, w in open_weights.items()
+        }
+        above = {
+            source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]
+        }
         if not above:
             return full | shares
         full |= above
@@ -47,7 +51,9 @@ def test_targets_are_reshared_and_met(spark):
         taken[row.source] += row.size * row.copies
     targets = plain_targets(sizes)
     for row in results:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         rate = row.target / row.source_size if row.source_size else 0
         assert math.floor(rate) <= row.copies <= math.ceil(rate) <= 2
     assert all(taken[source] == pytest.approx(targets[source], rel=0.02) for source in counts)
@@ -69,7 +75,9 @@ def test_unlisted_sources_get_nothing_and_no_source_exceeds_its_epochs(spark):
 
 
 def test_the_sample_sources_come_near_their_targets(spark, sample_tables):
-    totals = queries.source_mix(spark, sample_tables).groupBy("source", "target").sum("size", "taken")
+    totals = queries.source_mix(spark, sample_tables).groupBy("source", "target").sum(
+        "size", "taken"
+    )
     rows = totals.collect()
     targets = plain_targets({source: size for source, _, size, _ in rows})
     for source, target, _, taken in rows:

@@ -47,7 +47,8 @@ def test_windows_with_equal_sets_get_equal_signatures(sequences):
     for signature, _, first, last in zip(*band_intervals(shingles, rule, 1), strict=True):
         for at in range(first, last + 1):
             starts.append(at)
-            assert signatures.setdefault(frozenset(plain.values[at : at + 4]), signature) == signature
+            window = frozenset(plain.values[at : at + 4])
+            assert signatures.setdefault(window, signature) == signature
     assert starts == window_starts(shingles, 4)
 
 
@@ -80,7 +81,9 @@ def test_verbatim_repeats_equal_those_of_a_plain_scan(spark, as_on_a_cluster):
     seen, expected = set(), []
     for doc in docs:
         windows = [hash(tuple(doc[at : at + 50])) for at in range(len(doc) - 49)]
-        expected.append({at + n for at, own in enumerate(windows) if own in seen for n in range(50)})
+        expected.append(
+            {at + n for at, own in enumerate(windows) if own in seen for n in range(50)}
+        )
         seen.update(windows)
     rows = frame(spark, [(n, " ".join(doc)) for n, doc in enumerate(docs)])
     results = sorted(remove_repeated_passages(rows).collect())

@@ -13,7 +13,9 @@ BANNER = "Thanon reing the haed inat"
 def write_tables(spark, folder, docs, items) -> str:
     rows = with_clashing_columns(frame(spark, docs, DOCUMENTS))
     rows.write.parquet(str(folder / "documents.parquet"))
-    frame(spark, items, "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    frame(spark, items, "item_id long, text string").write.parquet(
+        str(folder / "benchmark.parquet")
+    )
     return str(folder)
 
 

@@ -38,7 +38,9 @@ def test_odd_rows_and_labels_have_their_stated_results(spark):
     labels += [(None, 0), (100, None), (101, 7), (1, 1), (1, 0), (103, 0), (103, 1), (999, 1)]
     odd = [(200, None), (201, ""), (None, docs[1][1]), docs[1], (202, prose(random, 100_000))]
     rows = with_clashing_columns(frame(spark, docs + odd))
-    model = train_quality(rows, with_clashing_columns(frame(spark, labels, LABELS)), max_fit_rows=60)
+    model = train_quality(
+        rows, with_clashing_columns(frame(spark, labels, LABELS)), max_fit_rows=60
+    )
     results = score_quality(rows, model).collect()
 
     assert len(results) == len(docs + odd)

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame
 from trendmill.llm import kernels
-from trendmill.llm.groups import FIRST, FRUGAL_SETTINGS, ONLY, SECOND, in_tiles, join_counted, stored
+from trendmill.llm.groups import (
+    FIRST,
+    FRUGAL_SETTINGS,
+    ONLY,
+    SECOND,
+    in_tiles,
+    join_counted,
+    stored,
+)
 from trendmill.llm.words import ALPHANUMERIC, NOT_SPACE, ngrams, split_words, tally
 
 TEXTS = st.lists(st.none() | st.text("abAB \t\n.é😀\0\xa0", max_size=40), min_size=1, max_size=5)
@@ -50,7 +58,9 @@ def test_counts_are_whole_however_often_a_task_hands_them_on(spark, monkeypatch)
 
 def test_a_filter_does_not_run_a_kernel_twice_and_bad_bytes_do_not_stop_it(spark):
     texts = spark.range(1).selectExpr("CAST(X'61FF62' AS STRING) AS text")
-    sized = kernels.annotate(texts, "text", lambda part: [list(map(len, part.to_pylist()))], "n int")
+    sized = kernels.annotate(
+        texts, "text", lambda part: [list(map(len, part.to_pylist()))], "n int"
+    )
     kept = sized.where("n = 3")
     assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
     assert kept.count() == 1
@@ -69,7 +79,9 @@ def test_tiles_bring_rows_of_different_parties_together_once(spark):
     rows = [(n, "hot", 7 if n < 200 else None if n % 2 else n) for n in range(230)]
     rows += [(300, "alone", None), (301, "agreed", 1), (302, "agreed", 1)]
     rows += [(303, "two", None), (304, "two", None)]
-    tiled = in_tiles(frame(spark, rows, "n long, name string, party long"), "name", "party", "n", 16)
+    tiled = in_tiles(
+        frame(spark, rows, "n long, name string, party long"), "name", "party", "n", 16
+    )
     tiles = defaultdict(lambda: defaultdict(list))
     for row in tiled.collect():
         tiles[row.name, row.tile][row.side].append(row.n)

@@ -54,7 +54,7 @@ def compact_windows(hashes: Ragged, width: int) -> tuple[np.ndarray, np.ndarray,
     while (wide := spans[:, 1] - spans[:, 0] >= width).any():
         spans, origins = spans[wide], origins[wide]
         minima = np.minimum.reduceat(keys, spans.ravel())[::2]
-        left, centre, right = spans[:, 0], origins + minima.astype(np.uint32) * unscramble, spans[:, 1]
+        (left, right), centre = spans.T, origins + minima.astype(np.uint32) * unscramble
         nodes.append(np.stack([left, centre, right]))
         spans = np.stack([left, centre, centre + 1, right], axis=1).reshape(-1, 2)
         origins = np.repeat(origins, 2)

@@ -187,7 +187,8 @@ def _thinned(sample: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarr
     degrees = np.concatenate([(part @ sample.T >= threshold).sum(axis=1) for part in parts])
     free, centres = np.ones(len(sample), bool), []
     for row in np.argsort(-degrees, kind="stable")[: np.count_nonzero(degrees >= CROWD_SAMPLE)]:
-        if free[row] and (crowd := free & (sample @ sample[row] >= threshold)).sum() >= CROWD_SAMPLE:
+        crowd = free[row] and free & (sample @ sample[row] >= threshold)
+        if crowd.sum() >= CROWD_SAMPLE:
             centres.append(sample[crowd].mean(axis=0))
             free &= ~crowd
     centres = _units(np.reshape(centres, (-1, sample.shape[1])))
@@ -213,7 +214,9 @@ def _spot_links(placed: DataFrame) -> DataFrame:
     )
 
 
-def _leaf_links(nodes: DataFrame, placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _leaf_links(
+    nodes: DataFrame, placed: DataFrame, threshold: float, block_rows: int
+) -> DataFrame:
     """For each tile and linked vector, its number of links there and one node that it reaches."""
     homes = placed.selectExpr("node", "spot", "explode(leaves) AS leaf")
     tiles = in_tiles(homes, "leaf", "spot", "node", block_rows).drop("spot")

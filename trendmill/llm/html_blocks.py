@@ -115,7 +115,9 @@ def leaf_blocks(page: str) -> list[Block]:
             _, owner = max(pieces, key=lambda piece: len(piece[0].strip()))
             linked = sum(len(text.strip()) for text, inside in pieces if inside.marks & LINK)
             steps = max(last_depth - lowest, 0), max(depth - lowest, 0)
-            blocks.append(Block(whole, owner.path, owner.marks, min(linked / len(whole), 1), *steps))
+            blocks.append(
+                Block(whole, owner.path, owner.marks, min(linked / len(whole), 1), *steps)
+            )
             last_depth = lowest = depth
         pieces, lowest = [], min(lowest, level)
     return blocks
@@ -158,14 +160,16 @@ def without_landmarks(vectors: np.ndarray) -> np.ndarray:
 def landmark_labels(blocks: Sequence[Block]) -> np.ndarray | None:
     """Which blocks a page's own markup declares as its main text; None if it declares none."""
     for landmark in (ARTICLE, MAIN):
-        labels = np.array([bool(block.marks & landmark) and not block.cluttered for block in blocks])
+        labels = np.array(
+            [bool(block.marks & landmark) and not block.cluttered for block in blocks]
+        )
         if labels.any():
             return labels
     return None
 
 
 def _events(page: str) -> Iterator[tuple[str, Element | None, int]]:
-    """Pieces of text with their element, and empty ones at block boundaries; all with their level."""
+    """Pieces of text with their element and level, and empty ones at block boundaries."""
     stack, levels, places = [Element("", 0, 0, 0)], [0], defaultdict(list)
 
     def close(depth: int) -> None:

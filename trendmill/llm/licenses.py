@@ -202,7 +202,9 @@ def _findings(places: list[tuple[int, str]], matches: list[Match], index: Templa
     labels = base | {
         match.label
         for match in matches
-        if matched.isdisjoint((match.start_word, long) for long in index.longer_forms[match.template])
+        if matched.isdisjoint(
+            (match.start_word, long) for long in index.longer_forms[match.template]
+        )
     }
     return (
         len(starts),

@@ -92,7 +92,8 @@ class BiLstm(NamedTuple):
         for steps in _steps(sequences):
             at, active = (np.array([[0], [1]]), steps), np.s_[:, : steps.shape[1]]
             before = state[active], cell[active]
-            gates = embedded[steps] @ self.input_gates + before[0] @ self.state_gates + self.gate_bias
+            gates = embedded[steps] @ self.input_gates + self.gate_bias
+            gates += before[0] @ self.state_gates
             opened, fresh = _sigmoid(gates[..., : 3 * width]), np.tanh(gates[..., 3 * width :])
             write, keep, show = (opened[..., i * width : (i + 1) * width] for i in range(3))
             cell = keep * before[1] + write * fresh

@@ -108,7 +108,8 @@ def _words_per_weight(sources: DataFrame, budget: float) -> float:
     while True:
         full = F.col("weight") * level > F.col("most")
         remaining = budget * F.sum("source_size") - F.sum(F.when(full, F.col("most")).otherwise(0))
-        raised = sources.agg(F.try_divide(remaining, F.sum(F.when(~full, F.col("weight"))))).first()[0]
+        open_weight = F.sum(F.when(~full, F.col("weight")))
+        raised = sources.agg(F.try_divide(remaining, open_weight)).first()[0]
         if raised is None or raised <= level:
             return level
         level = raised

@@ -109,7 +109,9 @@ def embedding_components(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every page."""
     pages = read(spark, tables, "pages")
-    return extract_main_text(pages, train_labeller(pages)).select("page_id", "url", "text", "n_chars")
+    return extract_main_text(pages, train_labeller(pages)).select(
+        "page_id", "url", "text", "n_chars"
+    )
 
 
 def shingle_components(spark: SparkSession, tables: str) -> DataFrame:
@@ -121,7 +123,11 @@ def shingle_components(spark: SparkSession, tables: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one has too."""
     return remove_repeated_passages(read(spark, tables, "documents")).selectExpr(
-        "doc_id", "is_source OR removed_words > 0 AS shares_passage", "removed_words", "spans", "text"
+        "doc_id",
+        "is_source OR removed_words > 0 AS shares_passage",
+        "removed_words",
+        "spans",
+        "text",
     )
 
 

@@ -63,7 +63,9 @@ class Exchange:
         keys = records["key"]
         if len(self.hot):
             keys = keys ^ np.where(find(self.hot, keys) >= 0, records["owner"], 0)
-        numbers = (mix(keys.view(np.uint64)) % self.buckets).astype(np.min_scalar_type(self.buckets))
+        numbers = (mix(keys.view(np.uint64)) % self.buckets).astype(
+            np.min_scalar_type(self.buckets)
+        )
         packed = records.take(np.argsort(numbers, kind="stable"))
         used, sizes = tally(numbers)
         return used, [packed[start:end].tobytes() for start, end in pairwise(bounds_of(sizes))]
