@@ -1,10 +1,11 @@
-"""Killing a job at a chosen write, to see what a restart makes of it."""
+"""Killing a job at a chosen write, or losing its shuffles, to see what is made of it."""
 
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
 
+from tests.compare import assert_same_rows
 from trendmill.storage.tables import Table
 
 
@@ -26,3 +27,20 @@ def killed_before(table_name: str, write: int = 1):
 
     with patch.object(Table, "publish", publish_or_die), pytest.raises(Killed):
         yield
+
+
+def assert_survives_lost_shuffles(rows) -> None:
+    """The rows are the same after a part of each of their shuffles had to be computed again."""
+    context = rows.sparkSession._jsc.sc()
+    outputs, executor = context.env().mapOutputTracker(), context.env().blockManager()
+    first_shuffle = context.newShuffleId()
+    undisturbed = rows.collect()
+
+    shuffles = list(filter(outputs.containsShuffle, range(first_shuffle, context.newShuffleId())))
+    available = [outputs.getNumAvailableOutputs(shuffle) for shuffle in shuffles]
+    for shuffle in shuffles:
+        outputs.unregisterMapOutput(shuffle, 0, executor.blockManagerId())
+    assert sum(map(outputs.getNumAvailableOutputs, shuffles)) < sum(available)
+
+    assert_same_rows(rows.collect(), undisturbed)
+    assert [outputs.getNumAvailableOutputs(shuffle) for shuffle in shuffles] == available

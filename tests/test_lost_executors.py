@@ -2,12 +2,14 @@
 
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.stops import assert_survives_lost_shuffles
 from trendmill.feeds import VIDEOS
 from trendmill.monitoring.ledger import sync_outages
 from trendmill.monitoring.merges import process_log_health
+from trendmill.operators import ordered
 from trendmill.operators.merge import without_losers
 from trendmill.operators.screen import completed, screen_items
+from trendmill.runtime import materialize
 from trendmill.sources.tables import read_table
 
 
@@ -18,19 +20,11 @@ def merged_batch(spark, tables):
 
 @pytest.mark.parametrize("query", [merged_batch, sync_outages, process_log_health])
 def test_losing_part_of_every_shuffle_changes_nothing(
-    spark, awkward_tables, as_on_a_cluster, query
+    spark, awkward_tables, as_on_a_cluster, monkeypatch, query
 ):
-    context = spark._jsc.sc()
-    outputs, executor = context.env().mapOutputTracker(), context.env().blockManager()
-    first_shuffle = context.newShuffleId()
-    result = query(spark, awkward_tables)
-    undisturbed = result.collect()
+    def disturb_and_store(rows, label):
+        assert_survives_lost_shuffles(rows)
+        return materialize(rows, label)
 
-    shuffles = list(filter(outputs.containsShuffle, range(first_shuffle, context.newShuffleId())))
-    available = [outputs.getNumAvailableOutputs(shuffle) for shuffle in shuffles]
-    for shuffle in shuffles:
-        outputs.unregisterMapOutput(shuffle, 0, executor.blockManagerId())
-    assert sum(map(outputs.getNumAvailableOutputs, shuffles)) < sum(available)
-
-    assert_same_rows(result.collect(), undisturbed)
-    assert [outputs.getNumAvailableOutputs(shuffle) for shuffle in shuffles] == available
+    monkeypatch.setattr(ordered, "materialize", disturb_and_store)
+    assert_survives_lost_shuffles(query(spark, awkward_tables))
