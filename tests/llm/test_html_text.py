@@ -19,7 +19,7 @@ NEWS_PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><
 <body class="has-sidebar"><div id="cookieNotice"><p>We use cookies to improve your visit.</div>
 <header><h1><a href="/">The Site</a></h1></header>
 <div class="main-menu"><a href="/a">Home</a> <a href="/b">World</a></div>
-<main><article><header><h1>Fish &amp; chips</h1></header>
+<main><article><header><h1 class="entry-title">Fish &amp; chips</h1></header>
 <p>The first   paragraph tells<br>how it <a href="/x">all</a> began.
 <div class="ad-slot">Buy two and get one more for free.</div><h2>Later</h2>
 <ul><li>One point<li>Another point</ul><blockquote><p>So they said.</p></blockquote>
@@ -71,7 +71,8 @@ def test_gradients_equal_finite_differences():
     labels = random.random(9) < 0.5
 
     def loss():
-        return np.mean(np.logaddexp(0, np.where(labels, -1, 1) * model.logits(sequences)))
+        logits = model.logits(Ragged(model.embed(sequences.values), sequences.bounds))
+        return np.mean(np.logaddexp(0, np.where(labels, -1, 1) * logits))
 
     for weights, gradient in zip(model, model.gradients(sequences, labels), strict=True):
         for at in np.ndindex(weights.shape):
@@ -93,7 +94,7 @@ def test_unseen_layouts_are_labelled_even_without_landmarks(labeller, unnamed, a
     for _ in range(150):
         page = PracticePage(random, words(random, 300, "de"), unnamed)
         blocks = leaf_blocks(page.html)
-        vectors = block_vectors(blocks)
+        vectors = labeller.embed(block_vectors(blocks))
         labels = [escape(block.text) in page.main_blocks for block in blocks]
         right.extend((labeller.logits(Ragged(vectors, np.array([0, len(blocks)]))) > 0) == labels)
     assert np.mean(right) >= accuracy

@@ -218,8 +218,8 @@ def _opened(parent: Element, tag: str, attributes: str, depth: int) -> Element:
     elif own & (ARTICLE | MAIN):
         # Some sites wrap the whole page in a form.
         marks &= ~FORM
-    elif tag in HEADINGS and marks & ARTICLE:
-        marks &= ~HEADER
+    if tag in HEADINGS and marks & (ARTICLE | MAIN):
+        marks, own = marks & ~HEADER, own & ~HEADER
     own |= HIDDEN * (tag in UNSEEN) | LINK * (tag == "a")
     return Element(tag, path, marks | own, depth if tag in BREAKS else parent.block)
 

@@ -36,6 +36,7 @@ from trendmill.llm.words import Ragged, bounds_of
 WIDTH = 24
 PRACTICE_PAGES = 1200
 BATCH_PAGES = 24
+EMBEDDED_AT_ONCE = 4096
 # Longer pages are left out of the training sample only; they are labelled like any other.
 MAX_FIT_BYTES = 100_000
 MAX_FIT_BLOCKS = 200
@@ -96,10 +97,14 @@ def extract_main_text(pages: DataFrame, labeller: lstm.BiLstm, *, html: str = "h
 
 
 def main_texts(pages: Sequence[str], labeller: lstm.BiLstm) -> list[str]:
+    """The main text of each page."""
     blocks = [leaf_blocks(page) for page in pages]
+    flat = list(chain.from_iterable(blocks))
+    # Vectors are wide, so those of a page with very many blocks are embedded a part at a time.
+    parts = (flat[at : at + EMBEDDED_AT_ONCE] for at in range(0, len(flat) + 1, EMBEDDED_AT_ONCE))
+    embedded = np.vstack([labeller.embed(block_vectors(part)) for part in parts])
     bounds = bounds_of([len(own) for own in blocks])
-    logits = labeller.logits(Ragged(block_vectors(list(chain.from_iterable(blocks))), bounds))
-    is_main = Ragged(logits > 0, bounds)
+    is_main = Ragged(labeller.logits(Ragged(embedded, bounds)) > 0, bounds)
     return [
         "\n".join(block.text for block in compress(own, is_main.of(page)))
         for page, own in enumerate(blocks)

@@ -42,14 +42,18 @@ class BiLstm(NamedTuple):
             noise(0, 1),
         )
 
-    def logits(self, sequences: Ragged) -> np.ndarray:
-        """The log odds of a yes for every step, given the whole of its sequence."""
-        return self._read(sequences, None) @ self.output + self.output_bias
+    def embed(self, vectors: np.ndarray) -> np.ndarray:
+        """The narrow form in which the network reads each step."""
+        return np.tanh(vectors @ self.embedding + self.embedding_bias)
+
+    def logits(self, embedded: Ragged) -> np.ndarray:
+        """The log odds of a yes for every embedded step, given the whole of its sequence."""
+        return self._read(embedded, None) @ self.output + self.output_bias
 
     def gradients(self, sequences: Ragged, labels: np.ndarray) -> BiLstm:
         """The gradient of the mean cross entropy, by backpropagation through time."""
         tape, width = [], len(self.embedding_bias)
-        seen = self._read(sequences, tape)
+        seen = self._read(Ragged(self.embed(sequences.values), sequences.bounds), tape)
         errors = (_sigmoid(seen @ self.output + self.output_bias) - labels) / len(labels)
         embedded, d_seen = seen[:, :width], self.output.reshape(3, 1, width) * errors[:, None]
         d_embedded, d_outputs = d_seen[0], d_seen[1:]
@@ -85,8 +89,7 @@ class BiLstm(NamedTuple):
 
     def _read(self, sequences: Ragged, tape: list | None) -> np.ndarray:
         """Each step's embedding, beside the states in which both directions leave it."""
-        embedded = np.tanh(sequences.values @ self.embedding + self.embedding_bias)
-        width = embedded.shape[1]
+        embedded, width = sequences.values, len(self.embedding_bias)
         outputs = np.zeros((2, *embedded.shape), embedded.dtype)
         state, cell = np.zeros((2, 2, len(sequences.sizes), width), embedded.dtype)
         for steps in _steps(sequences):
