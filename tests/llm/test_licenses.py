@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from tests.llm.corpus import assert_passed_through, frame, prose, with_clashing_columns, words
+from trendmill.llm.__main__ import main
 from trendmill.llm.license_notices import PHRASES, TEMPLATES
 from trendmill.llm.licenses import scan_licenses
 
@@ -75,3 +76,12 @@ def test_odd_rows_have_their_stated_results(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(frame(spark, [])).collect() == []
+
+
+def test_the_command_writes_the_findings_of_a_whole_table(spark, sample_tables, tmp_path):
+    main(["license_findings", sample_tables, str(tmp_path / "found")], spark)
+    found = spark.read.parquet(str(tmp_path / "found"))
+    docs = spark.read.parquet(f"{sample_tables}/documents.parquet")
+    assert found.count() == docs.count()
+    named = docs.where("contains(text, 'Apache License')").join(found, "doc_id").collect()
+    assert named and all("apache" in row.base_labels for row in named)

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame
-from trendmill.llm import kernels
+from tests.stops import assert_survives_lost_shuffles
+from trendmill.llm import kernels, records
 from trendmill.llm.groups import (
     FIRST,
     FRUGAL_SETTINGS,
@@ -96,3 +97,23 @@ def test_tiles_bring_rows_of_different_parties_together_once(spark):
         if a[1] == b[1] and (a[2] is None or a[2] != b[2])
     }
     assert max(sum(map(len, tile.values())) for tile in tiles.values()) < 64
+
+
+def test_packed_records_are_split_if_hot_and_survive_lost_shuffles(spark, as_on_a_cluster):
+    layout = np.dtype([("key", "<i8"), ("owner", "<i8")])
+    rows = spark.range(3000, numPartitions=3).selectExpr(
+        "xxhash64(id) AS owner", "concat_ws(' ', 'hot', id, id, 'pair' || (id DIV 2)) AS text"
+    )
+
+    def emit(batch):
+        own = split_words(batch["text"]).hashes
+        owners = batch["owner"].to_numpy()[own.owners]
+        return np.rec.fromarrays([own.values.view(np.int64), owners], layout)
+
+    def examine(bucket):
+        return [len(bucket.records)], [bucket.has_other_owners().sum()]
+
+    sizes = records.by_bucket(rows, emit, layout, 12_000, examine, "records long, shared long")
+    assert_survives_lost_shuffles(sizes)
+    totals, shared = zip(*sizes.collect(), strict=True)
+    assert (sum(totals), sum(shared)) == (12_000, 6000) and max(totals) < 2000
