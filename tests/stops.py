@@ -29,8 +29,11 @@ def killed_before(table_name: str, write: int = 1):
         yield
 
 
-def assert_survives_lost_shuffles(rows) -> None:
-    """The rows are the same after a part of each of their shuffles had to be computed again."""
+def assert_survives_lost_shuffles(rows, behind_broadcast: int = 0) -> None:
+    """The rows are the same after a part of each of their shuffles was lost and computed again.
+
+    The first ``behind_broadcast`` shuffles only feed a broadcast, which outlives their loss.
+    """
     context = rows.sparkSession._jsc.sc()
     outputs, executor = context.env().mapOutputTracker(), context.env().blockManager()
     first_shuffle = context.newShuffleId()
@@ -43,4 +46,5 @@ def assert_survives_lost_shuffles(rows) -> None:
     assert sum(map(outputs.getNumAvailableOutputs, shuffles)) < sum(available)
 
     assert_same_rows(rows.collect(), undisturbed)
-    assert [outputs.getNumAvailableOutputs(shuffle) for shuffle in shuffles] == available
+    restored = [outputs.getNumAvailableOutputs(shuffle) for shuffle in shuffles]
+    assert restored[behind_broadcast:] == available[behind_broadcast:] != []

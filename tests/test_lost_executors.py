@@ -18,13 +18,15 @@ def merged_batch(spark, tables):
     return completed(without_losers(screen_items(landing, VIDEOS), ["song_id"]), VIDEOS)
 
 
-@pytest.mark.parametrize("query", [merged_batch, sync_outages, process_log_health])
+@pytest.mark.parametrize(
+    ("query", "behind_broadcast"), [(merged_batch, 0), (sync_outages, 2), (process_log_health, 2)]
+)
 def test_losing_part_of_every_shuffle_changes_nothing(
-    spark, awkward_tables, as_on_a_cluster, monkeypatch, query
+    spark, awkward_tables, as_on_a_cluster, monkeypatch, query, behind_broadcast
 ):
     def disturb_and_store(rows, label):
         assert_survives_lost_shuffles(rows)
         return materialize(rows, label)
 
     monkeypatch.setattr(ordered, "materialize", disturb_and_store)
-    assert_survives_lost_shuffles(query(spark, awkward_tables))
+    assert_survives_lost_shuffles(query(spark, awkward_tables), behind_broadcast)
