@@ -39,9 +39,9 @@ def frugal(spark: SparkSession) -> Iterator[None]:
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """`materialize` a step of an operator, with as little memory and disk as it can take."""
+    """`materialize` a step of an operator. Most hold hashes, on which zstd only costs memory."""
     with frugal(rows.sparkSession):
-        return materialize(rows, label)
+        return materialize(rows, label, "snappy")
 
 
 def digest(value: Column) -> Column:
@@ -114,24 +114,19 @@ def in_tiles(rows: DataFrame, group: str, party: str, salt: str, block_rows: int
     return placed.selectExpr(
         *rows.columns,
         "shiftleft(least(block, met), 32) + greatest(block, met) AS tile",
-        f"CASE WHEN block = met THEN {ONLY} WHEN block < met THEN {FIRST} ELSE {SECOND} END AS side",
+        f"IF(block = met, {ONLY}, IF(block < met, {FIRST}, {SECOND})) AS side",
     )
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """For each non-null ``digest``, the number of its rows and their smallest ``id``."""
-    known = rows.where("digest IS NOT NULL")
-    return stored(known.groupBy("digest").agg(*named(members="count(*)", id="min(id)")), "copies")
-
-
 def with_components(
     rows: DataFrame, copies: DataFrame, nodes: DataFrame, roots: DataFrame
 ) -> DataFrame:
     """Give rows their ``component_id``, the smallest id among all that they are linked with.
 
-    ``copies`` is their `count_copies`, with any further columns to hand on. ``nodes`` numbers the
-    digests that may have links, and ``roots`` gives those their components. ``kept`` marks one id
-    and digest of each component. A row without a digest is a component of its own.
+    ``copies`` has the ``members`` and smallest ``id`` of each digest, and any further columns to
+    hand on. ``nodes`` numbers the digests that may have links, and ``roots`` gives those their
+    components. ``kept`` marks one id and digest of each component. A row without a digest is a
+    component of its own.
     """
     rooted = nodes.join(roots, "node", "left").selectExpr(
         "id", "digest", "coalesce(root, node) AS root"

@@ -30,7 +30,6 @@ from trendmill.llm.groups import (
     FIRST,
     SECOND,
     attach,
-    count_copies,
     digest,
     in_tiles,
     join_counted,
@@ -87,7 +86,8 @@ def jaccard_join(
     least = Fraction(str(threshold)).limit_denominator(10**6)
     texts = docs.select(F.col(key).alias("id"), digest(F.col(text)).alias("digest"), as_text(text))
     outline = stored(_outline(texts, shingle_words, least), "shingle-outline")
-    copies = count_copies(outline)
+    copies = outline.where("digest IS NOT NULL").groupBy("digest", "n_shingles")
+    copies = stored(copies.agg(*named(members="count(*)", id="min(id)")), "copies")
 
     sets = _shingle_sets(texts, _may_have_partners(outline, copies, least), shingle_words)
     entries = stored(_index_entries(sets, least), "signatures")
@@ -96,7 +96,7 @@ def jaccard_join(
     further = _verified(_pairs_across_components(entries, roots, least), sets, least)
     roots = component_roots(further.select("node", "other").union(roots), "node", "other")
 
-    members = with_components(outline.drop("screened"), copies, sets, roots)
+    members = with_components(outline.drop("screened"), copies.drop("n_shingles"), sets, roots)
     return JaccardJoin(
         members.select(F.col("id").alias(key), "n_shingles", "component_id", "kept", "digest"),
         links.union(further).select("id", "other_id", "jaccard"),
@@ -108,7 +108,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each `jaccard_join` component: one of those with its smallest key."""
     members = jaccard_join(docs, key=key, text=text, **similarity).documents
-    counts = members.where("n_shingles > 0").groupBy(F.col(key).alias("id"), "digest", "kept").count()
+    counts = members.where("n_shingles > 0").groupBy(
+        F.col(key).alias("id"), "digest", "kept"
+    ).count()
     surplus = stored(counts.where("NOT kept OR count > 1").drop("count"), "duplicates")
     keys = {"id": F.col(key), "digest": digest(F.col(text))}
     single = attach(docs, surplus, F.col(key), **keys).where("kept IS NULL")
@@ -137,8 +139,8 @@ def prefix_signatures(
 
     ``shingles`` are those of its ``size`` that other sets have too, in the global order. Each class
     is hashed into cells, which keeps the combinations few. A partner that shares no combination of
-    ``k`` from a cell lacks all but ``k - 1`` of its shingles. The prefix is extended until a partner
-    without any shared signature would lack too many.
+    ``k`` from a cell lacks all but ``k - 1`` of its shingles. The prefix is extended until a
+    partner without any shared signature would lack too many.
 
     The cells depend on a size tier, that of the smaller set of a pair. So a set is indexed for
     every tier from that of its smallest possible partner to its own.
@@ -199,16 +201,17 @@ def _may_have_partners(outline: DataFrame, copies: DataFrame, least: Fraction) -
         return bucket.records["key"][firsts], np.add.reduceat(bucket.records["count"], firsts)
 
     # The copies of a text have one owner and cannot be split, so of many only the first is sent.
-    crowds = copies.where(f"members > {SCREENED_COPIES}").selectExpr("digest", "struct(id) AS first")
+    crowds = copies.where(f"members > {SCREENED_COPIES}").selectExpr(
+        "digest", "struct(id) AS first"
+    )
     screened = lookup_join(outline, crowds, ["digest"], "id", "left")
     screened = screened.where("first IS NULL OR first.id <=> id").selectExpr(
         "xxhash64(digest) AS owner", "screened AS text"
     )
     counts = by_bucket(screened, emit, OWNED_SHINGLE, expected, count_unshared, PACKED)
     unshared = to_owners.receive(counts, add_up, "owner long, unshared long")
-    sizes = outline.select("digest", "n_shingles").distinct().join(copies, "digest")
     shareable = "n_shingles - coalesce(unshared, 0)"
-    possible = sizes.join(unshared, F.expr("xxhash64(digest) = owner"), "left").where(
+    possible = copies.join(unshared, F.expr("xxhash64(digest) = owner"), "left").where(
         f"({shareable}) * {least.denominator} >= n_shingles * {least.numerator}"
     )
     return stored(possible.select("id", "digest"), "possible-partners")
@@ -269,7 +272,9 @@ def _pairs_with_pivots(entries: DataFrame, least: Fraction) -> DataFrame:
     pivot = "max(struct(room / size AS typical, node, size, room, sketch))"
     pivots = entries.groupBy("signature").agg(*named(members="count(*)", b=pivot))
     members = entries.selectExpr("signature", "struct(node, size, room, sketch) AS a")
-    paired = join_counted(members, stored(pivots.where("members > 1"), "pivots"), ["signature"], "a.node")
+    paired = join_counted(
+        members, stored(pivots.where("members > 1"), "pivots"), ["signature"], "a.node"
+    )
     return paired.where(f"a.node <> b.node AND {_may_link(least)}")
 
 
@@ -296,7 +301,9 @@ def _verified(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFr
     pairs = candidates.selectExpr("a.node AS node", "b.node AS other").distinct()
     pairs = both = stored(pairs, "candidates")
     for end, prefix in (("node", ""), ("other", "other_")):
-        own = sets.selectExpr(f"node AS {end}", f"id AS {prefix}id", f"shingles AS {prefix}shingles")
+        own = sets.selectExpr(
+            f"node AS {end}", f"id AS {prefix}id", f"shingles AS {prefix}shingles"
+        )
         needed = pairs.groupBy(end).agg(*named(members="count(*)")).join(own, end)
         both = join_counted(both, stored(needed, "sets"), [end], "node, other")
     counted = both.selectExpr(
