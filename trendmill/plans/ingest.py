@@ -131,7 +131,8 @@ class Ingest:
 
     def fetch(self, runs: DataFrame) -> DataFrame:
         """Ask the API once per request and return the stored outcomes, without loading them."""
-        return self.outcomes.written([self.outcomes.append(self._answers(runs)).number])
+        stored = self.outcomes.written([self.outcomes.append(self._answers(runs)).number])
+        return stored.select(self.outcomes.spec.names())
 
     def _complete(self, batch: int) -> None:
         runs = self.accepted.written([batch])
@@ -148,7 +149,7 @@ class Ingest:
         return judge_answers(self.api.fetch(plan_requests(runs)))
 
     def _stamped(self, outcomes: DataFrame, feed: Feed) -> DataFrame:
-        rows = stamped_envelopes(outcomes, feed)
+        rows = stamped_envelopes(outcomes.where(f"feed_folder = '{feed.name}'"), feed)
         return rows.selectExpr("*", "ingestion_timestamp AS created_at") if self.backdate else rows
 
     def _audited(self, runs: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.feeds import FEEDS
+from trendmill.operators.salted import lookup_join
 from trendmill.runtime import UsageError
 from trendmill.sources.http_client import ANSWER_COLUMNS, HttpClient
 
@@ -31,8 +32,10 @@ class RecordedApi:
     responses: DataFrame
 
     def fetch(self, requests: DataFrame) -> DataFrame:
+        runs = requests.select("started_at").distinct()
+        asked = lookup_join(self.responses, runs, ["started_at"], "feed, region", "semi")
         # Compressed payloads look far smaller than they are, so they must not be broadcast.
-        answers = self.responses.dropDuplicates(REQUEST_COLUMNS).hint("merge")
+        answers = asked.dropDuplicates(REQUEST_COLUMNS).hint("merge")
         return requests.join(answers, REQUEST_COLUMNS, "left").selectExpr(
             *REQUEST_COLUMNS,
             "coalesce(status, 'failed') AS status",

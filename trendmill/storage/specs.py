@@ -34,7 +34,7 @@ class TableSpec:
     """A table.
 
     Rows that arrive without an ``identity`` value are given increasing ones. ``partition`` is a
-    date column that gets one folder per value; with ``whole_days``, a write replaces its days. A
+    column that gets one folder per value; with ``whole_days``, a write replaces its days. A
     table with a ``key`` is changed by upserts, in which a null key matches nothing unless
     ``null_keys_match``. Any other table only gains rows.
     """
@@ -204,18 +204,22 @@ FETCH_OUTCOMES = TableSpec(
     "bronze",
     "fetch_outcomes",
     "What each request to the API brought, failures included",
-    plain_columns(
-        started_at=TIME,
-        feed="string",
-        region="string",
-        status="string",
-        item_count="int",
-        error="string",
-        raw_json="string",
-        http_status="int",
-        reason="string",
-        message="string",
+    (
+        *plain_columns(
+            started_at=TIME,
+            feed="string",
+            region="string",
+            status="string",
+            item_count="int",
+            error="string",
+            raw_json="string",
+            http_status="int",
+            reason="string",
+            message="string",
+        ),
+        ColumnSpec("feed_folder", default="feed", internal=True),
     ),
+    partition="feed_folder",
 )
 
 INGESTION_AUDIT = TableSpec(
