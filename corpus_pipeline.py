@@ -2,6 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 folder of the other tables. Every result is written to the shared folder and read back.
+
+Every stage takes empty tables, texts of any length and nulls in any column. Columns beyond those of
+a document are left behind. Where one of several documents stays, it has the smallest id, and a
+null id counts as the largest. Repeated rows pass the first two stages alike, and the third keeps
+one of them.
 """
 
 from __future__ import annotations
