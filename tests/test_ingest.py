@@ -88,9 +88,8 @@ def test_the_fetch_reports_show_what_an_ingest_met(spark, warehouse):
     Ingest(warehouse, api).run(single_run(spark, START, "US,GB,ZZ,DE"))
 
     def videos(report, *columns: str) -> list:
-        return report(
-            spark, warehouse.root.path
-        ).where("feed = 'videos'").select(*columns).collect()
+        rows = report(spark, warehouse.root.path)
+        return rows.where("feed = 'videos'").select(*columns).collect()
 
     counts = videos(fetches.fetch_counts, "regions_successful", "regions_failed", "item_total")
     assert_same_rows(counts, [(1, 3, 2)])

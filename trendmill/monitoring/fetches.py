@@ -48,9 +48,8 @@ def fetch_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def fetch_error_causes(spark: SparkSession, tables: str) -> DataFrame:
     """Failed requests per feed and cause, which tells a used-up quota from a mistyped region."""
-    failures = _answers(
-        spark, tables, "error", lambda recorded: recorded
-    ).where("status <> 'success'")
+    answers = _answers(spark, tables, "error", lambda recorded: recorded)
+    failures = answers.where("status <> 'success'")
     return (
         failures.selectExpr(*REQUEST_COLUMNS, f"{error_cause('error')} AS cause")
         .distinct()

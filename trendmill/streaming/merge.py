@@ -122,7 +122,20 @@ class SilverMerge(StreamingJob):
         published = published or self.silver.head()
         if _covered(published) <= self.history.reached(self.name):
             return None
-        return self._book(published)
+        return self.book(published)
+
+    def book(self, published: Commit) -> Call:
+        """Close the log row of a published merge and record its rows as consumed."""
+        notes = published.notes
+        call = self.log.close(
+            Call(self.name, datetime.fromisoformat(notes["started_at"]), notes["log_id"]),
+            "SUCCESS",
+            rows_inserted=notes["rows_inserted"],
+            rows_updated=notes["rows_updated"],
+        )
+        run = {**notes, **asdict(call), "task_name": self.name}
+        self.history.put([run], {self.name: run[COVERED]})
+        return call
 
     def _stream(self) -> DataFrame:
         return self.landing.stream()
@@ -149,20 +162,7 @@ class SilverMerge(StreamingJob):
             except Exception as error:
                 return self._fail(commits, call, error)
             else:
-                return self._book(published) if published else self._idle(call)
-
-    def _book(self, published: Commit) -> Call:
-        """Close the log row of a published merge and record its rows as consumed."""
-        notes = published.notes
-        call = self.log.close(
-            Call(self.name, datetime.fromisoformat(notes["started_at"]), notes["log_id"]),
-            "SUCCESS",
-            rows_inserted=notes["rows_inserted"],
-            rows_updated=notes["rows_updated"],
-        )
-        run = {**notes, **asdict(call), "task_name": self.name}
-        self.history.put([run], {self.name: run[COVERED]})
-        return call
+                return self.book(published) if published else self._idle(call)
 
     def _idle(self, call: Call) -> Call:
         return self.log.close(call, "SUCCESS", error_message=IDLE_NOTE)
