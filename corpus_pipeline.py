@@ -28,9 +28,8 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble no learned language, such as null or letterless texts."""
-    return with_languages(docs).where(
-        F.col("score") >= MIN_LANGUAGE_SCORE
-    ).select(*DOCUMENT_COLUMNS)
+    known = with_languages(docs).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    return known.select(*DOCUMENT_COLUMNS)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
