@@ -53,7 +53,7 @@ def labeller(spark, sample_tables):
         ('<script>"</p>"</script >a<!-- <p>b --><![if c]>d<svg><text>e</text></svg>', ["ad"]),
         ("a<span hidden>b</span><i style='display: none'>c</i><svg/>d", ["ad"]),
         ("</div></p>a<hr>b<a href='cut", ["a", "b"]),
-        ("a<!-- cut", ["a"]),
+        ("a<b>&#1;</b>b<!-- cut", ["ab"]),
         ("&#" + "9" * 5000 + ";&#0000000065;", ["�A"]),
     ],
     ids=range(8),

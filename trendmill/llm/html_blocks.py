@@ -107,7 +107,7 @@ def leaf_blocks(page: str) -> list[Block]:
     """
     blocks, pieces, last_depth, lowest = [], [], 0, 0
     for text, element, level in _events(page):
-        if text:
+        if element:
             pieces.append((text, element))
             depth = level
             continue
@@ -177,7 +177,9 @@ def _events(page: str) -> Iterator[tuple[str, Element | None, int]]:
             places[stack.pop().tag].pop()
             levels.pop()
 
-    for text, _, ending, tag, attributes in zip_longest(*[iter(_MARKUP.split(page))] * 5):
+    # Each piece of text comes with the groups of the markup that follows it.
+    pieces = [iter(_MARKUP.split(page))] * (1 + _MARKUP.groups)
+    for text, _, ending, tag, attributes in zip_longest(*pieces):
         if text and not stack[-1].marks & HIDDEN:
             yield _decoded(text), stack[-1], levels[-1]
         if not tag:
@@ -209,9 +211,9 @@ def _opened(parent: Element, tag: str, attributes: str, depth: int) -> Element:
         name, value = name.lower(), "".join(values)
         if name in ("class", "id", "role", "itemprop"):
             for word in map(str.lower, _NAME.findall(_DESCRIPTIVE.sub("", value))):
-                path |= 1 << len(BLOCKS) + zlib.crc32(word.encode()) % NAME_BUCKETS
+                path |= 1 << (len(BLOCKS) + zlib.crc32(word.encode()) % NAME_BUCKETS)
                 own |= _LANDMARKS.get(word, 0)
-        elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
+        elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             own |= HIDDEN
     if tag == "main":
         marks, own = marks & HIDDEN, own & (MAIN | ARTICLE | HIDDEN)

@@ -108,9 +108,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each `jaccard_join` component: one of those with its smallest key."""
     members = jaccard_join(docs, key=key, text=text, **similarity).documents
-    counts = members.where("n_shingles > 0").groupBy(
-        F.col(key).alias("id"), "digest", "kept"
-    ).count()
+    members = members.where("n_shingles > 0")
+    counts = members.groupBy(F.col(key).alias("id"), "digest", "kept").count()
     surplus = stored(counts.where("NOT kept OR count > 1").drop("count"), "duplicates")
     keys = {"id": F.col(key), "digest": digest(F.col(text))}
     single = attach(docs, surplus, F.col(key), **keys).where("kept IS NULL")

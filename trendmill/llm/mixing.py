@@ -43,9 +43,12 @@ def weights_by_name(weights: Mapping[str, float], default: float = 0.0) -> Weigh
 def weights_in_turn(cycle: Sequence[float]) -> Weights:
     """Sources take the weights of the cycle one after the other, by code point and null last."""
     weight = F.lit([float(w) for w in cycle])[(F.col("place") - 1) % len(cycle)]
-    return lambda sources: along_order(
-        sources, [], [By("source")], running={"place": "1"}
-    ).withColumn("weight", weight)
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        numbered = along_order(sources, [], [By("source")], running={"place": "1"})
+        return numbered.withColumn("weight", weight)
+
+    return weigh
 
 
 def plan_mix(
