@@ -190,7 +190,7 @@ def test_a_failed_batch_ends_the_stream_and_is_tried_again(warehouse, merge):
     merge.catch_up()
     assert_views(merge, [("a", 1)])
     assert log_statuses(merge) == ["FAILED", "SUCCESS"]
-    warehouse.ensure([])
+    warehouse.set_up()
     last, first = task_history(warehouse.spark, warehouse.root.path).collect()
     assert first[2:8] == ("2025-03-01", "FAILED", 1, 0, 0, 0) and "bad_value" in first.error_message
     assert last[2:9] == ("2025-03-01", "SUCCESS", 1, 1, 0, 1, None)

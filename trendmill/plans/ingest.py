@@ -121,7 +121,7 @@ class Ingest:
 
     def run(self, runs: DataFrame) -> DataFrame:
         """Ingest runs ``(started_at, region_list)`` not seen before; return the new audit rows."""
-        self.warehouse.ensure([*map(specs.bronze, FEEDS), self.audit.spec])
+        self.warehouse.set_up()
         audited, accepted = self.audit.head(), self.accepted.head()
         new_runs = runs.join(self.accepted.read(), "started_at", "anti")
         self.accepted.append_if_any(new_runs.select("started_at", "region_list"), after=accepted)

@@ -28,7 +28,7 @@ class Warehouse:
 
     ``base`` maps table names to existing Parquet tables. The warehouse's table of that name starts
     with those rows. They are not copied and never changed, so taking over a history of any size
-    costs nothing. `ensure` stores the base, so it need be given only once.
+    costs nothing. `set_up` stores the base, so it need be given only once.
     """
 
     def __init__(
@@ -79,6 +79,12 @@ class Warehouse:
             create_database(self.root, layer)
         for spec in tables:
             self.table(spec).register()
+        self.set_up()
+
+    def set_up(self) -> None:
+        """Create the core tables' folders and store the base, without entering the catalog."""
+        for spec in specs.CORE_TABLES:
+            self.table(spec).folder.make()
         if not self.is_set_up():
             with (self.root / STAGING_FOLDER).draft() as draft, suppress(FileExistsError):
                 draft.write_json(SETTINGS_FILE, {"base": self.base})
