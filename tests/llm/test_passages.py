@@ -11,6 +11,7 @@ from trendmill.llm.compact_windows import (
     PassageRule,
     band_intervals,
     compact_windows,
+    mark_similar,
     similar_windows,
 )
 from trendmill.llm.passages import remove_repeated_passages
@@ -58,6 +59,21 @@ def test_windows_are_compared_as_sets():
     assert similar_windows(own, other, 0.8).tolist() == expected
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(0, 9), st.none() | st.integers(0, 9)), max_size=30))
+def test_exactly_the_similar_windows_are_marked(pairs):
+    rule = PassageRule(min_words=6, shingle_words=1, threshold=0.6)
+    own, other = [a for a, _ in pairs], [a if b is None else b for a, b in pairs]
+    expected, marked = np.zeros((2, len(own)), bool)
+    for at in range(len(own) - 5):
+        ours, theirs = set(own[at : at + 6]), set(other[at : at + 6])
+        if len(ours & theirs) / len(ours | theirs) >= 0.6:
+            shared = [place for place in range(at, at + 6) if own[place] in other]
+            expected[shared[0] : shared[-1] + 1] = True
+    mark_similar(np.array(own), np.array(other), marked, rule)
+    assert marked.tolist() == expected.tolist()
+
+
 def test_verbatim_repeats_equal_those_of_a_plain_scan(spark, as_on_a_cluster):
     random, docs = Random(13), []
 

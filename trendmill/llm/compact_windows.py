@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from trendmill.llm.words import Ragged, bounds_of, find, mix, ranges, tally
 
@@ -109,13 +108,16 @@ def mark_similar(
     if np.array_equal(own, other):
         marked[:] = True
         return [(0, len(marked))]
-    unmarked = bounds_of(~marked)
-    starts = np.flatnonzero(unmarked[rule.min_words :] > unmarked[: -rule.min_words])
-    windows = (sliding_window_view(side, rule.width)[starts] for side in (own, other))
-    starts = starts[similar_windows(*windows, rule.threshold)]
+    is_shared = find(np.sort(other), own) >= 0
+    # A window's set is smaller than its width by at most the repeats in the whole range.
+    needed = rule.threshold * (rule.width - length + len(tally(own)[0])) - 1e-9
+    possible = _window_sums(is_shared, rule.width) >= needed
+    starts = np.flatnonzero(possible & (_window_sums(marked, rule.min_words) < rule.min_words))
     if not len(starts):
         return []
-    shared = np.flatnonzero(find(np.sort(other), own) >= 0)
+    windows = starts[:, None] + np.arange(rule.width)
+    starts = starts[similar_windows(own[windows], other[windows], rule.threshold)]
+    shared = np.flatnonzero(is_shared)
     firsts = shared[np.searchsorted(shared, starts)]
     lasts = shared[np.searchsorted(shared, starts + rule.width) - 1]
     covered = coverage(firsts, lasts + rule.shingle_words, len(marked)) > 0
@@ -134,3 +136,8 @@ def true_runs(flags: np.ndarray) -> list[tuple[int, int]]:
     padded = np.concatenate(([False], flags, [False]))
     edges = np.flatnonzero(padded[1:] != padded[:-1]).tolist()
     return list(zip(edges[::2], edges[1::2], strict=True))
+
+
+def _window_sums(flags: np.ndarray, width: int) -> np.ndarray:
+    running = bounds_of(flags)
+    return running[width:] - running[:-width]

@@ -13,6 +13,7 @@ document are also grouped by their whole content, and no verbatim repeat is ever
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -114,7 +115,7 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The spans of the documents that have any."""
     words = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0] / BYTES_PER_WORD
     expected = words * rule.bands * min(2 * rule.band_hashes / rule.width, 1)
-    intervals = _with_sources(texts, lambda batch: _intervals(batch, rule), expected)
+    intervals = _with_sources(texts, partial(_intervals, rule=rule), expected, firsts_too=True)
     shared = intervals.groupBy(*DOCUMENT).agg(*named(shared="collect_set(struct(first, last))"))
     evidence = shared.join(_aligned_excerpts(texts, intervals, rule), DOCUMENT, "left")
 
@@ -122,15 +123,13 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     own_texts = lookup_join(texts, suspects, DOCUMENT, "doc", "semi").dropDuplicates(DOCUMENT)
     marked = expand(
         own_texts.join(evidence, DOCUMENT),
-        lambda batch: (
-            *batch.select([*DOCUMENT, "text"]), *zip(*_verified(batch, rule), strict=True)
-        ),
+        partial(_marked_texts, rule=rule),
         f"doc long, version long, text string, {MARKS}, shared array<struct<start: int, end: int>>",
     )
     marked = stored(marked, "marked-texts")
 
     windows = marked.selectExpr("inline(shared)").selectExpr("coalesce(sum(end - start), 0)")
-    missed = _with_sources(marked, lambda batch: _contents(batch, rule), windows.first()[0])
+    missed = _with_sources(marked, partial(_contents, rule=rule), windows.first()[0])
     mark = f"struct(anchor AS start, anchor + {rule.min_words} AS end, source_doc AS source)"
     verbatim = missed.where(IS_LATER).groupBy(*DOCUMENT).agg(*named(further=f"collect_set({mark})"))
     completed = lookup_join(marked, stored(verbatim, "verbatim"), DOCUMENT, "doc", "left")
@@ -145,13 +144,20 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return stored(spans.where("size(spans) > 0"), "spans")
 
 
-def _with_sources(texts: DataFrame, emit: Callable, expected: float) -> DataFrame:
-    """The open places whose key several documents have, with the first of them as their source."""
+def _with_sources(
+    texts: DataFrame, emit: Callable, expected: float, firsts_too: bool = False
+) -> DataFrame:
+    """The open places whose key several documents have, with the first of them as their source.
+
+    Unless ``firsts_too``, the places of a key's first document may be left out.
+    """
     place = ["doc", "version", "anchor"]
     source = [f"source_{name}" for name in place]
     columns = """doc long, version long, anchor int, source_doc long, source_version long,
                  source_anchor int, first int, last int, split_key long"""
-    rows = stored(by_bucket(texts, emit, PLACE, expected, _first_places, columns), "shared-places")
+    examine = partial(_first_places, firsts_too=firsts_too)
+    rows = stored(by_bucket(texts, emit, PLACE, expected, examine, columns), "shared-places")
+    # The split keys are a bounded few. Each bucket gave them a first place, of which one wins.
     heads = rows.where("split_key IS NOT NULL").groupBy("split_key")
     heads = heads.agg(F.min(F.struct(*source)).alias("head"))
     return rows.join(F.broadcast(heads), "split_key", "left").selectExpr(
@@ -159,13 +165,14 @@ def _with_sources(texts: DataFrame, emit: Callable, expected: float) -> DataFram
     )
 
 
-def _first_places(bucket: Bucket) -> tuple:
+def _first_places(bucket: Bucket, firsts_too: bool) -> tuple:
     shared = np.flatnonzero(bucket.has_other_owners())
     records, split = bucket.records.take(shared), bucket.split[shared]
     place = records["doc"], _toggle_version(records["doc"], records["owner"]), records["anchor"]
     new_key = run_starts(records["key"])
     sources = np.lexsort((*place[::-1], records["key"]))[new_key][np.cumsum(new_key) - 1]
-    wanted = records["open"].copy()
+    is_later = records["owner"] != records["owner"][sources]
+    wanted = records["open"] & (is_later | split | firsts_too)
     # The first place of a split key may be the source of open places in other buckets.
     wanted[sources[split]] = True
     return (
@@ -251,6 +258,10 @@ def _excerpts(batch: pa.RecordBatch) -> tuple:
     return *batch.select(DOCUMENT).take(rows), starts.values, stops.values, members.values, excerpts
 
 
+def _marked_texts(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
+    return *batch.select([*DOCUMENT, "text"]), *zip(*_verified(batch, rule), strict=True)
+
+
 def _verified(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, list]]:
     """For each text, the runs of words that match an excerpt, and the runs of shared windows."""
     words = split_words(batch["text"]).hashes
