@@ -42,16 +42,20 @@ def awkward_texts(random: Random) -> list:
     return texts
 
 
-@pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80)])
-def test_components_equal_those_of_all_pairs(spark, as_on_a_cluster, n, percent):
-    texts = awkward_texts(Random(n))
-    sets = [plain_set(text, n) for text in texts]
-    links = {
+def plain_links(sets: list[frozenset], percent: int) -> dict[tuple[int, int], float]:
+    return {
         (a, b): shared / (len(sets[a]) + len(sets[b]) - shared)
         for a, b in combinations(range(len(sets)), 2)
         if (shared := len(sets[a] & sets[b]))
         and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared)
     }
+
+
+@pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80)])
+def test_components_equal_those_of_all_pairs(spark, as_on_a_cluster, n, percent):
+    texts = awkward_texts(Random(n))
+    sets = [plain_set(text, n) for text in texts]
+    links = plain_links(sets, percent)
     smallest = smallest_linked(range(len(sets)), links)
 
     joined = jaccard_join(
@@ -63,6 +67,30 @@ def test_components_equal_those_of_all_pairs(spark, as_on_a_cluster, n, percent)
     assert all(links[min(a, b), max(a, b)] == value for a, b, value in joined.links.collect())
 
 
+def test_every_link_and_its_count_equal_those_of_all_pairs(spark, as_on_a_cluster):
+    texts = awkward_texts(Random(7))
+    links = plain_links([plain_set(text, 5) for text in texts], 80)
+    smallest = smallest_linked(range(len(texts)), links)
+    degrees = Counter(doc for pair in links for doc in pair)
+    firsts = {texts.index(text) for text in texts}
+
+    joined = jaccard_join(frame(spark, list(enumerate(texts))), every_link=True)
+    assert sorted(joined.documents.select("doc_id", "component_id", "n_links").collect()) == [
+        (doc, root, degrees[doc]) for doc, root in smallest.items()
+    ]
+    assert sorted((min(a, b), max(a, b), value) for a, b, value in joined.links.collect()) == [
+        (*pair, value) for pair, value in links.items() if firsts.issuperset(pair)
+    ]
+
+
+def test_repeated_rows_and_null_keys_count_as_links(spark):
+    text = prose(Random(8), 100)
+    rows = [(1, text), (1, text), (None, text + " more"), (2, None), (2, None)]
+    joined = jaccard_join(with_clashing_columns(frame(spark, rows)), every_link=True)
+    found = joined.documents.select("doc_id", "component_id", "n_links").collect()
+    assert Counter(map(tuple, found)) == {(1, 1, 2): 2, (None, 1, 2): 1, (2, 2, 0): 2}
+
+
 @pytest.mark.parametrize("least", [Fraction(3, 10), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
 def test_similar_sets_share_a_signature_with_room_for_their_overlap(least):
     random = np.random.default_rng(11)
@@ -95,6 +123,7 @@ def test_one_row_of_each_group_stays_whatever_its_key(spark):
     assert_passed_through(results)
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    joined = jaccard_join(frame(spark, []))
+@pytest.mark.parametrize("every_link", [False, True])
+def test_an_empty_table_gives_no_rows(spark, every_link):
+    joined = jaccard_join(frame(spark, []), every_link=every_link)
     assert joined.documents.collect() == joined.links.collect() == []

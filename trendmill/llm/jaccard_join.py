@@ -7,8 +7,8 @@ A combination of frequent shingles is itself rare, so common phrases bring few c
 
 Copies of a text are joined as one. The sets that share a signature are first verified against one
 of them, which connects a group of near copies with one comparison each. Then all remaining pairs
-are examined that lie in different components, so the components are those of the full join.
-Shingles are compared by their 64-bit hashes.
+are examined that lie in different components, so the components are those of the full join. If
+every link is asked for, all candidates are verified. Shingles are compared by their 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -52,6 +52,7 @@ SCREEN_MARGIN = Fraction(15, 100)
 SCREENED_COPIES = 100
 OWNED_SHINGLE = np.dtype([("key", "<i8"), ("owner", "<i8")])
 OWNER_COUNT = np.dtype([("key", "<i8"), ("count", "<i4")])
+PAIR = ("a.node AS node", "b.node AS other")
 
 
 class JaccardJoin(NamedTuple):
@@ -59,7 +60,8 @@ class JaccardJoin(NamedTuple):
     ``component_id`` and ``kept``, which marks one document of each component.
 
     ``links``: verified pairs ``id``, ``other_id`` of different texts and their ``jaccard``. They
-    connect every component, but a pair that others already connect may be left out.
+    connect every component. Unless every link was asked for, a pair that others already connect may
+    be left out. The smallest key among the copies of a text stands for all of them.
     """
 
     documents: DataFrame
@@ -73,9 +75,14 @@ def jaccard_join(
     text: str = "text",
     shingle_words: int = 5,
     threshold: float = 0.8,
+    every_link: bool = False,
 ) -> JaccardJoin:
     """Group the documents that are linked by a Jaccard similarity of ``threshold`` or more.
 
+    With ``every_link``, each linked pair of different texts is listed exactly once, and documents
+    gain ``n_links``: how many other rows they link with directly, their own copies included. A
+    family of near copies then costs one comparison per pair, where grouping needs one per member.
+
     Words are cut at ASCII white space and A-Z is lower-cased. Texts of any length are read whole,
     and one with too few words is a single shingle. A text that is null or has no words links with
     nothing. A component's id is its smallest key, and null only if all its keys are. Rows that
@@ -91,15 +98,17 @@ def jaccard_join(
 
     sets = _shingle_sets(texts, _may_have_partners(outline, copies, least), shingle_words)
     entries = stored(_index_entries(sets, least), "signatures")
-    links = _verified(_pairs_with_pivots(entries, least), sets, least)
-    roots = component_roots(links, "node", "other")
-    further = _verified(_pairs_across_components(entries, roots, least), sets, least)
-    roots = component_roots(further.select("node", "other").union(roots), "node", "other")
-
-    members = with_components(outline.drop("screened"), copies.drop("n_shingles"), sets, roots)
+    classes, results = copies.drop("n_shingles"), ["n_shingles", "component_id", "kept", "digest"]
+    if every_link:
+        links, roots = _all_links(entries, sets, least)
+        classes = _with_link_counts(classes, sets, links)
+        results += named(n_links="coalesce(n_links, 0)")
+    else:
+        links, roots = _connecting_links(entries, sets, least)
+
+    members = with_components(outline.drop("screened"), classes, sets, roots)
     return JaccardJoin(
-        members.select(F.col("id").alias(key), "n_shingles", "component_id", "kept", "digest"),
-        links.union(further).select("id", "other_id", "jaccard"),
+        members.select(F.col("id").alias(key), *results), links.select("id", "other_id", "jaccard")
     )
 
 
@@ -255,6 +264,41 @@ def _index_entries(sets: DataFrame, least: Fraction) -> DataFrame:
     )
 
 
+def _connecting_links(
+    entries: DataFrame, sets: DataFrame, least: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """Enough links to connect every component, and the root of each linked set."""
+    links = _verified(_pairs_with_pivots(entries, least), sets, least)
+    roots = component_roots(links, "node", "other")
+    known = roots.union(roots.selectExpr("root AS node", "root").distinct())
+    further = _verified(_unconnected_pairs(entries.join(known, "node", "left"), least), sets, least)
+    roots = component_roots(further.select("node", "other").union(roots), "node", "other")
+    return links.union(further), roots
+
+
+def _all_links(entries: DataFrame, sets: DataFrame, least: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Every link between different texts, and the root of each linked set."""
+    unconnected = entries.withColumn("root", F.lit(None).cast("long"))
+    # Two sets may stand either way round in the tiles of different signatures.
+    candidates = _unconnected_pairs(unconnected, least).selectExpr(
+        "least(node, other) AS node", "greatest(node, other) AS other"
+    )
+    links = _verified(candidates, sets, least)
+    return links, component_roots(links, "node", "other")
+
+
+def _with_link_counts(copies: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each text's ``n_links``, without expanding the copies of any text into pairs."""
+    nodes = stored(sets.select("node", "digest").join(copies.drop("id"), "digest"), "nodes")
+    ends = links.selectExpr("stack(2, node, other, other, node) AS (own, node)")
+    partners = lookup_join(ends, nodes.drop("digest"), ["node"], "own")
+    degrees = partners.groupBy(*named(node="own")).agg(*named(links="sum(members)"))
+    by_text = degrees.join(nodes, "node").select("digest", "links")
+    return copies.join(by_text, "digest", "left").selectExpr(
+        *copies.columns, "members - 1 + coalesce(links, 0) AS n_links"
+    )
+
+
 def _may_link(least: Fraction) -> str:
     """Whether the entries ``a`` and ``b`` pass the length, positional and sketch filters.
 
@@ -274,31 +318,29 @@ def _pairs_with_pivots(entries: DataFrame, least: Fraction) -> DataFrame:
     paired = join_counted(
         members, stored(pivots.where("members > 1"), "pivots"), ["signature"], "a.node"
     )
-    return paired.where(f"a.node <> b.node AND {_may_link(least)}")
+    return paired.where(f"a.node <> b.node AND {_may_link(least)}").selectExpr(*PAIR)
 
 
-def _pairs_across_components(entries: DataFrame, roots: DataFrame, least: Fraction) -> DataFrame:
-    """All candidates that share a signature and are not connected yet.
+def _unconnected_pairs(entries: DataFrame, least: Fraction) -> DataFrame:
+    """All candidates that share a signature but no ``root``, which is null for unconnected sets.
 
     Of two sets that link, the smaller has room for a partner of its own size. So the unconnected
     sets without that room form a party too, whose members need not meet.
     """
     cramped = f"room * {least.denominator + least.numerator} < size * {2 * least.numerator}"
-    known = roots.union(roots.selectExpr("root AS node", "root").distinct())
-    labelled = entries.join(known, "node", "left").selectExpr(
-        *entries.columns, f"coalesce(root, IF({cramped}, -1, node)) AS party"
+    labelled = entries.selectExpr(
+        "* EXCEPT (root)", f"coalesce(root, IF({cramped}, -1, node)) AS party"
     )
     tiles = stored(in_tiles(labelled, "signature", "party", "node", BLOCK_ROWS), "tiles")
     meet = f"""a.signature = b.signature AND a.tile = b.tile AND a.party <> b.party
                AND (a.side = {FIRST} OR a.node < b.node) AND {_may_link(least)}"""
     firsts, seconds = tiles.where(f"side <> {SECOND}"), tiles.where(f"side <> {FIRST}")
-    return firsts.alias("a").join(seconds.alias("b"), F.expr(meet))
+    return firsts.alias("a").join(seconds.alias("b"), F.expr(meet)).selectExpr(*PAIR)
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """The candidates whose whole sets are similar enough."""
-    pairs = candidates.selectExpr("a.node AS node", "b.node AS other").distinct()
-    pairs = both = stored(pairs, "candidates")
+    pairs = both = stored(candidates.distinct(), "candidates")
     for end, prefix in (("node", ""), ("other", "other_")):
         own = sets.selectExpr(
             f"node AS {end}", f"id AS {prefix}id", f"shingles AS {prefix}shingles"
