@@ -135,5 +135,15 @@ def test_near_copies_and_odd_rows_have_their_stated_results(spark):
     assert_passed_through(results, replaced=["spans"])
 
 
+def test_only_the_text_that_was_repeated_is_a_source_whatever_its_key(spark):
+    first, second, third = (" ".join(words(Random(seed), 80)) for seed in range(3))
+    rows = [(1, first), (1, second), (2, first), (None, f"{third} a"), (None, f"{third} b")]
+    results = remove_repeated_passages(frame(spark, rows)).collect()
+    keyed = {(row.doc_id, row.text): row.is_source for row in results if row.doc_id}
+    assert keyed == {(1, first): True, (1, second): False, (2, ""): False}
+    keyless = [(row.removed_words, row.is_source) for row in results if row.doc_id is None]
+    assert sorted(keyless) == [(0, True), (80, False)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []

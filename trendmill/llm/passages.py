@@ -37,11 +37,12 @@ from trendmill.runtime import UsageError
 
 # A document is its key and a hash of its text. A null key is replaced by this one, to sort last.
 DOCUMENT = ["doc", "version"]
+SOURCE = ["source_doc", "source_version"]
 NO_KEY = 2**63 - 1
 # Excerpts begin and end at multiples of this many words, so that many candidates share one.
 EXCERPT_STEP = 16
 EXCERPT_WORDS = 512
-EXCERPT = ["source_doc", "source_version", "start", "stop"]
+EXCERPT = [*SOURCE, "start", "stop"]
 # Only the number of buckets depends on this guess.
 BYTES_PER_WORD = 6
 
@@ -59,7 +60,7 @@ PLACE = np.dtype(
         ("open", "?"),
     ]
 )
-MARKS = "marks array<struct<start: int, end: int, source: long>>"
+MARKS = "marks array<struct<start: int, end: int, source_doc: long, source_version: long>>"
 SPAN = "start_word: int, end_word: int, start_char: int, end_char: int, source_ids: array<long>"
 IS_LATER = "source_doc <> doc OR source_version <> version"
 
@@ -87,11 +88,12 @@ def remove_repeated_passages(
         "version": F.xxhash64(F.col(text)),
     }
     texts = docs.select(*(value.alias(name) for name, value in identity.items()), as_text(text))
-    found = _repeated_spans(texts, rule)
-    sources = found.selectExpr("explode(flatten(spans.source_ids)) AS doc", "true AS is_source")
+    spans = _repeated_spans(texts, rule)
+    sources = spans.selectExpr("inline(sources)", "true AS is_source").distinct()
+    # Both findings go back to the corpus in one join, since a large one must shuffle its texts.
+    found = stored(spans.drop("sources").join(sources, DOCUMENT, "full"), "findings")
 
     marked = attach(docs, found, F.col(key), **identity)
-    marked = lookup_join(marked, stored(sources.distinct(), "sources"), ["doc"], "version", "left")
     between = """zip_with(
         array_prepend(spans.end_char, 0), array_append(spans.start_char, length(valid)),
         (start, stop) -> substr(valid, start + 1, stop - start))"""
@@ -112,7 +114,7 @@ def remove_repeated_passages(
 
 
 def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The spans of the documents that have any."""
+    """The spans of the documents that have any, and the documents that are their sources."""
     words = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0] / BYTES_PER_WORD
     expected = words * rule.bands * min(2 * rule.band_hashes / rule.width, 1)
     intervals = _with_sources(texts, partial(_intervals, rule=rule), expected, firsts_too=True)
@@ -130,7 +132,7 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
     windows = marked.selectExpr("inline(shared)").selectExpr("coalesce(sum(end - start), 0)")
     missed = _with_sources(marked, partial(_contents, rule=rule), windows.first()[0])
-    mark = f"struct(anchor AS start, anchor + {rule.min_words} AS end, source_doc AS source)"
+    mark = f"struct(anchor AS start, anchor + {rule.min_words} AS end, source_doc, source_version)"
     verbatim = missed.where(IS_LATER).groupBy(*DOCUMENT).agg(*named(further=f"collect_set({mark})"))
     completed = lookup_join(marked, stored(verbatim, "verbatim"), DOCUMENT, "doc", "left")
     all_marks = completed.selectExpr(
@@ -138,8 +140,9 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     )
     spans = expand(
         all_marks.where("size(marks) > 0"),
-        lambda batch: (*batch.select(DOCUMENT), _spans(batch, rule)),
-        f"doc long, version long, spans array<struct<{SPAN}>>",
+        lambda batch: (*batch.select(DOCUMENT), *zip(*_spans(batch, rule), strict=True)),
+        f"""doc long, version long, spans array<struct<{SPAN}>>,
+            sources array<struct<doc: long, version: long>>""",
     )
     return stored(spans.where("size(spans) > 0"), "spans")
 
@@ -188,7 +191,7 @@ def _aligned_excerpts(texts: DataFrame, intervals: DataFrame, rule: PassageRule)
     alignment = {"shift": "source_anchor - anchor", "part": f"first DIV {EXCERPT_WORDS}"}
     later = intervals.where(IS_LATER).select("*", *named(**alignment))
     step, margin = EXCERPT_STEP, EXCERPT_STEP // 2
-    candidates = later.groupBy(*DOCUMENT, "source_doc", "source_version", *alignment).agg(
+    candidates = later.groupBy(*DOCUMENT, *SOURCE, *alignment).agg(
         *named(
             start=f"greatest(floor((min(first) + shift - {margin}) / {step}), 0) * {step}",
             stop=f"ceil((max(last) + shift + {margin + rule.min_words}) / {step}) * {step}",
@@ -204,9 +207,9 @@ def _aligned_excerpts(texts: DataFrame, intervals: DataFrame, rule: PassageRule)
     sources = lookup_join(texts, stored(requests, "requests"), DOCUMENT, "doc")
     columns = ", ".join(f"{name} long" for name in (*EXCERPT, "members"))
     excerpts = expand(sources.dropDuplicates(DOCUMENT), _excerpts, f"{columns}, excerpt string")
-    near = "sort_array(collect_list(struct(source_doc, start - shift AS at, excerpt)))"
+    aligned = "struct(source_doc, source_version, start - shift AS at, excerpt)"
     fetched = join_counted(candidates, stored(excerpts, "excerpts"), EXCERPT, "doc, version")
-    return fetched.groupBy(*DOCUMENT).agg(*named(near=near))
+    return fetched.groupBy(*DOCUMENT).agg(*named(near=f"sort_array(collect_list({aligned}))"))
 
 
 def _intervals(batch: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
@@ -268,32 +271,35 @@ def _verified(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list,
     shingles = ngrams(words, rule.shingle_words)
     excerpts = split_words(batch["near"].flatten().field("excerpt")).hashes
     excerpts = ngrams(excerpts, rule.shingle_words)
-    places, sources = (Ragged.from_arrow(batch["near"], name) for name in ("at", "source_doc"))
+    places, docs, versions = (Ragged.from_arrow(batch["near"], name) for name in ("at", *SOURCE))
     firsts, lasts = (Ragged.from_arrow(batch["shared"], name) for name in ("first", "last"))
     for row, size in enumerate(words.sizes):
         marks, marked = [], np.zeros(size, bool)
         for number in range(places.bounds[row], places.bounds[row + 1]):
-            at, source = int(places.values[number]), sources.values[number]
+            at, source = int(places.values[number]), (docs.values[number], versions.values[number])
             other, at = excerpts.of(number)[max(-at, 0) :], max(at, 0)
             runs = mark_similar(shingles.of(row)[at:], other, marked[at:], rule)
-            marks += [(at + start, at + end, source) for start, end in runs]
+            marks += [(at + start, at + end, *source) for start, end in runs]
         yield marks, true_runs(coverage(firsts.of(row), lasts.of(row) + 1, size) > 0)
 
 
-def _spans(batch: pa.RecordBatch, rule: PassageRule) -> list[list[tuple]]:
-    """For each text, its long runs of marked words with the sources of their marks."""
-    words, found = split_words(batch["text"]), []
-    starts, ends, sources = (
-        Ragged.from_arrow(batch["marks"], name) for name in ("start", "end", "source")
+def _spans(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, list]]:
+    """For each text, its long runs of marked words, and the documents that their marks are from."""
+    words = split_words(batch["text"])
+    starts, ends, docs, versions = (
+        Ragged.from_arrow(batch["marks"], name) for name in ("start", "end", *SOURCE)
     )
     for row, size in enumerate(words.hashes.sizes):
         runs = true_runs(coverage(starts.of(row), ends.of(row), size) > 0)
         runs = [(start, end) for start, end in runs if end - start >= rule.min_words]
-        found.append([])
+        spans, sources = [], set()
         for run, characters in zip(runs, _character_ranges(words, row, runs), strict=True):
-            own = sorted(set(sources.of(row)[slice(*starts.of(row).searchsorted(run))].tolist()))
-            found[-1].append((*run, *characters, [None if doc == NO_KEY else doc for doc in own]))
-    return found
+            within = slice(*starts.of(row).searchsorted(run))
+            keys = docs.of(row)[within].tolist()
+            sources.update(zip(keys, versions.of(row)[within].tolist(), strict=True))
+            source_ids = [None if doc == NO_KEY else doc for doc in sorted(set(keys))]
+            spans.append((*run, *characters, source_ids))
+        yield spans, sorted(sources)
 
 
 def _character_ranges(words: Words, row: int, runs: list[tuple[int, int]]) -> Iterator[tuple]:
