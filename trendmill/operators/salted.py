@@ -21,6 +21,11 @@ from trendmill.functions.aggregates import named
 LANES_PER_PARTITION = 4
 # A lookup table is broadcast up to this size, measured as JSON text.
 BROADCAST_BYTES = 32 * 2**20
+# A key filter has at most this many 64-bit words, which are 32 MB with their numbers.
+FILTER_WORDS = 2**21
+FILTER_HASHES = 4
+# It lets under 1% of the other keys through at the first load, and about a fifth at the second.
+KEYS_PER_WORD, MOST_KEYS_PER_WORD = 4, 16
 WRITERS_PER_FOLDER = 8
 
 
@@ -28,12 +33,32 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: str, how: str = "inner"
 ) -> DataFrame:
     """Broadcast ``lookup`` if a first pass over it finds it small, else use a `salted_join`."""
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= BROADCAST_BYTES:
+    if _is_small(lookup):
         return _join(rows, F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, salt, how)
 
 
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: str, how: str = "inner"
+) -> DataFrame:
+    """A `lookup_join` to a stored table, for wide rows of which most have no match.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
+    only the rows that pass it are shuffled. A table that would fill the filter gets a plain salted
+    join. A row's key alone decides whether it passes, so all three ways give the same rows.
+    """
+    if _is_small(lookup):
+        return _join(rows, F.broadcast(lookup), keys, how)
+    count = lookup.count()
+    if count > FILTER_WORDS * MOST_KEYS_PER_WORD or not _hash_alike(rows, lookup, keys):
+        return salted_join(rows, lookup, keys, salt, how)
+    probed = _with_may_match(rows, lookup, keys, min(count // KEYS_PER_WORD + 1, FILTER_WORDS))
+    joined = salted_join(probed.where("_may_match"), lookup, keys, salt, how)
+    if how == "left":
+        joined = joined.unionByName(probed.where("NOT _may_match"), allowMissingColumns=True)
+    return joined.drop("_may_match")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: str, how: str = "inner"
 ) -> DataFrame:
@@ -84,6 +109,33 @@ def lane_count(rows: DataFrame) -> int:
     return LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _is_small(lookup: DataFrame) -> bool:
+    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return size <= BROADCAST_BYTES
+
+
+def _hash_alike(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether equal keys have equal hashes, which unequal types and collations do not promise."""
+    types = rows.select(*keys).dtypes
+    return types == lookup.select(*keys).dtypes and all("collate" not in kind for _, kind in types)
+
+
+def _with_may_match(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], words: int
+) -> DataFrame:
+    """Probe a Bloom filter in which each key of ``lookup`` sets a few bits of one word."""
+    hashed = f"xxhash64({', '.join(keys)}) AS _hash"
+    word = f"pmod(shiftright(_hash, {6 * FILTER_HASHES}), {words})"
+    mask = " | ".join(
+        f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(FILTER_HASHES)
+    )
+    by_word = lookup.selectExpr(hashed).groupBy(*named(_word=word))
+    bits = by_word.agg(*named(_bits=f"bit_or({mask})"))
+    probed = rows.selectExpr("*", hashed).join(F.broadcast(bits), F.expr(f"{word} = _word"), "left")
+    may_match = f"(({mask}) & ~coalesce(_bits, 0)) = 0 AS _may_match"
+    return probed.selectExpr("*", may_match).drop("_hash", "_word", "_bits")
+
+
 def _with_lanes(rows: DataFrame, salt: str) -> DataFrame:
     return rows.selectExpr("*", f"pmod(xxhash64({salt}), {lane_count(rows)}) AS _lane")
 
