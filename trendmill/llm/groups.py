@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.functions.aggregates import named
-from trendmill.operators.salted import lane_count, lookup_join, with_group_values
+from trendmill.operators.salted import lane_count, sparse_join, with_group_values
 from trendmill.runtime import materialize
 
 FRUGAL_SETTINGS = {
@@ -59,7 +59,7 @@ def attach(
         salt.alias("salt"),
         *(value.alias(name) for name, value in keys.items()),
     )
-    return lookup_join(keyed, lookup, list(keys), "salt", how)
+    return sparse_join(keyed, lookup, list(keys), "salt", how)
 
 
 def hot_keys(counted: DataFrame, keys: Sequence[str]) -> DataFrame:

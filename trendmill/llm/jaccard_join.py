@@ -40,7 +40,7 @@ from trendmill.llm.kernels import annotate, as_text
 from trendmill.llm.records import PACKED, Bucket, Exchange, by_bucket
 from trendmill.llm.words import GOLDEN, Ragged, bounds_of, ngrams, run_starts, split_words, tally
 from trendmill.operators.components import component_roots
-from trendmill.operators.salted import lookup_join
+from trendmill.operators.salted import lookup_join, sparse_join
 from trendmill.runtime import UsageError
 
 # A shingle in more texts than the first figure is indexed in pairs, beyond the second in triples.
@@ -235,7 +235,7 @@ def _shingle_sets(texts: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
         bounds = np.arange(len(part) + 1) * SKETCH_WORDS
         return sets.sizes, sets.to_arrow(), Ragged(sketches, bounds).to_arrow()
 
-    distinct = lookup_join(texts, chosen, ["id", "digest"], "id").dropDuplicates(["digest"])
+    distinct = sparse_join(texts, chosen, ["id", "digest"], "id").dropDuplicates(["digest"])
     sets = annotate(distinct, "text", kernel, "size long, shingles array<long>, sketch array<long>")
     return stored(sets.drop("text").withColumn("node", F.monotonically_increasing_id()), "sets")
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from trendmill.functions.aggregates import named
 from trendmill.llm.groups import attach, digest, join_counted, stored
 from trendmill.llm.kernels import other_columns
-from trendmill.operators.salted import lookup_join
+from trendmill.operators.salted import sparse_join
 
 FIELD = "<*>"
 LINE = "id, digest, line_no"
@@ -195,7 +195,7 @@ def _forms(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """The tokens of each distinct masked line, read back from one place where it stands."""
     places = lines.groupBy("form").agg(*named(place=f"min(struct({LINE}))")).select("place.*")
     wanted = places.groupBy("id", "digest").agg(*named(wanted="collect_list(line_no)"))
-    found = lookup_join(texts, stored(wanted, "line-places"), ["id", "digest"], "id")
+    found = sparse_join(texts, stored(wanted, "line-places"), ["id", "digest"], "id")
     # Exploding a list of one keeps the text from being split again for every wanted line.
     split = found.selectExpr("wanted", r"explode(array(split(text, '\n'))) AS lines")
     tokens = _with_tokens(split.selectExpr("explode(transform(wanted, at -> lines[at])) AS line"))

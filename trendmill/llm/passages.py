@@ -32,7 +32,7 @@ from trendmill.llm.groups import attach, join_counted, stored
 from trendmill.llm.kernels import as_text, expand, other_columns
 from trendmill.llm.records import Bucket, by_bucket
 from trendmill.llm.words import Ragged, Words, mix, ngrams, run_starts, split_words
-from trendmill.operators.salted import lookup_join
+from trendmill.operators.salted import sparse_join
 from trendmill.runtime import UsageError
 
 # A document is its key and a hash of its text. A null key is replaced by this one, to sort last.
@@ -122,7 +122,7 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     evidence = shared.join(_aligned_excerpts(texts, intervals, rule), DOCUMENT, "left")
 
     suspects = stored(intervals.select(*DOCUMENT).distinct(), "suspects")
-    own_texts = lookup_join(texts, suspects, DOCUMENT, "doc", "semi").dropDuplicates(DOCUMENT)
+    own_texts = sparse_join(texts, suspects, DOCUMENT, "doc", "semi").dropDuplicates(DOCUMENT)
     marked = expand(
         own_texts.join(evidence, DOCUMENT),
         partial(_marked_texts, rule=rule),
@@ -134,7 +134,7 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     missed = _with_sources(marked, partial(_contents, rule=rule), windows.first()[0])
     mark = f"struct(anchor AS start, anchor + {rule.min_words} AS end, source_doc, source_version)"
     verbatim = missed.where(IS_LATER).groupBy(*DOCUMENT).agg(*named(further=f"collect_set({mark})"))
-    completed = lookup_join(marked, stored(verbatim, "verbatim"), DOCUMENT, "doc", "left")
+    completed = sparse_join(marked, stored(verbatim, "verbatim"), DOCUMENT, "doc", "left")
     all_marks = completed.selectExpr(
         *DOCUMENT, "text", "sort_array(concat(marks, coalesce(further, array()))) AS marks"
     )
@@ -204,7 +204,7 @@ def _aligned_excerpts(texts: DataFrame, intervals: DataFrame, rule: PassageRule)
         .groupBy(*named(doc="source_doc", version="source_version"))
         .agg(*named(requests="collect_list(struct(start, stop, members))"))
     )
-    sources = lookup_join(texts, stored(requests, "requests"), DOCUMENT, "doc")
+    sources = sparse_join(texts, stored(requests, "requests"), DOCUMENT, "doc")
     columns = ", ".join(f"{name} long" for name in (*EXCERPT, "members"))
     excerpts = expand(sources.dropDuplicates(DOCUMENT), _excerpts, f"{columns}, excerpt string")
     aligned = "struct(source_doc, source_version, start - shift AS at, excerpt)"

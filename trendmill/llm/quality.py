@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trendmill.llm.groups import stored
 from trendmill.llm.kernels import annotate, as_text, count_keys
 from trendmill.llm.words import Ragged, Words, mix, ngrams, run_starts, split_words, tally
-from trendmill.operators.salted import lookup_join
+from trendmill.operators.salted import sparse_join
 
 # Words and shapes are hashed apart, so that the many word n-grams do not blur the few shapes.
 BUCKETS = 2**17
@@ -76,7 +76,7 @@ def train_quality(
     classes = shares.where("share <> 0.5").selectExpr("key", "int(share > 0.5) AS label")
     classes = stored(classes, "quality-labels")
     texts = docs.select(F.col(key).alias("key"), as_text(text))
-    examples = stored(lookup_join(texts, classes, ["key"], "text"), "quality-examples")
+    examples = stored(sparse_join(texts, classes, ["key"], "text"), "quality-examples")
 
     class_sizes = dict(examples.groupBy("label").count().collect())
     if len(class_sizes) < 2:
