@@ -12,9 +12,11 @@ from trendmill.operators.merge import without_losers
 from trendmill.operators.ranking import By
 from trendmill.operators.screen import completed, screen_items
 from trendmill.operators.sightings import list_entries, sightings
+from trendmill.plans.ingest import plan_requests, single_run
 from trendmill.plans.upkeep import without_repeated_loads
 from trendmill.reports import REPORTS, WAREHOUSE_ONLY
 from trendmill.runtime import materialize
+from trendmill.sources.api import RecordedApi
 from trendmill.sources.extracts import SyncRange, WarehouseSource
 from trendmill.sources.tables import read_table
 
@@ -51,6 +53,13 @@ def test_a_daily_report_on_one_day_parses_only_that_day(spark, plan, awkward_tab
     assert "2025-03-02" in text.split("parseJson")[1]
 
 
+def test_only_recorded_answers_of_the_requested_runs_are_shuffled(spark, plan, awkward_tables):
+    api = RecordedApi(read_table(spark, awkward_tables, "api_responses"))
+    text = plan(api.fetch(plan_requests(single_run(spark, START, "GB"))))
+    _, before_shuffle = text.split("partial_first(raw_json")
+    assert re.search(r"Filter .*started_at#\d+ >= .*started_at#\d+ <= ", before_shuffle)
+
+
 def test_an_incremental_extract_prunes_days_and_pushes_its_range(plan, warehouse):
     deliver(warehouse.bronze(VIDEOS), bronze_row([]))
     extract = WarehouseSource(warehouse).extract("bronze_videos", SyncRange(after=START))

@@ -26,13 +26,18 @@ class VideoApi(Protocol):
 
 @dataclass(frozen=True)
 class RecordedApi:
-    """Answers requests from a table of saved responses, for backfills and rehearsals."""
+    """Answers requests from a table of saved responses, for backfills and rehearsals.
+
+    Only the responses from the first to the last requested run are sorted and shuffled.
+    """
 
     responses: DataFrame
 
     def fetch(self, requests: DataFrame) -> DataFrame:
+        span = (requests.agg(end("started_at")).scalar() for end in (F.min, F.max))
+        recorded = self.responses.where(F.col("started_at").between(*span))
         # Compressed payloads look far smaller than they are, so they must not be broadcast.
-        answers = self.responses.dropDuplicates(REQUEST_COLUMNS).hint("merge")
+        answers = recorded.dropDuplicates(REQUEST_COLUMNS).hint("merge")
         return requests.join(answers, REQUEST_COLUMNS, "left").selectExpr(
             *REQUEST_COLUMNS,
             "coalesce(status, 'failed') AS status",
