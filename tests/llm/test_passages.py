@@ -1,21 +1,28 @@
 """Removing passages that repeat across documents."""
 
+from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import assert_passed_through, frame, with_clashing_columns, words
+from tests.llm.corpus import assert_passed_through, edited, frame, with_clashing_columns, words
+from trendmill.llm import passages
 from trendmill.llm.compact_windows import (
     PassageRule,
+    aligned_overlaps,
     band_intervals,
     compact_windows,
+    least_set_sizes,
     mark_similar,
+    may_mark,
     similar_windows,
 )
 from trendmill.llm.passages import remove_repeated_passages
-from trendmill.llm.words import Ragged, bounds_of, mix
+from trendmill.llm.words import Ragged, bounds_of, mix, ngrams, split_words
 
 SEQUENCES = st.lists(st.lists(st.integers(0, 12), max_size=30), min_size=1, max_size=4)
 
@@ -74,6 +81,106 @@ def test_exactly_the_similar_windows_are_marked(pairs):
     assert marked.tolist() == expected.tolist()
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.tuples(st.integers(0, 9), st.none() | st.integers(0, 9), st.booleans()), min_size=6)
+)
+def test_no_partner_that_adds_a_mark_is_ruled_out(places):
+    rule = PassageRule(min_words=6, shingle_words=1, threshold=0.6)
+    own, other = np.array([(a, a if b is None else b) for a, b, _ in places]).T
+    before = np.array([is_marked for *_, is_marked in places])
+    marked, needed = before.copy(), rule.threshold * least_set_sizes(own, rule.width)
+    mark_similar(own, other, marked, rule)
+    assert (marked == before).all() or may_mark(np.isin(own, other), before, needed, rule).any()
+
+
+@settings(deadline=None, max_examples=300)
+@given(*[st.lists(st.integers(0, 15), min_size=4, max_size=9)] * 2, st.integers(-3, 3))
+def test_the_overlap_of_aligned_windows_is_never_underrated(own, other, shift):
+    matches = [other.index(shingle) if shingle in other else -1 for shingle in own]
+    partner = matches, shift, len(other), len(set(other)) < len(other)
+    _, (common,) = aligned_overlaps(*(np.array([value]) for value in partner), 4)
+    for at in range(max(shift, 0), min(len(own), len(other) + shift) - 3):
+        assert common[at] >= len({*own[at : at + 4]} & {*other[at - shift : at - shift + 4]})
+
+
+def behind_quotes(random):
+    """Made-up near copies, whose signatures earlier quotes of their sources hold first."""
+    docs = []
+    for _ in range(12):
+        passage = words(random, 60)
+        for at in (0, 10, 20):
+            docs.append(words(random, 20) + passage[at : at + 40] + words(random, 20))
+        near = passage[:30] + ["changed"] + passage[random.choice([30, 31]) :]
+        docs += [words(random, random.randint(0, 9)) + text for text in (passage, passage, near)]
+    return docs
+
+
+def drifting_families(random):
+    """Made-up texts, each a copy of the one before it with another word changed."""
+    docs = []
+    for length in (60, 70, 90):
+        docs.append(words(random, length))
+        for _ in range(25):
+            docs.append(edited(random, docs[-1], 1))
+    return docs
+
+
+def near_words(docs, rule):
+    """For each text, the words that must go and those that may, by comparing plain sets.
+
+    The first are marked by any earlier place with the same signature, in runs that are long enough.
+    The second lie in a window that resembles any earlier window at all.
+    """
+
+    def similar(ours, theirs):
+        common = len(ours & theirs)
+        return common / (len(ours) + len(theirs) - common) >= rule.threshold
+
+    places, earlier = defaultdict(list), defaultdict(set)
+    for number, doc in enumerate(docs):
+        shingles = ngrams(split_words(pa.array([" ".join(doc)])).hashes, rule.shingle_words)
+        own, starts = shingles.values.tolist(), range(len(doc) - rule.min_words + 1)
+        windows, marked = {at: frozenset(own[at : at + rule.width]) for at in starts}, set()
+        bands = [band_intervals(shingles, rule, band) for band in range(rule.bands)]
+        columns = map(np.concatenate, zip(*bands, strict=True))
+        for signature, anchor, first, last in zip(*columns, strict=True):
+            for source, source_anchor, theirs in places[signature]:
+                for at in range(first, last + 1):
+                    other = theirs.get(at + source_anchor - anchor, frozenset())
+                    if source < number and similar(windows[at], other):
+                        shared = [n for n in range(at, at + rule.width) if own[n] in other]
+                        marked.update(range(shared[0], shared[-1] + rule.shingle_words))
+            places[signature].append((number, anchor, windows))
+        others = set().union(*(earlier[shingle] for shingle in own))
+        must, may = set(), set()
+        for at, window in windows.items():
+            span = set(range(at, at + rule.min_words))
+            must |= span if span <= marked else set()
+            may |= span if any(similar(window, other) for other in others) else set()
+            for shingle in window:
+                earlier[shingle].add(window)
+        yield must, may
+
+
+@pytest.mark.parametrize(("corpus", "block_rows"), [(behind_quotes, 256), (drifting_families, 3)])
+def test_near_copies_of_any_earlier_place_are_found(
+    spark, as_on_a_cluster, monkeypatch, corpus, block_rows
+):
+    monkeypatch.setattr(passages, "BLOCK_ROWS", block_rows)
+    docs = corpus(Random(15))
+    rows = frame(spark, [(n, " ".join(doc)) for n, doc in enumerate(docs)])
+    results = sorted(remove_repeated_passages(rows).collect())
+    missed = wrong = 0
+    for row, (must, may) in zip(results, near_words(docs, PassageRule()), strict=True):
+        found = {at for span in row.spans for at in range(*span[:2])}
+        missed, wrong = missed + len(must - found), wrong + len(found - may)
+        assert all(max(span.source_ids) < row.doc_id for span in row.spans)
+    assert (missed, wrong) == (0, 0)
+    sources = {source for row in results for span in row.spans for source in span.source_ids}
+    assert sources and sources == {row.doc_id for row in results if row.is_source}
+
+
 def test_verbatim_repeats_equal_those_of_a_plain_scan(spark, as_on_a_cluster):
     random, docs = Random(13), []
 

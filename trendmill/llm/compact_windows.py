@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from trendmill.llm.words import Ragged, bounds_of, find, mix, ranges, tally
+from trendmill.llm.words import Ragged, bounds_of, find, mix, ranges, run_starts, tally
 
 # Multiplying by this odd number scrambles 32-bit positions, and can be undone.
 SCRAMBLE = 0x9E3779B1
@@ -125,6 +125,50 @@ def mark_similar(
     return true_runs(covered)
 
 
+def aligned_overlaps(
+    matches: np.ndarray, shifts: np.ndarray, lengths: np.ndarray, repeats: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which shingles of a text each partner shares, and at most how many in each aligned window.
+
+    ``matches`` says where each partner has each shingle, or -1, and ``shifts`` where in the text it
+    starts. A partner with ``repeats`` may have a shingle elsewhere too, so it counts as aligned.
+    """
+    own, count = np.arange(matches.shape[1]), matches.shape[1] - width + 1
+    starts, ends = np.maximum(shifts, 0)[:, None], np.minimum(shifts + lengths, len(own))[:, None]
+    theirs = np.where(repeats[:, None], own, matches + shifts[:, None])
+    low, high = np.minimum(own, theirs), np.maximum(own, theirs)
+    is_shared = (matches >= 0) & (low >= starts) & (high < ends)
+    firsts, lasts = np.maximum(high - width + 1, starts), np.minimum(low, ends - width)
+    counts, origins = is_shared & (firsts <= lasts), count * np.arange(len(matches))[:, None]
+    limits = (origins + firsts)[counts], (origins + lasts + 1)[counts]
+    return is_shared, coverage(*limits, count * len(matches)).reshape(-1, count)
+
+
+def may_mark(
+    is_shared: np.ndarray, marked: np.ndarray, needed: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """Whether each window has the ``needed`` shared shingles, and they span an unmarked word.
+
+    No other window can add to the marks. ``is_shared`` may have one row for each of many partners.
+    """
+    length = is_shared.shape[-1]
+    places, count = np.arange(length), length - rule.width + 1
+    firsts = np.minimum.accumulate(np.where(is_shared, places, length)[..., ::-1], -1)[..., ::-1]
+    lasts = np.maximum.accumulate(np.where(is_shared, places, -1), -1)[..., rule.width - 1 :]
+    unmarked = bounds_of(~marked)
+    gains = unmarked[lasts + rule.shingle_words] > unmarked[firsts[..., :count]]
+    running = np.cumsum(is_shared, -1)
+    shared = running[..., rule.width - 1 :] - running[..., :count] + is_shared[..., :count]
+    return gains & (shared >= needed - 1e-9)
+
+
+def least_set_sizes(shingles: np.ndarray, width: int) -> np.ndarray:
+    """For each window, a number of different shingles that it is sure to have."""
+    order, is_new = np.argsort(shingles, kind="stable"), np.ones(len(shingles), bool)
+    is_new[order[1:]] = run_starts(shingles[order])[1:] | (np.diff(order) >= width)
+    return _window_sums(is_new, width)
+
+
 def coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """In how many of the ranges each of ``size`` places lies."""
     changes = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)

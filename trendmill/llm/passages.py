@@ -4,16 +4,22 @@ Two windows are candidates if they agree on enough hash functions, namely all th
 interval join of a band's compact windows is done while a text is read. It leaves intervals with one
 signature each, and so the join across documents is a plain grouping. Every interval is verified
 against the first place in the corpus with its signature, by the exact Jaccard similarity of the
-aligned windows. A group of any size thus costs one comparison per member.
+aligned windows. That settles most of a group of any size, at one comparison per member.
 
 That first place may be a chance match. So the windows that share a signature with any other
 document are also grouped by their whole content, and no verbatim repeat is ever missed.
+
+What is still unmarked then meets all other earlier places of its signature, in tiles. A place is
+compared by its *context*, the windows that hold its anchor, and equal contexts count once. Only
+places that provably cannot gain a mark are left out: those with too few shingles that any earlier
+document has. So a common line among unrelated words costs no pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +29,27 @@ from pyspark.sql import functions as F
 from trendmill.functions.aggregates import named
 from trendmill.llm.compact_windows import (
     PassageRule,
+    aligned_overlaps,
     band_intervals,
     coverage,
+    least_set_sizes,
     mark_similar,
+    may_mark,
     true_runs,
 )
-from trendmill.llm.groups import attach, join_counted, stored
+from trendmill.llm.groups import ONLY, attach, in_tiles, join_counted, stored
 from trendmill.llm.kernels import as_text, expand, other_columns
 from trendmill.llm.records import Bucket, by_bucket
-from trendmill.llm.words import Ragged, Words, mix, ngrams, run_starts, split_words
+from trendmill.llm.words import (
+    Ragged,
+    Words,
+    bounds_of,
+    mix,
+    ngrams,
+    ranges,
+    run_starts,
+    split_words,
+)
 from trendmill.operators.salted import sparse_join
 from trendmill.runtime import UsageError
 
@@ -45,6 +63,7 @@ EXCERPT_WORDS = 512
 EXCERPT = [*SOURCE, "start", "stop"]
 # Only the number of buckets depends on this guess.
 BYTES_PER_WORD = 6
+BLOCK_ROWS = 256
 
 # A key at the word ``anchor`` of a document, whose version is hidden in the ``owner``. The key
 # stands for the windows that start from ``first`` to ``last`` words after the anchor. A place that
@@ -61,6 +80,9 @@ PLACE = np.dtype(
     ]
 )
 MARKS = "marks array<struct<start: int, end: int, source_doc: long, source_version: long>>"
+RUNS = "array<struct<start: int, end: int>>"
+# The shingles of all windows that hold the anchor, of which ``lead`` come before it.
+CONTEXT = "doc long, version long, anchor int, lead int, shingles array<long>"
 SPAN = "start_word: int, end_word: int, start_char: int, end_char: int, source_ids: array<long>"
 IS_LATER = "source_doc <> doc OR source_version <> version"
 
@@ -118,7 +140,12 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     words = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0] / BYTES_PER_WORD
     expected = words * rule.bands * min(2 * rule.band_hashes / rule.width, 1)
     intervals = _with_sources(texts, partial(_intervals, rule=rule), expected, firsts_too=True)
-    shared = intervals.groupBy(*DOCUMENT).agg(*named(shared="collect_set(struct(first, last))"))
+    shared = intervals.groupBy(*DOCUMENT).agg(
+        *named(
+            shared="collect_set(struct(first, last))",
+            anchors="collect_set(IF(crowd IS NULL, NULL, anchor))",
+        )
+    )
     evidence = shared.join(_aligned_excerpts(texts, intervals, rule), DOCUMENT, "left")
 
     suspects = stored(intervals.select(*DOCUMENT).distinct(), "suspects")
@@ -126,18 +153,16 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     marked = expand(
         own_texts.join(evidence, DOCUMENT),
         partial(_marked_texts, rule=rule),
-        f"doc long, version long, text string, {MARKS}, shared array<struct<start: int, end: int>>",
+        f"""doc long, version long, text string, anchors array<int>, {MARKS},
+            shared {RUNS}, contexts {RUNS}""",
     )
     marked = stored(marked, "marked-texts")
 
-    windows = marked.selectExpr("inline(shared)").selectExpr("coalesce(sum(end - start), 0)")
-    missed = _with_sources(marked, partial(_contents, rule=rule), windows.first()[0])
-    mark = f"struct(anchor AS start, anchor + {rule.min_words} AS end, source_doc, source_version)"
-    verbatim = missed.where(IS_LATER).groupBy(*DOCUMENT).agg(*named(further=f"collect_set({mark})"))
-    completed = sparse_join(marked, stored(verbatim, "verbatim"), DOCUMENT, "doc", "left")
-    all_marks = completed.selectExpr(
-        *DOCUMENT, "text", "sort_array(concat(marks, coalesce(further, array()))) AS marks"
-    )
+    verbatim = _repeated_ngrams(marked, "shared", rule.min_words)
+    completed = _with_marks(marked, verbatim, rule.min_words)
+    known = _repeated_ngrams(marked, "contexts", rule.shingle_words)
+    near = _words_near_others(marked, intervals, _undecided(completed, known, rule), rule)
+    all_marks = _with_marks(completed, near, 1).select(*DOCUMENT, "text", "marks")
     spans = expand(
         all_marks.where("size(marks) > 0"),
         lambda batch: (*batch.select(DOCUMENT), *zip(*_spans(batch, rule), strict=True)),
@@ -147,24 +172,103 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return stored(spans.where("size(spans) > 0"), "spans")
 
 
+def _repeated_ngrams(marked: DataFrame, runs: str, size: int) -> DataFrame:
+    """Where in the ``runs`` any ``size`` unmarked words start that earlier runs have too."""
+    texts = marked.where(f"size({runs}) > 0").select(*DOCUMENT, "text", "marks", runs)
+    count = texts.selectExpr(f"inline({runs})").selectExpr("coalesce(sum(end - start), 0)")
+    places = _with_sources(texts, partial(_contents, within=runs, size=size), count.first()[0])
+    return places.where(IS_LATER).selectExpr(*DOCUMENT, "anchor AS start", *SOURCE)
+
+
+def _with_marks(marked: DataFrame, found: DataFrame, size: int) -> DataFrame:
+    """Add a mark of ``size`` words for each ``start`` that was found."""
+    mark = f"struct(start, start + {size} AS end, source_doc, source_version)"
+    further = found.groupBy(*DOCUMENT).agg(*named(further=f"collect_set({mark})"))
+    joined = sparse_join(marked, stored(further, "further-marks"), DOCUMENT, "doc", "left")
+    marks = F.expr("sort_array(concat(marks, coalesce(further, array())))")
+    return joined.withColumn("marks", marks).drop("further")
+
+
+def _undecided(marked: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
+    """The contexts that could gain a mark, given the shingles ``known`` from earlier documents."""
+    known = stored(known.groupBy(*DOCUMENT).agg(*named(known="collect_set(start)")), "known")
+    texts = marked.where("size(anchors) > 0").select(*DOCUMENT, "text", "anchors", "marks")
+    contexts = expand(
+        sparse_join(texts, known, DOCUMENT, "doc", "left"),
+        partial(_open_contexts, rule=rule),
+        f"{CONTEXT}, unmarked array<int>",
+    )
+    return stored(contexts, "undecided")
+
+
+def _words_near_others(
+    marked: DataFrame, intervals: DataFrame, undecided: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The words that any earlier place of a signature marks, each with the first such source."""
+    place = [*DOCUMENT, "anchor"]
+    crowded = intervals.where("crowd IS NOT NULL")
+    seekers = sparse_join(crowded.where(IS_LATER).select(*place, "crowd"), undecided, place, "doc")
+    seekers = stored(seekers, "seekers")
+
+    latest = seekers.groupBy("crowd").agg(*named(latest="max(struct(doc, version))"))
+    is_first = f"int(NOT ({IS_LATER}) AND anchor = source_anchor) AS is_first"
+    members = crowded.selectExpr(*place, "crowd", is_first)
+    requests = (
+        sparse_join(members, stored(latest, "crowds"), ["crowd"], "doc")
+        .where("struct(doc, version) < latest")
+        .groupBy(*DOCUMENT)
+        .agg(*named(requests="collect_set(struct(anchor, crowd, is_first))"))
+    )
+    texts = marked.select(*DOCUMENT, "text")
+    texts = sparse_join(texts, stored(requests, "requests"), DOCUMENT, "doc")
+    columns = f"{CONTEXT}, crowd long, is_first int"
+    # The first place has been verified already, and with it all its copies.
+    partners = (
+        expand(texts, partial(_requested_contexts, rule=rule), columns)
+        .groupBy("crowd", "lead", "shingles")
+        .agg(F.min(F.struct(*place)).alias("head"), *named(verified="max(is_first) > 0"))
+        .where("NOT verified")
+        .select("head.*", "crowd", "lead", "shingles")
+    )
+
+    both = seekers.unionByName(stored(partners, "partners"), allowMissingColumns=True)
+    both = both.selectExpr("*", "unmarked IS NULL AS is_partner")
+    # A context that seeks sorts before the partners of its own document, and so meets none of them.
+    member = "struct(doc, version, is_partner, anchor, lead, side, shingles, unmarked)"
+    tiles = (
+        in_tiles(both, "crowd", "is_partner", ", ".join(place), BLOCK_ROWS)
+        .groupBy("crowd", "tile")
+        .agg(*named(text=f"sort_array(collect_list({member}))"))
+    )
+    results = "doc long, version long, start int, source_doc long, source_version long"
+    found = expand(tiles, partial(_tile_words, rule=rule), results)
+    firsts = found.groupBy(*DOCUMENT, "start").agg(F.min(F.struct(*SOURCE)).alias("source"))
+    return firsts.select(*DOCUMENT, "start", "source.*")
+
+
 def _with_sources(
     texts: DataFrame, emit: Callable, expected: float, firsts_too: bool = False
 ) -> DataFrame:
     """The open places whose key several documents have, with the first of them as their source.
 
-    Unless ``firsts_too``, the places of a key's first document may be left out.
+    Unless ``firsts_too``, the places of a key's first document may be left out. ``crowd`` is the
+    key, or null if that has just two places and so offers no source but the first.
     """
     place = ["doc", "version", "anchor"]
     source = [f"source_{name}" for name in place]
     columns = """doc long, version long, anchor int, source_doc long, source_version long,
-                 source_anchor int, first int, last int, split_key long"""
+                 source_anchor int, first int, last int, crowd long, split_key long"""
     examine = partial(_first_places, firsts_too=firsts_too)
     rows = stored(by_bucket(texts, emit, PLACE, expected, examine, columns), "shared-places")
     # The split keys are a bounded few. Each bucket gave them a first place, of which one wins.
     heads = rows.where("split_key IS NOT NULL").groupBy("split_key")
     heads = heads.agg(F.min(F.struct(*source)).alias("head"))
     return rows.join(F.broadcast(heads), "split_key", "left").selectExpr(
-        *place, "first", "last", *(f"coalesce(head.{name}, {name}) AS {name}" for name in source)
+        *place,
+        "first",
+        "last",
+        "crowd",
+        *(f"coalesce(head.{name}, {name}) AS {name}" for name in source),
     )
 
 
@@ -178,11 +282,12 @@ def _first_places(bucket: Bucket, firsts_too: bool) -> tuple:
     wanted = records["open"] & (is_later | split | firsts_too)
     # The first place of a split key may be the source of open places in other buckets.
     wanted[sources[split]] = True
+    crowded = split | (np.bincount(sources)[sources] > 2)
     return (
         *(column[wanted] for column in place),
         *(column[sources[wanted]] for column in place),
         *((records["anchor"] + records[end])[wanted] for end in ("first", "last")),
-        pa.array(records["key"][wanted], mask=~split[wanted]),
+        *(pa.array(records["key"][wanted], mask=~shown[wanted]) for shown in (crowded, split)),
     )
 
 
@@ -221,9 +326,9 @@ def _intervals(batch: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
     return _places(batch, rows, signatures, at, firsts - anchors, lasts - anchors, True)
 
 
-def _contents(batch: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
-    """Every window of a shared interval under the hash of its words, open unless it is marked."""
-    windows = ngrams(split_words(batch["text"]).hashes, rule.min_words)
+def _contents(batch: pa.RecordBatch, within: str, size: int) -> np.ndarray:
+    """Any ``size`` words that start ``within`` some runs, under their hash, open unless marked."""
+    windows = ngrams(split_words(batch["text"]).hashes, size)
 
     def starts_in(runs: str, overhang: int) -> np.ndarray:
         starts, ends = (Ragged.from_arrow(batch[runs], name) for name in ("start", "end"))
@@ -231,8 +336,8 @@ def _contents(batch: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
         limits = (origins + starts.values)[holds], (origins + ends.values - overhang)[holds]
         return coverage(*limits, len(windows.values)) > 0
 
-    at = np.flatnonzero(starts_in("shared", 0))
-    rows, unmarked = windows.owners[at], ~starts_in("marks", rule.min_words - 1)[at]
+    at = np.flatnonzero(starts_in(within, 0))
+    rows, unmarked = windows.owners[at], ~starts_in("marks", size - 1)[at]
     return _places(batch, rows, windows.values[at], at - windows.bounds[rows], 0, 0, unmarked)
 
 
@@ -262,17 +367,21 @@ def _excerpts(batch: pa.RecordBatch) -> tuple:
 
 
 def _marked_texts(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
-    return *batch.select([*DOCUMENT, "text"]), *zip(*_verified(batch, rule), strict=True)
+    kept = batch.select([*DOCUMENT, "text", "anchors"])
+    return *kept, *zip(*_verified(batch, rule), strict=True)
 
 
-def _verified(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, list]]:
-    """For each text, the runs of words that match an excerpt, and the runs of shared windows."""
+def _verified(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, list, list]]:
+    """For each text, the runs of words that match an excerpt, of shared windows and of contexts."""
     words = split_words(batch["text"]).hashes
     shingles = ngrams(words, rule.shingle_words)
     excerpts = split_words(batch["near"].flatten().field("excerpt")).hashes
     excerpts = ngrams(excerpts, rule.shingle_words)
     places, docs, versions = (Ragged.from_arrow(batch["near"], name) for name in ("at", *SOURCE))
     firsts, lasts = (Ragged.from_arrow(batch["shared"], name) for name in ("first", "last"))
+    anchors = Ragged.from_arrow(batch["anchors"])
+    limits = _context_limits(anchors, shingles, rule)
+    starts, ends = (Ragged(limit, anchors.bounds) for limit in limits)
     for row, size in enumerate(words.sizes):
         marks, marked = [], np.zeros(size, bool)
         for number in range(places.bounds[row], places.bounds[row + 1]):
@@ -280,7 +389,101 @@ def _verified(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list,
             other, at = excerpts.of(number)[max(-at, 0) :], max(at, 0)
             runs = mark_similar(shingles.of(row)[at:], other, marked[at:], rule)
             marks += [(at + start, at + end, *source) for start, end in runs]
-        yield marks, true_runs(coverage(firsts.of(row), lasts.of(row) + 1, size) > 0)
+        shared = true_runs(coverage(firsts.of(row), lasts.of(row) + 1, size) > 0)
+        yield marks, shared, true_runs(coverage(starts.of(row), ends.of(row), size) > 0)
+
+
+def _context_limits(anchors: Ragged, shingles: Ragged, rule: PassageRule) -> tuple:
+    """Where the context of each anchor starts and ends among the shingles of its text."""
+    ends = np.minimum(anchors.values + rule.width, shingles.sizes[anchors.owners])
+    return np.maximum(anchors.values - rule.width + 1, 0), ends
+
+
+def _contexts(batch: pa.RecordBatch, anchors: Ragged, shingles: Ragged, rule: PassageRule) -> tuple:
+    """The `CONTEXT` columns of each anchor."""
+    rows, (starts, ends) = anchors.owners, _context_limits(anchors, shingles, rule)
+    values = shingles.values[ranges(shingles.bounds[rows] + starts, ends - starts)]
+    contexts = Ragged(values, bounds_of(ends - starts)).to_arrow()
+    return *batch.select(DOCUMENT).take(rows), anchors.values, anchors.values - starts, contexts
+
+
+def _requested_contexts(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
+    shingles = ngrams(split_words(batch["text"]).hashes, rule.shingle_words)
+    anchors, requests = Ragged.from_arrow(batch["requests"], "anchor"), batch["requests"].flatten()
+    return *_contexts(batch, anchors, shingles, rule), *map(requests.field, ("crowd", "is_first"))
+
+
+def _open_contexts(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
+    """The contexts in which a partner with all known and marked shingles might mark more words."""
+    words = split_words(batch["text"]).hashes
+    shingles = ngrams(words, rule.shingle_words)
+    anchors, known = (Ragged.from_arrow(batch[name]) for name in ("anchors", "known"))
+    marks = [Ragged.from_arrow(batch["marks"], name) for name in ("start", "end")]
+    starts, ends = _context_limits(anchors, shingles, rule)
+    is_open, unmarked, overhang = np.zeros(len(starts), bool), [], rule.shingle_words - 1
+    for row, size in enumerate(words.sizes):
+        marked = coverage(*(limits.of(row) for limits in marks), size) > 0
+        if marked.all():
+            continue
+        left = bounds_of(~marked)
+        is_known = left[rule.shingle_words :] == left[: -rule.shingle_words]
+        is_known[known.of(row)] = True
+        needed = rule.threshold * least_set_sizes(shingles.of(row), rule.width)
+        hopeful = bounds_of(may_mark(is_known, marked, needed, rule))
+        own = np.arange(*anchors.bounds[row : row + 2])
+        own = own[hopeful[ends[own] - rule.width + 1] > hopeful[starts[own]]]
+        is_open[own] = True
+        unmarked += [np.flatnonzero(~marked[starts[n] : ends[n] + overhang]).tolist() for n in own]
+    return *_contexts(batch, anchors.where(is_open), shingles, rule), unmarked
+
+
+def _tile_words(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
+    """The document, place and first source of each word that the partners in a tile mark."""
+    members = pa.RecordBatch.from_struct_array(batch["text"].flatten())
+    marks = _tile_marks(members, bounds_of(batch["text"].value_lengths().to_numpy()), rule)
+    rows, words, partners = np.array(list(marks), np.int64).reshape(-1, 3).T
+    documents = members.select(DOCUMENT)
+    return *documents.take(rows), words, *documents.take(partners)
+
+
+def _tile_marks(members: pa.RecordBatch, tiles: np.ndarray, rule: PassageRule) -> Iterator[tuple]:
+    """Verify each row that seeks against the partners before it, while any may add to its marks."""
+    contexts, unmarked = (Ragged.from_arrow(members[name]) for name in ("shingles", "unmarked"))
+    anchors, leads, sides = (members[name].to_numpy() for name in ("anchor", "lead", "side"))
+    is_partner, lengths = members["is_partner"].to_numpy(zero_copy_only=False), contexts.sizes
+    for first, end in pairwise(tiles):
+        shingles = contexts.values[contexts.bounds[first] : contexts.bounds[end]]
+        distinct, numbers = np.unique(shingles, return_inverse=True)
+        tile = Ragged(numbers, bounds_of(lengths[first:end]))
+        places = np.full((end - first, len(distinct)), -1, np.int32)
+        places[tile.owners, numbers] = ranges(0, lengths[first:end])
+        repeats = lengths[first:end] - np.count_nonzero(places >= 0, axis=1)
+        for row in first + np.flatnonzero(~is_partner[first:end]):
+            matches = places[: row - first, tile.of(row - first)]
+            # A window's set is smaller than its width by at most the repeats in its context.
+            sizes = 2 * rule.width - repeats[row - first] - repeats[: row - first]
+            needed = sizes * rule.threshold / (1 + rule.threshold) - 1e-9
+            meets = (sides[first:row] != sides[row]) | (sides[row] == ONLY)
+            met = np.flatnonzero(meets & is_partner[first:row] & ((matches >= 0).sum(1) >= needed))
+            if not len(met):
+                continue
+            partners, shifts = first + met, leads[row] - leads[first + met]
+            is_shared, common = aligned_overlaps(
+                matches[met], shifts, lengths[partners], repeats[met] > 0, rule.width
+            )
+            needed = np.where(common >= needed[met, None], 0, np.inf)
+            waiting = np.flatnonzero((needed == 0).any(axis=1))
+            marked = np.ones(lengths[row] + rule.shingle_words - 1, bool)
+            marked[unmarked.of(row)] = False
+            while len(waiting) and not marked.all():
+                useful = may_mark(is_shared[waiting], marked, needed[waiting], rule).any(axis=1)
+                waiting, before = waiting[useful], marked.copy()
+                while len(waiting) and np.array_equal(marked, before):
+                    partner, at, waiting = partners[waiting[0]], shifts[waiting[0]], waiting[1:]
+                    other, at = contexts.of(partner)[max(-at, 0) :], max(at, 0)
+                    mark_similar(contexts.of(row)[at:], other, marked[at:], rule)
+                    gained = anchors[row] - leads[row] + np.flatnonzero(marked != before)
+                    yield from ((row, word, partner) for word in gained)
 
 
 def _spans(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, list]]:
