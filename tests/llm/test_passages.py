@@ -16,6 +16,7 @@ from trendmill.llm.compact_windows import (
     aligned_overlaps,
     band_intervals,
     compact_windows,
+    largest_partners,
     least_set_sizes,
     mark_similar,
     may_mark,
@@ -104,6 +105,30 @@ def test_the_overlap_of_aligned_windows_is_never_underrated(own, other, shift):
         assert common[at] >= len({*own[at : at + 4]} & {*other[at - shift : at - shift + 4]})
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.tuples(st.integers(0, 9), st.none() | st.integers(0, 9), st.booleans()), min_size=6)
+)
+def test_a_partner_that_adds_a_mark_fits_the_room_and_has_a_probe(places):
+    rule = PassageRule(min_words=7, shingle_words=2, threshold=0.6)
+    own, other = np.array([(a, a if b is None else b) for a, b, _ in places]).T
+    before = np.array([is_marked for *_, is_marked in places] + [True])
+    marked, rooms = before.copy(), largest_partners(own, np.isin(own, other), before, rule)
+    mark_similar(own, other, marked, rule)
+    least = min(len({*other[at : at + 6]}) for at in range(len(other) - 5))
+    assert least == least_set_sizes(other, rule.width).min()
+    assert (marked == before).all() or rooms.max() >= least
+    members = {
+        **dict.fromkeys(("anchor", "lead", "side"), [0, 0]),
+        "is_partner": [True, False],
+        "least": [least, None],
+        "shingles": [other, own],
+        "unmarked": [None, np.flatnonzero(~before)],
+    }
+    found = passages._tile_marks(pa.record_batch(members), np.array([0, 2]), rule)
+    assert [word for _, word, _ in found] == np.flatnonzero(marked != before).tolist()
+
+
 def behind_quotes(random):
     """Made-up near copies, whose signatures earlier quotes of their sources hold first."""
     docs = []
@@ -181,6 +206,23 @@ def test_near_copies_of_any_earlier_place_are_found(
     assert sources and sources == {row.doc_id for row in results if row.is_source}
 
 
+def test_a_common_line_in_repetitive_texts_fetches_no_unrelated_partners(spark, monkeypatch):
+    steps, store, random = {}, passages.stored, Random(16)
+
+    def recorded(rows, label):
+        steps[label] = store(rows, label)
+        return steps[label]
+
+    monkeypatch.setattr(passages, "stored", recorded)
+    # Made-up texts that end in one footer: unrelated ones first, then one word over and over.
+    footer = words(random, 30)
+    docs = [[f"{n}-{at}" for at in range(40)] + footer for n in range(60)]
+    docs += [[f"spam{n}"] * 40 + footer for n in range(5)]
+    rows = frame(spark, [(n, " ".join(doc)) for n, doc in enumerate(docs)])
+    assert remove_repeated_passages(rows).where("removed_words > 0").isEmpty()
+    assert steps["partners"].where("doc < 60").count() == 0
+
+
 def test_verbatim_repeats_equal_those_of_a_plain_scan(spark, as_on_a_cluster):
     random, docs = Random(13), []
 

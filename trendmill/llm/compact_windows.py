@@ -162,11 +162,21 @@ def may_mark(
     return gains & (shared >= needed - 1e-9)
 
 
+def largest_partners(
+    shingles: np.ndarray, is_known: np.ndarray, marked: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """For each window, the size of the largest set that could add to its marks, or 0 if none can.
+
+    Only the shingles that are known can be shared. Texts may be laid end to end.
+    """
+    sizes, known = _distinct_counts(shingles, rule.width, slice(None), is_known)
+    hopeful = may_mark(is_known, marked, 1, rule) & (known >= rule.threshold * sizes - 1e-9)
+    return np.where(hopeful, known / rule.threshold + known - sizes + 1e-6, 0).astype(np.int64)
+
+
 def least_set_sizes(shingles: np.ndarray, width: int) -> np.ndarray:
-    """For each window, a number of different shingles that it is sure to have."""
-    order, is_new = np.argsort(shingles, kind="stable"), np.ones(len(shingles), bool)
-    is_new[order[1:]] = run_starts(shingles[order])[1:] | (np.diff(order) >= width)
-    return _window_sums(is_new, width)
+    """For each window, the number of different shingles that it has."""
+    return _distinct_counts(shingles, width, slice(None))[0]
 
 
 def coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
@@ -182,6 +192,15 @@ def true_runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2], edges[1::2], strict=True))
 
 
+def _distinct_counts(shingles: np.ndarray, width: int, *subsets) -> list[np.ndarray]:
+    """For each subset of the places, at how many of them each window first has a shingle."""
+    order, ends = np.argsort(shingles, kind="stable"), np.arange(len(shingles)) + 1
+    again, firsts = np.flatnonzero(~run_starts(shingles[order])), np.maximum(ends - width, 0)
+    firsts[order[again]] = np.maximum(firsts[order[again]], order[again - 1] + 1)
+    count = max(len(shingles) - width + 1, 0)
+    return [coverage(firsts[own], ends[own], len(shingles))[:count] for own in subsets]
+
+
 def _window_sums(flags: np.ndarray, width: int) -> np.ndarray:
     running = bounds_of(flags)
     return running[width:] - running[:-width]

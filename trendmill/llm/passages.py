@@ -11,8 +11,10 @@ document are also grouped by their whole content, and no verbatim repeat is ever
 
 What is still unmarked then meets all other earlier places of its signature, in tiles. A place is
 compared by its *context*, the windows that hold its anchor, and equal contexts count once. Only
-places that provably cannot gain a mark are left out: those with too few shingles that any earlier
-document has. So a common line among unrelated words costs no pairs.
+pairs that provably cannot add a mark are left out. The different shingles of a window that earlier
+documents have limit how large a similar set can be, which is its *room*. A place without room seeks
+nothing, and a partner is fetched only if its smallest window fits the room of a later place. So a
+common line costs no pairs with unrelated words, not even if it stands in a repetitive text.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from trendmill.llm.compact_windows import (
     aligned_overlaps,
     band_intervals,
     coverage,
+    largest_partners,
     least_set_sizes,
     mark_similar,
     may_mark,
@@ -158,10 +161,12 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     )
     marked = stored(marked, "marked-texts")
 
-    verbatim = _repeated_ngrams(marked, "shared", rule.min_words)
-    completed = _with_marks(marked, verbatim, rule.min_words)
-    known = _repeated_ngrams(marked, "contexts", rule.shingle_words)
-    near = _words_near_others(marked, intervals, _undecided(completed, known, rule), rule)
+    verbatim = _verbatim_windows(marked, rule)
+    completed = _with_marks(
+        marked.selectExpr("*", "marks AS first_marks"), verbatim, rule.min_words
+    )
+    undecided = _undecided(completed, _surprising_shingles(marked, rule), rule)
+    near = _words_near_others(marked, intervals, undecided, rule)
     all_marks = _with_marks(completed, near, 1).select(*DOCUMENT, "text", "marks")
     spans = expand(
         all_marks.where("size(marks) > 0"),
@@ -172,14 +177,26 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return stored(spans.where("size(spans) > 0"), "spans")
 
 
-def _repeated_ngrams(marked: DataFrame, runs: str, size: int) -> DataFrame:
-    """Where in the ``runs`` any ``size`` unmarked words start that earlier runs have too."""
+def _ngrams_within(marked: DataFrame, runs: str, size: int) -> tuple[DataFrame, Callable, int]:
+    """The texts with ``runs``, what emits any ``size`` words that start there, and their number."""
     texts = marked.where(f"size({runs}) > 0").select(*DOCUMENT, "text", "marks", runs)
     count = texts.selectExpr(f"inline({runs})").selectExpr("coalesce(sum(end - start), 0)")
-    places = _with_sources(texts, partial(_contents, within=runs, size=size), count.first()[0])
+    return texts, partial(_contents, within=runs, size=size), count.first()[0]
+
+
+def _verbatim_windows(marked: DataFrame, rule: PassageRule) -> DataFrame:
+    """Where the shared windows start that are not marked yet and that an earlier text has too."""
+    places = _with_sources(*_ngrams_within(marked, "shared", rule.min_words))
     return places.where(IS_LATER).selectExpr(*DOCUMENT, "anchor AS start", *SOURCE)
 
 
+def _surprising_shingles(marked: DataFrame, rule: PassageRule) -> DataFrame:
+    """For each document, where its marks do not tell whether an earlier context has a shingle."""
+    texts, emit, count = _ngrams_within(marked, "contexts", rule.shingle_words)
+    places = by_bucket(texts, emit, PLACE, count, _surprises, "doc long, version long, start int")
+    return stored(places.groupBy(*DOCUMENT).agg(*named(surprises="collect_list(start)")), "known")
+
+
 def _with_marks(marked: DataFrame, found: DataFrame, size: int) -> DataFrame:
     """Add a mark of ``size`` words for each ``start`` that was found."""
     mark = f"struct(start, start + {size} AS end, source_doc, source_version)"
@@ -189,55 +206,81 @@ def _with_marks(marked: DataFrame, found: DataFrame, size: int) -> DataFrame:
     return joined.withColumn("marks", marks).drop("further")
 
 
-def _undecided(marked: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
-    """The contexts that could gain a mark, given the shingles ``known`` from earlier documents."""
-    known = stored(known.groupBy(*DOCUMENT).agg(*named(known="collect_set(start)")), "known")
-    texts = marked.where("size(anchors) > 0").select(*DOCUMENT, "text", "anchors", "marks")
+def _undecided(marked: DataFrame, surprises: DataFrame, rule: PassageRule) -> DataFrame:
+    """The contexts that could gain a mark, given the shingles known from earlier documents.
+
+    Those are the shingles within the ``first_marks``, except at the ``surprises``.
+    """
+    texts = marked.select(*DOCUMENT, "text", "anchors", "marks", "first_marks")
     contexts = expand(
-        sparse_join(texts, known, DOCUMENT, "doc", "left"),
+        sparse_join(texts.where("size(anchors) > 0"), surprises, DOCUMENT, "doc", "left"),
         partial(_open_contexts, rule=rule),
-        f"{CONTEXT}, unmarked array<int>",
+        f"{CONTEXT}, unmarked array<int>, room int",
     )
     return stored(contexts, "undecided")
 
 
-def _words_near_others(
-    marked: DataFrame, intervals: DataFrame, undecided: DataFrame, rule: PassageRule
+def _partners(
+    marked: DataFrame, crowded: DataFrame, seekers: DataFrame, rule: PassageRule
 ) -> DataFrame:
-    """The words that any earlier place of a signature marks, each with the first such source."""
-    place = [*DOCUMENT, "anchor"]
-    crowded = intervals.where("crowd IS NOT NULL")
-    seekers = sparse_join(crowded.where(IS_LATER).select(*place, "crowd"), undecided, place, "doc")
-    seekers = stored(seekers, "seekers")
+    """The distinct contexts that a later seeker has room for, with their ``least`` set size.
 
-    latest = seekers.groupBy("crowd").agg(*named(latest="max(struct(doc, version))"))
+    Those with repeats in a window are a ``circle`` apart from the rest of their crowd, so that a
+    seeker with little room meets only them.
+    """
+    place = [*DOCUMENT, "anchor"]
+    wants = seekers.groupBy("crowd").agg(
+        *named(latest="max(struct(doc, version))", room="max(room)")
+    )
     is_first = f"int(NOT ({IS_LATER}) AND anchor = source_anchor) AS is_first"
     members = crowded.selectExpr(*place, "crowd", is_first)
     requests = (
-        sparse_join(members, stored(latest, "crowds"), ["crowd"], "doc")
+        sparse_join(members, stored(wants, "crowds"), ["crowd"], "doc")
         .where("struct(doc, version) < latest")
         .groupBy(*DOCUMENT)
-        .agg(*named(requests="collect_set(struct(anchor, crowd, is_first))"))
+        .agg(*named(requests="collect_set(struct(anchor, crowd, is_first, room))"))
     )
     texts = marked.select(*DOCUMENT, "text")
     texts = sparse_join(texts, stored(requests, "requests"), DOCUMENT, "doc")
-    columns = f"{CONTEXT}, crowd long, is_first int"
+    columns = f"{CONTEXT}, crowd long, is_first int, least int"
+    circle = f"xxhash64(crowd, least < {rule.width}) AS circle"
     # The first place has been verified already, and with it all its copies.
     partners = (
         expand(texts, partial(_requested_contexts, rule=rule), columns)
-        .groupBy("crowd", "lead", "shingles")
+        .groupBy("crowd", "lead", "shingles", "least")
         .agg(F.min(F.struct(*place)).alias("head"), *named(verified="max(is_first) > 0"))
         .where("NOT verified")
-        .select("head.*", "crowd", "lead", "shingles")
+        .selectExpr("head.*", "crowd", "lead", "shingles", "least", circle)
     )
+    return stored(partners, "partners")
+
+
+def _words_near_others(
+    marked: DataFrame, intervals: DataFrame, undecided: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The words that any earlier place of a signature marks, each with the first such source."""
+    place = [*DOCUMENT, "anchor"]
+    crowded = intervals.where("crowd IS NOT NULL")
+    later, rooms = crowded.where(IS_LATER).select(*place, "crowd"), undecided.select(*place, "room")
+    seekers = stored(sparse_join(later, rooms, place, "doc").distinct(), "seekers")
+    partners = _partners(marked, crowded, seekers, rule)
 
-    both = seekers.unionByName(stored(partners, "partners"), allowMissingColumns=True)
+    circles = partners.groupBy("crowd", "circle").agg(
+        *named(earliest="min(struct(doc, version))", least="min(least)")
+    )
+    visits = (
+        sparse_join(seekers, stored(circles, "circles"), ["crowd"], "doc")
+        .where("struct(doc, version) > earliest AND room >= least")
+        .select(*place, "circle")
+    )
+    visitors = sparse_join(undecided.drop("room"), stored(visits, "visits"), place, "doc")
+    both = visitors.unionByName(partners.drop("crowd"), allowMissingColumns=True)
     both = both.selectExpr("*", "unmarked IS NULL AS is_partner")
     # A context that seeks sorts before the partners of its own document, and so meets none of them.
-    member = "struct(doc, version, is_partner, anchor, lead, side, shingles, unmarked)"
+    member = "struct(doc, version, is_partner, anchor, lead, side, least, shingles, unmarked)"
     tiles = (
-        in_tiles(both, "crowd", "is_partner", ", ".join(place), BLOCK_ROWS)
-        .groupBy("crowd", "tile")
+        in_tiles(both, "circle", "is_partner", ", ".join(place), BLOCK_ROWS)
+        .groupBy("circle", "tile")
         .agg(*named(text=f"sort_array(collect_list({member}))"))
     )
     results = "doc long, version long, start int, source_doc long, source_version long"
@@ -291,6 +334,17 @@ def _first_places(bucket: Bucket, firsts_too: bool) -> tuple:
     )
 
 
+def _surprises(bucket: Bucket) -> tuple:
+    """The open places whose key an earlier document may have, and the others if none has it."""
+    records, new_key = bucket.records, run_starts(bucket.records["key"])
+    document = records["doc"], _toggle_version(records["doc"], records["owner"])
+    firsts, keys = np.flatnonzero(new_key), np.cumsum(new_key) - 1
+    is_known = bucket.split.copy()
+    for part in document:
+        is_known |= part > np.minimum.reduceat(np.where(is_known, NO_KEY, part), firsts)[keys]
+    return tuple(column[is_known == records["open"]] for column in (*document, records["anchor"]))
+
+
 def _aligned_excerpts(texts: DataFrame, intervals: DataFrame, rule: PassageRule) -> DataFrame:
     """For each document, the words of its sources that it may repeat, and where it would."""
     alignment = {"shift": "source_anchor - anchor", "part": f"first DIV {EXCERPT_WORDS}"}
@@ -329,16 +383,17 @@ def _intervals(batch: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
 def _contents(batch: pa.RecordBatch, within: str, size: int) -> np.ndarray:
     """Any ``size`` words that start ``within`` some runs, under their hash, open unless marked."""
     windows = ngrams(split_words(batch["text"]).hashes, size)
+    at = np.flatnonzero(_within_runs(batch[within], windows, 0))
+    rows, unmarked = windows.owners[at], ~_within_runs(batch["marks"], windows, size - 1)[at]
+    return _places(batch, rows, windows.values[at], at - windows.bounds[rows], 0, 0, unmarked)
 
-    def starts_in(runs: str, overhang: int) -> np.ndarray:
-        starts, ends = (Ragged.from_arrow(batch[runs], name) for name in ("start", "end"))
-        origins, holds = windows.bounds[starts.owners], ends.values - starts.values > overhang
-        limits = (origins + starts.values)[holds], (origins + ends.values - overhang)[holds]
-        return coverage(*limits, len(windows.values)) > 0
 
-    at = np.flatnonzero(starts_in(within, 0))
-    rows, unmarked = windows.owners[at], ~starts_in("marks", size - 1)[at]
-    return _places(batch, rows, windows.values[at], at - windows.bounds[rows], 0, 0, unmarked)
+def _within_runs(runs: pa.ListArray, windows: Ragged, overhang: int) -> np.ndarray:
+    """Whether one of its text's runs holds each window's start and ``overhang`` more words."""
+    starts, ends = (Ragged.from_arrow(runs, name) for name in ("start", "end"))
+    origins, holds = windows.bounds[starts.owners], ends.values - starts.values > overhang
+    limits = (origins + starts.values)[holds], (origins + ends.values - overhang)[holds]
+    return coverage(*limits, len(windows.values)) > 0
 
 
 def _places(batch: pa.RecordBatch, rows: np.ndarray, keys: np.ndarray, *details) -> np.ndarray:
@@ -407,34 +462,53 @@ def _contexts(batch: pa.RecordBatch, anchors: Ragged, shingles: Ragged, rule: Pa
     return *batch.select(DOCUMENT).take(rows), anchors.values, anchors.values - starts, contexts
 
 
+def _of_windows(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """A row for each context with the ``values`` of its windows, filled up with the last one."""
+    return values[np.minimum(starts[:, None] + np.arange(width), ends[:, None] - width)]
+
+
 def _requested_contexts(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
+    """The requested contexts whose smallest window fits the room that their crowd has."""
     shingles = ngrams(split_words(batch["text"]).hashes, rule.shingle_words)
-    anchors, requests = Ragged.from_arrow(batch["requests"], "anchor"), batch["requests"].flatten()
-    return *_contexts(batch, anchors, shingles, rule), *map(requests.field, ("crowd", "is_first"))
+    anchors, crowds, is_first, rooms = (
+        Ragged.from_arrow(batch["requests"], name)
+        for name in ("anchor", "crowd", "is_first", "room")
+    )
+    limits = shingles.bounds[anchors.owners] + _context_limits(anchors, shingles, rule)
+    sizes = least_set_sizes(shingles.values, rule.width)
+    least = _of_windows(sizes, *limits, rule.width).min(axis=1)
+    fits = least <= rooms.values
+    details = (column[fits] for column in (crowds.values, is_first.values, least))
+    return *_contexts(batch, anchors.where(fits), shingles, rule), *details
 
 
 def _open_contexts(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
-    """The contexts in which a partner with all known and marked shingles might mark more words."""
+    """The contexts in which a partner with all known shingles might mark more words."""
     words = split_words(batch["text"]).hashes
     shingles = ngrams(words, rule.shingle_words)
-    anchors, known = (Ragged.from_arrow(batch[name]) for name in ("anchors", "known"))
-    marks = [Ragged.from_arrow(batch["marks"], name) for name in ("start", "end")]
-    starts, ends = _context_limits(anchors, shingles, rule)
-    is_open, unmarked, overhang = np.zeros(len(starts), bool), [], rule.shingle_words - 1
-    for row, size in enumerate(words.sizes):
-        marked = coverage(*(limits.of(row) for limits in marks), size) > 0
-        if marked.all():
-            continue
-        left = bounds_of(~marked)
-        is_known = left[rule.shingle_words :] == left[: -rule.shingle_words]
-        is_known[known.of(row)] = True
-        needed = rule.threshold * least_set_sizes(shingles.of(row), rule.width)
-        hopeful = bounds_of(may_mark(is_known, marked, needed, rule))
-        own = np.arange(*anchors.bounds[row : row + 2])
-        own = own[hopeful[ends[own] - rule.width + 1] > hopeful[starts[own]]]
-        is_open[own] = True
-        unmarked += [np.flatnonzero(~marked[starts[n] : ends[n] + overhang]).tolist() for n in own]
-    return *_contexts(batch, anchors.where(is_open), shingles, rule), unmarked
+    marks = (Ragged.from_arrow(batch["marks"], name) for name in ("start", "end"))
+    marked = coverage(*(words.bounds[at.owners] + at.values for at in marks), len(words.values)) > 0
+    is_known = _within_runs(batch["first_marks"], shingles, rule.shingle_words - 1)
+    surprises = Ragged.from_arrow(batch["surprises"])
+    is_known[shingles.bounds[surprises.owners] + surprises.values] ^= True
+    anchors = Ragged.from_arrow(batch["anchors"])
+    limits = words.bounds[anchors.owners] + _context_limits(anchors, shingles, rule)
+    rooms = _rooms(shingles, is_known, Ragged(marked, words.bounds), rule)
+    rooms = _of_windows(rooms, *limits, rule.width).max(axis=1)
+
+    starts, ends = limits[:, rooms > 0]
+    lengths = ends - starts + rule.shingle_words - 1
+    unmarked = Ragged(ranges(0, lengths), bounds_of(lengths))
+    unmarked = unmarked.where(~marked[ranges(starts, lengths)]).to_arrow()
+    return *_contexts(batch, anchors.where(rooms > 0), shingles, rule), unmarked, rooms[rooms > 0]
+
+
+def _rooms(shingles: Ragged, is_known: np.ndarray, marked: Ragged, rule: PassageRule) -> np.ndarray:
+    """The room of the window at each word of some texts. Windows across texts mean nothing."""
+    at, size = ranges(marked.bounds[:-1], shingles.sizes), len(marked.values)
+    values, known = (np.zeros(size - rule.shingle_words + 1, kind) for kind in (np.int64, bool))
+    values[at], known[at] = shingles.values.view(np.int64), is_known
+    return np.minimum(largest_partners(values, known, marked.values, rule), rule.width)
 
 
 def _tile_words(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
@@ -446,30 +520,77 @@ def _tile_words(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
     return *documents.take(rows), words, *documents.take(partners)
 
 
+def _offered_before(contexts: Ragged, tile: np.ndarray, is_partner: np.ndarray) -> np.ndarray:
+    """Whether a partner that comes earlier in its tile has each shingle of the contexts."""
+    rows, offered = contexts.owners, np.repeat(is_partner, contexts.sizes)
+    keys = contexts.values ^ mix(tile.astype(np.uint64)).view(np.int64)[rows]
+    distinct, numbers = np.unique(keys, return_inverse=True)
+    first_partners = np.full(len(distinct), len(tile))
+    np.minimum.at(first_partners, numbers[offered], rows[offered])
+    return first_partners[numbers] < rows
+
+
+def _probes(members: pa.RecordBatch, tiles: np.ndarray, rule: PassageRule) -> Ragged:
+    """For each row, places in its context of which a partner must share one to add a mark.
+
+    They are the shingles with an unmarked word, or all if the others might bridge such a word. A
+    row has none if all partners before it together have too few of its shingles.
+    """
+    contexts, unmarked = (Ragged.from_arrow(members[name]) for name in ("shingles", "unmarked"))
+    tile, overhang = np.repeat(np.arange(len(tiles) - 1), np.diff(tiles)), rule.shingle_words - 1
+    seeks = ~members["is_partner"].to_numpy(zero_copy_only=False)
+    places = Ragged(ranges(0, contexts.sizes * seeks), bounds_of(contexts.sizes * seeks))
+    if not seeks.any():
+        return places
+    is_own, lengths = seeks[contexts.owners], contexts.sizes[seeks]
+    own, bounds = Ragged(contexts.values[is_own], bounds_of(lengths)), bounds_of(lengths + overhang)
+    marked, words = np.ones(bounds[-1], bool), ranges(bounds[:-1], lengths)
+    marked[np.repeat(bounds[:-1], unmarked.sizes[seeks]) + unmarked.values] = False
+    least = np.minimum.reduceat(members["least"].fill_null(rule.width).to_numpy(), tiles[:-1])
+    windows = ranges(bounds[:-1], lengths - rule.width + 1)
+    least = np.repeat(least[tile[seeks]], lengths - rule.width + 1)
+
+    def in_hopeful_window(is_known: np.ndarray) -> np.ndarray:
+        starts = windows[_rooms(own, is_known, Ragged(marked, bounds), rule)[windows] >= least]
+        return coverage(starts, starts + rule.width, len(marked))[words] > 0
+
+    is_known, left = _offered_before(contexts, tile, ~seeks)[is_own], bounds_of(~marked)
+    inner = left[words + rule.shingle_words] == left[words]
+    needed = ~inner & in_hopeful_window(is_known) | in_hopeful_window(is_known & inner)
+    return places.where(is_known & needed)
+
+
 def _tile_marks(members: pa.RecordBatch, tiles: np.ndarray, rule: PassageRule) -> Iterator[tuple]:
     """Verify each row that seeks against the partners before it, while any may add to its marks."""
     contexts, unmarked = (Ragged.from_arrow(members[name]) for name in ("shingles", "unmarked"))
     anchors, leads, sides = (members[name].to_numpy() for name in ("anchor", "lead", "side"))
     is_partner, lengths = members["is_partner"].to_numpy(zero_copy_only=False), contexts.sizes
+    probes = _probes(members, tiles, rule)
+    hopeful = probes.sizes > 0
     for first, end in pairwise(tiles):
+        if not hopeful[first:end].any():
+            continue
         shingles = contexts.values[contexts.bounds[first] : contexts.bounds[end]]
         distinct, numbers = np.unique(shingles, return_inverse=True)
         tile = Ragged(numbers, bounds_of(lengths[first:end]))
         places = np.full((end - first, len(distinct)), -1, np.int32)
         places[tile.owners, numbers] = ranges(0, lengths[first:end])
         repeats = lengths[first:end] - np.count_nonzero(places >= 0, axis=1)
-        for row in first + np.flatnonzero(~is_partner[first:end]):
-            matches = places[: row - first, tile.of(row - first)]
+        for row in first + np.flatnonzero(hopeful[first:end]):
+            own, earlier = tile.of(row - first), places[: row - first]
+            meets = (sides[first:row] != sides[row]) | (sides[row] == ONLY)
+            meets &= is_partner[first:row]
+            others = np.flatnonzero(meets & (earlier[:, own[probes.of(row)]] >= 0).any(axis=1))
+            matches = places[others[:, None], own]
             # A window's set is smaller than its width by at most the repeats in its context.
-            sizes = 2 * rule.width - repeats[row - first] - repeats[: row - first]
+            sizes = 2 * rule.width - repeats[row - first] - repeats[others]
             needed = sizes * rule.threshold / (1 + rule.threshold) - 1e-9
-            meets = (sides[first:row] != sides[row]) | (sides[row] == ONLY)
-            met = np.flatnonzero(meets & is_partner[first:row] & ((matches >= 0).sum(1) >= needed))
+            met = np.flatnonzero((matches >= 0).sum(axis=1) >= needed)
             if not len(met):
                 continue
-            partners, shifts = first + met, leads[row] - leads[first + met]
+            partners, shifts = first + others[met], leads[row] - leads[first + others[met]]
             is_shared, common = aligned_overlaps(
-                matches[met], shifts, lengths[partners], repeats[met] > 0, rule.width
+                matches[met], shifts, lengths[partners], repeats[others[met]] > 0, rule.width
             )
             needed = np.where(common >= needed[met, None], 0, np.inf)
             waiting = np.flatnonzero((needed == 0).any(axis=1))
