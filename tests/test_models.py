@@ -1,6 +1,7 @@
 """The models beat naive guesses on held-out data, never see that data, and survive odd rows."""
 
 import math
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -9,6 +10,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.made_up import START, bronze_row, video, write_tables
+from trendmill.models import category
 from trendmill.models.category import predict_category
 from trendmill.models.forecast import forecast_views
 from trendmill.models.segments import AXES, cluster_channels
@@ -40,6 +42,22 @@ def test_categories_come_from_whole_texts_in_any_script_and_not_from_labels(spar
     assert_same_rows(rows, [("at the end", 1, 2), ("no text", None, 1), ("tagged", 2, 1)])
 
 
+def test_votes_are_summed_where_their_video_is_in_tasks_that_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(category, "WORDS_PER_TASK", 2, raising=False)
+    count = spark.sparkContext.defaultParallelism + 20
+    videos = spark.range(count).selectExpr(
+        "id AS song_id", "id % 3 AS label", "array('the', string(id % 3)) AS words"
+    )
+    predicted = category.classify(videos, videos.drop("label"))
+    plan = predicted._jdf.queryExecution().executedPlan().toString()
+    summing, shuffle = plan[plan.index("functions=[sum(vote") :].split("Exchange ", 1)
+    assert "Generate inline" in summing
+    assert re.match(rf"hashpartitioning\(song_id#\w+, {count + 1}\)", shuffle)
+    assert_same_rows(
+        predicted.select("song_id", "predicted").collect(), [(n, n % 3) for n in range(count)]
+    )
+
+
 def test_survival_ranks_stayers_above_leavers(spark, sample_tables):
     rows = predict_chart_survival(spark, sample_tables).collect()
     stayers, leavers = ([r.probability for r in rows if r.stayed is kept] for kept in (True, False))

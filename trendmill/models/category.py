@@ -1,7 +1,7 @@
 """Suggesting a video's category from its text, by naive Bayes.
 
-The model is a table with one row per word and category. It is built by an aggregate and applied by
-a join, so the vocabulary can be of any size.
+The model is a table with one row per word, which holds its votes for the categories. It is built by
+an aggregate and applied by a join, so the vocabulary can be of any size.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from trendmill.runtime import materialize, spread
 from trendmill.sources.tables import read_table
 
 SMOOTHING = 0.3
+# A task sums the votes of about this many words, however many videos there are.
+WORDS_PER_TASK = 250_000
 # Scripts that put no spaces between words are cut into overlapping pairs of characters.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
 WORD_PATTERN = r"([\p{L}\p{M}\p{N}]+)"
@@ -51,10 +53,20 @@ def classify(training: DataFrame, videos: DataFrame) -> DataFrame:
     vocabulary = counts.select("word").distinct()
     # A null label counts the video's known words, each of which lowers every label's score.
     votes = counts.selectExpr("word", "label", f"ln(1 + uses / {SMOOTHING}D) AS vote")
-    model = votes.unionByName(vocabulary, allowMissingColumns=True)
+    model = materialize(
+        votes.unionByName(vocabulary, allowMissingColumns=True)
+        .groupBy("word")
+        .agg(*named(ballot="collect_list(struct(label, vote))")),
+        "word-votes",
+    )
     words = videos.selectExpr("song_id", "explode(words) AS word")
+    cores = videos.sparkSession.sparkContext.defaultParallelism
+    # Words become a row per label only in the task of their video, which sums them at once.
     evidence = (
         lookup_join(words, model, ["word"], "song_id")
+        .select("song_id", "ballot")
+        .repartition(max(words.count() // WORDS_PER_TASK + 1, cores), "song_id")
+        .selectExpr("song_id", "inline(ballot)")
         .groupBy("song_id", "label")
         .agg(*named(votes="sum(vote)", words="count(*)"))
         .selectExpr("*", "max(words) OVER (PARTITION BY song_id) AS known_words")
