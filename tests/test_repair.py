@@ -1,8 +1,10 @@
 """Payloads that were stored as Python literal text. The broken ones are made up for these tests."""
 
 import json
+import tracemalloc
 from datetime import timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,6 +12,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.made_up import START, deliver, landing_row, payload, video, write_tables
 from tests.stops import killed_before
 from trendmill.feeds import VIDEOS
+from trendmill.functions.literals import repair_batches, repaired_json
 from trendmill.plans.refine import refine_with_repair
 from trendmill.plans.repair import (
     repair_landing,
@@ -39,6 +42,27 @@ def test_each_unreadable_payload_is_repaired_or_unusable(spark, tmp_path):
     )
 
 
+def test_a_large_batch_is_repaired_in_a_fraction_of_its_size():
+    texts = pa.array([repr({"a": "😀" + "x" * 20_000}), None, "{cut"] * 1000)
+    tracemalloc.start()
+    try:
+        pieces = [(len(piece), piece.nbytes) for piece in repair_batches(iter([texts]))]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    rows, sizes = zip(*pieces, strict=True)
+    assert sum(rows) == len(texts) and peak + max(sizes) < texts.nbytes / 4
+
+
+def test_payloads_that_come_back_in_pieces_stay_with_their_rows(spark):
+    literal = "concat('{\"n\": ', id, ', \"a\": \"', repeat('x', 30000), '\",}')"
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", f"IF(id % 3 = 0, NULL, {literal}) AS text")
+    found = rows.select("id", repaired_json(rows.text)).collect()
+    assert [(n, text and json.loads(text)["n"]) for n, text in found] == [
+        (n, n if n % 3 else None) for n in range(100)
+    ]
+
+
 def test_the_spelling_of_a_payload_does_not_change_the_merge(spark, awkward_tables, tmp_path):
     silver, landing = (
         pq.read_table(f"{awkward_tables}/{name}.parquet").to_pylist()

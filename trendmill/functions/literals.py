@@ -6,12 +6,16 @@ import ast
 import json
 import sys
 import warnings
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Repaired texts are handed back whenever they add up to this many characters.
+HELD_CHARACTERS = 2**18
+
 
 def literal_to_json(text: str) -> str | None:
     """Compact JSON with sorted keys for the literal of a dictionary; None for any other text.
@@ -52,14 +56,26 @@ def _json_value(node: ast.expr | None) -> object:
     raise ValueError("The literal has no JSON equivalent")
 
 
-def repaired_json(text: Column) -> Column:
-    """`literal_to_json` over a column, in Arrow batches. NULL stays NULL."""
+def repair_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """`literal_to_json` of every text, in order and in small pieces.
 
-    def repair(texts: pa.Array) -> pa.Array:
-        repaired = [None if one is None else literal_to_json(one) for one in texts.to_pylist()]
-        return pa.array(repaired, texts.type)
+    One emoji makes a Python string take four bytes a character, so a batch is never decoded whole.
+    """
+    for texts in batches:
+        held, size = [], 0
+        for text in texts:
+            held.append(literal_to_json(text.as_py()) if text.is_valid else None)
+            size += len(held[-1] or "")
+            if size >= HELD_CHARACTERS:
+                yield pa.array(held, texts.type)
+                held, size = [], 0
+        if held:
+            yield pa.array(held, texts.type)
 
-    return F.arrow_udf(repair, "string")(text)
+
+def repaired_json(text: Column) -> Column:
+    """`literal_to_json` over a column, in Arrow batches. NULL stays NULL."""
+    return F.arrow_udf(repair_batches, "string")(text)
 
 
 # The helper travels with its tasks, so executors need not have this package installed.
