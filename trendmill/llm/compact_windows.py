@@ -108,15 +108,22 @@ def mark_similar(
     if np.array_equal(own, other):
         marked[:] = True
         return [(0, len(marked))]
-    is_shared = find(np.sort(other), own) >= 0
+    theirs, _ = tally(other)
+    is_shared, repeats = find(theirs, own) >= 0, length - len(tally(own)[0])
     # A window's set is smaller than its width by at most the repeats in the whole range.
-    needed = rule.threshold * (rule.width - length + len(tally(own)[0])) - 1e-9
+    size, their_size = rule.width - repeats, rule.width - length + len(theirs)
+    needed = rule.threshold * max(size, (size + their_size) / (1 + rule.threshold)) - 1e-9
     possible = _window_sums(is_shared, rule.width) >= needed
     starts = np.flatnonzero(possible & (_window_sums(marked, rule.min_words) < rule.min_words))
     if not len(starts):
         return []
-    windows = starts[:, None] + np.arange(rule.width)
-    starts = starts[similar_windows(own[windows], other[windows], rule.threshold)]
+    # Windows that agree in enough places are similar for sure. Only the rest is compared as sets.
+    equal = _window_sums(own == other, rule.width)[starts]
+    similar = (equal - repeats) / (2 * rule.width - equal) >= rule.threshold
+    if not similar.all():
+        windows = starts[~similar, None] + np.arange(rule.width)
+        similar[~similar] = similar_windows(own[windows], other[windows], rule.threshold)
+    starts = starts[similar]
     shared = np.flatnonzero(is_shared)
     firsts = shared[np.searchsorted(shared, starts)]
     lasts = shared[np.searchsorted(shared, starts + rule.width) - 1]
