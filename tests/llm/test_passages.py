@@ -1,5 +1,6 @@
 """Removing passages that repeat across documents."""
 
+import re
 from collections import defaultdict
 from random import Random
 
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_passed_through, edited, frame, with_clashing_columns, words
-from trendmill.llm import passages
+from trendmill.llm import passages, records
 from trendmill.llm.compact_windows import (
     PassageRule,
     aligned_overlaps,
@@ -24,6 +25,7 @@ from trendmill.llm.compact_windows import (
 )
 from trendmill.llm.passages import remove_repeated_passages
 from trendmill.llm.words import Ragged, bounds_of, mix, ngrams, split_words
+from trendmill.operators import salted
 
 SEQUENCES = st.lists(st.lists(st.integers(0, 12), max_size=30), min_size=1, max_size=4)
 
@@ -223,6 +225,46 @@ def test_a_common_line_in_repetitive_texts_fetches_no_unrelated_partners(spark,
     assert steps["partners"].where("doc < 60").count() == 0
 
 
+def test_no_step_shuffles_the_stored_texts_when_lookups_are_large(
+    spark, as_on_a_cluster, monkeypatch, capsys
+):
+    expand, tables = passages.expand, spark.catalog.listTables("default")
+
+    def explained(rows, *arguments):
+        rows.explain("formatted")
+        return expand(rows, *arguments)
+
+    monkeypatch.setattr(passages, "expand", explained)
+    monkeypatch.setattr(salted, "BROADCAST_BYTES", 0)
+    docs = behind_quotes(Random(17))
+    rows = frame(spark, [(n, " ".join(doc)) for n, doc in enumerate(docs)])
+    results = sorted(remove_repeated_passages(rows).collect())
+    moved = re.findall(r"Exchange\nInput.*", capsys.readouterr().out)
+    assert moved and not [columns for columns in moved if re.search(r"\btext#", columns)]
+    for row, (must, may) in zip(results, near_words(docs, PassageRule()), strict=True):
+        assert must <= {at for span in row.spans for at in range(*span[:2])} <= may
+    assert spark.catalog.listTables("default") == tables
+
+
+def test_the_windows_of_verified_copies_are_not_exchanged_again(spark, monkeypatch):
+    counts, ngrams_within = {}, passages._ngrams_within
+
+    def counted(marked, runs, size):
+        texts, emit, counts[runs] = ngrams_within(marked, runs, size)
+        return texts, emit, counts[runs]
+
+    monkeypatch.setattr(passages, "_ngrams_within", counted)
+    monkeypatch.setattr(records, "PROBE_SHARE", 1.0)
+    # Made-up copies of one text, then of a near copy, whose changed windows become split keys.
+    passage = words(Random(18), 149)
+    docs = [passage] * 20 + [passage[:74] + ["changed"] + passage[75:]] * 10
+    rows = frame(spark, [(n, " ".join(doc)) for n, doc in enumerate(docs)])
+    results = sorted(remove_repeated_passages(rows).collect())
+    assert counts["shared"] == 100 + 10 * 50
+    spans = [[(*span[:2], span.source_ids) for span in row.spans] for row in results]
+    assert spans == [[]] + [[(0, 149, [0])]] * 29
+
+
 def test_verbatim_repeats_equal_those_of_a_plain_scan(spark, as_on_a_cluster):
     random, docs = Random(13), []
 

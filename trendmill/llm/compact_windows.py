@@ -93,6 +93,11 @@ def similar_windows(own: np.ndarray, other: np.ndarray, threshold: float) -> np.
     return (distinct(own) + distinct(other) - union) / union >= threshold
 
 
+def equal_windows(own: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
+    """Where the windows start in which two equally long texts agree at every place."""
+    return np.flatnonzero(_window_sums(own == other, width) == width)
+
+
 def mark_similar(
     own: np.ndarray, other: np.ndarray, marked: np.ndarray, rule: PassageRule
 ) -> list[tuple[int, int]]:

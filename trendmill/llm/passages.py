@@ -15,6 +15,9 @@ pairs that provably cannot add a mark are left out. The different shingles of a
 documents have limit how large a similar set can be, which is its *room*. A place without room seeks
 nothing, and a partner is fetched only if its smallest window fits the room of a later place. So a
 common line costs no pairs with unrelated words, not even if it stands in a repetitive text.
+
+The texts that share a signature are stored once, in buckets by document. All later steps send their
+requests and marks to those buckets, and the texts stay where they are.
 """
 
 from __future__ import annotations
@@ -34,13 +37,22 @@ from trendmill.llm.compact_windows import (
     aligned_overlaps,
     band_intervals,
     coverage,
+    equal_windows,
     largest_partners,
     least_set_sizes,
     mark_similar,
     may_mark,
     true_runs,
 )
-from trendmill.llm.groups import ONLY, attach, in_tiles, join_counted, stored
+from trendmill.llm.groups import (
+    ONLY,
+    attach,
+    bucket_count,
+    in_tiles,
+    join_counted,
+    stored,
+    stored_by,
+)
 from trendmill.llm.kernels import as_text, expand, other_columns
 from trendmill.llm.records import Bucket, by_bucket
 from trendmill.llm.words import (
@@ -140,33 +152,33 @@ def remove_repeated_passages(
 
 def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The spans of the documents that have any, and the documents that are their sources."""
-    words = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0] / BYTES_PER_WORD
-    expected = words * rule.bands * min(2 * rule.band_hashes / rule.width, 1)
+    size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    expected = size / BYTES_PER_WORD * rule.bands * min(2 * rule.band_hashes / rule.width, 1)
     intervals = _with_sources(texts, partial(_intervals, rule=rule), expected, firsts_too=True)
+    suspects = stored(intervals.select(*DOCUMENT).distinct(), "suspects")
+    own_texts = sparse_join(texts, suspects, DOCUMENT, "doc", "semi").dropDuplicates(DOCUMENT)
+    buckets = bucket_count(texts.sparkSession, size)
+    own_texts = stored_by(own_texts, DOCUMENT, buckets, "suspect-texts")
+
     shared = intervals.groupBy(*DOCUMENT).agg(
         *named(
             shared="collect_set(struct(first, last))",
             anchors="collect_set(IF(crowd IS NULL, NULL, anchor))",
         )
     )
-    evidence = shared.join(_aligned_excerpts(texts, intervals, rule), DOCUMENT, "left")
-
-    suspects = stored(intervals.select(*DOCUMENT).distinct(), "suspects")
-    own_texts = sparse_join(texts, suspects, DOCUMENT, "doc", "semi").dropDuplicates(DOCUMENT)
-    marked = expand(
-        own_texts.join(evidence, DOCUMENT),
-        partial(_marked_texts, rule=rule),
-        f"""doc long, version long, text string, anchors array<int>, {MARKS},
-            shared {RUNS}, contexts {RUNS}""",
+    marks = expand(
+        _beside(_beside(own_texts, shared), _aligned_excerpts(own_texts, intervals, rule), "left"),
+        partial(_first_marks, rule=rule),
+        f"doc long, version long, anchors array<int>, {MARKS}, shared {RUNS}, contexts {RUNS}",
     )
-    marked = stored(marked, "marked-texts")
+    marked = _beside(own_texts, stored_by(marks, DOCUMENT, buckets, "first-marks"))
 
     verbatim = _verbatim_windows(marked, rule)
     completed = _with_marks(
         marked.selectExpr("*", "marks AS first_marks"), verbatim, rule.min_words
     )
     undecided = _undecided(completed, _surprising_shingles(marked, rule), rule)
-    near = _words_near_others(marked, intervals, undecided, rule)
+    near = _words_near_others(own_texts, intervals, undecided, rule)
     all_marks = _with_marks(completed, near, 1).select(*DOCUMENT, "text", "marks")
     spans = expand(
         all_marks.where("size(marks) > 0"),
@@ -177,6 +189,11 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return stored(spans.where("size(spans) > 0"), "spans")
 
 
+def _beside(texts: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """Bring one row per document to the buckets of the stored texts, by one plan at every size."""
+    return texts.join(found.hint("merge"), DOCUMENT, how)
+
+
 def _ngrams_within(marked: DataFrame, runs: str, size: int) -> tuple[DataFrame, Callable, int]:
     """The texts with ``runs``, what emits any ``size`` words that start there, and their number."""
     texts = marked.where(f"size({runs}) > 0").select(*DOCUMENT, "text", "marks", runs)
@@ -187,7 +204,7 @@ def _ngrams_within(marked: DataFrame, runs: str, size: int) -> tuple[DataFrame,
 def _verbatim_windows(marked: DataFrame, rule: PassageRule) -> DataFrame:
     """Where the shared windows start that are not marked yet and that an earlier text has too."""
     places = _with_sources(*_ngrams_within(marked, "shared", rule.min_words))
-    return places.where(IS_LATER).selectExpr(*DOCUMENT, "anchor AS start", *SOURCE)
+    return places.where("open").where(IS_LATER).selectExpr(*DOCUMENT, "anchor AS start", *SOURCE)
 
 
 def _surprising_shingles(marked: DataFrame, rule: PassageRule) -> DataFrame:
@@ -201,7 +218,7 @@ def _with_marks(marked: DataFrame, found: DataFrame, size: int) -> DataFrame:
     """Add a mark of ``size`` words for each ``start`` that was found."""
     mark = f"struct(start, start + {size} AS end, source_doc, source_version)"
     further = found.groupBy(*DOCUMENT).agg(*named(further=f"collect_set({mark})"))
-    joined = sparse_join(marked, stored(further, "further-marks"), DOCUMENT, "doc", "left")
+    joined = _beside(marked, stored(further, "further-marks"), "left")
     marks = F.expr("sort_array(concat(marks, coalesce(further, array())))")
     return joined.withColumn("marks", marks).drop("further")
 
@@ -213,7 +230,7 @@ def _undecided(marked: DataFrame, surprises: DataFrame, rule: PassageRule) -> Da
     """
     texts = marked.select(*DOCUMENT, "text", "anchors", "marks", "first_marks")
     contexts = expand(
-        sparse_join(texts.where("size(anchors) > 0"), surprises, DOCUMENT, "doc", "left"),
+        _beside(texts.where("size(anchors) > 0"), surprises, "left"),
         partial(_open_contexts, rule=rule),
         f"{CONTEXT}, unmarked array<int>, room int",
     )
@@ -221,7 +238,7 @@ def _undecided(marked: DataFrame, surprises: DataFrame, rule: PassageRule) -> Da
 
 
 def _partners(
-    marked: DataFrame, crowded: DataFrame, seekers: DataFrame, rule: PassageRule
+    texts: DataFrame, crowded: DataFrame, seekers: DataFrame, rule: PassageRule
 ) -> DataFrame:
     """The distinct contexts that a later seeker has room for, with their ``least`` set size.
 
@@ -240,8 +257,7 @@ def _partners(
         .groupBy(*DOCUMENT)
         .agg(*named(requests="collect_set(struct(anchor, crowd, is_first, room))"))
     )
-    texts = marked.select(*DOCUMENT, "text")
-    texts = sparse_join(texts, stored(requests, "requests"), DOCUMENT, "doc")
+    texts = _beside(texts, stored(requests, "requests"))
     columns = f"{CONTEXT}, crowd long, is_first int, least int"
     circle = f"xxhash64(crowd, least < {rule.width}) AS circle"
     # The first place has been verified already, and with it all its copies.
@@ -256,14 +272,14 @@ def _partners(
 
 
 def _words_near_others(
-    marked: DataFrame, intervals: DataFrame, undecided: DataFrame, rule: PassageRule
+    texts: DataFrame, intervals: DataFrame, undecided: DataFrame, rule: PassageRule
 ) -> DataFrame:
     """The words that any earlier place of a signature marks, each with the first such source."""
     place = [*DOCUMENT, "anchor"]
     crowded = intervals.where("crowd IS NOT NULL")
     later, rooms = crowded.where(IS_LATER).select(*place, "crowd"), undecided.select(*place, "room")
     seekers = stored(sparse_join(later, rooms, place, "doc").distinct(), "seekers")
-    partners = _partners(marked, crowded, seekers, rule)
+    partners = _partners(texts, crowded, seekers, rule)
 
     circles = partners.groupBy("crowd", "circle").agg(
         *named(earliest="min(struct(doc, version))", least="min(least)")
@@ -295,12 +311,13 @@ def _with_sources(
     """The open places whose key several documents have, with the first of them as their source.
 
     Unless ``firsts_too``, the places of a key's first document may be left out. ``crowd`` is the
-    key, or null if that has just two places and so offers no source but the first.
+    key, or null if that has just two places and so offers no source but the first. Of a split key,
+    some places come along that are not ``open``.
     """
     place = ["doc", "version", "anchor"]
     source = [f"source_{name}" for name in place]
     columns = """doc long, version long, anchor int, source_doc long, source_version long,
-                 source_anchor int, first int, last int, crowd long, split_key long"""
+                 source_anchor int, first int, last int, open boolean, crowd long, split_key long"""
     examine = partial(_first_places, firsts_too=firsts_too)
     rows = stored(by_bucket(texts, emit, PLACE, expected, examine, columns), "shared-places")
     # The split keys are a bounded few. Each bucket gave them a first place, of which one wins.
@@ -310,6 +327,7 @@ def _with_sources(
         *place,
         "first",
         "last",
+        "open",
         "crowd",
         *(f"coalesce(head.{name}, {name}) AS {name}" for name in source),
     )
@@ -330,6 +348,7 @@ def _first_places(bucket: Bucket, firsts_too: bool) -> tuple:
         *(column[wanted] for column in place),
         *(column[sources[wanted]] for column in place),
         *((records["anchor"] + records[end])[wanted] for end in ("first", "last")),
+        records["open"][wanted],
         *(pa.array(records["key"][wanted], mask=~shown[wanted]) for shown in (crowded, split)),
     )
 
@@ -363,9 +382,9 @@ def _aligned_excerpts(texts: DataFrame, intervals: DataFrame, rule: PassageRule)
         .groupBy(*named(doc="source_doc", version="source_version"))
         .agg(*named(requests="collect_list(struct(start, stop, members))"))
     )
-    sources = sparse_join(texts, stored(requests, "requests"), DOCUMENT, "doc")
+    sources = _beside(texts, stored(requests, "requests"))
     columns = ", ".join(f"{name} long" for name in (*EXCERPT, "members"))
-    excerpts = expand(sources.dropDuplicates(DOCUMENT), _excerpts, f"{columns}, excerpt string")
+    excerpts = expand(sources, _excerpts, f"{columns}, excerpt string")
     aligned = "struct(source_doc, source_version, start - shift AS at, excerpt)"
     fetched = join_counted(candidates, stored(excerpts, "excerpts"), EXCERPT, "doc, version")
     return fetched.groupBy(*DOCUMENT).agg(*named(near=f"sort_array(collect_list({aligned}))"))
@@ -421,13 +440,17 @@ def _excerpts(batch: pa.RecordBatch) -> tuple:
     return *batch.select(DOCUMENT).take(rows), starts.values, stops.values, members.values, excerpts
 
 
-def _marked_texts(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
-    kept = batch.select([*DOCUMENT, "text", "anchors"])
+def _first_marks(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
+    kept = batch.select([*DOCUMENT, "anchors"])
     return *kept, *zip(*_verified(batch, rule), strict=True)
 
 
 def _verified(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, list, list]]:
-    """For each text, the runs of words that match an excerpt, of shared windows and of contexts."""
+    """For each text, the runs of words that match an excerpt, of shared windows and of contexts.
+
+    A marked window that equals its excerpt no longer counts as shared: it needs no source, and
+    it cannot be the first with its content.
+    """
     words = split_words(batch["text"]).hashes
     shingles = ngrams(words, rule.shingle_words)
     excerpts = split_words(batch["near"].flatten().field("excerpt")).hashes
@@ -439,13 +462,16 @@ def _verified(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list,
     starts, ends = (Ragged(limit, anchors.bounds) for limit in limits)
     for row, size in enumerate(words.sizes):
         marks, marked = [], np.zeros(size, bool)
+        shared = coverage(firsts.of(row), lasts.of(row) + 1, size) > 0
         for number in range(places.bounds[row], places.bounds[row + 1]):
             at, source = int(places.values[number]), (docs.values[number], versions.values[number])
             other, at = excerpts.of(number)[max(-at, 0) :], max(at, 0)
-            runs = mark_similar(shingles.of(row)[at:], other, marked[at:], rule)
-            marks += [(at + start, at + end, *source) for start, end in runs]
-        shared = true_runs(coverage(firsts.of(row), lasts.of(row) + 1, size) > 0)
-        yield marks, shared, true_runs(coverage(starts.of(row), ends.of(row), size) > 0)
+            own = shingles.of(row)[at:]
+            for start, end in mark_similar(own, other, marked[at:], rule):
+                marks.append((at + start, at + end, *source))
+                inner = slice(start, end - rule.shingle_words + 1)
+                shared[at + start + equal_windows(own[inner], other[inner], rule.width)] = False
+        yield marks, true_runs(shared), true_runs(coverage(starts.of(row), ends.of(row), size) > 0)
 
 
 def _context_limits(anchors: Ragged, shingles: Ragged, rule: PassageRule) -> tuple:
