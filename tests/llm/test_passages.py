@@ -246,6 +246,38 @@ def test_no_step_shuffles_the_stored_texts_when_lookups_are_large(
     assert spark.catalog.listTables("default") == tables
 
 
+def test_no_stored_step_holds_the_shingles_of_contexts(spark, monkeypatch):
+    schemas, store = {}, passages.stored
+
+    def recorded(rows, label):
+        schemas[label] = rows.schema.simpleString()
+        return store(rows, label)
+
+    monkeypatch.setattr(passages, "stored", recorded)
+    rows = frame(spark, [(n, " ".join(doc)) for n, doc in enumerate(behind_quotes(Random(19)))])
+    assert not remove_repeated_passages(rows).where("removed_words > 0").isEmpty()
+    assert {"undecided", "partners"} <= set(schemas)
+    assert [label for label, schema in schemas.items() if "shingles" in schema] == []
+
+
+def test_tiles_go_in_waves_of_bounded_size_and_give_the_same_rows(spark, monkeypatch):
+    sizes, words_in_tiles = [], passages._words_in_tiles
+
+    def measured(members, rule):
+        sizes.append(members.selectExpr("sum(8 * size(shingles))").first()[0])
+        return words_in_tiles(members, rule)
+
+    monkeypatch.setattr(passages, "_words_in_tiles", measured)
+    monkeypatch.setattr(passages, "BLOCK_ROWS", 3)
+    docs = drifting_families(Random(20))
+    rows = frame(spark, [(n, " ".join(doc)) for n, doc in enumerate(docs)])
+    at_once, whole = sorted(remove_repeated_passages(rows).collect()), sizes.pop()
+    assert not sizes
+    monkeypatch.setattr(passages, "LEAST_WAVE_BYTES", whole / 3)
+    assert sorted(remove_repeated_passages(rows).collect()) == at_once
+    assert sum(sizes) == whole and max(sizes) <= whole / 3
+
+
 def test_the_windows_of_verified_copies_are_not_exchanged_again(spark, monkeypatch):
     counts, ngrams_within = {}, passages._ngrams_within
 

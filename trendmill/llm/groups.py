@@ -119,6 +119,11 @@ def in_tiles(rows: DataFrame, group: str, party: str, salt: str, block_rows: int
     one party has no tile, and the blocks of a group's largest party meet only the other blocks:
     a huge party costs work in proportion to its size, not to its square.
     """
+    return to_tiles(in_blocks(rows, group, party, salt, block_rows))
+
+
+def in_blocks(rows: DataFrame, group: str, party: str, salt: str, block_rows: int) -> DataFrame:
+    """The rows of `in_tiles` before any copy, with their ``block`` and number of ``tiles``."""
     parties = rows.groupBy(group, party).agg(*named(size="count(*)", quiet=f"count({party})"))
     groups = parties.groupBy(group).agg(
         *named(members="sum(size)", quiet="max(quiet)", largest=f"max_by({party}, quiet)")
@@ -131,15 +136,19 @@ def in_tiles(rows: DataFrame, group: str, party: str, salt: str, block_rows: int
         f"ceil((members - {apart}) / {block_rows}) AS mixed_blocks",
         f"ceil({apart} / {block_rows}) AS quiet_blocks",
     )
-    placed = join_counted(rows, stored(layout, "tiles"), [group], salt).selectExpr(
-        "*",
+    return join_counted(rows, stored(layout, "tiles"), [group], salt).selectExpr(
+        *rows.columns,
         f"""IF({party} = largest,
                mixed_blocks + pmod(hash({salt}), quiet_blocks),
                pmod(hash({salt}), mixed_blocks)) AS block""",
-        f"explode(sequence(0, mixed_blocks - 1 + IF({party} = largest, 0, quiet_blocks))) AS met",
+        f"mixed_blocks + IF({party} = largest, 0, quiet_blocks) AS tiles",
     )
-    return placed.selectExpr(
-        *rows.columns,
+
+
+def to_tiles(placed: DataFrame, met: str = "sequence(0, tiles - 1)") -> DataFrame:
+    """Copy each row of `in_blocks` to its tiles with the blocks ``met``, by default to all."""
+    return placed.selectExpr("*", f"explode({met}) AS met").selectExpr(
+        *placed.drop("block", "tiles").columns,
         "shiftleft(least(block, met), 32) + greatest(block, met) AS tile",
         f"IF(block = met, {ONLY}, IF(block < met, {FIRST}, {SECOND})) AS side",
     )

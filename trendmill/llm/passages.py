@@ -17,13 +17,16 @@ nothing, and a partner is fetched only if its smallest window fits the room of a
 common line costs no pairs with unrelated words, not even if it stands in a repetitive text.
 
 The texts that share a signature are stored once, in buckets by document. All later steps send their
-requests and marks to those buckets, and the texts stay where they are.
+requests and marks to those buckets, and the texts stay where they are. Contexts overlap and so can
+be many times as large as their text. They are never stored, and are shuffled only into the tiles,
+in *waves* whose size is in proportion to the corpus, however many tiles there are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -48,10 +51,12 @@ from trendmill.llm.groups import (
     ONLY,
     attach,
     bucket_count,
-    in_tiles,
+    digest,
+    in_blocks,
     join_counted,
     stored,
     stored_by,
+    to_tiles,
 )
 from trendmill.llm.kernels import as_text, expand, other_columns
 from trendmill.llm.records import Bucket, by_bucket
@@ -79,6 +84,9 @@ EXCERPT = [*SOURCE, "start", "stop"]
 # Only the number of buckets depends on this guess.
 BYTES_PER_WORD = 6
 BLOCK_ROWS = 256
+# The contexts of one wave take about this share of the bytes of all texts, unless those are few.
+WAVE_SHARE = 0.5
+LEAST_WAVE_BYTES = 128 * 2**20
 
 # A key at the word ``anchor`` of a document, whose version is hidden in the ``owner``. The key
 # stands for the windows that start from ``first`` to ``last`` words after the anchor. A place that
@@ -98,6 +106,8 @@ MARKS = "marks array<struct<start: int, end: int, source_doc: long, source_versi
 RUNS = "array<struct<start: int, end: int>>"
 # The shingles of all windows that hold the anchor, of which ``lead`` come before it.
 CONTEXT = "doc long, version long, anchor int, lead int, shingles array<long>"
+# Where a context is compared. A partner has a ``least`` set size, a seeker has ``unmarked`` words.
+SEAT = "circle long, block long, tiles long, is_partner boolean, least int, unmarked array<int>"
 SPAN = "start_word: int, end_word: int, start_char: int, end_char: int, source_ids: array<long>"
 IS_LATER = "source_doc <> doc OR source_version <> version"
 
@@ -155,17 +165,17 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     expected = size / BYTES_PER_WORD * rule.bands * min(2 * rule.band_hashes / rule.width, 1)
     intervals = _with_sources(texts, partial(_intervals, rule=rule), expected, firsts_too=True)
-    suspects = stored(intervals.select(*DOCUMENT).distinct(), "suspects")
-    own_texts = sparse_join(texts, suspects, DOCUMENT, "doc", "semi").dropDuplicates(DOCUMENT)
-    buckets = bucket_count(texts.sparkSession, size)
-    own_texts = stored_by(own_texts, DOCUMENT, buckets, "suspect-texts")
-
     shared = intervals.groupBy(*DOCUMENT).agg(
         *named(
             shared="collect_set(struct(first, last))",
             anchors="collect_set(IF(crowd IS NULL, NULL, anchor))",
         )
     )
+    buckets = bucket_count(texts.sparkSession, size)
+    shared = stored_by(shared, DOCUMENT, buckets, "shared-windows")
+    own_texts = sparse_join(texts, shared.select(*DOCUMENT), DOCUMENT, "doc", "semi")
+    own_texts = stored_by(own_texts.dropDuplicates(DOCUMENT), DOCUMENT, buckets, "suspect-texts")
+
     marks = expand(
         _beside(_beside(own_texts, shared), _aligned_excerpts(own_texts, intervals, rule), "left"),
         partial(_first_marks, rule=rule),
@@ -178,7 +188,8 @@ def _repeated_spans(texts: DataFrame, rule: PassageRule) -> DataFrame:
         marked.selectExpr("*", "marks AS first_marks"), verbatim, rule.min_words
     )
     undecided = _undecided(completed, _surprising_shingles(marked, rule), rule)
-    near = _words_near_others(own_texts, intervals, undecided, rule)
+    seats = _seats(own_texts, intervals, undecided, rule)
+    near = _words_near_others(own_texts, stored_by(seats, DOCUMENT, buckets, "seats"), size, rule)
     all_marks = _with_marks(completed, near, 1).select(*DOCUMENT, "text", "marks")
     spans = expand(
         all_marks.where("size(marks) > 0"),
@@ -224,7 +235,7 @@ def _with_marks(marked: DataFrame, found: DataFrame, size: int) -> DataFrame:
 
 
 def _undecided(marked: DataFrame, surprises: DataFrame, rule: PassageRule) -> DataFrame:
-    """The contexts that could gain a mark, given the shingles known from earlier documents.
+    """The places whose context could gain a mark, given the shingles known from earlier documents.
 
     Those are the shingles within the ``first_marks``, except at the ``surprises``.
     """
@@ -232,7 +243,7 @@ def _undecided(marked: DataFrame, surprises: DataFrame, rule: PassageRule) -> Da
     contexts = expand(
         _beside(texts.where("size(anchors) > 0"), surprises, "left"),
         partial(_open_contexts, rule=rule),
-        f"{CONTEXT}, unmarked array<int>, room int",
+        "doc long, version long, anchor int, unmarked array<int>, room int",
     )
     return stored(contexts, "undecided")
 
@@ -240,7 +251,7 @@ def _undecided(marked: DataFrame, surprises: DataFrame, rule: PassageRule) -> Da
 def _partners(
     texts: DataFrame, crowded: DataFrame, seekers: DataFrame, rule: PassageRule
 ) -> DataFrame:
-    """The distinct contexts that a later seeker has room for, with their ``least`` set size.
+    """The first place and ``least`` set size of each context that a later seeker has room for.
 
     Those with repeats in a window are a ``circle`` apart from the rest of their crowd, so that a
     seeker with little room meets only them.
@@ -263,18 +274,18 @@ def _partners(
     # The first place has been verified already, and with it all its copies.
     partners = (
         expand(texts, partial(_requested_contexts, rule=rule), columns)
-        .groupBy("crowd", "lead", "shingles", "least")
+        .groupBy("crowd", "lead", digest(F.col("shingles")), "least")
         .agg(F.min(F.struct(*place)).alias("head"), *named(verified="max(is_first) > 0"))
         .where("NOT verified")
-        .selectExpr("head.*", "crowd", "lead", "shingles", "least", circle)
+        .selectExpr("head.*", "crowd", "least", circle)
     )
     return stored(partners, "partners")
 
 
-def _words_near_others(
+def _seats(
     texts: DataFrame, intervals: DataFrame, undecided: DataFrame, rule: PassageRule
 ) -> DataFrame:
-    """The words that any earlier place of a signature marks, each with the first such source."""
+    """For each document, the anchor and the `SEAT` of every context that must meet others."""
     place = [*DOCUMENT, "anchor"]
     crowded = intervals.where("crowd IS NOT NULL")
     later, rooms = crowded.where(IS_LATER).select(*place, "crowd"), undecided.select(*place, "room")
@@ -292,15 +303,49 @@ def _words_near_others(
     visitors = sparse_join(undecided.drop("room"), stored(visits, "visits"), place, "doc")
     both = visitors.unionByName(partners.drop("crowd"), allowMissingColumns=True)
     both = both.selectExpr("*", "unmarked IS NULL AS is_partner")
+    seat = "struct(anchor, struct(circle, block, tiles, is_partner, least, unmarked) AS seat)"
+    placed = in_blocks(both, "circle", "is_partner", ", ".join(place), BLOCK_ROWS)
+    return placed.groupBy(*DOCUMENT).agg(*named(seats=f"collect_list({seat})"))
+
+
+def _words_near_others(
+    texts: DataFrame, seats: DataFrame, corpus_bytes: int, rule: PassageRule
+) -> DataFrame:
+    """The words that any earlier place of a signature marks, each with the first such source."""
+    copies = seats.selectExpr("inline(seats.seat)").selectExpr("coalesce(sum(tiles), 0)").first()[0]
+    context_bytes = (2 * rule.width - 1) * np.dtype(np.int64).itemsize
+    wave_bytes = max(WAVE_SHARE * corpus_bytes, LEAST_WAVE_BYTES)
+    count = max(math.ceil(copies * context_bytes / wave_bytes), 1)
+    waves = (_wave(texts, seats, number, count, rule) for number in range(count))
+    # Storing the few words that a wave finds frees its shuffle files before the next one starts.
+    found = [stored(_words_in_tiles(wave, rule), "wave") for wave in waves]
+    return _with_first_source(reduce(DataFrame.union, found))
+
+
+def _wave(
+    texts: DataFrame, seats: DataFrame, number: int, count: int, rule: PassageRule
+) -> DataFrame:
+    """The members of the tiles whose circle and two blocks sum to ``number``, modulo ``count``."""
+
+    def first_met(seat: str = "") -> str:
+        return f"pmod({number} - pmod({seat}circle, {count}) - {seat}block, {count})"
+
+    due = F.expr(f"filter(seats, own -> {first_met('own.seat.')} < own.seat.tiles)")
+    seated = _beside(texts, seats.withColumn("seats", due).where("size(seats) > 0"))
+    contexts = expand(seated, partial(_seated_contexts, rule=rule), f"{CONTEXT}, {SEAT}")
+    return to_tiles(contexts, f"sequence({first_met()}, tiles - 1, {count})")
+
+
+def _words_in_tiles(members: DataFrame, rule: PassageRule) -> DataFrame:
     # A context that seeks sorts before the partners of its own document, and so meets none of them.
     member = "struct(doc, version, is_partner, anchor, lead, side, least, shingles, unmarked)"
-    tiles = (
-        in_tiles(both, "circle", "is_partner", ", ".join(place), BLOCK_ROWS)
-        .groupBy("circle", "tile")
-        .agg(*named(text=f"sort_array(collect_list({member}))"))
-    )
+    ordered = f"sort_array(collect_list({member}))"
+    tiles = members.groupBy("circle", "tile").agg(*named(text=ordered))
     results = "doc long, version long, start int, source_doc long, source_version long"
-    found = expand(tiles, partial(_tile_words, rule=rule), results)
+    return _with_first_source(expand(tiles, partial(_tile_words, rule=rule), results))
+
+
+def _with_first_source(found: DataFrame) -> DataFrame:
     firsts = found.groupBy(*DOCUMENT, "start").agg(F.min(F.struct(*SOURCE)).alias("source"))
     return firsts.select(*DOCUMENT, "start", "source.*")
 
@@ -488,6 +533,12 @@ def _contexts(batch: pa.RecordBatch, anchors: Ragged, shingles: Ragged, rule: Pa
     return *batch.select(DOCUMENT).take(rows), anchors.values, anchors.values - starts, contexts
 
 
+def _seated_contexts(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
+    shingles = ngrams(split_words(batch["text"]).hashes, rule.shingle_words)
+    contexts = _contexts(batch, Ragged.from_arrow(batch["seats"], "anchor"), shingles, rule)
+    return *contexts, *batch["seats"].flatten().field("seat").flatten()
+
+
 def _of_windows(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
     """A row for each context with the ``values`` of its windows, filled up with the last one."""
     return values[np.minimum(starts[:, None] + np.arange(width), ends[:, None] - width)]
@@ -509,7 +560,7 @@ def _requested_contexts(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
 
 
 def _open_contexts(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
-    """The contexts in which a partner with all known shingles might mark more words."""
+    """The places in whose context a partner with all known shingles might mark more words."""
     words = split_words(batch["text"]).hashes
     shingles = ngrams(words, rule.shingle_words)
     marks = (Ragged.from_arrow(batch["marks"], name) for name in ("start", "end"))
@@ -526,7 +577,8 @@ def _open_contexts(batch: pa.RecordBatch, rule: PassageRule) -> tuple:
     lengths = ends - starts + rule.shingle_words - 1
     unmarked = Ragged(ranges(0, lengths), bounds_of(lengths))
     unmarked = unmarked.where(~marked[ranges(starts, lengths)]).to_arrow()
-    return *_contexts(batch, anchors.where(rooms > 0), shingles, rule), unmarked, rooms[rooms > 0]
+    anchors = anchors.where(rooms > 0)
+    return *batch.select(DOCUMENT).take(anchors.owners), anchors.values, unmarked, rooms[rooms > 0]
 
 
 def _rooms(shingles: Ragged, is_known: np.ndarray, marked: Ragged, rule: PassageRule) -> np.ndarray:
