@@ -7,6 +7,7 @@ A text gets the language in whose profile its own n-grams are least out of place
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.llm.kernels import annotate, as_text, count_keys
-from trendmill.llm.words import Ragged, bounds_of, find, joined, ranges, tally
+from trendmill.llm.words import Ragged, bounds_of, find, joined, ranges, run_starts, tally
 from trendmill.runtime import UsageError
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 # A language's n-grams are ranked in this many parts, and only each part's best leave the cluster.
 RANKING_LANES = 16
-# An n-gram's 32-bit hash shares a 64-bit key with the number of its text or language.
+# An n-gram's 32-bit hash shares a 64-bit key with its count or the number of its language.
 GRAM_BITS = 32
 GRAM_MASK = 2**GRAM_BITS - 1
 
@@ -56,7 +57,11 @@ def train_profiles(
 
     def kernel(batch: pa.RecordBatch) -> tuple:
         numbers = pc.index_in(batch["language"], pa.array(names, batch["language"].type))
-        return tally(_gram_keys(batch["text"], numbers.to_numpy()))
+        order = pc.sort_indices(numbers)
+        present, sizes = tally(numbers.to_numpy())
+        keys = _gram_keys(batch["text"].take(order))
+        grams, counts = _tally_each(Ragged(keys.values, keys.bounds[bounds_of(sizes)]))
+        return np.repeat(present.astype(np.int64) << GRAM_BITS, grams.sizes) | grams.values, counts
 
     counts = count_keys(known, kernel).selectExpr(
         f"shiftright(key, {GRAM_BITS}) AS language", f"key & {GRAM_MASK} AS gram", "total"
@@ -93,43 +98,61 @@ def identify_language(
 
 def text_profiles(texts: pa.Array, size: int) -> Ragged:
     """The hashes of each text's ``size`` most frequent n-grams, in rank order."""
-    keys, counts = tally(_gram_keys(texts, np.arange(len(texts))))
-    bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << GRAM_BITS)
-    # Counting down from a text's running total orders by text and by falling count in one sort.
-    countdown = np.repeat(bounds_of(counts)[bounds[1:]], np.diff(bounds)) - counts
-    ranked = np.sort(countdown << GRAM_BITS | keys & GRAM_MASK)
-    sizes = np.minimum(np.diff(bounds), size)
-    return Ragged(ranked[ranges(bounds[:-1], sizes)] & GRAM_MASK, bounds_of(sizes))
+    grams, counts = _tally_each(_gram_keys(texts))
+    ranked = -counts << GRAM_BITS | grams.values
+    _sort_each(Ragged(ranked, grams.bounds))
+    sizes = np.minimum(grams.sizes, size)
+    return Ragged(ranked[ranges(grams.bounds[:-1], sizes)] & GRAM_MASK, bounds_of(sizes))
 
 
 def out_of_place(own: Ragged, profiles: LanguageProfiles) -> np.ndarray:
     """Sums of rank differences by language and text; a missing n-gram costs the profile size."""
-    grams, gram_numbers = np.unique(own.values, return_inverse=True)
-    own_ranks, owners = ranges(0, own.sizes), own.owners
+    encoded = pc.dictionary_encode(own.values)
+    grams, numbers = np.unique(encoded.dictionary, return_index=True)
+    gram_numbers = encoded.indices.to_numpy().astype(np.intp)
+    own_ranks, filled = ranges(0, own.sizes), np.flatnonzero(own.sizes)
     distances = np.zeros((len(profiles.ranked_grams), len(own.sizes)))
     for distance, ranked in zip(distances, profiles.ranked_grams.values(), strict=True):
         places = find(grams, ranked)
-        ranks = np.full(len(grams), np.inf)
-        ranks[places[places >= 0]] = np.flatnonzero(places >= 0)
+        ranks = np.full(len(grams), -profiles.size)
+        ranks[numbers[places[places >= 0]]] = np.flatnonzero(places >= 0)
         costs = np.minimum(np.abs(ranks[gram_numbers] - own_ranks), profiles.size)
-        distance[:] = np.bincount(owners, costs, len(distance))
+        distance[filled] = np.add.reduceat(costs, own.bounds[filled])
     return distances
 
 
-def _gram_keys(texts: pa.Array, numbers: np.ndarray) -> np.ndarray:
-    """A key for every n-gram of the texts' lower-case words, with a blank around each word."""
+def _gram_keys(texts: pa.Array) -> Ragged:
+    """The hash of every n-gram of each text's lower-case words, with a blank around each word."""
     lowered = pc.utf8_lower(texts)
     codes = np.frombuffer(joined(lowered)[0].decode().encode("utf-32-le"), "<u4")
-    letter = np.char.isalpha(np.arange(codes.max() + 1, dtype="<u4").view("<U1"))[codes]
+    letter = np.char.isalpha(np.arange(codes.max() + 1, dtype="<u4").view("<U1")).take(codes)
     codes = np.where(letter, codes, np.uint32(ord(" ")))
-    prefixes = numbers.astype(np.int64) << GRAM_BITS
-    prefixes = np.append(np.repeat(prefixes, pc.utf8_length(lowered).to_numpy() + 1), 0)
 
-    hashes, keys = codes, [(prefixes | codes)[letter]]
-    valid = letter[:-1] | letter[1:]
+    # Each character has a row for the n-grams that start at it, which keeps a text's together.
+    keys = np.empty((len(codes), LONGEST_GRAM), np.uint32)
+    kept = np.zeros(keys.shape, bool)
+    keys[:, 0], kept[:, 0] = codes, letter
+    hashes, valid = codes, letter[:-1] | letter[1:]
     for n in range(2, LONGEST_GRAM + 1):
         hashes = hashes[:-1] * np.uint32(0x9E3779B1) + codes[n - 1 :]
-        keys.append((prefixes[: len(hashes)] | hashes)[valid])
+        keys[: len(hashes), n - 1], kept[: len(hashes), n - 1] = hashes, valid
         # Only an n-gram that ends in a letter can grow.
         valid = valid[:-1] & letter[n - 1 : -1]
-    return np.concatenate(keys)
+    starts = bounds_of(pc.utf8_length(lowered).to_numpy() + 1).tolist()
+    sizes = [np.count_nonzero(kept[start:stop]) for start, stop in pairwise(starts)]
+    return Ragged(keys[kept], bounds_of(sizes))
+
+
+def _sort_each(lists: Ragged) -> None:
+    """Sort each list in place. One sort of all of them would need keys that are twice as wide."""
+    for start, stop in pairwise(lists.bounds.tolist()):
+        lists.values[start:stop].sort()
+
+
+def _tally_each(lists: Ragged) -> tuple[Ragged, np.ndarray]:
+    """Sort each list in place; its distinct values, and how often it holds each."""
+    _sort_each(lists)
+    starts = np.append(run_starts(lists.values), True)
+    starts[lists.bounds] = True
+    runs = np.flatnonzero(starts)
+    return Ragged(lists.values[runs[:-1]], np.searchsorted(runs, lists.bounds)), np.diff(runs)

@@ -27,6 +27,11 @@ FILTER_HASHES = 4
 # It lets under 1% of the other keys through at the first load, and about a fifth at the second.
 KEYS_PER_WORD, MOST_KEYS_PER_WORD = 4, 16
 WRITERS_PER_FOLDER = 8
+# The column for the task that writes a row, and the rows that such a task is planned for.
+WRITER = "_writer"
+FEWEST_WRITER_ROWS, MOST_WRITER_ROWS = 2**12, 2**18
+# Up to this many partitions, Spark by default writes a shuffle without holding its rows in memory.
+UNBUFFERED_PARTITIONS = 200
 
 
 def lookup_join(
@@ -94,14 +99,36 @@ def with_group_values(
     return _join(salted, per_lane.selectExpr(*lane, *of_group), lane, "inner").drop("_lane")
 
 
-def gathered_by(rows: DataFrame, folder_column: str, salt: str) -> DataFrame:
+def gathered_by(
+    rows: DataFrame,
+    folder_column: str,
+    salt: str,
+    *,
+    keys: Sequence[str] = (),
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """Arrange rows for a partitioned write, so that each folder gets a few well-sized files.
 
     Unlike a repartition, a rebalance merges small parts and cuts oversized ones further.
+
+    It may cut between any two rows. With ``keys``, the cuts are planned instead, so that a folder's
+    rows with equal keys meet in one task. They keep its number as `WRITER`, and a window that has
+    this among its keys needs no shuffle of its own. The plan takes a count of the rows, or sums the
+    ``size`` that ``sizes`` estimates by folder. A wrong estimate only makes the tasks uneven.
     """
-    writer = F.expr(f"pmod(xxhash64({salt}), {WRITERS_PER_FOLDER})")
-    rebalanced = rows.withColumn("_writer", writer).hint("rebalance", folder_column, "_writer")
-    return rebalanced.drop("_writer")
+    lane = f"pmod(xxhash64({salt}), {WRITERS_PER_FOLDER})"
+    if not keys:
+        rebalanced = rows.withColumn(WRITER, F.expr(lane)).hint("rebalance", folder_column, WRITER)
+        return rebalanced.drop(WRITER)
+
+    if sizes is None:
+        sizes = rows.selectExpr(folder_column, "1 AS size")
+    span, total = _folder_spans(sizes, folder_column)
+    writers = _writer_count(rows, total)
+    share = f"({lane} + abs(hash({', '.join(keys)}) / {2**31})) / {WRITERS_PER_FOLDER}"
+    place = f"coalesce({span}.start + {span}.size * {share}, 0) / {max(total, 1)}"
+    writer = f"least(int({place} * {writers}), {writers - 1}) AS {WRITER}"
+    return rows.selectExpr("*", writer).repartitionById(writers, WRITER)
 
 
 def lane_count(rows: DataFrame) -> int:
@@ -109,6 +136,27 @@ def lane_count(rows: DataFrame) -> int:
     return LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _folder_spans(sizes: DataFrame, folder_column: str) -> tuple[str, int]:
+    """Lay the folders end to end: the ``start`` and ``size`` of a row's folder, and their total."""
+    folder = f"xxhash64({folder_column})"
+    folders = sizes.groupBy(*named(folder=folder)).agg(
+        *named(name=f"string(min({folder_column}))", size="sum(size)")
+    )
+    spans, total = [], 0
+    for row in sorted(folders.collect(), key=lambda row: row.name or ""):
+        spans.append(f"{row.folder}L, struct({total}L, {row.size}L)")
+        total += row.size
+    by_folder = f"CAST(map({', '.join(spans)}) AS map<bigint, struct<start: bigint, size: bigint>>)"
+    return f"{by_folder}[{folder}]", total
+
+
+def _writer_count(rows: DataFrame, total: int) -> int:
+    """Up to twice the tasks of other shuffles, as room for uneven lanes; more if rows need them."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usual = max(partitions, min(2 * partitions, UNBUFFERED_PARTITIONS))
+    return max(min(usual, total // FEWEST_WRITER_ROWS), total // MOST_WRITER_ROWS + 1)
+
+
 def _is_small(lookup: DataFrame) -> bool:
     size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     return size <= BROADCAST_BYTES

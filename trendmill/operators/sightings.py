@@ -24,9 +24,16 @@ def list_entries(bronze: DataFrame, *columns: str, feed: Feed = VIDEOS) -> DataF
 
 
 def sightings(
-    entries: DataFrame, feed: Feed = VIDEOS, order: Sequence[By] = SIGHTING_ORDER
+    entries: DataFrame,
+    feed: Feed = VIDEOS,
+    order: Sequence[By] = SIGHTING_ORDER,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """One entry per region, run and id: the lowest position, then the smallest etag."""
+    """One entry per region, run and id: the lowest position, then the smallest etag.
+
+    ``within`` names columns that follow from those three. Entries that are partitioned by one of
+    them are not shuffled again, and each task's sightings come out sorted by them.
+    """
     # The day follows from the run. Among the keys, it lets a filter on days reach the scan.
-    same_sighting = [feed.key, "seen_at", "region", "day"]
+    same_sighting = list(dict.fromkeys([*within, feed.key, "seen_at", "region", "day"]))
     return render_subtrees(first_per_key(entries, same_sighting, order))

@@ -11,7 +11,7 @@ from trendmill.analytics.catalog import publish_catalog
 from trendmill.feeds import VIDEOS, Feed
 from trendmill.functions.aggregates import named
 from trendmill.operators.ranking import By
-from trendmill.operators.salted import gathered_by, lookup_join
+from trendmill.operators.salted import WRITER, gathered_by, lookup_join
 from trendmill.operators.sightings import SIGHTING_ORDER, list_entries, sightings
 from trendmill.plans.inventory import existing_tables
 from trendmill.runtime import in_parallel, materialize, spread
@@ -130,14 +130,28 @@ def update_chart_history(warehouse: Warehouse) -> DailyTable:
     if not unseen:
         return history
 
-    def settled(entries: DataFrame) -> DataFrame:
-        return gathered_by(sightings(entries, order=SNAPSHOT_ORDER), "day", "song_id")
+    def settled(entries: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+        # A video's entries repeat its long texts. Next to each other, they compress in the shuffle.
+        by_video = entries.sortWithinPartitions("song_id")
+        keys = ["song_id", "seen_at", "region"]
+        gathered = gathered_by(by_video, "day", "song_id", keys=keys, sizes=sizes)
+        return sightings(gathered, order=SNAPSHOT_ORDER, within=["day", WRITER]).drop(WRITER)
 
-    new = settled(list_entries(spread(bronze.written(unseen)), *VIDEOS.columns))
+    responses = bronze.written(unseen)
+    new = settled(list_entries(spread(responses), *VIDEOS.columns), _chart_sizes(responses))
     history.add_to_days(new, settled, {bronze.spec.name: unseen[-1]}, head)
     return history
 
 
+def _chart_sizes(responses: DataFrame) -> DataFrame:
+    """Each response's ``day`` and ``size``, unparsed. One without a credible count is full."""
+    count, full = VIDEOS.count_column, dict(VIDEOS.parameters)["maxResults"]
+    return responses.selectExpr(
+        "CAST(ingestion_timestamp AS DATE) AS day",
+        f"IF({count} BETWEEN 1 AND {full}, {count}, {full}) AS size",
+    )
+
+
 def video_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """Build, in a sandbox, the chart history that silver overwrites, and return it."""
     return update_chart_history(Warehouse.sandbox(spark, tables)).read()
