@@ -1,15 +1,17 @@
 """Language identification."""
 
+import tracemalloc
 from collections import Counter
 from itertools import groupby
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import SYLLABLES, assert_passed_through, frame, prose, with_clashing_columns
 from trendmill.llm import queries
-from trendmill.llm.language import LONGEST_GRAM, identify_language, train_profiles
+from trendmill.llm.language import LONGEST_GRAM, identify_language, text_profiles, train_profiles
 from trendmill.runtime import UsageError
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -68,6 +70,36 @@ def test_profiles_and_predictions_equal_a_plain_count(spark):
         assert row.lang not in SYLLABLES or not row.text or row.lang_pred == row.lang
 
 
+@pytest.mark.parametrize(
+    "texts",
+    [[""], ["a"], ["", "", "4 + 4 😀"], ["ab", "", "ab", "a\0b\nÉé-语言", "𠀀𠀁", "?"]],
+)
+def test_odd_texts_keep_their_own_grams(texts):
+    found = text_profiles(pa.array(texts), 400)
+    assert [list(found.of(n)) for n in range(len(texts))] == [
+        plain_profile([text], 400) for text in texts
+    ]
+
+
+def test_a_gram_whose_hash_is_zero_counts_like_any_other():
+    # This word is made up for the test: its four letters hash to zero.
+    text = "一丈圉犿 ab ab"
+    expected = plain_profile([text], 400)
+    assert 0 in expected and list(text_profiles(pa.array([text]), 400).values) == expected
+
+
+def test_profiling_texts_takes_under_forty_bytes_a_character():
+    texts = pa.array([prose(Random(n), 500, "en") for n in range(80)])
+    text_profiles(texts[:1], 400)
+    tracemalloc.start()
+    try:
+        text_profiles(texts, 400)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * texts.nbytes
+
+
 def test_held_out_languages_are_predicted(spark, sample_tables):
     predicted = queries.predicted_languages(spark, sample_tables).where("held_out")
     rows = predicted.join(queries.read(spark, sample_tables, "documents"), "doc_id").collect()

Language identification (op4): count n-grams without a masked copy

Symptom: Language identification took 169 CPU seconds a GB, 133 of them in Python.
Evidence: In a profile, building the n-gram hashes took half or more of both training and prediction. It ended by copying four slots per character through a boolean mask.
Fix: Leave unused slots as zeros, sort in place and subtract them from the count of zeros. Blank out non-letters with one table lookup. Profiles and scores are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 413 -> 324 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 2499 -> 1654 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 42 -> 23 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 253 -> 231 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -21,6 +21,7 @@ from trendmill.runtime import UsageError
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
+BLANK = ord(" ")
 # A language's n-grams are ranked in this many parts, and only each part's best leave the cluster.
 RANKING_LANES = 16
 # An n-gram's 32-bit hash shares a 64-bit key with its count or the number of its language.
@@ -59,8 +60,7 @@ def train_profiles(
         numbers = pc.index_in(batch["language"], pa.array(names, batch["language"].type))
         order = pc.sort_indices(numbers)
         present, sizes = tally(numbers.to_numpy())
-        keys = _gram_keys(batch["text"].take(order))
-        grams, counts = _tally_each(Ragged(keys.values, keys.bounds[bounds_of(sizes)]))
+        grams, counts = _count_grams(batch["text"].take(order), bounds_of(sizes))
         return np.repeat(present.astype(np.int64) << GRAM_BITS, grams.sizes) | grams.values, counts
 
     counts = count_keys(known, kernel).selectExpr(
@@ -98,7 +98,7 @@ def identify_language(
 
 def text_profiles(texts: pa.Array, size: int) -> Ragged:
     """The hashes of each text's ``size`` most frequent n-grams, in rank order."""
-    grams, counts = _tally_each(_gram_keys(texts))
+    grams, counts = _count_grams(texts, np.arange(len(texts) + 1))
     ranked = -counts << GRAM_BITS | grams.values
     _sort_each(Ragged(ranked, grams.bounds))
     sizes = np.minimum(grams.sizes, size)
@@ -121,26 +121,47 @@ def out_of_place(own: Ragged, profiles: LanguageProfiles) -> np.ndarray:
     return distances
 
 
-def _gram_keys(texts: pa.Array) -> Ragged:
-    """The hash of every n-gram of each text's lower-case words, with a blank around each word."""
+def _count_grams(texts: pa.Array, groups: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """The distinct n-gram hashes of the texts between each two of ``groups``, and their counts."""
     lowered = pc.utf8_lower(texts)
-    codes = np.frombuffer(joined(lowered)[0].decode().encode("utf-32-le"), "<u4")
-    letter = np.char.isalpha(np.arange(codes.max() + 1, dtype="<u4").view("<U1")).take(codes)
-    codes = np.where(letter, codes, np.uint32(ord(" ")))
-
-    # Each character has a row for the n-grams that start at it, which keeps a text's together.
-    keys = np.empty((len(codes), LONGEST_GRAM), np.uint32)
-    kept = np.zeros(keys.shape, bool)
-    keys[:, 0], kept[:, 0] = codes, letter
-    hashes, valid = codes, letter[:-1] | letter[1:]
-    for n in range(2, LONGEST_GRAM + 1):
-        hashes = hashes[:-1] * np.uint32(0x9E3779B1) + codes[n - 1 :]
-        keys[: len(hashes), n - 1], kept[: len(hashes), n - 1] = hashes, valid
+    hashes, gaps = _gram_hashes(_letter_codes(lowered))
+    starts = bounds_of(pc.utf8_length(lowered).to_numpy() + 1)[groups]
+    grams, counts = _tally_each(Ragged(hashes[: starts[-1]].ravel(), starts * LONGEST_GRAM))
+    # Taking the gaps off the count of zeros is far cheaper than taking them out before the sort.
+    # Zero is first in every list, because the blank before a text leaves a gap.
+    counts[grams.bounds[:-1]] -= np.add.reduceat(gaps, starts, dtype=np.int64)[:-1]
+    del hashes, gaps
+    found = counts > 0
+    return grams.where(found), counts[found]
+
+
+def _letter_codes(texts: pa.Array) -> np.ndarray:
+    """The code points of the joined texts, with a blank for whatever is not a letter."""
+    codes = np.frombuffer(joined(texts)[0].decode().encode("utf-32-le"), "<u4")
+    alphabet = np.arange(codes.max() + 1, dtype="<u4")
+    alphabet[~np.char.isalpha(alphabet.view("<U1"))] = BLANK
+    return alphabet.take(codes)
+
+
+def _gram_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each character, the hashes of the n-grams that start at it, with blanks around words.
+
+    A length without an n-gram leaves a gap, which is zero. The second array counts a row's gaps.
+    """
+    letter = codes != BLANK
+    keys = np.zeros((len(codes), LONGEST_GRAM), np.uint32)
+    gaps = np.full(len(codes), LONGEST_GRAM, np.int8) - letter
+    np.multiply(codes, letter, out=keys[:, 0])
+    hashes, valid = codes.copy(), letter[:-1] | letter[1:]
+    for last in range(1, LONGEST_GRAM):
+        hashes = hashes[:-1]
+        hashes *= np.uint32(0x9E3779B1)
+        hashes += codes[last:]
+        np.multiply(hashes, valid, out=keys[:-last, last])
+        gaps[:-last] -= valid
         # Only an n-gram that ends in a letter can grow.
-        valid = valid[:-1] & letter[n - 1 : -1]
-    starts = bounds_of(pc.utf8_length(lowered).to_numpy() + 1).tolist()
-    sizes = [np.count_nonzero(kept[start:stop]) for start, stop in pairwise(starts)]
-    return Ragged(keys[kept], bounds_of(sizes))
+        valid = valid[:-1] & letter[last:-1]
+    return keys, gaps
 
 
 def _sort_each(lists: Ragged) -> None:
